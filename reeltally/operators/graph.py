@@ -1,0 +1,67 @@
+"""Graph algorithms as iterated joins. Each iteration is written to shared storage, which cuts its lineage."""
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from reeltally.operators.keyed import skew_join
+from reeltally.sources.scratch import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` for the undirected links ``a``, ``b``.
+
+    A component is named after its least node, which has no row itself. This alternates the large-star
+    and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): the
+    links never grow in number, and even a long chain needs only logarithmically many iterations.
+    """
+    edges = links.where("a != b").selectExpr("greatest(a, b) as high", "least(a, b) as low").distinct()
+    edges = materialize(edges, "links")
+    while True:
+        rewired = _small_star(_large_star(edges)).groupBy("high", "low").agg(F.max("moved").alias("moved"))
+        progress = Observation()
+        edges = materialize(rewired.observe(progress, F.count_if("moved").alias("moved")), "links")
+        if not progress.get["moved"]:
+            return edges.selectExpr("high as node", "low as component")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Move every edge's lower end on to that node's own least neighbour, if it has a lesser one."""
+    least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
+    return skew_join(edges, least, ["low"], "left").selectExpr(
+        "high", "coalesce(least, low) as low", "least is not null as moved"
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Leave every node one edge, to its least neighbour, and link its other lesser neighbours to that one."""
+    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    return skew_join(edges, least, ["high"]).selectExpr(
+        "if(low = least, high, low) as high", "least as low", "moved or low != least as moved"
+    )
+
+
+def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+    """Add each ``node``'s weighted PageRank ``score`` over the edges ``source``, ``target``, ``weight``.
+
+    A node without outgoing edges shares its score among all nodes. Every score is an even part, the
+    same for all, plus what arrives over edges, so only the latter is kept between iterations.
+    """
+    node_count = max(nodes.count(), 1)
+    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    shares = skew_join(edges, totals, ["source"]).selectExpr("source as node", "target", "weight / total as share")
+    shares = materialize(shares, "shares")
+
+    even_part = 1 / node_count
+    received = shares.where("false").selectExpr("node", "share as received")
+    for _ in range(iterations):
+        score = even_part + F.coalesce("received", F.lit(0.0))
+        arriving = (
+            skew_join(shares, received, ["node"], "left")
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.sum(damping * score * F.col("share")).alias("received"))
+        )
+        flow = Observation()
+        received = materialize(arriving.observe(flow, F.sum("received").alias("total")), "ranks")
+        even_part = (1 - (flow.get["total"] or 0)) / node_count
+    score = even_part + F.coalesce("received", F.lit(0.0))
+    return nodes.join(received, "node", "left").withColumn("score", score).drop("received")

@@ -1,0 +1,51 @@
+"""Picking and joining rows by key, in ways that hold when one key has a large share of the rows."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def least_row(rows: DataFrame, keys: Sequence[str], columns: Sequence[Column | str]) -> DataFrame:
+    """Per key, the one row that sorts first by ``columns``, nulls lowest.
+
+    Being an aggregate, it leaves one row per key in each task before anything is shuffled.
+    """
+    return rows.groupBy(*keys).agg(F.min(F.struct(*columns)).alias("_row")).select(*keys, "_row.*")
+
+
+def greatest_row(rows: DataFrame, keys: Sequence[str], columns: Sequence[Column | str]) -> DataFrame:
+    """Per key, the one row that sorts last by ``columns``, nulls lowest. See ``least_row``."""
+    return rows.groupBy(*keys).agg(F.max(F.struct(*columns)).alias("_row")).select(*keys, "_row.*")
+
+
+def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that may crowd on one key to a lookup with few rows per key. Null keys match.
+
+    Spark broadcasts the lookup if it measures it as small, and otherwise splits the crowded
+    partitions over many tasks. It can split only a join that has both of its shuffles to itself,
+    which a plain join next to an aggregate or window on the same key does not. A null-safe
+    comparison is partitioned differently from those, so this join always gets its own.
+    """
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    same_key = F.expr(" and ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def diff_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pair two tables by key, with ``side`` saying ``left_only``, ``right_only`` or ``both``.
+
+    Presence decides, not the values. Right-hand columns whose name is taken get a trailing ``_``.
+    """
+    taken = {name: f"{name}_" for name in right.columns if name in left.columns and name not in keys}
+    paired = left.withColumn("_left", F.lit(True)).join(
+        right.withColumnsRenamed(taken).withColumn("_right", F.lit(True)), list(keys), "full"
+    )
+    side = "case when _right is null then 'left_only' when _left is null then 'right_only' else 'both' end"
+    return paired.withColumn("side", F.expr(side)).drop("_left", "_right")
+
+
+def distinct_dates(rows: DataFrame, column: str) -> list[date]:
+    """The dates in a column, ascending. The calendar bounds this list, not the number of rows."""
+    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())

@@ -1,0 +1,44 @@
+"""Numbering and running totals that do not sort a whole table, or a whole group, in one task."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reeltally.sources.scratch import materialize
+
+# monotonically_increasing_id holds the partition number above these bits, and counts rows in them.
+_ROW_BITS = 33
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add ``name``, which counts all rows from 1 in the given order.
+
+    Every range of the order is numbered in its own task. Only one size per range is collected.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    marked = materialize(ranges.withColumn(name, F.monotonically_increasing_id()), "numbered")
+    range_no = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(marked.groupBy(range_no).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    start = F.get(F.expr(f"array({', '.join(map(str, starts))})"), range_no)
+    return marked.withColumn(name, start + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
+
+
+def running_totals(rows: DataFrame, key: str, bucket: Column, order: str, **amounts: Column) -> DataFrame:
+    """Add, for each named amount, its sum over the key's rows up to and including each row.
+
+    ``bucket`` cuts a key's rows into stretches, and must not fall along them; ``order`` sorts the
+    rows of one bucket. Each bucket is summed in its own task, starting from the total of the earlier ones.
+    """
+    rows = rows.withColumns({"_bucket": bucket, **amounts})
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        rows.groupBy(key, "_bucket")
+        .agg(*[F.sum(name).alias(name) for name in amounts])
+        .select(key, "_bucket", F.struct(*[F.sum(name).over(earlier).alias(name) for name in amounts]).alias("_start"))
+    )
+    so_far = Window.partitionBy(key, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {name: F.coalesce(f"_start.{name}", F.lit(0)) + F.sum(name).over(so_far) for name in amounts}
+    return rows.join(starts, [key, "_bucket"]).withColumns(totals).drop("_bucket", "_start")

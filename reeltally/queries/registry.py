@@ -1,0 +1,22 @@
+"""Finding a query by its name."""
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reeltally.queries import channels, files, growth, loading, maintenance, quality, streams, tagging
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+AREAS = (files, loading, maintenance, quality, tagging, growth, channels, streams)
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions that the query modules define."""
+    return {
+        name: function
+        for area in AREAS
+        for name, function in vars(area).items()
+        if inspect.isfunction(function) and function.__module__ == area.__name__ and not name.startswith("_")
+    }

@@ -1,0 +1,63 @@
+"""Small file operations of a job itself, on whichever Hadoop file system holds the path."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, local or remote. It need not exist yet. ``uri`` is its fully qualified name."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
+        path = self._jvm.org.apache.hadoop.fs.Path(str(location))
+        self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._root = self._fs.makeQualified(path)
+        self.uri: str = self._root.toString()
+
+    def names(self, subfolder: str) -> list[str]:
+        """The sorted names of a subfolder's visible entries; none if it is missing."""
+        path = self._path(subfolder)
+        if not self._fs.exists(path):
+            return []
+        names = (status.getPath().getName() for status in self._fs.listStatus(path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._path(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a file appear whole or not at all. Raises ``FileExistsError`` if it is there already."""
+        draft = f"_draft-{uuid4().hex}"
+        stream = self._fs.create(self._path(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, name)
+
+    def make(self, subfolder: str = "") -> None:
+        self._fs.mkdirs(self._path(subfolder))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename an entry. Raises ``FileExistsError`` instead of replacing another one."""
+        destination = self._path(target)
+        if self._fs.exists(destination):
+            raise FileExistsError(f"{self.uri}/{target}")
+        self._fs.mkdirs(destination.getParent())
+        if not self._fs.rename(self._path(source), destination):
+            raise OSError(f"could not move {source} to {target} in {self.uri}")
+
+    def make_temporary(self, prefix: str) -> str:
+        """Create a uniquely named subfolder that is removed when the application ends; returns its URI."""
+        name = f"{prefix}-{uuid4().hex}"
+        self.make(name)
+        self._fs.deleteOnExit(self._path(name))
+        return f"{self.uri}/{name}"
+
+    def _path(self, name: str):
+        return self._root.suffix(f"/{name}")

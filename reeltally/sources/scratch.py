@@ -1,0 +1,39 @@
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+They outlive any executor, so that losing one never fails a job that has cut its lineage.
+"""
+
+import tempfile
+from functools import cache
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reeltally.sources.filesystem import Folder
+from reeltally.sources.tables import write_table
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that all executors can reach. It is removed when the application ends."""
+    return f"{_own_folder(spark, _shared_folder(spark))}/{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once and read them back: this cuts the lineage and tells the optimizer their size."""
+    return write_table(rows, scratch_path(rows.sparkSession, purpose))
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if shared:
+        return shared
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="reeltally-"))
+    return context.getCheckpointDir()
+
+
+@cache
+def _own_folder(spark: SparkSession, shared: str) -> str:
+    return Folder(spark, shared).make_temporary("reeltally")
