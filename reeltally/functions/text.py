@@ -9,6 +9,16 @@ WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace()
 # What cleaning deletes: all but letters, numbers, white space other than the line feed, and []":.,/
 DELETED_BY_CLEANING = r'[^\p{L}\p{N}\p{Z}\t\x0B\f\r\x1C-\x1F\x85\[\]":.,/]'
 
+# The two capitals without a single fixed small letter, and all the others.
+_IRREGULAR_CAPITALS = "İΣ"
+_CAPITALS = "".join(char for char in map(chr, range(0x20000)) if char != char.lower() and char not in _IRREGULAR_CAPITALS)
+
+# Russian letters in Latin script: those that take one letter or none, those that take several, and
+# the two that are written y but never start one of those groups.
+_LATIN_LETTERS = ("абвгдеёзиклмнопрстуфэъь", "abvgdeeziklmnoprstufe")
+_LATIN_GROUPS = {"shch": "щ", "zh": "ж", "kh": "х", "ch": "ч", "sh": "ш", "ts": "ц", "yu": "ю", "ya": "я"}
+_LATIN_Y = ("йы", "yy")
+
 
 def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -18,6 +28,15 @@ def rstrip(text: Column | str) -> Column:
     return F.rtrim(text, F.lit(WHITE_SPACE))
 
 
+def lower(text: Column | str) -> Column:
+    """Lower-case by table where that is enough.
+
+    Spark's own function follows each executor's locale, and its first call in a JVM stalls for many seconds.
+    """
+    irregular = F.rlike(text, F.lit(f"[{_IRREGULAR_CAPITALS}]"))
+    return F.when(irregular, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _CAPITALS.lower()))
+
+
 def is_blank(text: Column | str) -> Column:
     return strip(text) == ""
 
@@ -50,9 +69,21 @@ def description_of(text: Column | str) -> Column:
 
 def words_of(text: Column | str) -> Column:
     """The runs of letters in the lower-cased text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+    return F.regexp_extract_all(lower(text), F.lit(r"\p{L}+"), 0)
+
+
+def letters_and_numbers(text: Column | str) -> Column:
+    return F.regexp_replace(text, r"[^\p{L}\p{N}]+", "")
 
 
 def title_key(title: Column | str) -> Column:
     """A title without case, spacing or punctuation, for finding equal titles."""
-    return F.regexp_replace(F.lower(title), r"[^\p{L}\p{N}]+", "")
+    return letters_and_numbers(lower(title))
+
+
+def script_free(text: Column | str) -> Column:
+    """Lower-cased text with one symbol per sound, so that a Russian word equals its Latin spelling."""
+    sounds = F.translate(lower(text), *_LATIN_LETTERS)
+    for group, letter in _LATIN_GROUPS.items():
+        sounds = F.replace(sounds, F.lit(group), F.lit(letter))
+    return F.translate(sounds, *_LATIN_Y)

@@ -1,0 +1,14 @@
+"""Finding words that are at most one edit apart, with an equi-join instead of comparing all pairs."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def with_edit_patterns(rows: DataFrame, word: str) -> DataFrame:
+    """One row for each ``pattern`` of a word: the word with ``*`` in place of a letter, or in a gap.
+
+    Two words share a pattern exactly if at most one insertion, deletion or substitution separates them.
+    """
+    pattern = f"left({word}, _slot div 2) || '*' || substr({word}, (_slot + 1) div 2 + 1)"
+    slots = rows.withColumn("_slot", F.expr(f"explode(sequence(0, 2 * length({word})))"))
+    return slots.withColumn("pattern", F.expr(pattern)).drop("_slot")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.labels import project_collection, project_label
-from reeltally.functions.text import strip
+from reeltally.functions.text import lower, strip
 from reeltally.sources.scratch import materialize
 
 # Rules reach the tasks as a constant in the plan. A longer vocabulary is applied in several passes.
@@ -38,7 +38,7 @@ def apply_rules(
     """
     no_rules = F.array().cast(_RULES)
     tagged = titles.withColumns({
-        "_title": F.lower("reel_name"),
+        "_title": lower("reel_name"),
         "_channel": _comparable(channel_name) if channel_name else F.lit(""),
     }).withColumns({"rest": F.col("_title"), "fired": no_rules, "contained": no_rules})
 
@@ -74,7 +74,7 @@ def with_labels(titles: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def _comparable(channel_name: Column | str) -> Column:
-    return strip(F.lower(channel_name))
+    return strip(lower(channel_name))
 
 
 def _rule_pages(vocabulary: DataFrame, size: int) -> Iterator[Column]:

@@ -5,11 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.queries import channels, files, growth, loading, maintenance, quality, streams, tagging
+from reeltally.queries import channels, files, growth, loading, maintenance, models, quality, streams, tagging
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = (files, loading, maintenance, quality, tagging, growth, channels, streams)
+AREAS = (files, loading, maintenance, quality, tagging, growth, channels, streams, models)
 
 
 def all_queries() -> dict[str, Query]:

@@ -1,14 +1,15 @@
 """Help for whoever keeps the vocabulary: what its rules do, and what they miss."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.labels import NO_LABEL, project_label
-from reeltally.functions.text import DELETED_BY_CLEANING, words_of
+from reeltally.functions.text import DELETED_BY_CLEANING, lower, words_of
 from reeltally.operators.catalogue import catalogued
 from reeltally.operators.keyed import least_row, skew_join
 from reeltally.operators.memberships import PAIR
 from reeltally.operators.ordering import number_rows
+from reeltally.operators.spelling import with_edit_patterns
 from reeltally.operators.tagging import apply_rules, fired_projects, with_labels
 
 
@@ -54,7 +55,7 @@ def rule_usage(reels: DataFrame, vocabulary: DataFrame) -> DataFrame:
     verdict = (
         F.when(F.expr("fired > 0"), "used")
         .when(F.expr("hidden > 0"), "hidden")
-        .when(F.expr("keyword = '' or keyword != lower(keyword)") | unmatchable, "dead")
+        .when(F.expr("keyword = ''") | (F.col("keyword") != lower("keyword")) | unmatchable, "dead")
         .otherwise("unused")
     )
     rules = vocabulary.select("rule_no", "keyword", "project")
@@ -94,29 +95,17 @@ def untagged_terms(reels: DataFrame, min_length: int = 4, min_reels: int = 2, mi
 
 
 def misspelt_keywords(reels: DataFrame, vocabulary: DataFrame, min_length: int = 5) -> DataFrame:
-    """The words of unlabelled titles that are one edit away from a one-word keyword, with the first such rule.
-
-    One edit leaves either half of a keyword intact. Joining on the halves therefore finds every near
-    miss, and the edit distance is computed only for those few candidates.
-    """
-    keywords = vocabulary.where(F.col("keyword").rlike(rf"^\p{{L}}{{{min_length},}}\z")).select(
-        "rule_no", "keyword", "project", F.inline(F.array(*_halves(F.col("keyword"), F.length("keyword"))))
+    """The words of unlabelled titles that are one edit away from a one-word keyword, with the first such rule."""
+    keywords = vocabulary.where(F.col("keyword").rlike(r"^\p{L}+\z") & (F.length("keyword") >= min_length))
+    longest = keywords.select(F.max(F.length("keyword"))).scalar()
+    words = (
+        catalogued(reels.where(F.col("cartoon") == NO_LABEL), "reel_name")
+        .select("reel_id", F.explode(F.array_distinct(words_of("reel_name"))).alias("word"))
+        .where(F.length("word").between(min_length - 1, longest + 1))
     )
-    unlabelled = catalogued(reels.where(F.col("cartoon") == NO_LABEL), "reel_name")
-    words = unlabelled.select("reel_id", F.explode(F.array_distinct(words_of("reel_name"))).alias("word"))
-    probes = [half for change in (-1, 0, 1) for half in _halves(F.col("word"), F.length("word") + change)]
-    candidates = words.where(F.length("word") >= min_length - 1).select("*", F.inline(F.array(*probes)))
-    near_misses = candidates.join(keywords, ["keyword_length", "side", "half"]).where(
-        "levenshtein(word, keyword, 1) = 1 and not contains(word, keyword)"
+    near_misses = (
+        with_edit_patterns(words.select("word").distinct(), "word")
+        .join(with_edit_patterns(keywords, "keyword"), "pattern")
+        .where("not contains(word, keyword)")
     )
-    return least_row(near_misses, ["reel_id", "word"], ["rule_no", "keyword", "project"])
-
-
-def _halves(text: Column, keyword_length: Column) -> list[Column]:
-    """The start and the end of a text, each as long as that half of a keyword of the given length."""
-    left_length = F.shiftright(keyword_length, 1)
-    ends = {"left": F.left(text, left_length), "right": F.right(text, keyword_length - left_length)}
-    return [
-        F.struct(keyword_length.alias("keyword_length"), F.lit(side).alias("side"), end.alias("half"))
-        for side, end in ends.items()
-    ]
+    return skew_join(words, least_row(near_misses, ["word"], ["rule_no", "keyword", "project"]), ["word"])
