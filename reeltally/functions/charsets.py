@@ -5,13 +5,15 @@ each byte to one character, so Latin-1 followed by a ``translate`` covers any of
 """
 
 import codecs
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_ENCODING = "cp1251"
 
-_UNDECODABLE = "�"
+_UNDECODABLE = "\N{REPLACEMENT CHARACTER}"
+_ASCII = bytes(range(128)).decode()
 _LATIN1_UPPER_HALF = bytes(range(128, 256)).decode("latin-1")
 
 
@@ -33,7 +35,7 @@ def safe_field(text: Column | str, encoding: str) -> Column:
     """A value fit for an unquoted ``;`` file: null is empty, and what cannot be stored becomes ``?``."""
     unfit = r"[;\r\n]"
     if not _is_utf8(encoding):
-        unfit += rf"|[^\x00-\x7F{_upper_half(encoding).replace(_UNDECODABLE, '')}]"
+        unfit = _all_but(set(_ASCII + _upper_half(encoding)) - set(";\r\n" + _UNDECODABLE))
     return F.coalesce(F.regexp_replace(text, unfit, "?"), F.lit(""))
 
 
@@ -42,6 +44,14 @@ def delimited_line(values: list[Column | str], encoding: str) -> Column:
     return F.concat_ws(";", *[safe_field(value, encoding) for value in values], F.lit(""))
 
 
+def _all_but(chars: set[str]) -> str:
+    """A pattern for any other character. Java tries a class's items one by one, so long ranges come first."""
+    runs = groupby(enumerate(sorted(map(ord, chars))), key=lambda item: item[1] - item[0])
+    ranges = sorted(([code for _, code in run] for _, run in runs), key=len, reverse=True)
+    items = [rf"\x{{{codes[0]:X}}}-\x{{{codes[-1]:X}}}" for codes in ranges]
+    return f"(?![{''.join(items[:3])}])[^{''.join(items)}]"
+
+
 def _is_utf8(encoding: str) -> bool:
     return codecs.lookup(encoding).name == "utf-8"
 
@@ -50,6 +60,6 @@ def _upper_half(encoding: str) -> str:
     """The characters of bytes 128 to 255."""
     decoder = codecs.getincrementaldecoder(encoding)
     chars = [decoder("replace").decode(bytes([byte])) for byte in range(256)]
-    if any(len(char) != 1 for char in chars) or chars[:128] != list(map(chr, range(128))):
+    if any(len(char) != 1 for char in chars) or chars[:128] != list(_ASCII):
         raise ValueError(f"{encoding} is neither UTF-8 nor a single-byte extension of ASCII")
     return "".join(chars[128:])

@@ -20,15 +20,23 @@ def days_between(start: Column | str, end: Column | str) -> Column:
 
 
 def date_literal(day: date | None) -> Column:
-    return F.lit(day and day.isoformat()).cast("date")
+    return F.expr(_date_sql(day))
 
 
 def date_array(days: Sequence[date]) -> Column:
     """A constant array of dates."""
-    listed = ", ".join(f"'{day.isoformat()}'" for day in days)
-    return F.expr(f"cast(array({listed}) as array<date>)")
+    return F.expr(f"cast(array({', '.join(map(_date_sql, days))}) as array<date>)")
+
+
+def is_one_of(column: str, days: Sequence[date]) -> Column:
+    """A condition on constants, which reaches the scan and lets it skip all other dates."""
+    return F.expr(f"{column} in ({', '.join(map(_date_sql, days))})" if days else "false")
 
 
 def local_micros(local_time: Column | str) -> Column:
     """A zone-less time as microseconds since 1970, untouched by the session's daylight saving."""
     return F.timestamp_diff("MICROSECOND", F.expr("timestamp_ntz'1970-01-01 00:00:00'"), local_time)
+
+
+def _date_sql(day: date | None) -> str:
+    return f"date'{day.isoformat()}'" if day else "cast(null as date)"

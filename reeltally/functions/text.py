@@ -54,12 +54,14 @@ def clean_text(text: Column | str) -> Column:
     return F.regexp_replace(text, DELETED_BY_CLEANING, "")
 
 
-def title_of(text: Column | str) -> Column:
-    """The cleaned title of a ``[title] description`` text, whether or not that was cleaned before.
+def raw_title_of(text: Column | str) -> Column:
+    """The part of a ``[title] description`` text that decides its title: all before the first ``]``."""
+    return F.substring_index(text, "]", 1)
 
-    It ends at the first ``]``. Its first character is taken for the ``[`` and always dropped.
-    """
-    return F.substr(clean_text(F.substring_index(text, "]", 1)), F.lit(2))
+
+def title_of(text: Column | str) -> Column:
+    """The cleaned title of a text. Its first character is taken for the ``[``, and always dropped."""
+    return F.substr(clean_text(raw_title_of(text)), F.lit(2))
 
 
 def description_of(text: Column | str) -> Column:

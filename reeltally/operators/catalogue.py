@@ -6,15 +6,22 @@ from pyspark.sql import functions as F
 from reeltally.functions.dates import publish_date_of
 from reeltally.functions.labels import NO_LABEL, collection_projects
 from reeltally.functions.text import clean_text, title_of
-from reeltally.operators.sightings import first_sightings
+from reeltally.operators.sightings import LOAD_ORDER, first_sightings
 from reeltally.operators.tagging import with_labels
 from reeltally.schemas import REELS
+from reeltally.sources.scratch import materialize
 
 
 def unseen_reels(sightings: DataFrame, reels: DataFrame) -> DataFrame:
-    """The first sighting of every reel that the catalogue lacks."""
-    first = first_sightings(sightings, ["reel_id"], ["channel_id", "url", "text", "published"])
-    return first.join(reels, "reel_id", "left_anti")
+    """The first sighting of every reel that the catalogue lacks.
+
+    Texts are most of an export's bytes, and few reels are new. So the places of those sightings are
+    found from the ids alone, and only their rows are then fetched.
+    """
+    places = first_sightings(sightings, ["reel_id"], []).join(catalogued(reels), "reel_id", "left_anti")
+    places = materialize(places.select("file_seq", "row_no"), "first-sightings")
+    rows = sightings.select("reel_id", *LOAD_ORDER, "channel_id", "url", "text", "published")
+    return rows.join(places, places.columns, "left_semi").distinct()
 
 
 def catalogue_rows(unseen: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -42,11 +42,11 @@ def with_run_numbers(sections: DataFrame) -> DataFrame:
     return sections.withColumn("run_no", F.array_position(calendar, F.col("run_date")))
 
 
-def files_to_load(entries: DataFrame, listing: DataFrame) -> DataFrame:
+def files_to_load(entries: DataFrame, sections: DataFrame) -> DataFrame:
     """The ``OK`` entries that name a channel, with their run's date and their workbook as ``path``."""
     usable = entries.where((F.col("flag") == OK) & F.col("channel_id").isNotNull())
     return (
-        skew_join(usable, section_dates(entries, listing), SECTION)
+        skew_join(usable, sections, SECTION)
         .where("run_date is not null")
         .select("manifest_path", "line_no", "run_date", "channel_id", workbook_path().alias("path"))
     )
@@ -73,7 +73,7 @@ def entry_status(entries: DataFrame, parsed: DataFrame) -> DataFrame:
         "line_no",
         "channel_id",
         status.alias("status"),
-        F.expr("coalesce(sheet_rows, 0) as sheet_rows"),
+        F.when(status == LOADABLE, F.col("sheet_rows")).otherwise(0).alias("sheet_rows"),
         "workbook",
         "error",
     )

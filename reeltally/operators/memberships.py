@@ -15,6 +15,7 @@ from reeltally.functions.dates import date_literal
 from reeltally.operators.keyed import diff_by_key, skew_join
 from reeltally.operators.sightings import first_sightings
 from reeltally.schemas import BOOLEAN, CHANNEL_REELS
+from reeltally.sources.scratch import materialize
 
 PAIR = ("reel_id", "channel_id")
 _FILE = ("channel_id", "run_date", "file_seq")
@@ -39,9 +40,9 @@ def merge_memberships(stored: DataFrame, sightings: DataFrame, repair: bool = Fa
 
 def membership_intervals(sightings: DataFrame) -> DataFrame:
     """The true intervals in the sightings, numbered per reel and channel, with their number of files."""
-    return _stretches(CHANNEL_REELS.empty(sightings.sparkSession), sightings).selectExpr(
-        *PAIR, "interval_no", "first_file.run_date as date_add", "file_after.run_date as date_removed", "files"
-    )
+    listings = _listings(CHANNEL_REELS.empty(sightings.sparkSession), sightings)
+    stretches = _stretches(listings, _files(listings))
+    return stretches.selectExpr(*PAIR, "interval_no", "date_add", "missed_on as date_removed", "files")
 
 
 def memberships_of_channels(stored: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -85,28 +86,26 @@ def with_channel_counts(rows: DataFrame, memberships: DataFrame) -> DataFrame:
 
 
 def _merge_as_intervals(stored: DataFrame, sightings: DataFrame) -> DataFrame:
-    closed_before = stored.where("date_removed is not null").distinct()
-    intervals = _stretches(stored.where("date_removed is null"), sightings).selectExpr(
-        *PAIR,
-        "coalesce(stored_since, first_file.run_date) as date_add",
-        "file_after.run_date as date_removed",
-        "stored_since is null as added",
-        "file_after is not null as closed",
+    still_open, closed_before = stored.where("date_removed is null"), stored.where("date_removed is not null")
+    listings = _listings(still_open, sightings)
+    intervals = _stretches(listings, _files(listings)).selectExpr(
+        *PAIR, "date_add", "missed_on as date_removed", "added_by is not null as added", "missed_on is not null as closed"
     )
-    return intervals.unionByName(closed_before.selectExpr("*", "false as added", "false as closed"))
+    return intervals.unionByName(closed_before.distinct().selectExpr("*", "false as added", "false as closed"))
 
 
 def _merge_closing_everywhere(stored: DataFrame, sightings: DataFrame) -> DataFrame:
-    first_files = sightings.groupBy(*PAIR).agg(F.min(_place()).alias("added_by"))
-    rows = stored.distinct().join(first_files, list(PAIR), "full").selectExpr(
-        *PAIR,
-        "coalesce(date_add, added_by.run_date) as date_add",
-        "date_removed",
-        "if(date_add is null, added_by, null) as added_by",
-    )
+    listings = _listings(stored, sightings)
+    files = _files(listings)
+    # Most stretches continue a stored row up to the channel's last file, and so change nothing.
+    adds_pair = "interval_no = 1 and added_by is not null"
+    stretches = materialize(_stretches(listings, files).where(f"{adds_pair} or missed_on is not null"), "stretches")
+
+    new_rows = stretches.where(adds_pair).select(*PAIR, "date_add", "added_by")
+    rows = stored.distinct().unionByName(new_rows, allowMissingColumns=True)
     first_later_miss = "array_min(filter(misses, miss -> added_by is null or miss > added_by)).run_date"
     return (
-        skew_join(rows, _daily_misses(stored, sightings), ["reel_id"], "left")
+        skew_join(rows, _daily_misses(stretches, files), ["reel_id"], "left")
         .withColumn("missed_on", F.expr(first_later_miss))
         .selectExpr(
             *PAIR,
@@ -118,62 +117,68 @@ def _merge_closing_everywhere(stored: DataFrame, sightings: DataFrame) -> DataFr
     )
 
 
-def _daily_misses(stored: DataFrame, sightings: DataFrame) -> DataFrame:
+def _daily_misses(stretches: DataFrame, files: DataFrame) -> DataFrame:
     """Per reel, ``misses``: the last file of each run that misses it.
 
     A row needs only the date of the first miss after the file that added it, and one miss per run
-    settles that. So the list is bounded by the runs, and a reel's channels are never paired up.
+    settles that. So the runs bound the list, and a reel's channels are never paired with each other.
     """
-    # A gap reaches from the file after a stretch to the file before the next one, if there is one.
-    gap_end = F.lead("file_before").over(Window.partitionBy(*PAIR).orderBy("stretch"))
-    gaps = (
-        _stretches(stored, sightings)
-        .select(*PAIR, F.col("file_after.run_date").alias("gap_from"), gap_end.alias("gap_end"))
-        .where("gap_from is not null")
-    )
-    channel_runs = sightings.groupBy("channel_id", "run_date").agg(F.max("file_seq").alias("file_seq"))
+    last_files = files.where("next_date is distinct from run_date").select(*_FILE)
     return (
-        skew_join(gaps, channel_runs, ["channel_id"])
-        .where("run_date >= gap_from and (gap_end is null or run_date <= gap_end.run_date)")
+        skew_join(stretches, last_files, ["channel_id"])
+        .where("run_date >= missed_on and (missed_until is null or run_date <= missed_until.run_date)")
         .groupBy("reel_id", "run_date")
-        .agg(F.expr("max(if(run_date = gap_end.run_date, gap_end.file_seq, file_seq)) as file_seq"))
+        .agg(F.expr("max(if(run_date = missed_until.run_date, missed_until.file_seq, file_seq)) as file_seq"))
         .groupBy("reel_id")
-        .agg(F.collect_list(_place()).alias("misses"))
+        .agg(F.expr("collect_list(struct(run_date, file_seq)) as misses"))
     )
 
 
-def _stretches(stored: DataFrame, sightings: DataFrame) -> DataFrame:
-    """One row per stretch: its first file, its length, and the channel's files just before and after it.
+def _listings(stored: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Which file lists which reel. Stored rows have no place in the load order, but a ``date_add``."""
+    return sightings.select("reel_id", *_FILE).unionByName(stored.select(*PAIR, "date_add"), allowMissingColumns=True)
 
-    ``stored_since`` is set on a stretch that starts in the stored table.
-    """
-    listings = sightings.select("reel_id", *_FILE).unionByName(
-        stored.select(*PAIR, "date_add"), allowMissingColumns=True
-    )
+
+def _files(listings: DataFrame) -> DataFrame:
+    """Each channel's files, numbered and linked to their neighbours. A channel has one or two per run."""
     in_channel = Window.partitionBy("channel_id").orderBy("run_date", "file_seq")
     files = listings.select(*_FILE).distinct().withColumns({
         "file_no": F.row_number().over(in_channel),
-        "file_before": F.lag(_place()).over(in_channel),
-        "file_after": F.lead(_place()).over(in_channel),
+        "previous_date": F.lag("run_date").over(in_channel),
+        "previous_seq": F.lag("file_seq").over(in_channel),
+        "next_date": F.lead("run_date").over(in_channel),
     })
+    return materialize(files, "channel-files")
+
+
+def _stretches(listings: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per stretch, numbered per reel and channel, with its ``date_add`` and its number of ``files``.
+
+    ``added_by`` is the place of its first file, unless it starts in the stored table. The files that
+    miss the reel afterwards reach from the date ``missed_on`` to the place ``missed_until``; the first
+    is null if there are none, the second if they never end.
+    """
     once_per_file = listings.groupBy("reel_id", *_FILE).agg(F.min("date_add").alias("date_add"))
-    # The number of the channel's files so far that lack the reel is constant along a stretch.
-    stretch = F.col("file_no") - F.row_number().over(Window.partitionBy(*PAIR).orderBy("file_no"))
+    same_pair = Window.partitionBy(*PAIR)
+    in_turn = same_pair.orderBy("stretch")
     return (
         skew_join(once_per_file, files, _FILE)
-        .withColumn("stretch", stretch)
+        # The number of the channel's files so far that lack the reel is constant along a stretch.
+        .withColumn("stretch", F.col("file_no") - F.row_number().over(same_pair.orderBy("file_no")))
         .groupBy(*PAIR, "stretch")
         .agg(
-            F.min("date_add").alias("stored_since"),
-            F.min(_place()).alias("first_file"),
-            F.min_by("file_before", "file_no").alias("file_before"),
-            F.max_by("file_after", "file_no").alias("file_after"),
+            *[F.min_by(name, "file_no").alias(name) for name in ("run_date", "file_seq", "previous_date", "previous_seq")],
+            F.expr("coalesce(min(date_add), min(run_date)) as date_add"),
+            F.max_by("next_date", "file_no").alias("missed_on"),
             F.count("*").alias("files"),
         )
-        .withColumn("interval_no", F.row_number().over(Window.partitionBy(*PAIR).orderBy("stretch")).cast("long"))
+        .select(
+            *PAIR,
+            F.row_number().over(in_turn).cast("long").alias("interval_no"),
+            "date_add",
+            "files",
+            F.expr("if(run_date is null, null, struct(run_date, file_seq)) as added_by"),
+            "missed_on",
+            F.lead(F.expr("struct(previous_date as run_date, previous_seq as file_seq)")).over(in_turn).alias("missed_until"),
+        )
     )
-
-
-def _place() -> Column:
-    """A file's place in the load order."""
-    return F.struct("run_date", "file_seq")

@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions.dates import date_literal
+from reeltally.functions.dates import is_one_of
+from reeltally.functions.evaluation import evaluated_once
 from reeltally.functions.urls import WATCH_PREFIX, reel_id_of
 from reeltally.operators.keyed import least_row
 
@@ -15,7 +16,7 @@ LOAD_ORDER = ("run_date", "file_seq", "row_no")
 
 def sightings_of(export_rows: DataFrame, url_prefix: str = WATCH_PREFIX) -> DataFrame:
     """Add ``reel_id``, and drop the rows whose URL gives none."""
-    return export_rows.withColumn("reel_id", reel_id_of("url", url_prefix)).where("reel_id != ''")
+    return export_rows.withColumn("reel_id", evaluated_once(reel_id_of("url", url_prefix))).where("reel_id != ''")
 
 
 def rows_without_id(export_rows: DataFrame, url_prefix: str = WATCH_PREFIX) -> DataFrame:
@@ -29,5 +30,4 @@ def first_sightings(sightings: DataFrame, keys: Sequence[str], columns: Sequence
 
 
 def of_runs(rows: DataFrame, run_dates: Sequence[date]) -> DataFrame:
-    """The rows of the given runs. The dates are constants, so that the scan skips all others."""
-    return rows.where(F.col("run_date").isin([date_literal(day) for day in run_dates]))
+    return rows.where(is_one_of("run_date", run_dates))

@@ -23,7 +23,7 @@ from reeltally.sources.channel_lists import (
     short_lines,
 )
 from reeltally.sources.lines import read_lines, write_lines
-from reeltally.sources.manifests import FAILED, MANIFEST_NAME, manifest_sections
+from reeltally.sources.manifests import FAILED, LINE_ORDER, MANIFEST_NAME, manifest_sections
 from reeltally.sources.quarantine import set_aside
 from reeltally.sources.scratch import materialize
 
@@ -49,31 +49,34 @@ def record_collection(
     The channels are those in the ``channel_lists`` files, one manifest section per list. Without
     lists they are the registry's active channels, as one section.
     """
+    spark = channels.sparkSession
     channels, downloads = CHANNELS.conform(channels), DOWNLOADS.conform(downloads)
     if channel_lists:
-        lines = materialize(parse_channel_lists(read_lines(channels.sparkSession, channel_lists, encoding)), "lists")
-        set_aside(short_lines(lines), f"{folder}/quarantine/{uuid4().hex}", "channel list lines with too few fields")
-        items = with_channel_ids(listed_channels(lines), channels)
-        place = {"section": F.col("list_path"), "position": F.col("line_no")}
+        parsed = materialize(parse_channel_lists(read_lines(spark, channel_lists, encoding)), "lists")
+        set_aside(short_lines(parsed), f"{folder}/quarantine/{uuid4().hex}", "channel list lines with too few fields")
+        sections = parsed.selectExpr("path as section")
+        items = with_channel_ids(listed_channels(parsed), channels)
+        items = items.selectExpr("*", "list_path as section", "line_no as position")
     else:
-        items = active_channels(channels)
-        place = {"section": F.lit("registry"), "position": F.col("channel_id")}
-    worklist = materialize(with_outcomes(items, downloads).withColumns(place), "worklist")
+        sections = spark.sql("select 'registry' as section")
+        items = active_channels(channels).selectExpr("*", "'registry' as section", "channel_id as position")
+    worklist = materialize(with_outcomes(items, downloads), "worklist")
 
-    manifest = manifest_sections(worklist, *place, encoding).withColumn("name", F.lit(MANIFEST_NAME))
-    retries = failed_items(worklist).select(*place, retry_line(encoding).alias("line"))
+    manifest = manifest_sections(sections, worklist, encoding).withColumn("name", F.lit(MANIFEST_NAME))
+    retries = failed_items(worklist).select(*LINE_ORDER, retry_line(encoding).alias("line"))
     lines = manifest.unionByName(retries.withColumn("name", F.lit(RETRY_LIST_NAME)))
-    write_lines(lines, folder, list(place), encoding, append_to=[MANIFEST_NAME], always=[RETRY_LIST_NAME])
+    write_lines(lines, folder, LINE_ORDER, encoding, append_to=[MANIFEST_NAME], always=[RETRY_LIST_NAME])
 
     failed, total = worklist.agg(F.count_if(F.col("flag") == FAILED), F.count("*")).first()
     log.info("%d of %d downloads failed", failed, total)
-    return Collection(worklist.drop(*place), failed, total)
+    return Collection(worklist.drop(*LINE_ORDER), failed, total)
 
 
 def write_run_manifests(manifest_lines: DataFrame, folder: str, encoding: str = DEFAULT_ENCODING) -> None:
     """Write each run's entries, in loading order, as the manifest ``<run date>.csv``."""
-    lines = manifest_sections(manifest_lines, "run_date", "file_seq", encoding)
-    write_lines(lines.withColumn("name", F.expr("string(run_date) || '.csv'")), folder, ["file_seq"], encoding)
+    worklist = manifest_lines.withColumnsRenamed({"run_date": "section", "file_seq": "position"})
+    lines = manifest_sections(worklist, worklist, encoding)
+    write_lines(lines.withColumn("name", F.expr("string(section) || '.csv'")), folder, LINE_ORDER, encoding)
 
 
 def rewrite_retry_list(manifest_lines: DataFrame, folder: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:

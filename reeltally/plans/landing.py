@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.charsets import DEFAULT_ENCODING
-from reeltally.functions.dates import date_literal
+from reeltally.functions.dates import is_one_of
 from reeltally.functions.urls import WATCH_PREFIX
+from reeltally.operators import landing
 from reeltally.operators.keyed import skew_join
-from reeltally.operators.landing import LOADABLE, SECTION, entry_status, files_to_load, rows_of_files, section_dates, workbook_path
 from reeltally.operators.ordering import number_rows
-from reeltally.plans.loader import Load, Runs, latest_stored_date, load_runs
+from reeltally.plans.loader import Load, latest_stored_date, load_runs, waiting_runs
 from reeltally.session import side_by_side
 from reeltally.sources.files import list_files, read_files
 from reeltally.sources.lines import read_lines
@@ -23,6 +23,9 @@ from reeltally.sources.store import Store
 from reeltally.sources.vocabulary import incomplete_rules, read_vocabulary_files, vocabulary_rules
 from reeltally.sources.workbooks import parse_workbooks
 
+# A note in the store: how many workbooks each run had at the last load.
+LANDED_FILES = "landed_files"
+
 
 def load_landing(
     store: Store,
@@ -36,39 +39,46 @@ def load_landing(
 ) -> Load:
     """Load every run under the folders that is newer than the store.
 
-    Manifests only grow, so most of their sections were loaded before; those workbooks are not
-    opened again. Faulty lines and files are set aside under ``<store>/quarantine`` and do not stop the load.
+    Manifests only grow, so most of their sections were loaded before; those workbooks are not opened
+    again. If a retry has added workbooks to the latest stored run, that run is loaded anew. Faulty
+    lines and files are set aside under ``<store>/quarantine`` and do not stop the load.
 
     Runs are dated by file times. Where copying has reset them, pass the folders' original ``listing``.
     """
     spark = store.spark
-    latest = latest_stored_date(store)
     listing = materialize(list_files(spark, folders) if listing is None else listing, "listing")
-    # One path per landing folder.
-    manifests = listing.where(F.col("path").endswith(f"/{manifest_name}")).select("path").collect()
-    lines = materialize(parse_manifests(read_lines(spark, [row.path for row in manifests], encoding)), "manifests")
+    # There is one manifest per landing folder.
+    manifests = [row.path for row in listing.where(F.col("path").endswith(f"/{manifest_name}")).collect()]
+    lines = materialize(parse_manifests(read_lines(spark, manifests, encoding)), "manifests")
+    sections = materialize(landing.section_dates(manifest_entries(lines), listing), "sections")
+
+    landed = dict(sections.where("run_date is not null").groupBy("run_date").sum("files_found").collect())
+    latest = latest_stored_date(store)
+    loaded_with = store.version().notes.get(LANDED_FILES, {}).get(str(latest))
+    retried = loaded_with is not None and landed.get(latest, 0) > loaded_with
+    due = [day for day in landed if latest is None or day > latest or (retried and day == latest)]
+    sections = sections.where(F.col("run_date").isNull() | is_one_of("run_date", due))
 
-    entries = manifest_entries(lines)
-    loaded_before = section_dates(entries, listing).where(F.col("run_date") <= date_literal(latest))
-    entries = skew_join(entries, loaded_before, SECTION, "left_anti")
-    workbooks = listing.join(entries.select(workbook_path().alias("path")).distinct(), "path", "left_semi")
-    files, parsed = side_by_side(
+    entries = skew_join(manifest_entries(lines), sections, landing.SECTION, "left_semi")
+    workbooks = listing.join(entries.select(landing.workbook_path().alias("path")).distinct(), "path", "left_semi")
+    files, parsed, rules = side_by_side(
         spark,
-        lambda: number_rows(files_to_load(entries, listing), ["manifest_path", "line_no"], "file_seq"),
+        lambda: number_rows(landing.files_to_load(entries, sections), ["manifest_path", "line_no"], "file_seq"),
         lambda: materialize(parse_workbooks(read_files(workbooks)), "workbooks"),
+        lambda: materialize(read_vocabulary_files(spark, vocabulary_file), "rules"),
     )
-    rules = read_vocabulary_files(spark, vocabulary_file)
+
+    def load() -> Load:
+        export_rows = materialize(landing.rows_of_files(files.drop("manifest_path", "line_no"), parsed), "export-rows")
+        runs = waiting_runs(store, export_rows, replace_latest=retried, url_prefix=url_prefix, repair=repair)
+        notes = {LANDED_FILES: {str(day): count for day, count in landed.items()}}
+        return load_runs(store, runs, vocabulary_rules(rules), notes=notes)
 
     def report_faults() -> None:
         quarantine = f"{store.folder.uri}/quarantine/{uuid4().hex}"
-        unloadable = entry_status(entries, parsed).where(F.col("status") != LOADABLE)
+        unloadable = landing.entry_status(entries, parsed).where(F.col("status") != landing.LOADABLE)
         set_aside(malformed_entries(lines), f"{quarantine}/manifest_lines", "malformed manifest lines")
         set_aside(unloadable, f"{quarantine}/workbooks", "entries without a loadable workbook")
         set_aside(incomplete_rules(rules), f"{quarantine}/rules", "rules without a key or project")
 
-    def load() -> Load:
-        export_rows = materialize(rows_of_files(files, parsed), "export-rows")
-        runs = Runs.after(latest, export_rows, url_prefix=url_prefix, repair=repair)
-        return load_runs(store, runs, vocabulary_rules(rules))
-
     return side_by_side(spark, load, report_faults)[0]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from functools import partial, reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.dates import date_literal
 from reeltally.functions.urls import WATCH_PREFIX, reel_id_of
 from reeltally.operators.catalogue import new_catalogue_rows
+from reeltally.operators.keyed import distinct_dates
 from reeltally.operators.memberships import MERGED_MEMBERSHIPS, merge_memberships, without_run
 from reeltally.operators.sightings import of_runs, rows_without_id, sightings_of
 from reeltally.operators.statistics import FIRST, TOMBSTONE, UPDATED, statistics_of_runs
@@ -51,7 +53,7 @@ _AUDIT_COUNTS = {
 class Runs:
     """The runs that one load takes, and what they change in each table.
 
-    These methods only build plans, so they serve the store, a database or a preview alike.
+    These methods change no table, so they serve the store, a database or a preview alike.
     """
 
     export_rows: DataFrame
@@ -76,12 +78,16 @@ class Runs:
         A run in which no row names a reel does not count: loading it would tombstone everything.
         """
         export_rows = LOAD_INPUT.conform(export_rows)
-        named = F.count_if(reel_id_of("url", url_prefix) != "")
-        census = sorted(export_rows.groupBy("run_date").agg(named.alias("named"), F.count("*").alias("rows")).collect())
-        skipped = [run.run_date for run in census if latest_stored and run.run_date <= latest_stored]
+        calendar = distinct_dates(export_rows, "run_date")
+        skipped = [day for day in calendar if latest_stored and day <= latest_stored]
         if skipped:
             log.warning("skipping runs that are not after %s: %s", latest_stored, ", ".join(map(str, skipped)))
-        taken = [run for run in census[len(skipped):] if run.named][:max_runs]
+
+        counts = F.count_if(reel_id_of("url", url_prefix) != "").alias("named"), F.count("*").alias("rows")
+        waiting, taken = iter(calendar[len(skipped):]), []
+        while candidates := list(islice(waiting, None if max_runs is None else max_runs - len(taken))):
+            census = of_runs(export_rows, candidates).groupBy("run_date").agg(*counts)
+            taken += sorted(census.where("named > 0").collect())
         dates = [run.run_date for run in taken]
         rejected = sum(run.rows - run.named for run in taken)
         return cls(of_runs(export_rows, dates), dates, latest_stored, url_prefix, repair, skipped, rejected)
@@ -143,56 +149,42 @@ def latest_stored_date(store: Store) -> date | None:
     return max(store.dates(REEL_STATS), default=None)
 
 
-def load_runs(store: Store, runs: Runs, vocabulary: DataFrame, manifest_lines: DataFrame | None = None) -> Load:
-    """Apply runs to the store, with the same outcome as loading them one after another.
+def waiting_runs(store: Store, export_rows: DataFrame, replace_latest: bool = False, **options) -> Runs:
+    """The runs that the store lacks. The ``options`` are those of ``Runs.after``.
 
-    All tables switch to their new state together, so after a stop the job is simply started again.
-    With ``manifest_lines``, an audit row per run is stored as well.
+    With ``replace_latest`` they start with the latest stored date, for when more of its files have
+    arrived. The export rows must then hold all of that run.
     """
-    if runs.latest_stored != latest_stored_date(store):
-        raise ValueError(f"the runs follow {runs.latest_stored}, but the store ends on {latest_stored_date(store)}")
-    return _load(store, runs, vocabulary, store.read(CHANNEL_REELS), manifest_lines)
+    *_, before, latest = None, None, *store.dates(REEL_STATS)
+    if replace_latest and latest:
+        runs = Runs.after(before, export_rows.where(F.col("run_date") >= date_literal(latest)), **options)
+        if latest in runs.dates:
+            return runs
+    return Runs.after(latest, export_rows, **options)
 
 
-def reload_latest_run(
+def load_runs(
     store: Store,
-    export_rows: DataFrame,
+    runs: Runs,
     vocabulary: DataFrame,
     manifest_lines: DataFrame | None = None,
-    url_prefix: str = WATCH_PREFIX,
-    repair: bool = False,
+    notes: dict[str, object] | None = None,
 ) -> Load:
-    """Load the latest stored date again from all of its rows, in place of the earlier attempt.
-
-    That attempt's statistics and its membership additions and closings are undone. Its catalogue
-    rows stay, as first sightings always do.
-    """
-    *_, before, latest = None, None, *store.dates(REEL_STATS)
-    runs = Runs.after(before, of_runs(export_rows, [latest]), url_prefix=url_prefix, repair=repair)
-    memberships = store.read(MERGED_MEMBERSHIPS)
-    return _load(store, runs, vocabulary, without_run(memberships, latest) if runs.dates else memberships, manifest_lines)
-
-
-def note_complete(change: Change, dates: Sequence[date]) -> None:
-    notes = change.version.notes
-    notes[COMPLETE_DATES] = sorted({*notes.get(COMPLETE_DATES, ()), *map(date.isoformat, dates)})
+    """Apply runs to the store, with the same outcome as loading them one after another.
 
+    All tables and the caller's ``notes`` switch to their new state together, so after a stop the job is
+    simply started again. With ``manifest_lines``, an audit row per run is stored as well.
 
-def statistics_up_to(store: Store, day: date | None) -> DataFrame:
-    """As few stored rows as hold every reel's last one up to a day.
-
-    After a load every reel has a row on the latest date, so the next load reads that date alone
-    instead of the whole history.
+    A run of the latest stored date replaces the earlier attempt: its statistics and its membership
+    additions and closings are undone. Its catalogue rows stay, as first sightings always do.
     """
-    stats = store.read(REEL_STATS)
-    if day and day.isoformat() in store.version().notes.get(COMPLETE_DATES, ()):
-        return stats.where(F.col("data_date") == date_literal(day))
-    return stats.where(F.col("data_date") <= date_literal(day))
-
+    stored_dates = store.dates(REEL_STATS)
+    memberships = store.read(MERGED_MEMBERSHIPS)
+    if runs.dates and runs.dates[:1] == stored_dates[-1:]:
+        memberships = without_run(memberships, stored_dates.pop())
+    if runs.latest_stored != max(stored_dates, default=None):
+        raise ValueError(f"the store no longer ends on {runs.latest_stored}, which these runs follow")
 
-def _load(
-    store: Store, runs: Runs, vocabulary: DataFrame, memberships: DataFrame, manifest_lines: DataFrame | None
-) -> Load:
     new_reels = partial(runs.new_reels, store.read(REELS), vocabulary)
     merged = partial(runs.memberships, memberships)
     statistics = partial(runs.statistics, statistics_up_to(store, runs.latest_stored))
@@ -206,11 +198,11 @@ def _load(
             return change.put_dates(table, gathered_by(rows, table.divided_by) if len(runs.dates) > 1 else rows)
 
         def reject() -> None:
-            change.drop_dates(REJECTED_ROWS, after=runs.dates[0] - timedelta(days=1))
             if runs.rejected_rows:
                 log.warning("rows without a reel id: %d, set aside in %s", runs.rejected_rows, REJECTED_ROWS.name)
                 put_dates(REJECTED_ROWS, rows_without_id(runs.export_rows, runs.url_prefix))
 
+        forget_runs(store, change, after=runs.dates[0] - timedelta(days=1))
         *written, _ = side_by_side(
             store.spark,
             lambda: change.append(REELS, new_reels()),
@@ -220,8 +212,32 @@ def _load(
         )
         load = Load(runs, *written)
         if manifest_lines is not None:
-            earlier = store.read(LOAD_AUDIT).where(F.col("run_date") < date_literal(runs.dates[0]))
-            change.replace(LOAD_AUDIT, earlier.unionByName(load.audit(manifest_lines)))
+            change.append(LOAD_AUDIT, load.audit(manifest_lines))
         note_complete(change, runs.dates)
+        change.version.notes |= notes or {}
     log.info("loaded %d run(s), up to %s", len(runs.dates), runs.dates[-1])
     return load
+
+
+def forget_runs(store: Store, change: Change, after: date) -> None:
+    """Leave the statistics, rejected rows and audit rows of later runs out of the next version."""
+    change.drop_dates(REEL_STATS, after)
+    change.drop_dates(REJECTED_ROWS, after)
+    if LOAD_AUDIT.name in change.version.batches:
+        change.replace(LOAD_AUDIT, store.read(LOAD_AUDIT).where(F.col("run_date") <= date_literal(after)))
+
+
+def note_complete(change: Change, dates: Sequence[date]) -> None:
+    notes = change.version.notes
+    notes[COMPLETE_DATES] = sorted({*notes.get(COMPLETE_DATES, ()), *map(date.isoformat, dates)})
+
+
+def statistics_up_to(store: Store, day: date | None) -> DataFrame:
+    """As few stored rows as hold every reel's last one up to a day.
+
+    After a load every reel has a row on the latest date, so the next load reads that date alone
+    instead of the whole history.
+    """
+    if str(day) in store.version().notes.get(COMPLETE_DATES, ()):
+        return store.read(REEL_STATS, [day])
+    return store.read(REEL_STATS).where(F.col("data_date") <= date_literal(day))

@@ -10,8 +10,8 @@ from reeltally.operators import statistics
 from reeltally.operators.catalogue import new_catalogue_rows, relabel
 from reeltally.operators.keyed import distinct_dates, skew_join
 from reeltally.operators.memberships import membership_intervals, memberships_as_of, merge_memberships
-from reeltally.plans.loader import COMPLETE_DATES, latest_stored_date, note_complete, statistics_up_to
-from reeltally.schemas import CHANNEL_REELS, LOAD_AUDIT, REEL_STATS, REELS, REJECTED_ROWS
+from reeltally.plans.loader import COMPLETE_DATES, forget_runs, latest_stored_date, note_complete, statistics_up_to
+from reeltally.schemas import CHANNEL_REELS, REEL_STATS, REELS
 from reeltally.sources.scratch import materialize
 from reeltally.sources.store import Store
 from reeltally.sources.tables import gathered_by
@@ -56,9 +56,8 @@ def sweep_tombstones(store: Store) -> DataFrame:
     The loader does this by itself; the sweep finishes histories whose last load was cut short.
     """
     latest = latest_stored_date(store)
-    stats = statistics_up_to(store, latest)
-    kept = stats.where(F.col("data_date") == date_literal(latest)).withColumn("swept", F.lit(False))
-    tombstones = statistics.tombstones_on(stats, latest).withColumn("swept", F.lit(True))
+    kept = store.read(REEL_STATS, [latest]).withColumn("swept", F.lit(False))
+    tombstones = statistics.tombstones_on(statistics_up_to(store, latest), latest).withColumn("swept", F.lit(True))
     with store.change() as change:
         note_complete(change, [latest] if latest else [])
         return change.put_dates(REEL_STATS, kept.unionByName(tombstones)).where("swept").drop("swept")
@@ -69,11 +68,10 @@ def merge_late_files(store: Store, sightings: DataFrame) -> DataFrame:
 
     Only the dates on which a row changes are written again. Returns the timelines of the reels concerned.
     """
-    stats = store.read(REEL_STATS)
     late = sightings.where(F.col("run_date") < date_literal(latest_stored_date(store)))
-    timelines = materialize(statistics.with_late_sightings(stats, late), "late-timelines")
+    timelines = materialize(statistics.with_late_sightings(store.read(REEL_STATS), late), "late-timelines")
     mended = timelines.where("mended").select(*REEL_STATS.columns)
-    on_those_dates = stats.where(F.col("data_date").isin(distinct_dates(mended, "data_date")))
+    on_those_dates = store.read(REEL_STATS, distinct_dates(mended, "data_date"))
     untouched = skew_join(on_those_dates, mended, statistics.KEY, "left_anti")
     with store.change() as change:
         # A late file may bring a reel that has no rows on later dates.
@@ -104,7 +102,4 @@ def roll_back(store: Store, as_of: date) -> None:
     """
     with store.change() as change:
         change.replace(CHANNEL_REELS, memberships_as_of(store.read(CHANNEL_REELS), as_of))
-        change.drop_dates(REEL_STATS, after=as_of)
-        change.drop_dates(REJECTED_ROWS, after=as_of)
-        if LOAD_AUDIT.name in change.version.batches:
-            change.replace(LOAD_AUDIT, store.read(LOAD_AUDIT).where(F.col("run_date") <= date_literal(as_of)))
+        forget_runs(store, change, after=as_of)

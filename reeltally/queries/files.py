@@ -100,7 +100,8 @@ def export_file_status(spark: SparkSession, folder: str) -> DataFrame:
 def attach_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the landing area as one table, divided by run: every workbook row with its reel, channel and place."""
     archive = read_table(spark, folder, WORKBOOK_FILES)
-    files = landing.files_to_load(materialize(_entries(spark, folder), "entries"), listing_of(archive))
+    entries = materialize(_entries(spark, folder), "entries")
+    files = landing.files_to_load(entries, landing.section_dates(entries, listing_of(archive)))
     snapshot = sightings_of(landing.rows_of_files(files, workbooks.parse_workbooks(archive))).select(
         "manifest_path", "line_no", "row_no", "run_date", "channel_id", "reel_id",
         "url", "views", "likes", "comments", "er", "text", "published",

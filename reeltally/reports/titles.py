@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.dates import days_between
 from reeltally.functions.labels import NO_LABEL, collection_projects
-from reeltally.functions.text import title_key, title_of
+from reeltally.functions.text import raw_title_of, title_key, title_of
 from reeltally.operators.catalogue import catalogued
 from reeltally.operators.keyed import skew_join
 from reeltally.operators.memberships import PAIR
@@ -15,12 +15,16 @@ from reeltally.sources.scratch import materialize
 
 def title_versions(sightings: DataFrame) -> DataFrame:
     """The successive titles of every reel that had more than one, with the dates they were valid."""
-    timeline = Window.partitionBy("reel_id").orderBy("run_date")
-    versions = Window.partitionBy("reel_id").orderBy("version_no")
+    same_reel = Window.partitionBy("reel_id")
+    timeline, versions = same_reel.orderBy("run_date"), same_reel.orderBy("version_no")
     renamed = ~F.col("reel_name").eqNullSafe(F.lag("reel_name").over(timeline))
     return (
-        first_sightings(sightings, ["reel_id", "run_date"], [title_of("text").alias("reel_name")])
-        .where("reel_name is not null")
+        first_sightings(sightings, ["reel_id", "run_date"], [raw_title_of("text").alias("raw")])
+        .where("raw is not null")
+        # Cleaning is the costly step, and few reels have a title that ever differs before it.
+        .withColumn("edited", F.min("raw").over(same_reel) != F.max("raw").over(same_reel))
+        .where("edited")
+        .withColumn("reel_name", title_of("raw"))
         .withColumn("renamed", renamed)
         .withColumn("version_no", F.count_if("renamed").over(timeline))
         .groupBy("reel_id", "version_no", "reel_name")

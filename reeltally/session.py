@@ -22,6 +22,15 @@ def start_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("reeltally").config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: dict[str, object]) -> SparkSession:
+    """A copy of a session with some settings changed, which leaves the caller's own session alone."""
+    copy = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    for name, value in (inherited | settings).items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run Spark actions at the same time and return their results in order.
 

@@ -21,6 +21,7 @@ OK, FAILED = "OK", "failed"
 NO_PATH = "none"
 
 FIELDS = ("url", "flag", "path", "channel_name", "channel_type", "channel_id")
+LINE_ORDER = ("section", "position")
 
 
 def parse_manifests(lines: DataFrame) -> DataFrame:
@@ -46,14 +47,14 @@ def malformed_entries(parsed: DataFrame) -> DataFrame:
     return parsed.where(~_is_well_formed()).selectExpr("manifest_path as path", "line_no", "line")
 
 
-def manifest_sections(worklist: DataFrame, section: str, position: str, encoding: str) -> DataFrame:
-    """A work list as manifest lines, to be written in the order of ``section`` and ``position``.
+def manifest_sections(sections: DataFrame, worklist: DataFrame, encoding: str) -> DataFrame:
+    """A work list as manifest lines, to be written in the order of its columns ``section`` and ``position``.
 
-    Each section's separator has a null position, which sorts first.
+    Each distinct ``section`` in ``sections`` gets a separator with a null position, which sorts first.
     """
     line = delimited_line([rstrip("url"), *FIELDS[1:]], encoding)
-    separators = worklist.select(section).distinct().withColumn("line", F.lit(SEPARATOR))
-    return worklist.select(section, position, line.alias("line")).unionByName(separators, allowMissingColumns=True)
+    separators = sections.select("section").distinct().withColumn("line", F.lit(SEPARATOR))
+    return worklist.select(*LINE_ORDER, line.alias("line")).unionByName(separators, allowMissingColumns=True)
 
 
 def _is_well_formed() -> Column:

@@ -4,23 +4,30 @@ They outlive any executor, so that losing one never fails a job that has cut its
 """
 
 import tempfile
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.sources.filesystem import Folder
-from reeltally.sources.tables import write_table
+
+# The subfolder that each Spark application has made for itself in a shared folder.
+_own_folders: dict[tuple[int, str], str] = {}
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that all executors can reach. It is removed when the application ends."""
-    return f"{_own_folder(spark, _shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    shared = _shared_folder(spark)
+    owner = spark.sparkContext.startTime, shared
+    if owner not in _own_folders:
+        _own_folders[owner] = Folder(spark, shared).make_temporary("reeltally")
+    return f"{_own_folders[owner]}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and read them back: this cuts the lineage and tells the optimizer their size."""
-    return write_table(rows, scratch_path(rows.sparkSession, purpose))
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -32,8 +39,3 @@ def _shared_folder(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="reeltally-"))
     return context.getCheckpointDir()
-
-
-@cache
-def _own_folder(spark: SparkSession, shared: str) -> str:
-    return Folder(spark, shared).make_temporary("reeltally")

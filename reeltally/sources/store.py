@@ -12,15 +12,15 @@ deleted. The store expects one writer at a time.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from reeltally.functions.dates import is_one_of
 from reeltally.schemas import Table
 from reeltally.sources.filesystem import Folder
 from reeltally.sources.tables import read_checked, table_path, write_table
@@ -72,18 +72,21 @@ class Store:
         """The dates that a divided table has rows for, ascending. No data is read."""
         return sorted(map(date.fromisoformat, self.version().dates.get(table.name, ())))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now; later changes do not show in it. A missing table is empty."""
+    def read(self, table: Table, dates: Collection[date] | None = None) -> DataFrame:
+        """The table as it is now; later changes do not show in it. A missing table is empty.
+
+        Asking a divided table for some ``dates`` also spares listing the files of all the others.
+        """
         version = self.version()
         rows = table.empty(self.spark)
         if table.name in version.origins:
             rows = self.spark.read.schema(table.schema).parquet(version.origins[table.name])
         folders = version.batches.get(table.name, [])
         if table.divided_by:
-            dates = version.dates.get(table.name, {})
-            in_origin = [date.fromisoformat(day) for day, folder in dates.items() if not folder]
-            rows = rows.where(F.col(table.divided_by).isin(in_origin))
-            folders = [folder for folder in dates.values() if folder]
+            places = {date.fromisoformat(day): folder for day, folder in version.dates.get(table.name, {}).items()}
+            wanted = sorted(places if dates is None else places.keys() & set(dates))
+            rows = rows.where(is_one_of(table.divided_by, [day for day in wanted if not places[day]]))
+            folders = [places[day] for day in wanted if places[day]]
         if folders:
             reader = self.spark.read.schema(table.schema).option("basePath", f"{self.folder.uri}/{table.name}")
             written = reader.parquet(*[f"{self.folder.uri}/{folder}" for folder in folders])

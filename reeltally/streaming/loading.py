@@ -9,8 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from reeltally.functions.urls import WATCH_PREFIX
 from reeltally.operators.keyed import distinct_dates, skew_join
 from reeltally.operators.sightings import of_runs
-from reeltally.plans.loader import Runs, latest_stored_date, load_runs
+from reeltally.plans.loader import load_runs, waiting_runs
 from reeltally.schemas import LOAD_INPUT
+from reeltally.session import session_with
 from reeltally.sources.manifests import OK
 from reeltally.sources.scratch import materialize
 from reeltally.sources.store import Store
@@ -39,7 +40,7 @@ def load_landed_runs(
         announced = materialize(entries.where(F.col("flag") == OK).select("file_seq", "run_date"), "announced")
         landed = of_runs(LOAD_INPUT.conform(read_export_rows()), distinct_dates(announced, "run_date"))
         rows = materialize(skew_join(landed, announced, ["file_seq", "run_date"], "left_semi"), "export-rows")
-        load_runs(store, Runs.after(latest_stored_date(store), rows, url_prefix=url_prefix, repair=repair), vocabulary)
+        load_runs(store, waiting_runs(store, rows, url_prefix=url_prefix, repair=repair), vocabulary)
 
     return checkpointed(manifest_lines, store, "load").foreachBatch(load)
 
@@ -50,7 +51,9 @@ def stage_workbooks(folder: str, store: Store, files_per_batch: int = 100_000) -
     Files must appear whole, as they do when they are written under a name starting with ``_`` or ``.``
     and then renamed.
     """
-    reader = store.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    # Spark looks up each batch's files again, by default with a task for every single one.
+    lookup_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": store.spark.sparkContext.defaultParallelism}
+    reader = session_with(store.spark, lookup_tasks).readStream.format("binaryFile").schema(_BINARY_FILE)
     files = reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     writer = checkpointed(parse_workbooks(files), store, "staging")
     return writer.format("parquet").option("path", f"{store.folder.uri}/{PARSED.name}")
