@@ -69,7 +69,8 @@ def new_series(
     ``series_reels`` and ``series_channels`` show how well founded each series is.
     """
     members = materialize(series_members(reels, vocabulary, rules).where("not known"), "members")
-    carriers = skew_join(memberships, members, ["reel_id"]).select("project", "channel_id").distinct()
+    carried = memberships.select("reel_id", "channel_id").distinct()
+    carriers = skew_join(carried, members, ["reel_id"]).select("project", "channel_id").distinct()
     sizes = (
         members.select("project", "reel_id")
         .unionByName(carriers, allowMissingColumns=True)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.dates import publish_date_of
 from reeltally.functions.labels import NO_LABEL, collection_projects
 from reeltally.functions.text import clean_text, title_of
+from reeltally.operators.keyed import skew_join
 from reeltally.operators.sightings import LOAD_ORDER, first_sightings
 from reeltally.operators.tagging import with_labels
 from reeltally.schemas import REELS
@@ -21,7 +22,7 @@ def unseen_reels(sightings: DataFrame, reels: DataFrame) -> DataFrame:
     places = first_sightings(sightings, ["reel_id"], []).join(catalogued(reels), "reel_id", "left_anti")
     places = materialize(places.select("file_seq", "row_no"), "first-sightings")
     rows = sightings.select("reel_id", *LOAD_ORDER, "channel_id", "url", "text", "published")
-    return rows.join(places, places.columns, "left_semi").distinct()
+    return skew_join(rows, places, places.columns, "left_semi").distinct()
 
 
 def catalogue_rows(unseen: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -49,3 +49,13 @@ def diff_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 def distinct_dates(rows: DataFrame, column: str) -> list[date]:
     """The dates in a column, ascending. The calendar bounds this list, not the number of rows."""
     return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all cores, for a step that costs far more than the size of its input suggests.
+
+    Spark sizes tasks by bytes, and would leave such a step to a few of them.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)

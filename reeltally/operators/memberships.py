@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.dates import date_literal
 from reeltally.operators.keyed import diff_by_key, skew_join
-from reeltally.operators.sightings import first_sightings
+from reeltally.operators.sightings import first_sightings, in_channel_order
 from reeltally.schemas import BOOLEAN, CHANNEL_REELS
 from reeltally.sources.scratch import materialize
 
@@ -140,14 +140,14 @@ def _listings(stored: DataFrame, sightings: DataFrame) -> DataFrame:
 
 
 def _files(listings: DataFrame) -> DataFrame:
-    """Each channel's files, numbered and linked to their neighbours. A channel has one or two per run."""
-    in_channel = Window.partitionBy("channel_id").orderBy("run_date", "file_seq")
-    files = listings.select(*_FILE).distinct().withColumns({
-        "file_no": F.row_number().over(in_channel),
-        "previous_date": F.lag("run_date").over(in_channel),
-        "previous_seq": F.lag("file_seq").over(in_channel),
-        "next_date": F.lead("run_date").over(in_channel),
-    })
+    """Each channel's files, numbered and linked to their neighbours."""
+    files = in_channel_order(listings.select(*_FILE).distinct()).selectExpr(
+        *_FILE,
+        "place as file_no",
+        "previous.run_date as previous_date",
+        "previous.file_seq as previous_seq",
+        "next.run_date as next_date",
+    )
     return materialize(files, "channel-files")
 
 

@@ -10,6 +10,7 @@ from reeltally.functions.dates import is_one_of
 from reeltally.functions.evaluation import evaluated_once
 from reeltally.functions.urls import WATCH_PREFIX, reel_id_of
 from reeltally.operators.keyed import least_row
+from reeltally.operators.ordering import with_neighbours
 
 LOAD_ORDER = ("run_date", "file_seq", "row_no")
 
@@ -31,3 +32,9 @@ def first_sightings(sightings: DataFrame, keys: Sequence[str], columns: Sequence
 
 def of_runs(rows: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     return rows.where(is_one_of("run_date", run_dates))
+
+
+def in_channel_order(files: DataFrame, *columns: str) -> DataFrame:
+    """Give rows of one file each their ``place`` in their channel, and the ``previous`` and ``next`` file's columns."""
+    bucket = F.expr("struct(run_date, shiftright(file_seq, 16))")
+    return with_neighbours(files, "channel_id", bucket, "file_seq", F.struct("run_date", "file_seq", *columns))

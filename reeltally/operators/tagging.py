@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.evaluation import evaluated_once
 from reeltally.functions.labels import project_collection, project_label
 from reeltally.functions.text import lower, strip
 from reeltally.sources.scratch import materialize
@@ -21,7 +22,7 @@ RULES_PER_PASS = 10_000
 # The value of a rule's channel column that, like null, means every channel.
 ANY_CHANNEL = "any"
 
-_RULES = "array<struct<rule_no: bigint, keyword: string, project: string, channel: string>>"
+_RULES = "array<struct<rule_no: bigint, keyword: string, project: string, channel: string, letters: bigint>>"
 
 
 def apply_rules(
@@ -36,29 +37,32 @@ def apply_rules(
     the rules whose keyword is in the untouched title. A rule's channel is ignored unless
     ``channel_name`` names a column to compare it with, whatever the case and edge white space.
     """
-    no_rules = F.array().cast(_RULES)
-    tagged = titles.withColumns({
-        "_title": lower("reel_name"),
-        "_channel": _comparable(channel_name) if channel_name else F.lit(""),
-    }).withColumns({"rest": F.col("_title"), "fired": no_rules, "contained": no_rules})
-
-    def step(state: Column, rule: Column) -> Column:
-        fires = state["rest"].contains(rule["keyword"])
-        if channel_name:
-            fires = (rule["channel"].isNull() | (rule["channel"] == F.col("_channel"))) & fires
-        rest = F.replace(state["rest"], rule["keyword"]).alias("rest")
-        return F.when(fires, F.struct(rest, F.concat(state["fired"], F.array(rule)).alias("fired"))).otherwise(state)
 
+    def could_fire(rule: Column) -> Column:
+        # Deleting text brings no new letters, so this one comparison rules out most of the vocabulary.
+        has_letters = rule["letters"].bitwiseAND(F.col("_lacking")) == 0
+        if channel_name is None:
+            return has_letters
+        return has_letters & (rule["channel"].isNull() | (rule["channel"] == _comparable(channel_name)))
+
+    no_rules = F.array().cast(_RULES)
+    tagged = (
+        titles.withColumn("_title", evaluated_once(lower("reel_name")))
+        .withColumn("_lacking", evaluated_once(F.bitwise_not(_letter_bits("_title"))))
+        .withColumn("_state", F.struct(F.col("_title").alias("rest"), no_rules.alias("fired")))
+        .withColumn("contained", no_rules)
+    )
     for pass_no, rules in enumerate(_rule_pages(vocabulary, rules_per_pass)):
         if pass_no:
             tagged = materialize(tagged, "tagging")
-        contained = F.filter(rules, lambda rule: F.col("_title").contains(rule["keyword"]))
-        # Going through a generator keeps the optimizer from copying the fold into each use of it.
-        folded = F.inline(F.array(F.aggregate(rules, F.struct("rest", "fired"), step)))
-        tagged = tagged.select(
-            *titles.columns, "_title", "_channel", F.concat("contained", contained).alias("contained"), folded
+        contained = F.expr("concat(contained, filter(_candidates, rule -> contains(_title, rule.keyword)))")
+        tagged = (
+            tagged.withColumn("_candidates", evaluated_once(F.filter(rules, could_fire)))
+            .withColumn("_state", evaluated_once(F.aggregate("_candidates", "_state", _try_rule)))
+            .withColumn("contained", contained)
+            .drop("_candidates")
         )
-    return tagged.drop("_title", "_channel")
+    return tagged.select(*titles.columns, "_state.rest", "_state.fired", "contained")
 
 
 def fired_projects() -> Column:
@@ -73,17 +77,34 @@ def with_labels(titles: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return apply_rules(titles, vocabulary).withColumns(labels).drop("fired", "rest", "contained")
 
 
+def _try_rule(state: Column, rule: Column) -> Column:
+    after_firing = F.struct(
+        F.replace(state["rest"], rule["keyword"]).alias("rest"),
+        F.concat(state["fired"], F.array(rule)).alias("fired"),
+    )
+    return F.when(state["rest"].contains(rule["keyword"]), after_firing).otherwise(state)
+
+
+def _letter_bits(text: str) -> Column:
+    """A text's characters as a set of 64 bits, in which different characters may share a bit."""
+    return F.expr(f"aggregate(split({text}, ''), 0L, (bits, letter) -> bits | shiftleft(1L, ascii(letter) % 61))")
+
+
 def _comparable(channel_name: Column | str) -> Column:
     return strip(lower(channel_name))
 
 
 def _rule_pages(vocabulary: DataFrame, size: int) -> Iterator[Column]:
     """The usable rules in order, as constant arrays of at most ``size``."""
-    channel = _comparable(F.nullif("channel", F.lit(ANY_CHANNEL)))
-    rules = vocabulary.where("keyword != ''").select("rule_no", "keyword", "project", channel.alias("channel"))
-    remaining = rules
+    rules = remaining = vocabulary.where("keyword != ''").select(
+        "rule_no",
+        "keyword",
+        "project",
+        _comparable(F.nullif("channel", F.lit(ANY_CHANNEL))).alias("channel"),
+        _letter_bits("keyword").alias("letters"),
+    )
     while page := remaining.orderBy("rule_no").take(size):
-        yield F.from_json(F.lit(json.dumps([rule.asDict() for rule in page])), _RULES)
+        yield F.from_json(F.lit(json.dumps([rule.asDict() for rule in page], ensure_ascii=False)), _RULES)
         if len(page) < size:
             return
         remaining = rules.where(F.col("rule_no") > page[-1].rule_no)

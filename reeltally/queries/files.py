@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.charsets import DEFAULT_ENCODING
 from reeltally.operators import landing
+from reeltally.operators.keyed import spread
 from reeltally.operators.sightings import sightings_of
 from reeltally.plans.collector import record_collection, rewrite_retry_list, write_run_manifests
 from reeltally.queries.inputs import unpacked
@@ -90,7 +91,7 @@ def manifest_run_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_file_status(spark: SparkSession, folder: str) -> DataFrame:
     """Say of every manifest entry whether it can be loaded, and set aside those that cannot."""
-    parsed = workbooks.parse_workbooks(read_table(spark, folder, WORKBOOK_FILES))
+    parsed = workbooks.parse_workbooks(spread(read_table(spark, folder, WORKBOOK_FILES), "path"))
     status = materialize(landing.entry_status(_entries(spark, folder), parsed), "status")
     unloadable = status.where(F.col("status") != landing.LOADABLE)
     set_aside(unloadable, scratch_path(spark, "quarantine"), "entries without a loadable workbook")
@@ -102,7 +103,8 @@ def attach_manifest(spark: SparkSession, folder: str) -> DataFrame:
     archive = read_table(spark, folder, WORKBOOK_FILES)
     entries = materialize(_entries(spark, folder), "entries")
     files = landing.files_to_load(entries, landing.section_dates(entries, listing_of(archive)))
-    snapshot = sightings_of(landing.rows_of_files(files, workbooks.parse_workbooks(archive))).select(
+    parsed = workbooks.parse_workbooks(spread(archive, "path"))
+    snapshot = sightings_of(landing.rows_of_files(files, parsed)).select(
         "manifest_path", "line_no", "row_no", "run_date", "channel_id", "reel_id",
         "url", "views", "likes", "comments", "er", "text", "published",
     )

@@ -7,7 +7,7 @@ from reeltally.functions.dates import days_between
 from reeltally.functions.labels import COMPILATION, names_one_project
 from reeltally.operators.catalogue import catalogued
 from reeltally.operators.graph import connected_components, page_rank
-from reeltally.operators.keyed import least_row, skew_join
+from reeltally.operators.keyed import least_row, skew_join, spread
 from reeltally.operators.memberships import PAIR, is_open_on
 from reeltally.operators.statistics import one_per_date
 from reeltally.operators.worklist import with_channel_type
@@ -82,10 +82,8 @@ def overlap(memberships: DataFrame, channels_per_block: int = CHANNELS_PER_BLOCK
         .groupBy("lefts", "rights", "diagonal")
         .agg(F.count("*").alias("reels"))
     )
-    # Tiles are far smaller than their pairs, so Spark would merge them into too few tasks by itself.
-    tasks = memberships.sparkSession.sparkContext.defaultParallelism
     pairs = (
-        tiles.repartition(tasks, "lefts", "rights")
+        spread(tiles, "lefts", "rights")
         .selectExpr("rights", "diagonal", "reels", "explode(lefts) as one")
         .selectExpr("one", "diagonal", "reels", "explode(rights) as another")
         .where("not diagonal or one.channel_id < another.channel_id")

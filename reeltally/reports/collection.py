@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from reeltally.functions.dates import date_array, publish_date_of
 from reeltally.functions.urls import SHORTS_PREFIX, WATCH_PREFIX, base_id_of, reel_id_of
 from reeltally.operators.keyed import distinct_dates, skew_join
+from reeltally.operators.sightings import in_channel_order
 from reeltally.operators.worklist import with_clean_ids
 from reeltally.sources.manifests import FAILED, NO_PATH, OK
+from reeltally.sources.scratch import materialize
 
 
 def status_counts(manifest_lines: DataFrame) -> DataFrame:
@@ -56,6 +58,8 @@ def faulty_rows(export_rows: DataFrame, url_prefix: str = WATCH_PREFIX) -> DataF
         .agg(F.min("row_no").alias("first_row_no"), F.max("row_no").alias("last_row_no"))
         .where("last_row_no > first_row_no")
     )
+    # Knowing how few repeats there are lets Spark check the wide rows without shuffling them.
+    repeats = materialize(repeats, "repeats")
     checks = {
         "no_id": F.expr("reel_id is null or reel_id = ''"),
         "odd_id": F.col("reel_id").rlike("[^A-Za-z0-9_-]"),
@@ -83,24 +87,23 @@ def short_exports(sightings: DataFrame, min_previous: int = 4) -> DataFrame:
     was cut short from a real purge.
     """
     listed = sightings.select("file_seq", "run_date", "channel_id", "reel_id").distinct()
-    in_channel = Window.partitionBy("channel_id").orderBy("run_date", "file_seq")
-    neighbours = F.array(F.lag("file_seq").over(in_channel), "file_seq", F.lead("file_seq").over(in_channel))
-    short = (
-        listed.groupBy("file_seq", "run_date", "channel_id")
-        .agg(F.count("*").alias("reels"))
-        .withColumns({"previous_reels": F.lag("reels").over(in_channel), "neighbours": neighbours})
-        .where((F.col("previous_reels") >= min_previous) & F.expr("2 * reels < previous_reels"))
+    sizes = listed.groupBy("file_seq", "run_date", "channel_id").agg(F.count("*").alias("reels"))
+    short = in_channel_order(sizes, "reels").where(
+        (F.col("previous.reels") >= min_previous) & F.expr("2 * reels < previous.reels")
     )
     # Only the reels of the short files and of their two neighbours are looked at again.
-    compared = short.select(F.struct("*").alias("short"), F.posexplode("neighbours").alias("role", "file_seq"))
+    compared = short.selectExpr(
+        "struct(file_seq, run_date, channel_id, reels, previous.reels as previous_reels) as short",
+        "next is not null as has_next",
+        "posexplode(array(previous.file_seq, file_seq, next.file_seq)) as (role, file_seq)",
+    )
     return (
         skew_join(listed, compared, ["file_seq"])
-        .groupBy("short", "reel_id")
+        .groupBy("short", "has_next", "reel_id")
         .agg(F.expr("bool_or(role = 0) and not bool_or(role = 1) as lost"), F.expr("bool_or(role = 2) as back"))
-        .groupBy("short")
-        .agg(F.count_if("lost").alias("reels_lost"), F.expr("count_if(lost and back) as reels_back"))
-        .selectExpr("short.*", "reels_lost", "if(short.neighbours[2] is null, null, reels_back) as reels_back")
-        .drop("neighbours")
+        .groupBy("short", "has_next")
+        .agg(F.count_if("lost").alias("reels_lost"), F.expr("if(has_next, count_if(lost and back), null) as reels_back"))
+        .select("short.*", "reels_lost", "reels_back")
     )
 
 

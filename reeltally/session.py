@@ -1,10 +1,10 @@
-"""Starting Spark, and running independent actions side by side."""
+"""Starting Spark, and running actions on it."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -31,6 +31,11 @@ def session_with(spark: SparkSession, settings: dict[str, object]) -> SparkSessi
     return copy
 
 
+def run_for_effect(rows: DataFrame) -> None:
+    """Compute all rows and discard them."""
+    rows.write.format("noop").mode("append").save()
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run Spark actions at the same time and return their results in order.
 

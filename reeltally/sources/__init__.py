@@ -1 +1,9 @@
 """Reading and writing: tables, raw files, the store and SQL databases."""
+
+from pyspark import cloudpickle
+
+from reeltally.sources import task_io, xlsx
+
+# The only Python that runs in tasks. It is sent along with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(task_io)
+cloudpickle.register_pickle_by_value(xlsx)

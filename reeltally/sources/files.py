@@ -10,16 +10,15 @@ one process, could not skip the files that a join rules out, and would hide empt
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.urls import without_prefix
+from reeltally.operators.keyed import spread
+from reeltally.session import run_for_effect
 from reeltally.sources import task_io
 from reeltally.sources.filesystem import Folder
 
-cloudpickle.register_pickle_by_value(task_io)
-
 
 def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """The listing of all files under the folders. Their subfolders are walked in parallel."""
@@ -31,8 +30,7 @@ def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     )
     schema = "path string, modified_at timestamp, size_bytes bigint"
     return (
-        entries.mapInArrow(partial(task_io.list_batches, recursive=False), schema)
-        .repartition(spark.sparkContext.defaultParallelism, "path")
+        spread(entries.mapInArrow(partial(task_io.list_batches, recursive=False), schema), "path")
         .mapInArrow(partial(task_io.list_batches, recursive=True), schema)
         .where("size_bytes is not null")
         .withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz"))
@@ -40,13 +38,8 @@ def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
 
 
 def read_files(listing: DataFrame) -> DataFrame:
-    """``path`` and ``content`` of the listed files.
-
-    Paths are small next to the work behind them, so they are spread over all cores explicitly.
-    """
-    tasks = listing.sparkSession.sparkContext.defaultParallelism
-    paths = listing.select("path").repartition(tasks, "path")
-    return paths.mapInArrow(task_io.read_batches, "path string, content binary")
+    """``path`` and ``content`` of the listed files."""
+    return spread(listing.select("path"), "path").mapInArrow(task_io.read_batches, "path string, content binary")
 
 
 def listing_of(archive: DataFrame) -> DataFrame:
@@ -63,7 +56,7 @@ def unpack(archive: DataFrame, folder: str) -> DataFrame:
     escapes = F.col("path").rlike(r"^/|(^|/)\.\.(/|\z)")
     refusal = F.raise_error(F.concat(F.lit("archived path leaves its folder: "), "path"))
     placed = archive.withColumn("path", F.when(escapes, refusal).otherwise(F.concat(F.lit(f"{root.uri}/"), "path")))
-    placed.mapInArrow(task_io.write_batches, "path string").write.format("noop").mode("append").save()
+    run_for_effect(spread(placed, "path").mapInArrow(task_io.write_batches, "path string"))
     return listing_of(placed)
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.charsets import decode_bytes, encode_text
 from reeltally.operators.ordering import running_totals
-from reeltally.sources.files import task_io
+from reeltally.session import run_for_effect
+from reeltally.sources import task_io
 from reeltally.sources.filesystem import Folder
 from reeltally.sources.scratch import scratch_path
 
@@ -92,8 +93,7 @@ def _assemble(spark: SparkSession, parts: dict[str, str | None], root: str, appe
         "head": pa.array([f"{root}/{name}" if name in append_to else None for name in parts], pa.string()),
         "parts": pa.array(parts.values(), pa.string()),
     })
-    built = spark.createDataFrame(plan).mapInArrow(task_io.concatenate_batches, "path string")
-    built.write.format("noop").mode("append").save()
+    run_for_effect(spark.createDataFrame(plan).mapInArrow(task_io.concatenate_batches, "path string"))
     systems = task_io.FileSystems()
     for name, draft in drafts.items():
         systems.move(draft, f"{root}/{name}")

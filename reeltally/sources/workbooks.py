@@ -1,6 +1,5 @@
 """Export workbooks: any number of XLSX files as one DataFrame."""
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -8,8 +7,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from reeltally.schemas import Table
 from reeltally.sources import xlsx
 
-cloudpickle.register_pickle_by_value(xlsx)
-
 PARSED = Table("parsed_workbooks", from_arrow_schema(xlsx.SCHEMA))
 
 

@@ -112,7 +112,7 @@ def _sheet_rows(book: ZipFile) -> Iterator[tuple[int, dict[int, Cell]]]:
 def _elements(book: ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
     with book.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == name:
+            if _name(element) == name:
                 yield element
                 element.clear()
 
@@ -120,8 +120,8 @@ def _elements(book: ZipFile, part: str, name: str) -> Iterator[ElementTree.Eleme
 def _cell_value(cell: ElementTree.Element, shared: list[str]) -> Cell:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
-        return "".join(map(_whole_text, cell.iterfind("{*}is"))) or None
-    raw = cell.findtext("{*}v")
+        return _whole_text(cell) or None
+    raw = next((child.text for child in cell if _name(child) == "v"), None)
     if not raw:
         return None
     if kind == "s":
@@ -134,4 +134,10 @@ def _cell_value(cell: ElementTree.Element, shared: list[str]) -> Cell:
 
 def _whole_text(item: ElementTree.Element) -> str:
     """Plain text and rich-text runs, without phonetic hints."""
-    return "".join(text.text or "" for text in (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")))
+    if _name(item) == "t":
+        return item.text or ""
+    return "".join([_whole_text(child) for child in item if _name(child) != "rPh"])
+
+
+def _name(element: ElementTree.Element) -> str:
+    return element.tag.rpartition("}")[2]

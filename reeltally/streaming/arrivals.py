@@ -11,28 +11,30 @@ from reeltally.sources.manifests import OK
 from reeltally.sources.store import Store
 from reeltally.streaming.sink import into_store
 
-# Both tables are logs. A file gets a further row whenever its count grows, and readers take the greatest.
+# Both tables are logs. A block of a file gets a further row whenever its count grows, and the greatest holds.
 FILE_ARRIVALS = Table(
-    "file_arrivals", fields(file_seq=LONG, run_date=DATE, channel_id=TEXT, landed_at=LOCAL_TIME, sheet_rows=LONG)
+    "file_arrivals",
+    fields(file_seq=LONG, run_date=DATE, channel_id=TEXT, landed_at=LOCAL_TIME, block=LONG, sheet_rows=LONG),
 )
 FILE_EVENTS = Table("file_events", FILE_ARRIVALS.schema).with_fields(logged_at=LOCAL_TIME)
 
-# How far rows may lag behind the newest landing time. Spark forgets files older than that.
+# How far rows may lag behind the newest landing time. Spark forgets files that are older than that.
 DEFAULT_DISORDER = "1 day"
 
+_FILE = ("file_seq", "run_date", "channel_id", "landed_at")
+
 
 def file_arrivals(export_rows: DataFrame, disorder: str = DEFAULT_DISORDER) -> DataFrame:
-    """A stream of each file's count of distinct rows so far, from export rows in landing order.
+    """From a stream of export rows in landing order, the running count of distinct rows per block of a file.
 
-    The state is keyed by file and row, so a huge file spreads over all tasks.
+    A block is 64 row numbers, and its state one bit for each. Unlike ``dropDuplicates``, this merges
+    redelivered rows before the shuffle, and it spreads a huge file over all tasks.
     """
-    file = ["file_seq", "run_date", "channel_id", "landed_at"]
     return (
-        export_rows.select(*file, "row_no", F.timestamp_micros(local_micros("landed_at")).alias("event_time"))
+        export_rows.select(*_FILE, "row_no", F.timestamp_micros(local_micros("landed_at")).alias("event_time"))
         .withWatermark("event_time", disorder)
-        .dropDuplicates(["file_seq", "row_no", "event_time"])
-        .groupBy(*file, "event_time")
-        .agg(F.count("*").alias("sheet_rows"))
+        .groupBy(*_FILE, "event_time", F.shiftright("row_no", 6).alias("block"))
+        .agg(F.expr("bigint(bit_count(bit_or(shiftleft(1L, int(row_no & 63))))) as sheet_rows"))
         .drop("event_time")
     )
 
@@ -44,12 +46,15 @@ def log_arrivals(export_rows: DataFrame, store: Store, disorder: str = DEFAULT_D
 
 def hourly_volume(arrivals: DataFrame, channels: DataFrame) -> DataFrame:
     """Files and rows per landing hour and channel type. Rows are late if they land after their run's day."""
-    files = arrivals.groupBy("file_seq", "run_date", "channel_id", "landed_at").agg(F.max("sheet_rows").alias("rows"))
     hour_start = "cast(date(landed_at) as timestamp_ntz) + make_dt_interval(0, hour(landed_at)) as hour_start"
-    return with_channel_type(files, channels).groupBy(F.expr(hour_start), "channel_type").agg(
-        F.count("*").alias("files"),
-        F.sum("rows").alias("sheet_rows"),
-        F.expr("sum(if(date(landed_at) > run_date, rows, 0)) as late_rows"),
+    return (
+        with_channel_type(_landed_files(arrivals), channels)
+        .groupBy(F.expr(hour_start), "channel_type")
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("rows").alias("sheet_rows"),
+            F.expr("sum(if(date(landed_at) > run_date, rows, 0)) as late_rows"),
+        )
     )
 
 
@@ -61,28 +66,37 @@ def log_file_events(
     An outer join of the two streams would hold back every unmatched entry until the watermark passed
     it, and so say nothing when the deliveries stop altogether.
     """
-    announced = with_clean_ids(manifest_lines.where(F.col("flag") == OK)).select("file_seq", "run_date", "channel_id", "logged_at")
-    arrived = file_arrivals(export_rows, disorder).select("file_seq", "landed_at", "sheet_rows")
-    return _append_updates(announced.unionByName(arrived, allowMissingColumns=True), store, FILE_EVENTS)
+    entries = with_clean_ids(manifest_lines.where(F.col("flag") == OK))
+    announced = entries.select("file_seq", "run_date", "channel_id", "logged_at")
+    events = announced.unionByName(file_arrivals(export_rows, disorder), allowMissingColumns=True)
+    return _append_updates(events, store, FILE_EVENTS)
 
 
 def reconcile(file_events: DataFrame, within_hours: int = 24) -> DataFrame:
     """Whether each announced file ``arrived`` in time, with how many rows and after how long, or is ``overdue``."""
-    files = file_events.groupBy("file_seq").agg(*[F.max(name).alias(name) for name in FILE_EVENTS.columns[1:]])
+    landed = _landed_files(file_events.where("logged_at is null")).select("file_seq", "landed_at", "rows")
     wait = local_micros("landed_at") - local_micros("logged_at")
     return (
-        files.where("logged_at is not null")
+        file_events.where("logged_at is not null")
+        .drop("landed_at")
+        .join(landed, "file_seq", "left")
         .withColumn("wait", F.when(wait.between(0, within_hours * 3_600_000_000), wait))
         .selectExpr(
             "file_seq",
             "run_date",
             "channel_id",
             "if(wait is null, 'overdue', 'arrived') as status",
-            "if(wait is null, 0, sheet_rows) as sheet_rows",
+            "if(wait is null, 0, rows) as sheet_rows",
             "wait div 1000000 as wait_seconds",
         )
     )
 
 
+def _landed_files(arrivals: DataFrame) -> DataFrame:
+    blocks = arrivals.groupBy(*_FILE, "block").agg(F.max("sheet_rows").alias("rows"))
+    return blocks.groupBy(*_FILE).agg(F.sum("rows").alias("rows"))
+
+
 def _append_updates(updates: DataFrame, store: Store, table: Table) -> DataStreamWriter:
-    return into_store(updates, store, table.name, lambda batch, change: change.append(table, batch)).outputMode("update")
+    writer = into_store(updates, store, table.name, lambda batch, change: change.append(table, batch))
+    return writer.outputMode("update")

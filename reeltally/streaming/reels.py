@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reeltally.functions.text import raw_title_of, title_of
+from reeltally.operators.catalogue import catalogued
 from reeltally.operators.keyed import least_row
 from reeltally.operators.sightings import LOAD_ORDER, first_sightings
 from reeltally.operators.statistics import READINGS
@@ -42,7 +43,7 @@ def announce_new_reels(sightings: DataFrame, store: Store, vocabulary: DataFrame
 
     def upsert(batch: DataFrame, change: Change) -> None:
         first = first_sightings(batch, ["reel_id"], ["channel_id", "views", raw_title_of("text").alias("raw")])
-        unseen = first.join(store.read(REELS), "reel_id", "left_anti").withColumn("reel_name", title_of("raw"))
+        unseen = first.join(catalogued(store.read(REELS)), "reel_id", "left_anti").withColumn("reel_name", title_of("raw"))
         candidates = with_labels(unseen, vocabulary).select(*ANNOUNCEMENTS.columns).union(store.read(ANNOUNCEMENTS))
         earliest = least_row(candidates, ["reel_id"], [*LOAD_ORDER, "channel_id", "views", "reel_name", "cartoon"])
         change.replace(ANNOUNCEMENTS, earliest)

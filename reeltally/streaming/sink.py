@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from reeltally.session import run_for_effect
 from reeltally.sources.store import Change, Store
 
 
@@ -24,7 +25,7 @@ def into_store(stream: DataFrame, store: Store, name: str, apply: Callable[[Data
     def write(batch: DataFrame, batch_no: int) -> None:
         if store.version().notes.get(note) == batch_no:
             # Stateful operators must still see the whole batch to save their state.
-            batch.write.format("noop").mode("append").save()
+            run_for_effect(batch)
             return
         with store.change() as change:
             apply(batch, change)

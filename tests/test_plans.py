@@ -65,7 +65,7 @@ def test_top_gainers_are_limited_before_the_shuffle(spark, dirty_folder, plan_of
 
 def test_titles_are_folded_once_with_constant_rules_and_no_shuffle(spark, dirty_folder, plan_of):
     plan = plan_of(with_labels(*read_tables(spark, dirty_folder, REELS, VOCABULARY)).where("cartoon != 'none'"))
-    assert plan.count("aggregate(") == 1 and "from_json" not in plan and "Exchange" not in plan
+    assert plan.count("aggregate(_candidates") == 1 and "from_json" not in plan and "Exchange" not in plan
 
 
 def test_a_daily_load_reads_one_run_without_its_texts_and_one_stored_date(spark, dirty_folder, tmp_path, plan_of):
