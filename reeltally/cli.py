@@ -119,7 +119,7 @@ _MAINTENANCE = {
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("reeltally", description="Keep, and report on, the history of videos across channels.")
+    parser = argparse.ArgumentParser("reeltally", description="Keep, and report on, the history of videos.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable[[SparkSession, Arguments], None], *options: str) -> argparse.ArgumentParser:
@@ -131,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
 
     collecting = command(collect, "--tables", "--encoding")
     collecting.add_argument("folder", help="the landing folder")
-    collecting.add_argument("--lists", nargs="+", default=(), metavar="FILE", help="channel lists to use instead of the registry")
+    collecting.add_argument("--lists", nargs="+", default=(), metavar="FILE", help="use these instead of the registry")
 
     command(init, "store", "--tables")
 
@@ -148,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     command(maintain, "store").add_argument("job", choices=_MAINTENANCE)
     command(retag, "store", "--tables")
     command(merge_late, "store", "--tables", "--url-prefix")
-    command(roll_back, "store").add_argument("date", type=date.fromisoformat, help="the last day to keep, as YYYY-MM-DD")
+    command(roll_back, "store").add_argument("date", type=date.fromisoformat, help="the last day to keep: YYYY-MM-DD")
     command(export, "store").add_argument("folder")
 
     querying = command(query, "--tables")

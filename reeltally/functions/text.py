@@ -11,7 +11,9 @@ DELETED_BY_CLEANING = r'[^\p{L}\p{N}\p{Z}\t\x0B\f\r\x1C-\x1F\x85\[\]":.,/]'
 
 # The two capitals without a single fixed small letter, and all the others.
 _IRREGULAR_CAPITALS = "İΣ"
-_CAPITALS = "".join(char for char in map(chr, range(0x20000)) if char != char.lower() and char not in _IRREGULAR_CAPITALS)
+_CAPITALS = "".join(
+    char for char in map(chr, range(0x20000)) if char != char.lower() and char not in _IRREGULAR_CAPITALS
+)
 
 # Russian letters in Latin script: those that take one letter or none, those that take several, and
 # the two that are written y but never start one of those groups.

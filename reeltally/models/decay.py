@@ -22,7 +22,7 @@ def fit_view_decay(stats: DataFrame, reels: DataFrame, min_observations: int = 1
         one_per_date(stats)
         .join(catalogued(reels, "cartoon", "publish_date"), "reel_id")
         .where("removed = 0 and delta_days > 0 and views_delta > 0 and data_date > publish_date")
-        .selectExpr("cartoon", "reel_id", "data_date", "ln(datediff(data_date, publish_date)) as x", "ln(views_delta / delta_days) as y")
+        .selectExpr("*", "ln(datediff(data_date, publish_date)) as x", "ln(views_delta / delta_days) as y")
         .withColumns({
             "x": F.col("x") - F.avg("x").over(same_reel),
             "y": F.col("y") - F.avg("y").over(same_reel),

@@ -147,13 +147,16 @@ def _series_of_names(names: DataFrame, vocabulary: DataFrame, rules: NameRules)
     keywords = vocabulary.select(_key_of("keyword").alias("key"), "project", F.expr("-rule_no as strength"))
     known = materialize(_closest(names, keywords), "known-names")
 
-    strangers = skew_join(names.join(known, "key", "left_anti"), known.selectExpr("key as first_word"), ["first_word"], "left_anti")
+    # A known name followed by another word is no new series.
+    unknown = names.join(known, "key", "left_anti")
+    strangers = skew_join(unknown, known.selectExpr("key as first_word"), ["first_word"], "left_anti")
     strangers = materialize(strangers, "new-names")
     founders = strangers.where(F.col("whole") & (F.col("titles") >= rules.min_titles)).selectExpr(
         "key", "spelling as project", "titles as strength"
     )
     unrivalled = founders.join(_closest(founders, founders, exact_first=False), ["key", "project"], "left_semi")
-    return known.withColumn("known", F.lit(True)).union(_closest(strangers, unrivalled).withColumn("known", F.lit(False)))
+    new = _closest(strangers, unrivalled)
+    return known.selectExpr("*", "true as known").union(new.selectExpr("*", "false as known"))
 
 
 def _closest(names: DataFrame, anchors: DataFrame, exact_first: bool = True) -> DataFrame:
@@ -162,6 +165,7 @@ def _closest(names: DataFrame, anchors: DataFrame, exact_first: bool = True) ->
     The anchors that share a pattern differ in one letter, so the alphabet bounds how many a key can meet.
     """
     distinct_anchors = greatest_row(anchors.withColumnRenamed("key", "anchor"), ["anchor"], ["strength", "project"])
-    near = with_edit_patterns(names.select("key"), "key").join(with_edit_patterns(distinct_anchors, "anchor"), "pattern")
+    patterns = with_edit_patterns(distinct_anchors, "anchor")
+    near = with_edit_patterns(names.select("key"), "key").join(patterns, "pattern")
     exact = (F.lit(exact_first) & F.expr("key = anchor")).alias("exact")
     return greatest_row(near, ["key"], [exact, "strength", "project"]).select("key", "project")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.dates import date_literal
 from reeltally.operators.catalogue import catalogued
-from reeltally.operators.statistics import one_per_date, reel_timeline
+from reeltally.operators.statistics import KEY, one_per_date, reel_timeline
 from reeltally.sources.scratch import materialize
 
 # A feature that cannot be computed is 0, and an indicator lets the model make up for it.
@@ -76,4 +76,4 @@ def _examples(stats: DataFrame, reels: DataFrame) -> DataFrame:
         })
     )
     features = [f"coalesce(double({value}), 0) as {name}" for name, value in FEATURES.items()]
-    return rows.where("rate is not null").selectExpr("reel_id", "data_date", "delta_days", "views_delta", "rate", *features)
+    return rows.where("rate is not null").selectExpr(*KEY, "delta_days", "views_delta", "rate", *features)

@@ -53,7 +53,8 @@ def area_under_roc(risks: DataFrame) -> float | None:
         F.count_if("closed_later").alias("closed"), F.expr("count_if(not closed_later) as kept")
     )
     ranked = running_totals(levels, "curve", F.floor(F.col("risk") * 10_000), "risk", kept_so_far=F.col("kept"))
-    return ranked.agg(F.expr("try_divide(sum(closed * (kept_so_far - kept / 2)), double(sum(closed)) * sum(kept))")).first()[0]
+    area = "try_divide(sum(closed * (kept_so_far - kept / 2)), double(sum(closed)) * sum(kept))"
+    return ranked.selectExpr(area).first()[0]
 
 
 def _shrunk(closings: Column, days: Column, prior_rate: Column, prior_closings: int) -> Column:

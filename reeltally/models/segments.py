@@ -5,7 +5,7 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.labels import names_one_project
@@ -21,20 +21,21 @@ _SEEDS = range(5)
 def project_mixes(memberships: DataFrame, reels: DataFrame, min_reels: int) -> DataFrame:
     """Per channel with enough ``labelled_reels``: each project's share of them, as the sparse vector ``mix``."""
     labels = catalogued(reels.where(names_one_project(F.col("cartoon"))), "cartoon")
-    counts = skew_join(memberships.select(*PAIR).distinct(), labels, ["reel_id"]).groupBy("channel_id", "cartoon").count()
-    counts = materialize(counts, "project-counts")
+    carried = skew_join(memberships.select(*PAIR).distinct(), labels, ["reel_id"])
+    counts = materialize(carried.groupBy("channel_id", "cartoon").count(), "project-counts")
     # The vocabulary bounds the projects, and so the length of a mix.
     projects = StringIndexer(inputCol="cartoon", outputCol="slot", stringOrderType="alphabetAsc").fit(counts)
-    # JSON is the only way to build a sparse vector without sending every row through Python.
-    as_json = f"""to_json(named_struct('mix', named_struct(
-        'type', 0, 'size', {len(projects.labels)}, 'indices', parts.slot,
-        'values', transform(parts, part -> part.count / labelled_reels))))"""
+    shares = F.expr("transform(parts, part -> part.count / labelled_reels)")
     return (
         projects.transform(counts)
         .groupBy("channel_id")
-        .agg(F.sum("count").alias("labelled_reels"), F.expr("sort_array(collect_list(struct(int(slot) as slot, count))) as parts"))
+        .agg(
+            F.sum("count").alias("labelled_reels"),
+            F.expr("sort_array(collect_list(struct(int(slot) as slot, count))) as parts"),
+        )
         .where(F.col("labelled_reels") >= min_reels)
-        .select("channel_id", "labelled_reels", F.from_json(F.expr(as_json), fields(mix=VectorUDT()))["mix"].alias("mix"))
+        .withColumn("mix", _sparse_vector(len(projects.labels), F.col("parts.slot"), shares))
+        .drop("parts")
     )
 
 
@@ -47,7 +48,13 @@ def segment_channels(memberships: DataFrame, reels: DataFrame, segments: int = 8
     means = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("mix"))).alias("mean"))
     squares = F.zip_with(vector_to_array(F.col("mix")), "mean", lambda share, mean: F.pow(share - mean, 2))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return skew_join(assigned, means, ["segment"]).select("channel_id", "labelled_reels", "segment", distance.alias("distance"))
+    return skew_join(assigned, means, ["segment"]).withColumn("distance", distance).drop("mix", "mean")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds one, but it reads them from JSON, which keeps the rows out of Python."""
+    stored = F.struct(F.expr("0 as type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), fields(vector=VectorUDT()))["vector"]
 
 
 def _fit(mixes: DataFrame, segments: int) -> KMeansModel:

@@ -89,7 +89,11 @@ def _merge_as_intervals(stored: DataFrame, sightings: DataFrame) -> DataFrame:
     still_open, closed_before = stored.where("date_removed is null"), stored.where("date_removed is not null")
     listings = _listings(still_open, sightings)
     intervals = _stretches(listings, _files(listings)).selectExpr(
-        *PAIR, "date_add", "missed_on as date_removed", "added_by is not null as added", "missed_on is not null as closed"
+        *PAIR,
+        "date_add",
+        "missed_on as date_removed",
+        "added_by is not null as added",
+        "missed_on is not null as closed",
     )
     return intervals.unionByName(closed_before.distinct().selectExpr("*", "false as added", "false as closed"))
 
@@ -161,13 +165,15 @@ def _stretches(listings: DataFrame, files: DataFrame) -> DataFrame:
     once_per_file = listings.groupBy("reel_id", *_FILE).agg(F.min("date_add").alias("date_add"))
     same_pair = Window.partitionBy(*PAIR)
     in_turn = same_pair.orderBy("stretch")
+    from_first_file = ("run_date", "file_seq", "previous_date", "previous_seq")
+    file_before = F.expr("struct(previous_date as run_date, previous_seq as file_seq)")
     return (
         skew_join(once_per_file, files, _FILE)
         # The number of the channel's files so far that lack the reel is constant along a stretch.
         .withColumn("stretch", F.col("file_no") - F.row_number().over(same_pair.orderBy("file_no")))
         .groupBy(*PAIR, "stretch")
         .agg(
-            *[F.min_by(name, "file_no").alias(name) for name in ("run_date", "file_seq", "previous_date", "previous_seq")],
+            *[F.min_by(name, "file_no").alias(name) for name in from_first_file],
             F.expr("coalesce(min(date_add), min(run_date)) as date_add"),
             F.max_by("next_date", "file_no").alias("missed_on"),
             F.count("*").alias("files"),
@@ -179,6 +185,6 @@ def _stretches(listings: DataFrame, files: DataFrame) -> DataFrame:
             "files",
             F.expr("if(run_date is null, null, struct(run_date, file_seq)) as added_by"),
             "missed_on",
-            F.lead(F.expr("struct(previous_date as run_date, previous_seq as file_seq)")).over(in_turn).alias("missed_until"),
+            F.lead(file_before).over(in_turn).alias("missed_until"),
         )
     )

@@ -39,7 +39,8 @@ def removal_risk(spark: SparkSession, folder: str, days: int = 21) -> DataFrame:
     """Score the memberships that were open three weeks ago by their risk of closing since."""
     memberships, channels, stats = read_tables(spark, folder, CHANNEL_REELS, CHANNELS, REEL_STATS)
     latest = latest_date(stats)
-    risks = materialize(removal.removal_risks(memberships, channels, latest and latest - timedelta(days), days), "risks")
+    as_of = latest and latest - timedelta(days)
+    risks = materialize(removal.removal_risks(memberships, channels, as_of, days), "risks")
     log.info("area under the ROC curve: %s", removal.area_under_roc(risks))
     return risks
 

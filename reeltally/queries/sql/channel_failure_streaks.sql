@@ -1,5 +1,7 @@
 WITH {{tables}},
-outcomes AS (SELECT channel_id, run_date, bool_or(flag = 'OK' AND path <> 'none') AS got FROM logged_entries GROUP BY ALL),
+outcomes AS (
+    SELECT channel_id, run_date, bool_or(flag = 'OK' AND path <> 'none') AS got FROM logged_entries GROUP BY ALL
+),
 lost AS (
     SELECT *, (
         SELECT min(g.run_date) FROM outcomes g WHERE g.got AND g.channel_id = o.channel_id AND g.run_date > o.run_date

@@ -8,7 +8,9 @@ gaps AS (
     SELECT channel_id, publish_date - lag(publish_date) OVER (PARTITION BY channel_id ORDER BY publish_date) AS gap
     FROM carried WHERE publish_date IS NOT NULL GROUP BY channel_id, publish_date
 ),
-rhythm AS (SELECT channel_id, median(gap::DOUBLE) AS median_gap_days, max(gap) AS longest_gap_days FROM gaps GROUP BY ALL)
+rhythm AS (
+    SELECT channel_id, median(gap::DOUBLE) AS median_gap_days, max(gap) AS longest_gap_days FROM gaps GROUP BY ALL
+)
 SELECT channel_id, count(reel_id) AS reels, count(reel_id) FILTER (date_removed IS NULL) AS open_reels,
     count(*) FILTER (cartoon = 'сборник') AS compilations, main_project, max(publish_date) AS last_published,
     median_gap_days, longest_gap_days

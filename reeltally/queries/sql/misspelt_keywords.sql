@@ -6,7 +6,8 @@ WITH words AS (
 edits AS (
     SELECT *, left(keyword, place) AS head, substr(keyword, place + 1) AS tail, substr(keyword, place + 2) AS short_tail
     FROM (
-        SELECT *, unnest(range(length(keyword) + 1)) AS place FROM vocabulary WHERE regexp_full_match(keyword, '\pL{5,}')
+        SELECT *, unnest(range(length(keyword) + 1)) AS place
+        FROM vocabulary WHERE regexp_full_match(keyword, '\pL{5,}')
     )
 ),
 near_misses AS (

@@ -1,5 +1,5 @@
 WITH {{tables}},
-keyed AS (SELECT reel_id, publish_date, regexp_replace(lower(reel_name), '[^\pL\pN]', '', 'g') AS title_key FROM catalogue),
+keyed AS (SELECT *, regexp_replace(lower(reel_name), '[^\pL\pN]', '', 'g') AS title_key FROM catalogue),
 copies AS (
     SELECT reel_id, first_value(reel_id) OVER w AS original_reel_id, title_key,
         publish_date - first_value(publish_date) OVER w AS days_later

@@ -10,7 +10,9 @@ stretches AS (
         - row_number() OVER (PARTITION BY reel_id, reel_name ORDER BY run_date) AS stretch
     FROM titled
 ),
-versions AS (SELECT reel_id, reel_name, stretch, min(run_date) AS valid_from, count(*) AS runs FROM stretches GROUP BY ALL)
+versions AS (
+    SELECT reel_id, reel_name, stretch, min(run_date) AS valid_from, count(*) AS runs FROM stretches GROUP BY ALL
+)
 SELECT reel_id, row_number() OVER w AS version_no, reel_name, valid_from, lead(valid_from) OVER w AS valid_to,
     runs AS sightings
 FROM versions WINDOW w AS (PARTITION BY reel_id ORDER BY valid_from) QUALIFY count(*) OVER (PARTITION BY reel_id) > 1

@@ -1,5 +1,7 @@
 """The streaming jobs, replayed over the archived tables with a restart after each delivery."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from reeltally.schemas import (
     VOCABULARY,
     WORKBOOK_FILES,
 )
+from reeltally.session import side_by_side
 from reeltally.sources.files import listing_of, relative_to, unpack
 from reeltally.sources.scratch import scratch_path
 from reeltally.sources.tables import read_table
@@ -34,10 +37,8 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     stored_before = F.col("data_date") <= date_literal(latest_stored_date(store))
     vocabulary = read_table(spark, folder, VOCABULARY)
     manifests = Feed(read_table(spark, folder, MANIFEST_LINES), F.unix_date("run_date"), file_per="run_date")
-    replay(
-        [manifests],
-        lambda lines: loading.load_landed_runs(lines, store, lambda: read_table(spark, folder, EXPORT_ROWS), vocabulary),
-    )
+    read_export_rows = partial(read_table, spark, folder, EXPORT_ROWS)
+    replay([manifests], lambda lines: loading.load_landed_runs(lines, store, read_export_rows, vocabulary))
     appended = store.read(REEL_STATS).where(~stored_before.eqNullSafe(True))
     labelled = appended.join(catalogued(store.read(REELS), "cartoon"), "reel_id", "left")
     return with_channel_counts(labelled, store.read(CHANNEL_REELS)).drop("closed_channels")
@@ -75,7 +76,8 @@ def stream_counter_drops(spark: SparkSession, folder: str) -> DataFrame:
     """Raise an alert whenever a reel's views or likes fall from one run to a later one."""
     store = trial_store(spark, folder)
     export_rows = read_table(spark, folder, EXPORT_ROWS).select(*LOAD_ORDER, "url", "views", "likes")
-    replay([Feed(export_rows, F.unix_date("run_date"))], lambda rows: reels.alert_on_counter_drops(sightings_of(rows), store))
+    feed = Feed(export_rows, F.unix_date("run_date"))
+    replay([feed], lambda rows: reels.alert_on_counter_drops(sightings_of(rows), store))
     return store.read(reels.COUNTER_DROPS)
 
 
@@ -89,7 +91,8 @@ def stream_landing_volume(spark: SparkSession, folder: str) -> DataFrame:
 def stream_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Match announced downloads with landing rows, to find the files that are overdue."""
     store = trial_store(spark, folder)
-    feeds = [Feed(read_table(spark, folder, MANIFEST_LINES), local_micros("logged_at")), _in_landing_order(spark, folder)]
+    manifests = partial(Feed, read_table(spark, folder, MANIFEST_LINES), local_micros("logged_at"))
+    feeds = side_by_side(spark, manifests, partial(_in_landing_order, spark, folder))
     replay(feeds, lambda lines, rows: arrivals.log_file_events(lines, rows, store))
     return arrivals.reconcile(store.read(arrivals.FILE_EVENTS))
 

@@ -26,7 +26,9 @@ def channel_daily(stats: DataFrame, memberships: DataFrame, channels: DataFrame)
         .groupBy("channel_id", "data_date")
         .agg(F.count("*").alias("reels"), F.expr("count_if(date_add = data_date) as reels_added"), *gain_totals())
         .join(channels, "channel_id", "left")
-        .select("channel_id", "data_date", "channel_name", "reels", "reels_added", "views", "views_gained", "likes_gained")
+        .select(
+            "channel_id", "data_date", "channel_name", "reels", "reels_added", "views", "views_gained", "likes_gained"
+        )
     )
 
 
@@ -73,7 +75,8 @@ def overlap(memberships: DataFrame, channels_per_block: int = CHANNELS_PER_BLOCK
     blocked = skew_join(carried, shared, ["reel_id"]).withColumn("blocks", F.ceil(F.col("count") / channels_per_block))
     # A channel is sent to each tile in its block's row and column of the upper triangle.
     tiles = (
-        blocked.selectExpr("*", "pmod(xxhash64(channel_id), blocks) as own", "explode(sequence(0, blocks - 1)) as other")
+        blocked.withColumn("own", F.pmod(F.xxhash64("channel_id"), "blocks"))
+        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
         .groupBy("reel_id", F.least("own", "other"), F.greatest("own", "other"), F.expr("own = other as diagonal"))
         .agg(
             F.expr("sort_array(collect_list(struct(channel_id, date_add)) filter (where own <= other)) as lefts"),
@@ -99,7 +102,9 @@ def overlap(memberships: DataFrame, channels_per_block: int = CHANNELS_PER_BLOCK
     for side in "ab":
         pairs = skew_join(pairs, sizes.toDF(f"channel_{side}", f"reels_{side}"), [f"channel_{side}"])
     jaccard = "shared_reels / (reels_a + reels_b - shared_reels) as jaccard"
-    return pairs.selectExpr("channel_a", "channel_b", "shared_reels", "reels_a", "reels_b", jaccard, "a_first", "b_first")
+    return pairs.selectExpr(
+        "channel_a", "channel_b", "shared_reels", "reels_a", "reels_b", jaccard, "a_first", "b_first"
+    )
 
 
 def profiles(channels: DataFrame, memberships: DataFrame, reels: DataFrame) -> DataFrame:
@@ -137,7 +142,8 @@ def profiles(channels: DataFrame, memberships: DataFrame, reels: DataFrame) -> D
 def survival(memberships: DataFrame, channels: DataFrame) -> DataFrame:
     """The Kaplan-Meier curve of how long reels stay, per channel type. Open memberships count as far as they go."""
     last_day = memberships.select(F.greatest(F.max("date_add"), F.max("date_removed"))).scalar()
-    durations = memberships.distinct().withColumn("duration_days", days_between("date_add", F.coalesce("date_removed", last_day)))
+    duration = days_between("date_add", F.coalesce("date_removed", last_day))
+    durations = memberships.distinct().withColumn("duration_days", duration)
     same_type = Window.partitionBy("channel_type")
     return (
         with_channel_type(durations.where("duration_days >= 0"), channels)
@@ -165,7 +171,9 @@ def networks(carried: DataFrame) -> DataFrame:
         .join(components, "channel_id", "left")
         .withColumn("network_id", F.coalesce("network_id", "channel_id"))
     )
-    sizes = members.groupBy("network_id").agg(F.count("*").alias("network_channels"), F.sum("reels").alias("network_reels"))
+    sizes = members.groupBy("network_id").agg(
+        F.count("*").alias("network_channels"), F.sum("reels").alias("network_reels")
+    )
     return skew_join(members.drop("reels"), sizes, ["network_id"])
 
 

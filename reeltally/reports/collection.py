@@ -102,7 +102,10 @@ def short_exports(sightings: DataFrame, min_previous: int = 4) -> DataFrame:
         .groupBy("short", "has_next", "reel_id")
         .agg(F.expr("bool_or(role = 0) and not bool_or(role = 1) as lost"), F.expr("bool_or(role = 2) as back"))
         .groupBy("short", "has_next")
-        .agg(F.count_if("lost").alias("reels_lost"), F.expr("if(has_next, count_if(lost and back), null) as reels_back"))
+        .agg(
+            F.count_if("lost").alias("reels_lost"),
+            F.expr("if(has_next, count_if(lost and back), null) as reels_back"),
+        )
         .select("short.*", "reels_lost", "reels_back")
     )
 

@@ -13,7 +13,7 @@ from reeltally.functions.labels import NO_LABEL, collection_projects
 from reeltally.operators.catalogue import catalogued, with_label
 from reeltally.operators.keyed import least_row, skew_join
 from reeltally.operators.ordering import running_totals
-from reeltally.operators.statistics import last_rows, one_per_date, reel_timeline
+from reeltally.operators.statistics import KEY, last_rows, one_per_date, reel_timeline
 from reeltally.operators.worklist import with_channel_type
 from reeltally.sources.scratch import materialize
 
@@ -30,7 +30,10 @@ def gain_totals() -> list[Column]:
 
 
 def project_daily(stats: DataFrame, reels: DataFrame) -> DataFrame:
-    """Totals per project and date. A compilation counts fully in each of its projects, except in ``shared_views_gained``."""
+    """Totals per project and date.
+
+    A compilation counts fully in each of its projects, except in ``shared_views_gained``.
+    """
     per_label = (
         with_label(one_per_date(stats), reels, "cartoon_collection")
         .groupBy("cartoon", "cartoon_collection", "data_date")
@@ -67,8 +70,9 @@ def weekly_share(stats: DataFrame, reels: DataFrame) -> DataFrame:
 
 
 def monthly_rollup(stats: DataFrame, reels: DataFrame, memberships: DataFrame, channels: DataFrame) -> DataFrame:
-    """Monthly gains by channel type and label, with subtotals marked ``*``. A reel counts for its first channel only."""
-    monthly = one_per_date(stats).groupBy("reel_id", F.trunc("data_date", "month").alias("month_start")).agg(*gain_totals())
+    """Monthly gains by channel type and label, with subtotals marked ``*``. A reel counts for its first channel."""
+    month_start = F.trunc("data_date", "month").alias("month_start")
+    monthly = one_per_date(stats).groupBy("reel_id", month_start).agg(*gain_totals())
     first_channels = least_row(memberships, ["reel_id"], ["date_add", "channel_id"])
     level = "elt(int(grouping(channel_type) * 2 + grouping(cartoon) + 1), 'both', 'type', 'cartoon', 'month') as level"
     levels = [["month_start", *kept] for kept in (["channel_type", "cartoon"], ["channel_type"], ["cartoon"], [])]
@@ -119,7 +123,7 @@ def rolling_gains(stats: DataFrame) -> DataFrame:
 
     return (
         one_per_date(stats)
-        .selectExpr("reel_id", "data_date", "unix_date(data_date) as day_no", "if(delta_days > 0, views_delta, 0) as gain")
+        .selectExpr(*KEY, "unix_date(data_date) as day_no", "if(delta_days > 0, views_delta, 0) as gain")
         .withColumns({"gained_7d": gained(0, 6), "gained_previous_7d": gained(7, 13), "gained_28d": gained(0, 27)})
         .withColumn("momentum", F.expr("if(gained_previous_7d > 0, gained_7d / gained_previous_7d, null)"))
         .drop("day_no", "gain")

@@ -33,7 +33,9 @@ def integrity_problems(reels: DataFrame, memberships: DataFrame, stats: DataFram
     calendar = distinct_dates(stats, "data_date")
     facts = [
         reels.selectExpr("reel_id", "1L as catalogue_rows"),
-        memberships.groupBy(*PAIR).agg(F.count("*").alias("pair_rows"), F.expr("bool_or(date_removed <= date_add) as is_empty")),
+        memberships.groupBy(*PAIR).agg(
+            F.count("*").alias("pair_rows"), F.expr("bool_or(date_removed <= date_add) as is_empty")
+        ),
         stats.groupBy(*KEY).agg(F.count("*").alias("date_rows")),
     ]
     dates_from_first = len(calendar) + 1 - F.array_position(date_array(calendar), F.min("data_date"))

@@ -24,9 +24,12 @@ def explain_tags(reels: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def labels_by_channel(reels: DataFrame, memberships: DataFrame, channels: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def labels_by_channel(
+    reels: DataFrame, memberships: DataFrame, channels: DataFrame, vocabulary: DataFrame
+) -> DataFrame:
     """A reel's label in each channel that carried it, when rules that name a channel apply only there."""
-    named = skew_join(memberships.select(*PAIR).distinct(), channels.select("channel_id", "channel_name"), ["channel_id"], "left")
+    names = channels.select("channel_id", "channel_name")
+    named = skew_join(memberships.select(*PAIR).distinct(), names, ["channel_id"], "left")
     titles = skew_join(named, catalogued(reels, "reel_name"), ["reel_id"])
     return apply_rules(titles, vocabulary, channel_name="channel_name").select(
         *PAIR,
@@ -59,7 +62,8 @@ def rule_usage(reels: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .otherwise("unused")
     )
     rules = vocabulary.select("rule_no", "keyword", "project")
-    return rules.join(counts, "rule_no", "left").fillna(0, ["fired", "hidden", "spliced"]).withColumn("verdict", verdict)
+    counted = rules.join(counts, "rule_no", "left").fillna(0, ["fired", "hidden", "spliced"])
+    return counted.withColumn("verdict", verdict)
 
 
 def labelled_titles(reels: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def write_lines(
 
 
 def _assemble(spark: SparkSession, parts: dict[str, str | None], root: str, append_to: Sequence[str]) -> None:
-    """Join each file's folder of parts. Tasks only build drafts: repeating one that also switched would append twice."""
+    """Join each file's parts. Tasks only build drafts: repeating one that also switched would append twice."""
     drafts = {name: f"{root}/_draft-{uuid4().hex}" for name in parts}
     plan = pa.table({
         "path": list(drafts.values()),

@@ -52,7 +52,8 @@ def stage_workbooks(folder: str, store: Store, files_per_batch: int = 100_000) -
     and then renamed.
     """
     # Spark looks up each batch's files again, by default with a task for every single one.
-    lookup_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": store.spark.sparkContext.defaultParallelism}
+    cores = store.spark.sparkContext.defaultParallelism
+    lookup_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     reader = session_with(store.spark, lookup_tasks).readStream.format("binaryFile").schema(_BINARY_FILE)
     files = reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     writer = checkpointed(parse_workbooks(files), store, "staging")

@@ -22,7 +22,10 @@ from reeltally.streaming.sink import into_store
 
 ANNOUNCEMENTS = Table(
     "announcements",
-    fields(reel_id=TEXT, run_date=DATE, file_seq=LONG, row_no=LONG, channel_id=TEXT, views=LONG, reel_name=TEXT, cartoon=TEXT),
+    fields(
+        reel_id=TEXT, run_date=DATE, file_seq=LONG, row_no=LONG, channel_id=TEXT, views=LONG,
+        reel_name=TEXT, cartoon=TEXT,
+    ),
 )
 LATEST_COUNTERS = Table(
     "latest_counters",
@@ -43,8 +46,9 @@ def announce_new_reels(sightings: DataFrame, store: Store, vocabulary: DataFrame
 
     def upsert(batch: DataFrame, change: Change) -> None:
         first = first_sightings(batch, ["reel_id"], ["channel_id", "views", raw_title_of("text").alias("raw")])
-        unseen = first.join(catalogued(store.read(REELS)), "reel_id", "left_anti").withColumn("reel_name", title_of("raw"))
-        candidates = with_labels(unseen, vocabulary).select(*ANNOUNCEMENTS.columns).union(store.read(ANNOUNCEMENTS))
+        unseen = first.join(catalogued(store.read(REELS)), "reel_id", "left_anti")
+        labelled = with_labels(unseen.withColumn("reel_name", title_of("raw")), vocabulary)
+        candidates = labelled.select(*ANNOUNCEMENTS.columns).union(store.read(ANNOUNCEMENTS))
         earliest = least_row(candidates, ["reel_id"], [*LOAD_ORDER, "channel_id", "views", "reel_name", "cartoon"])
         change.replace(ANNOUNCEMENTS, earliest)
 
@@ -64,7 +68,7 @@ def track_latest_counters(sightings: DataFrame, store: Store) -> DataStreamWrite
     newest_first = F.struct(-F.unix_date("last_seen"), "file_seq", "row_no", "last_seen", "channel_id", *READINGS)
 
     def upsert(batch: DataFrame, change: Change) -> None:
-        seen = batch.withColumns({"first_seen": F.col("run_date"), "last_seen": F.col("run_date"), "peak_views": F.col("views")})
+        seen = batch.selectExpr("*", "run_date as first_seen", "run_date as last_seen", "views as peak_views")
         merged = (
             seen.select(*LATEST_COUNTERS.columns)
             .union(store.read(LATEST_COUNTERS))
@@ -83,7 +87,8 @@ def track_latest_counters(sightings: DataFrame, store: Store) -> DataStreamWrite
 def with_vanished(latest_counters: DataFrame, after_days: int = 14) -> DataFrame:
     """Mark the reels that were last seen long before the newest run."""
     newest_run = latest_counters.select(F.max("last_seen")).scalar()
-    return latest_counters.drop("file_seq", "row_no").withColumn("vanished", F.datediff(newest_run, "last_seen") > after_days)
+    vanished = F.datediff(newest_run, "last_seen") > after_days
+    return latest_counters.drop("file_seq", "row_no").withColumn("vanished", vanished)
 
 
 def alert_on_counter_drops(sightings: DataFrame, store: Store) -> DataStreamWriter:

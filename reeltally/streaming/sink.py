@@ -14,7 +14,9 @@ def checkpointed(stream: DataFrame, store: Store, name: str) -> DataStreamWriter
     return stream.writeStream.option("checkpointLocation", f"{store.folder.uri}/streams/{name}")
 
 
-def into_store(stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, Change], None]) -> DataStreamWriter:
+def into_store(
+    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, Change], None]
+) -> DataStreamWriter:
     """A writer that turns each micro-batch into one change of the store.
 
     The batch number is committed together with the data. A batch that Spark repeats, because the job

@@ -29,15 +29,22 @@ RULES = [
 ]
 TITLE_WORDS = [
     "Red Widget", "widget box", "COLD", "golden", "gecoldar", "gizmo", "gizmos", "gismo", "gizo", "widgett", "hot-rod",
-    "Anvil", "bolt", "ЁЖИКИ", "ежики", "sprocket", "Sprocket Show", "ΟΔΟΣ".lower(), "𐐀𐐁", "½", "🐾", "a b",
+    "Anvil", "bolt", "ЁЖИКИ", "ежики", "sprocket", "Sprocket Show", "οδος", "𐐀𐐁", "½", "🐾", "a\xa0b",
 ]
 PUBLISHED = [
     "2024-01-03 10:00:00", "2024-02-29 23:59:59", "2023-02-29 10:00:00", "2024-01-03 24:00:00", "2024-1-3 10:00:00",
     "2024-01-03 10:00:00\n", "2024-01-03T10:00:00", "2024-01-03", "вчера", "", None,
 ]
+CHANNEL_LIST = "Имя ;;u/A ;songs\t;more\r\n\r\n;;u/C;\nshort;line\nx;y;u/?;z\nИмя ;;u/A ;songs\t;more"
+DRAFT = [
+    "key;project;channel", '" cold";"A; ""B""";', "", ";X;any", "gear;;any", "lonely", "old ; Old;ch", "#gizmo;Hash",
+    'ёжики;Ёжики;"";extra', " ;Space;any", "gear;Gears;any", 'a\\b;5" disk;any', "",
+]
+OUTCOMES = [*[("OK", "./x.xlsx")] * 4, ("OK", "none"), ("ok", "./x.xlsx"), *[("failed", "none")] * 3]
 CHANNEL_IDS = ["A", "B", "C", "a", "Ж", "E", "F"]
 REEL_IDS = [f"r{number}" for number in range(45)] + ["R1", "r1&t=5", f"{SHORTS_PREFIX}r2?x", "#only", "ролик"]
 STORED_DATES = [date(2024, 1, 8) + timedelta(days) for days in (0, 1, 4, 7, 14, 15, 22, 24, 29, 36, 37, 50, 53)]
+DATE_WITHOUT_IDS = date(2024, 3, 2)
 WAITING_DATES = [date(2024, 3, day) for day in (4, 5, 10, 11, 25, 31)]
 
 
@@ -78,7 +85,8 @@ class Dataset:
         return views, self._pick(None, 0, age, age + 3), self._pick(None, 0, 7), self._pick(None, 0.0, 0.25)
 
     def _sheet_row(self, reel_id: str, age: int) -> tuple:
-        url = self._pick(None, " ", WATCH_PREFIX, f"\x1f{WATCH_PREFIX * 2}{reel_id} ", *[WATCH_PREFIX + reel_id] * 20)
+        padded = f"\x1f{WATCH_PREFIX * 2}{reel_id}\xa0"
+        url = self._pick(None, " ", WATCH_PREFIX, padded, *[WATCH_PREFIX + reel_id] * 20)
         title = self._pick(self._title(), f"{reel_id} gear")
         text = self._pick(None, "", "]", title, f"★[{title}", *[f"[{title}] one\r\ntwo & three"] * 6)
         return url, *self._readings(age), text, self._pick(*PUBLISHED)
@@ -87,13 +95,14 @@ class Dataset:
         names = ["Канал 1 ", "a;b\n🐾", "any", " ", None, "Шесть�"]
         urls = ["u/A\t", "u/A", "u/C", None, "u/Ж", "u/E"]
         for channel_id, name, url in zip(CHANNEL_IDS, names, urls):
-            kind = self._pick("songs", "songs ", "none", "*", "", None)
+            kind = self._pick("songs", "songs\xa0", "none", "*", "", None)
             self._add(schemas.CHANNELS, channel_id, name, url, kind, None, self._pick(0, 0, 0, 0, 1, None))
         for number, rule in enumerate(RULES):
             self._add(schemas.VOCABULARY, 3 * number - 5, *rule)
         for attempt in self.random.sample(range(100), 12):
             outcome = self._chance(0.5), self._pick(None, f".\\data\\{attempt}.xlsx")
-            self._add(schemas.DOWNLOADS, attempt, self._pick("u/A", "u/A\t", "u/C", "u/Ж", "u/?"), 1, datetime(2024, 6, 8), *outcome)
+            url = self._pick("u/A", "u/A\t", "u/C", "u/Ж", "u/?")
+            self._add(schemas.DOWNLOADS, attempt, url, 1, datetime(2024, 6, 8), *outcome)
 
     def _stored_tables(self) -> None:
         for reel_id in self.random.sample(REEL_IDS, 38):
@@ -104,32 +113,38 @@ class Dataset:
                     ("сборник", "Gears|Cold"), ("сборник", "Widget|Cold||Gears|Cold"), ("сборник", ""),
                 )
                 published = self._pick(None, *[date(2024, 1, day) for day in (1, 1, 2, 8, 11, 20)])
-                self._add(schemas.REELS, reel_id, published, title, *labels, reel_id, self._pick(None, f"[{title}] text"), repeats=0.2)
+                text = self._pick(None, f"[{title}] text")
+                self._add(schemas.REELS, reel_id, published, title, *labels, reel_id, text, repeats=0.2)
             for channel_id in self.random.sample(CHANNEL_IDS, self._pick(0, 1, 1, 1, 2, 4)):
                 removed = self._pick(None, None, self._pick(*STORED_DATES, WAITING_DATES[0]))
                 self._add(schemas.CHANNEL_REELS, reel_id, channel_id, self._pick(*STORED_DATES), removed, repeats=0.2)
             first = self._pick(0, 0, 0, 3, 9, 13)
             for age, day in enumerate(STORED_DATES[first:]):
                 for _ in range(self._pick(0, 1, 1, 1, 1, 1, 2)):
-                    deltas = self._pick(None, -2, 1), self._pick(None, -40, 0, *range(5, 12), 900), age and self._pick(0, 1, 1, 3, 3, 7)
-                    self._add(schemas.REEL_STATS, reel_id, day, *self._readings(age), *deltas, int(self._chance(0.1)), repeats=0.1)
+                    deltas = self._pick(None, -2, 1), self._pick(None, -40, 0, *range(5, 12), 900)
+                    days = age and self._pick(0, 1, 1, 3, 3, 7)
+                    values = *self._readings(age), *deltas, days, int(self._chance(0.1))
+                    self._add(schemas.REEL_STATS, reel_id, day, *values, repeats=0.1)
 
     def _waiting_runs(self) -> None:
         stock = {channel_id: self.random.sample(REEL_IDS, 12) for channel_id in CHANNEL_IDS}
         # File numbers do not rise with the date.
         numbers = iter(self.random.sample(range(-50, 1000), 300))
-        for age, day in enumerate([STORED_DATES[2], date(2024, 2, 20), STORED_DATES[-1], date(2024, 3, 2), *WAITING_DATES]):
+        late_dates = [STORED_DATES[2], date(2024, 2, 20), STORED_DATES[-1]]
+        for age, day in enumerate([*late_dates, DATE_WITHOUT_IDS, *WAITING_DATES]):
             for channel_id in [channel for channel in CHANNEL_IDS for _ in range(self._pick(0, 1, 1, 1, 2, 3))]:
                 file_seq, logged = next(numbers), datetime.combine(day, time(self._pick(2, 11, 12, 23), 0))
-                flag, path = self._pick(*[("OK", "./x.xlsx")] * 4, ("OK", "none"), ("ok", "./x.xlsx"), *[("failed", "none")] * 3)
-                described = self._pick("Имя; 🐾 ", None), self._pick("songs\r", None), channel_id + self._pick("", "", " ")
+                flag, path = self._pick(*OUTCOMES)
+                name, kind = self._pick("Имя; 🐾 ", None), self._pick("songs\r", None)
+                described = name, kind, channel_id + self._pick("", "", "\N{EM SPACE}")
                 self._add(schemas.MANIFEST_LINES, file_seq, day, logged, f"u/{channel_id} ", flag, path, *described)
                 wait = timedelta(seconds=self._pick(-1, 0, 1.5, 3599, 86400, 86400.5, 900_000))
                 listed = self.random.choices(stock[channel_id], k=self._pick(0, 1, 3, 14, 25, 25))
                 for row_no, reel_id in enumerate(listed):
                     url, *cells = self._sheet_row(reel_id, 13 + age)
-                    url = None if day == date(2024, 3, 2) else url
-                    self._add(schemas.EXPORT_ROWS, file_seq, 2 * row_no, day, channel_id, logged + wait, None, url, *cells, repeats=0.1)
+                    url = None if day == DATE_WITHOUT_IDS else url
+                    place = file_seq, 2 * row_no, day, channel_id, logged + wait
+                    self._add(schemas.EXPORT_ROWS, *place, None, url, *cells, repeats=0.1)
 
     def _landing_folders(self) -> None:
         for desk in ("desk [1]", "стол+2%20/inner"):
@@ -141,14 +156,16 @@ class Dataset:
                     self._workbook(f"{desk}/{name}", datetime(2024, 5, day) + timedelta(minutes=self._pick(-20, 20)))
                     flag = self._pick(*["OK"] * 8, "failed", "")
                     path = self._pick(*[f"./{name}"] * 8, name.replace("/", "\\"), "none", "", "./data/export (3).xlsx")
-                    entry = f'u/{channel_id};{flag};{path};"Имя;;{self._pick(*[channel_id] * 6, f" {channel_id}", " ")};'
+                    written_id = self._pick(*[channel_id] * 6, f" {channel_id}", " ")
+                    entry = f'u/{channel_id};{flag};{path};"Имя;;{written_id};'
                     lines += self._pick(*[[entry]] * 10, [entry, "", entry], [entry[:9]], [f"{entry};"])
             content = self._pick("\n", "\r\n").join(lines).encode("cp1251")
             self._add(schemas.MANIFEST_FILES, f"{desk}/manifest.csv", datetime(2024, 6, 5), content)
         self._workbook("desk [1]/data/notes.txt", datetime(2024, 5, 1))
 
     def _workbook(self, path: str, modified_at: datetime) -> None:
-        rows = [self._sheet_row(reel_id, modified_at.day) for reel_id in self.random.choices(REEL_IDS[:9], k=self._pick(0, 4, 6, 8))]
+        listed = self.random.choices(REEL_IDS[:9], k=self._pick(0, 4, 6, 8))
+        rows = [self._sheet_row(reel_id, modified_at.day) for reel_id in listed]
         # XML cannot hold control characters.
         rows = [(url and url.replace("\x1f", "\t"), *cells) for url, *cells in rows]
         content = export_workbook(rows, shared=self._chance(0.5), sheet=self._pick("sheet1", "sheet2"))
@@ -159,15 +176,11 @@ class Dataset:
 
     def _text_files(self) -> None:
         lists = {
-            "lists/one.csv": "Имя ;;u/A ;songs\t;more\r\n\r\n;;u/C;\nshort;line\nx;y;u/?;z\nИмя ;;u/A ;songs\t;more".encode("cp1251"),
+            "lists/one.csv": CHANNEL_LIST.encode("cp1251"),
             "lists/two (2).csv": b"\x98\r;;u/\xc6;t\n",
             "lists/empty.csv": b"",
         }
-        drafts = {
-            "rules/a.csv": b"key;project;channel\n",
-            "rules/b.csv": '﻿key;project;channel\r\n" cold";"A; ""B""";\r\n\r\n;X;any\r\ngear;;any\r\nlonely\r\n'
-            'old ; Old;ch\r\n#gizmo;Hash\r\nёжики;Ёжики;"";extra\r\n ;Space;any\r\ngear;Gears;any\r\na\\b;5" disk;any\r\n'.encode(),
-        }
+        drafts = {"rules/a.csv": b"key;project;channel\n", "rules/b.csv": "\r\n".join(DRAFT).encode("utf-8-sig")}
         for table, files in ((schemas.CHANNEL_LIST_FILES, lists), (schemas.VOCABULARY_FILES, drafts)):
             for path, content in files.items():
                 self._add(table, path, datetime(2024, 6, 7), content)

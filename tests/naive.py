@@ -1,5 +1,6 @@
 """The loader's rules in plain Python, one file at a time, to check the set-based jobs against."""
 
+import unicodedata
 from collections import namedtuple
 from datetime import date, datetime
 from itertools import groupby
@@ -19,6 +20,16 @@ def reel_id(url: str | None) -> str:
     return (url or "").replace(WATCH_PREFIX, "").strip()
 
 
+def survives_cleaning(char: str) -> bool:
+    if char.isspace():
+        return char != "\n"
+    return unicodedata.category(char)[0] in "LN" or char in '[]":.,/'
+
+
+def minus(new: int | None, old: int | None) -> int | None:
+    return None if new is None or old is None else new - old
+
+
 def projects_in(title: str | None, rules: list[tuple[str, str]]) -> list[str]:
     rest, found = (title or "").lower(), set()
     for keyword, project in rules:
@@ -55,7 +66,7 @@ class NaiveStore:
         return self
 
     def _describe(self, reel: str, row: ExportRow) -> tuple:
-        text = row.text and "".join(char for char in row.text if char != "\n" and (char.isalnum() or char.isspace() or char in '[]":.,/'))
+        text = row.text and "".join(filter(survives_cleaning, row.text))
         title = text and text.partition("]")[0][1:]
         try:
             parsed = datetime.fromisoformat(row.published)
@@ -83,8 +94,8 @@ class NaiveStore:
             elif old is None or old.data_date != latest:
                 values = row.views, row.likes, row.comments, row.er, row.likes, row.views, 0, 0
             else:
-                deltas = [None if None in pair else pair[0] - pair[1] for pair in ((row.likes, old.likes), (row.views, old.views))]
-                values = row.views, row.likes, row.comments, row.er, *deltas, (day - latest).days, 0 if self.repair else old.removed
+                deltas = minus(row.likes, old.likes), minus(row.views, old.views), (day - latest).days
+                values = row.views, row.likes, row.comments, row.er, *deltas, 0 if self.repair else old.removed
             self.stats.append(Stat(reel, day, *values))
 
 
@@ -100,8 +111,10 @@ def assert_store_equals(store: Store | Database, expected: NaiveStore) -> None:
     assert rows_of(store.read(REELS)) == in_order(expected.reels)
     assert rows_of(store.read(REEL_STATS)) == in_order(expected.stats)
     memberships = store.read(CHANNEL_REELS)
-    # A database is updated in place, and so keeps the repeated rows that it had.
-    assert rows_of(memberships.distinct() if isinstance(store, Database) else memberships) == in_order(expected.memberships)
+    if isinstance(store, Database):
+        # A database is updated in place, and so keeps the repeated rows that it had.
+        memberships = memberships.distinct()
+    assert rows_of(memberships) == in_order(expected.memberships)
 
 
 def expected_sheet_rows(dataset: Dataset, path: str) -> list[tuple]:

@@ -5,7 +5,6 @@ from reeltally.schemas import REEL_STATS
 from reeltally.sources.store import Store
 from tests.generated import STORED_DATES, WAITING_DATES
 from tests.naive import assert_store_equals, naive_load
-from tests.support import assert_matches_sql
 
 
 def test_a_store_can_be_started_loaded_rewound_exported_and_queried(spark, dirty, dirty_folder, tmp_path):

@@ -34,10 +34,12 @@ def test_each_list_gets_a_section_and_short_lines_are_set_aside(spark, tmp_path)
         (tmp_path / name).write_text(text)
     landing = tmp_path / "landing"
     downloads = frame(spark, DOWNLOADS, [(1, "u/?", 1, None, True, "p"), (2, "u/c", 1, None, True, None)])
-    record_collection(frame(spark, CHANNELS, REGISTRY), downloads, str(landing), [str(tmp_path / name) for name in lists])
+    list_paths = [str(tmp_path / name) for name in lists]
+    record_collection(frame(spark, CHANNELS, REGISTRY), downloads, str(landing), list_paths)
     sections = (landing / "manifest.csv").read_text().split("+++;+;+;+;\n")
     assert sections == ["", "u/?;failed;none;z;t;;\nu/c;OK;none;y;t;C;\n", "", "u/a;failed;none;x;t;A;\n"]
-    assert rows_of(spark.read.parquet(f"{landing}/quarantine/*"), "line_no", "line") == [(1, "only;short"), (2, "cut;short")]
+    set_aside = spark.read.parquet(f"{landing}/quarantine/*")
+    assert rows_of(set_aside, "line_no", "line") == [(1, "only;short"), (2, "cut;short")]
 
 
 def test_a_collection_without_channels_still_leaves_its_separator(spark, tmp_path):

@@ -14,11 +14,11 @@ from tests.support import frame, rows_of
 
 def test_unpacked_files_are_listed_and_read_back_whatever_their_name(spark, tmp_path):
     contents = {"top.xlsx": b"1", "a b/[1]+%20#?/ё.gz": b"\x00\xff", "a b/_hidden": b"22", "c/empty.xlsx": b""}
-    archive = frame(spark, WORKBOOK_FILES, [(path, datetime(2024, 3, 1), content) for path, content in contents.items()])
+    archive = frame(spark, WORKBOOK_FILES, [(path, datetime(2024, 3, 1), contents[path]) for path in contents])
     restored = unpack(archive, str(tmp_path))
     listing = list_files(spark, [str(tmp_path)])
     assert rows_of(listing, "path", "size_bytes") == rows_of(restored, "path", "size_bytes")
-    assert dict(read_files(listing).collect()) == {f"file:{tmp_path}/{path}": content for path, content in contents.items()}
+    assert dict(read_files(listing).collect()) == {f"file:{tmp_path}/{path}": contents[path] for path in contents}
 
 
 @pytest.mark.parametrize("path", ["../outside", "a/../../outside", "/absolute"])
@@ -49,7 +49,9 @@ def test_a_file_read_by_many_tasks_keeps_its_line_numbers(spark, tmp_path):
 
 def test_a_file_written_by_many_tasks_keeps_its_order(spark, tmp_path):
     session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
-    lines = session.range(3000).repartition(5).selectExpr("'ж = 1.csv' as name", "-id as place", "'строка ' || id as line")
+    numbers = session.range(3000).repartition(5)
+    lines = numbers.selectExpr("'ж = 1.csv' as name", "-id as place", "'строка ' || id as line")
     write_lines(lines, str(tmp_path), ["place"], "cp1251")
     assert [path.name for path in tmp_path.iterdir()] == ["ж = 1.csv"]
-    assert (tmp_path / "ж = 1.csv").read_bytes() == "".join(f"строка {n}\n" for n in reversed(range(3000))).encode("cp1251")
+    expected = "".join(f"строка {number}\n" for number in reversed(range(3000)))
+    assert (tmp_path / "ж = 1.csv").read_bytes() == expected.encode("cp1251")

@@ -21,13 +21,14 @@ def test_cleaning_keeps_letters_numbers_white_space_and_seven_marks(spark):
     assert_maps(spark, text.clean_text, {
         "[Hot-Rod & Co_1!] a\nb": "[HotRod  Co1] ab",
         '[Ёжик: 1/2, "да".]\tx\r\n': '[Ёжик: 1/2, "да".]\tx\r',
-        "🐾½ 雲é\x1f": "½ 雲e\x1f",
+        "🐾½\xa0雲e\N{COMBINING ACUTE ACCENT}\x1f": "½\xa0雲e\x1f",
         None: None,
     })
 
 
 def test_title_ends_at_the_first_bracket_and_loses_its_first_character(spark):
-    assert_maps(spark, text.title_of, {"★[a [b] c] d": "a [b", "plain": "lain", " [x] y": "[x", "]x": "", "": "", None: None})
+    cases = {"★[a [b] c] d": "a [b", "plain": "lain", " [x] y": "[x", "]x": "", "": "", None: None}
+    assert_maps(spark, text.title_of, cases)
 
 
 def test_description_follows_the_first_bracket(spark):
@@ -66,8 +67,10 @@ def test_base_id_drops_the_short_form_and_parameters(spark):
 
 
 def test_publish_date_needs_the_exact_format_and_a_real_day(spark):
-    malformed = ["2023-02-29 10:00:00", "2024-01-03 24:00:00", "2024-01-03 10:00:60", "2024-1-3 10:00:00", "2024-01-03"]
-    malformed += ["2024-01-03 10:00:00\n", " 2024-01-03 10:00:00", "0000-01-01 00:00:00", "٢٠٢٤-01-03 10:00:00", "", None]
+    malformed = [
+        "2023-02-29 10:00:00", "2024-01-03 24:00:00", "2024-01-03 10:00:60", "2024-1-3 10:00:00", "2024-01-03",
+        "2024-01-03 10:00:00\n", " 2024-01-03 10:00:00", "0000-01-01 00:00:00", "２０２４-01-03 10:00:00", "", None,
+    ]
     assert_maps(spark, dates.publish_date_of, {"2024-02-29 23:59:59": date(2024, 2, 29), **dict.fromkeys(malformed)})
 
 

@@ -19,10 +19,11 @@ Entry = namedtuple("Entry", "manifest_path line_no flag path channel_id workbook
 def entries(dirty_folder):
     sql = duckdb_over(dirty_folder)
     run_dates = {row[:2]: row[5] for row in sql.execute(sql_for("manifest_run_dates")).fetchall()}
-    return sorted(
-        Entry(manifest, line_no, flag, path, channel_id, path and f"{os.path.dirname(manifest)}/{path.removeprefix('./')}", run_dates[manifest, section])
-        for manifest, line_no, section, _, flag, path, _, _, channel_id in sql.execute(sql_for("read_manifest")).fetchall()
-    )
+    found = []
+    for manifest, line_no, section, _, flag, path, _, _, channel_id in sql.execute(sql_for("read_manifest")).fetchall():
+        workbook = path and f"{os.path.dirname(manifest)}/{path.removeprefix('./')}"
+        found.append(Entry(manifest, line_no, flag, path, channel_id, workbook, run_dates[manifest, section]))
+    return sorted(found)
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +77,7 @@ def collect(folder, downloads):
     for channel_id, (day, hour, content) in downloads.items():
         path = folder / "data" / f"{channel_id} ({day}-{hour}).xlsx"
         if isinstance(content, dict):
-            content = export_workbook([(reel, views, 0, 0, 0.0, f"[{reel} ёжики]", None) for reel, views in content.items()])
+            content = export_workbook([(reel, content[reel], 0, 0, 0.0, f"[{reel} ёжики]", None) for reel in content])
         path.write_bytes(content)
         os.utime(path, (0, datetime(2024, 3, day, hour, tzinfo=UTC).timestamp()))
         lines.append(f"u;OK;.\\data\\{path.name};Канал;песни;{channel_id};")
@@ -106,7 +107,8 @@ def test_a_landing_folder_is_loaded_as_it_grows(spark, store, tmp_path):
     assert rows_of(store.read(CHANNEL_REELS), "date_removed") == [(None,)] * 2, "a broken file closes nothing"
     quarantine = f"{store.folder.uri}/quarantine/*"
     assert rows_of(spark.read.parquet(f"{quarantine}/workbooks"), "channel_id", "status") == [("B", "unreadable")]
-    assert set(rows_of(spark.read.parquet(f"{quarantine}/manifest_lines"), "line_no", "line")) == {(4, "cut;li"), (8, "cut;li")}
+    cut_lines = spark.read.parquet(f"{quarantine}/manifest_lines")
+    assert set(rows_of(cut_lines, "line_no", "line")) == {(4, "cut;li"), (8, "cut;li")}
 
     collect(desk, {"B": (5, 14, {"r2": 26})})
     assert load() == [march(5)], "a retry on the same day replaces the run"

@@ -52,15 +52,19 @@ def by_day(store, table, *columns):
 def test_three_runs_worked_out_by_hand(spark, store, repair):
     load(store, exports(spark, THREE_RUNS), repair=repair)
 
-    assert by_day(store, REELS, "reel_id", "reel_name") == [*[(f"r{n}", "day 1") for n in (1, 2, 3, 4)], ("r5", "day 5")]
-    assert by_day(store, REEL_STATS, "reel_id", "data_date", "views", "views_delta", "likes_delta", "delta_days", "removed") == [
+    first_titles = dict(by_day(store, REELS, "reel_id", "reel_name"))
+    assert first_titles == {"r1": "day 1", "r2": "day 1", "r3": "day 1", "r4": "day 1", "r5": "day 5"}
+    columns = "reel_id", "data_date", "views", "views_delta", "likes_delta", "delta_days", "removed"
+    assert by_day(store, REEL_STATS, *columns) == [
         ("r1", 1, 100, 100, 10, 0, 0), ("r1", 4, 150, 50, -1, 3, 0), ("r1", 5, 150, 0, 0, 1, 0),
         ("r2", 1, 50, 50, 5, 0, 0), ("r2", 4, 50, 0, 0, 3, 1), ("r2", 5, 70, 20, 1, 1, 0 if repair else 1),
         ("r3", 1, 10, 10, 1, 0, 0), ("r3", 4, 30, 20, 1, 3, 0), ("r3", 5, 35, 5, 0, 1, 0),
         ("r4", 1, 200, 200, 20, 0, 0), ("r4", 4, 260, 60, 5, 3, 0), ("r4", 5, 260, 0, 0, 1, 1),
         ("r5", 5, 5, 5, 0, 0, 0),
     ]
-    in_both_modes = [("r1", "A", 1, None), ("r2", "A", 1, 4), ("r3", "A", 1, 4), ("r4", "B", 1, 5), ("r5", "B", 5, None)]
+    in_both_modes = [
+        ("r1", "A", 1, None), ("r2", "A", 1, 4), ("r3", "A", 1, 4), ("r4", "B", 1, 5), ("r5", "B", 5, None),
+    ]
     in_this_mode = [("r2", "A", 5, None), ("r3", "B", 4, None)] if repair else [("r3", "B", 4, 5)]
     assert by_day(store, CHANNEL_REELS) == in_order(in_both_modes + in_this_mode)
 
@@ -76,7 +80,7 @@ def test_any_grouping_of_runs_equals_loading_file_by_file(spark, tmp_path, seed,
     assert_store_equals(store, naive_load(dataset, repair))
 
 
-def test_a_backlog_that_stops_between_table_writes_resumes_to_the_same_tables(spark, dirty, dirty_folder, tmp_path, monkeypatch):
+def test_a_backlog_resumes_after_a_stop_between_table_writes(spark, dirty, dirty_folder, tmp_path, monkeypatch):
     store = Store.copy_of(spark, dirty_folder, str(tmp_path), *STORED_TABLES)
     export_rows, vocabulary, manifest_lines = read_tables(spark, dirty_folder, EXPORT_ROWS, VOCABULARY, MANIFEST_LINES)
     load_runs(store, waiting_runs(store, export_rows, max_runs=1), vocabulary, manifest_lines)
@@ -90,7 +94,8 @@ def test_a_backlog_that_stops_between_table_writes_resumes_to_the_same_tables(sp
         load_runs(store, waiting_runs(store, export_rows), vocabulary, manifest_lines)
     assert store.version() == before
 
-    assert load_runs(store, waiting_runs(store, export_rows), vocabulary, manifest_lines).runs.dates == WAITING_DATES[1:]
+    resumed = load_runs(store, waiting_runs(store, export_rows), vocabulary, manifest_lines)
+    assert resumed.runs.dates == WAITING_DATES[1:]
     assert_store_equals(store, naive_load(dirty))
     assert_matches_sql(store.read(LOAD_AUDIT), "load_backlog", dirty_folder)
 

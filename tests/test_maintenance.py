@@ -5,7 +5,7 @@ import pytest
 from reeltally.operators.sightings import sightings_of
 from reeltally.plans import maintenance
 from reeltally.plans.loader import STORED_TABLES, load_runs, waiting_runs
-from reeltally.schemas import CHANNEL_REELS, EXPORT_ROWS, LOAD_AUDIT, MANIFEST_LINES, REEL_STATS, REELS, VOCABULARY
+from reeltally.schemas import EXPORT_ROWS, LOAD_AUDIT, LOAD_INPUT, MANIFEST_LINES, REEL_STATS, REELS, VOCABULARY
 from reeltally.sources.store import Store
 from reeltally.sources.tables import read_table, read_tables
 from tests.generated import STORED_DATES, WAITING_DATES
@@ -38,7 +38,7 @@ def test_late_files_change_only_their_reels_and_only_once(spark, dirty, dirty_fo
 
 def test_a_reel_known_only_from_a_late_file_is_tombstoned_by_the_next_load(spark, store):
     maintenance.sweep_tombstones(store)
-    rows = frame(spark, EXPORT_ROWS, [(1, 1, STORED_DATES[0], "A", None, None, "late"), (2, 1, march(9), "A", None, None, "r1")])
+    rows = frame(spark, LOAD_INPUT, [(1, 1, STORED_DATES[0], "A", "late"), (2, 1, march(9), "A", "r1")])
     maintenance.merge_late_files(store, sightings_of(rows))
     load = load_runs(store, waiting_runs(store, rows), VOCABULARY.empty(spark))
     assert rows_of(load.statistics.where("reel_id = 'late'"), "data_date", "removed") == [(march(9), 1)]

@@ -9,10 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.models import classifier, decay, discovery, forecast, removal, segments
-from reeltally.operators.statistics import latest_date
 from reeltally.queries import models
 from reeltally.schemas import CHANNEL_REELS, CHANNELS, REEL_STATS, REELS, VOCABULARY
-from reeltally.sources.tables import read_table, read_tables
+from reeltally.sources.tables import read_tables
 from tests.generated import STORED_DATES
 from tests.naive import projects_in
 from tests.support import assert_same_rows, duckdb_over, frame, march, rows_of
@@ -27,7 +26,11 @@ def test_the_classifier_labels_held_out_reels(spark, sample_data, scale, require
 
 
 def test_the_classifier_uses_neither_titles_nor_held_out_labels(spark):
-    training = [(f"t{n}", None, None, label, "none", "u", f"[{label}] {word}") for n, (label, word) in enumerate([("A", "ёжик")] * 3 + [("B", "лиса")] * 2)]
+    examples = [("A", "ёжик")] * 3 + [("B", "лиса")] * 2
+    training = [
+        (f"t{number}", None, None, label, "none", "u", f"[{label}] {word}")
+        for number, (label, word) in enumerate(examples)
+    ]
     others = [
         ("latin", march(5), "A", "C", "none", "u", "[ёжик] Lisa"),
         ("leak", march(10), None, "C", "none", "u", "[x] secret"),
@@ -39,7 +42,9 @@ def test_the_classifier_uses_neither_titles_nor_held_out_labels(spark):
         return rows_of(classifier.predict_projects(classifier.split_descriptions(frame(spark, REELS, rows))))
 
     predicted = predict(training + others * 2)
-    assert [row[:4] for row in predicted] == [("blank", "unlabelled", "none", "A"), ("latin", "test", "C", "B"), ("leak", "test", "C", "A")]
+    assert [row[:4] for row in predicted] == [
+        ("blank", "unlabelled", "none", "A"), ("latin", "test", "C", "B"), ("leak", "test", "C", "A"),
+    ]
     assert {row[3:] for row in predict(others)} == {(None, None)}
 
 
@@ -52,16 +57,18 @@ def test_the_forecast_is_close_on_the_latest_run(spark, sample_data, scale, allo
 def test_the_forecast_is_finite_and_blind_to_the_counters_it_predicts(spark, dirty_folder):
     stats, reels = read_tables(spark, dirty_folder, REEL_STATS, REELS)
     day = STORED_DATES[-1]
-    inflated = {name: F.when(F.col("data_date") == day, F.col(name) * 50).otherwise(F.col(name)) for name in ("views", "views_delta")}
+    factor = F.when(F.col("data_date") == day, 50).otherwise(1)
+    inflated = stats.withColumns({name: F.col(name) * factor for name in ("views", "views_delta")})
     honest, tampered = (
-        rows_of(forecast.forecast_gains(rows, reels, day), "reel_id", "predicted_gain") for rows in (stats, stats.withColumns(inflated))
+        rows_of(forecast.forecast_gains(rows, reels, day), "reel_id", "predicted_gain") for rows in (stats, inflated)
     )
     assert honest and all(0 <= gain < math.inf for _, gain in honest)
     assert_same_rows(tampered, honest)
 
 
 def test_a_short_history_is_forecast_from_the_mean_rate(spark):
-    rows = [("r", march(day), None, None, None, None, 0, 1000 * gap, gap, 0) for day, gap in [(1, 0), (3, 2), (4, 1), (9, 5)]]
+    gaps = {1: 0, 3: 2, 4: 1, 9: 5}
+    rows = [("r", march(day), None, None, None, None, 0, 1000 * gap, gap, 0) for day, gap in gaps.items()]
     (row,) = forecast.forecast_gains(frame(spark, REEL_STATS, rows), REELS.empty(spark), march(9)).collect()
     assert row.predicted_gain == pytest.approx(5000, rel=0.01)
 
@@ -78,7 +85,11 @@ def test_removal_risk_ranks_the_memberships_that_closed_higher(spark, sample_dat
 def test_removal_risk_is_blind_to_what_happened_later(spark, dirty, dirty_folder):
     memberships, channels = read_tables(spark, dirty_folder, CHANNEL_REELS, CHANNELS)
     day = STORED_DATES[7]
-    known_then = [(*row[:3], row[3] if row[3] and row[3] <= day else None) for row in dirty.rows["channel_reels"] if row[2] <= day]
+    known_then = [
+        (*pair, added, removed if removed and removed <= day else None)
+        for *pair, added, removed in dirty.rows["channel_reels"]
+        if added <= day
+    ]
     with_hindsight, without = (
         rows_of(removal.removal_risks(rows, channels, day, 21), "reel_id", "channel_id", "risk")
         for rows in (memberships, frame(spark, CHANNEL_REELS, known_then))
@@ -106,7 +117,8 @@ def test_segments_explain_much_of_the_spread_between_channels(spark, sample_data
 def test_fewer_mixes_than_segments_each_get_their_own(spark):
     reels = frame(spark, REELS, [("a", None, None, "A"), ("b", None, None, "B"), ("c", None, None, "none")])
     memberships = frame(spark, CHANNEL_REELS, [("a", "1"), ("a", "2"), ("a", "2"), ("b", "3"), ("c", "3"), ("c", "4")])
-    one, two, three = rows_of(segments.segment_channels(memberships, reels, min_reels=1), "channel_id", "segment", "distance")
+    segmented = segments.segment_channels(memberships, reels, min_reels=1)
+    one, two, three = rows_of(segmented, "channel_id", "segment", "distance")
     assert one[1] == two[1] != three[1] and one[2] == three[2] == 0
 
 
@@ -129,7 +141,9 @@ SERIES_TITLES = {
     "барбоски": ["Барбоски зимой", "Барбоски. Сказка", "Барбоски, новая серия", "Barboski letom", "Барбосски 2"],
 }
 KNOWN_TITLES = {"ezhiki": "Ezhiki zimoy", "ёжжики": "Ёжжики летом", "ежики": "Ежики. Сказка"}
-OTHER_TITLES = ["Ёжики зимой, новая сказка", "Сказка зимой", "Сказка летом", "Сказка 3", *["Один перезалив"] * 4, "", None]
+OTHER_TITLES = [
+    "Ёжики зимой, новая сказка", "Сказка зимой", "Сказка летом", "Сказка 3", *["Один перезалив"] * 4, "", None,
+]
 
 
 @pytest.fixture

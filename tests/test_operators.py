@@ -1,7 +1,7 @@
 """The general building blocks, against brute force."""
 
 import random
-from itertools import accumulate, product
+from itertools import accumulate, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,13 +42,14 @@ def test_words_share_a_pattern_exactly_when_they_are_one_edit_apart(spark):
     every_word = [("".join(letters),) for size in range(1, 5) for letters in product("aж𐐨", repeat=size)]
     one, other = (frame(spark, Table("words", fields(**{name: TEXT})), every_word) for name in ("one", "other"))
     sharing = with_edit_patterns(one, "one").join(with_edit_patterns(other, "other"), "pattern")
-    assert rows_of(sharing.select("one", "other").distinct()) == rows_of(one.join(other, F.levenshtein("one", "other") <= 1))
+    close = one.join(other, F.levenshtein("one", "other") <= 1)
+    assert rows_of(sharing.select("one", "other").distinct()) == rows_of(close)
 
 
 def test_components_span_long_chains_hubs_and_cycles(spark):
     nodes = random.Random(1).sample(range(1000), 700)
     chain, star, ring = nodes[:300], nodes[300:650], nodes[650:699]
-    links = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(ring, ring[1:] + ring[:1]), (nodes[-1],) * 2]
+    links = [*pairwise(chain), *((star[0], leaf) for leaf in star), *pairwise(ring + ring[:1]), (nodes[-1],) * 2]
     expected = [(node, min(group)) for group in (chain, star, ring) for node in group if node != min(group)]
     assert rows_of(connected_components(frame(spark, PAIRS, links * 2))) == sorted(expected)
 

@@ -39,7 +39,7 @@ def without_broadcasts(spark):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_reports_force_no_broadcast_and_use_no_python_product_or_global_window(without_broadcasts, dirty_folder, plan_of, name):
+def test_reports_need_no_broadcast_python_product_or_global_window(without_broadcasts, dirty_folder, plan_of, name):
     plan = plan_of(all_queries()[name](without_broadcasts, dirty_folder))
     assert not re.search("Broadcast|Cartesian|Python|Arrow", plan)
     assert not re.search(r"Window.*\n.*Sort.*\n.*Exchange SinglePartition", plan)
@@ -53,14 +53,15 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(without_broadc
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     })
     rows = session.range(90_000, numPartitions=8).selectExpr("id", "if(pmod(id, 3) = 0, 0, id) as key")
-    joined = skew_join(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.expr("sum(id * count) as total"))
-    result = joined.agg(F.max("total"))
+    joined = skew_join(rows, rows.groupBy("key").count(), ["key"])
+    result = joined.groupBy("key").agg(F.expr("sum(id * count) as total")).agg(F.max("total"))
     result.collect()
     assert "skew=true" in plan_of(result)
 
 
 def test_top_gainers_are_limited_before_the_shuffle(spark, dirty_folder, plan_of):
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(all_queries()["top_gainers"](spark, dirty_folder)))
+    plan = plan_of(all_queries()["top_gainers"](spark, dirty_folder))
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
 def test_titles_are_folded_once_with_constant_rules_and_no_shuffle(spark, dirty_folder, plan_of):

@@ -48,7 +48,8 @@ def test_a_copy_can_replace_and_drop_dates_without_touching_its_source(spark, di
         change.drop_dates(REEL_STATS, after=STORED_DATES[1])
         change.put_dates(REEL_STATS, frame(spark, REEL_STATS, [("new", STORED_DATES[1]), ("new", march(9))]))
     kept = [row[:2] for row in source if row[1] == STORED_DATES[0]]
-    assert rows_of(store.read(REEL_STATS), "reel_id", "data_date") == sorted([*kept, ("new", STORED_DATES[1]), ("new", march(9))])
+    expected = [*kept, ("new", STORED_DATES[1]), ("new", march(9))]
+    assert rows_of(store.read(REEL_STATS), "reel_id", "data_date") == sorted(expected)
     assert {path: path.read_bytes() for path in Path(dirty_folder).iterdir()} == source_files
 
     with pytest.raises(FileExistsError):
@@ -56,7 +57,7 @@ def test_a_copy_can_replace_and_drop_dates_without_touching_its_source(spark, di
 
 
 def test_rows_of_another_shape_are_refused(spark, store):
-    rows = frame(spark, REELS, []).drop("url").withColumnRenamed("text", "url").selectExpr("* except (cartoon)", "1 as cartoon")
+    rows = frame(spark, REELS, []).selectExpr("* except (cartoon, text)", "1 as cartoon")
     with pytest.raises(SchemaError, match="cartoon should be string but is int; text should be string but is missing"):
         with store.change() as change:
             change.append(REELS, rows)

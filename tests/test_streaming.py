@@ -4,7 +4,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from reeltally.functions.dates import local_micros
 from reeltally.operators.sightings import sightings_of
 from reeltally.plans.loader import STORED_TABLES
 from reeltally.schemas import CHANNELS, EXPORT_ROWS, MANIFEST_LINES, VOCABULARY
@@ -66,20 +65,22 @@ def test_each_alert_is_raised_once_across_crashes(dirty_folder, store, export_ro
     assert_matches_sql(store.read(reels.COUNTER_DROPS), "stream_counter_drops", dirty_folder)
 
 
-def test_files_split_and_repeated_over_batches_are_counted_once_in_any_time_zone(spark, dirty_folder, tmp_path, replay_with_crashes):
+def test_split_and_repeated_files_are_counted_once_in_any_time_zone(spark, dirty_folder, tmp_path, replay_with_crashes):
     # 02:00 on 10 March 2024, when some of the files land, does not exist in this zone.
     session = session_with(spark, {"spark.sql.session.timeZone": "America/New_York"})
     store = Store(session, str(tmp_path))
     export_rows, channels = read_tables(session, dirty_folder, EXPORT_ROWS, CHANNELS)
     twice = export_rows.where("row_no < 9").withColumn("turn", F.lit(0)).union(export_rows.withColumn("turn", F.lit(1)))
-    replay_with_crashes(Feed(twice, F.col("turn")), lambda rows: arrivals.log_arrivals(rows, store, disorder="200 days"))
+    feed = Feed(twice, F.col("turn"))
+    replay_with_crashes(feed, lambda rows: arrivals.log_arrivals(rows, store, disorder="200 days"))
     volume = arrivals.hourly_volume(store.read(arrivals.FILE_ARRIVALS), channels)
     assert_matches_sql(volume, "stream_landing_volume", dirty_folder)
 
 
 def test_upserts_do_not_depend_on_the_order_of_arrival(spark, dirty_folder, store, export_rows):
     vocabulary, shuffled = read_table(spark, dirty_folder, VOCABULARY), F.hash("file_seq", "row_no").cast("long")
-    replay([Feed(export_rows, shuffled, 3)], lambda rows: reels.track_latest_counters(sightings_of(rows), store))
-    replay([Feed(export_rows, shuffled, 3)], lambda rows: reels.announce_new_reels(sightings_of(rows), store, vocabulary))
+    one, another = Feed(export_rows, shuffled, 3), Feed(export_rows, shuffled, 3)
+    replay([one], lambda rows: reels.track_latest_counters(sightings_of(rows), store))
+    replay([another], lambda rows: reels.announce_new_reels(sightings_of(rows), store, vocabulary))
     assert_matches_sql(reels.with_vanished(store.read(reels.LATEST_COUNTERS)), "stream_latest_counters", dirty_folder)
     assert_matches_sql(reels.announcement_totals(store.read(reels.ANNOUNCEMENTS)), "stream_new_reels", dirty_folder)

@@ -50,7 +50,8 @@ def test_rules_apply_in_order_and_delete_what_they_match(titles, vocabulary):
 
 @pytest.mark.parametrize("rules_per_pass", [3, 4])
 def test_a_vocabulary_too_long_for_one_pass_gives_the_same_tags(titles, vocabulary, rules_per_pass):
-    assert rows_of(apply_rules(titles, vocabulary, rules_per_pass=rules_per_pass)) == rows_of(apply_rules(titles, vocabulary))
+    in_passes = apply_rules(titles, vocabulary, rules_per_pass=rules_per_pass)
+    assert rows_of(in_passes) == rows_of(apply_rules(titles, vocabulary))
 
 
 def test_an_empty_vocabulary_labels_nothing(spark, titles):

@@ -23,7 +23,8 @@ def test_every_way_of_storing_a_sheet_gives_the_same_rows(options):
 
 def test_columns_are_found_by_name_and_the_first_of_two_counts():
     header = ["Date", "Text", "Views", None, "ER", "Comments", "Likes", "Views", "Url", "Text"]
-    assert values(workbook([header, ["d", "t", 1, 0, 0.5, 3, 2, 9, "u", "other"]])) == [(1, "u", 1, 2, 3, 0.5, "t", "d")]
+    row = ["d", "t", 1, 0, 0.5, 3, 2, 9, "u", "other"]
+    assert values(workbook([header, row])) == [(1, "u", 1, 2, 3, 0.5, "t", "d")]
 
 
 def test_blank_rows_are_skipped_but_keep_their_number():

@@ -9,6 +9,7 @@ from zipfile import ZIP_DEFLATED, ZipFile
 HEADER = ["Social", "Url", "Views", "Likes", "Comments", "Shares", "ER", "Text", "Date"]
 
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+_PACKAGE = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
@@ -47,7 +48,7 @@ def workbook(rows: list[list], shared: bool = False, sheet: str = "sheet1", addr
         "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_LINKS}"><sheets>'
         '<sheet name="Export" sheetId="7" r:id="first"/><sheet name="Notes" sheetId="1" r:id="second"/>'
         "</sheets></workbook>",
-        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+        "xl/_rels/workbook.xml.rels": f"<Relationships {_PACKAGE}>"
         f'<Relationship Id="second" Type="{_LINKS}/worksheet" Target="worksheets/notes.xml"/>'
         f'<Relationship Id="first" Type="{_LINKS}/worksheet" Target="worksheets/{sheet}.xml"/>'
         f'<Relationship Id="text" Type="{_LINKS}/sharedStrings" Target="/xl/sharedStrings.xml"/>'
@@ -65,5 +66,5 @@ def workbook(rows: list[list], shared: bool = False, sheet: str = "sheet1", addr
 
 def export_workbook(rows: list[tuple], **options: object) -> bytes:
     """A workbook with the usual header, from rows of url, views, likes, comments, er, text and date."""
-    body = [["VX", url, views, likes, comments, 0, er, text, day] for url, views, likes, comments, er, text, day in rows]
+    body = [["VX", *row[:4], 0, *row[4:]] for row in rows]
     return workbook([HEADER, *body], **options)
