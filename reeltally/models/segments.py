@@ -60,7 +60,8 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
 def _fit(mixes: DataFrame, segments: int) -> KMeansModel:
     """k-means can leave a segment empty although there are mixes to fill it; another start then helps."""
     for seed in _SEEDS:
-        model = KMeans(featuresCol="mix", predictionCol="segment", k=segments, seed=seed).fit(mixes)
+        # The block solver, which Spark may pick by itself, fails on fewer distinct mixes than segments.
+        model = KMeans(featuresCol="mix", predictionCol="segment", k=segments, seed=seed, solver="row").fit(mixes)
         if sum(size > 0 for size in model.summary.clusterSizes) == len(model.clusterCenters()):
             break
     return model

@@ -145,9 +145,9 @@ def _listings(stored: DataFrame, sightings: DataFrame) -> DataFrame:
 
 def _files(listings: DataFrame) -> DataFrame:
     """Each channel's files, numbered and linked to their neighbours."""
-    files = in_channel_order(listings.select(*_FILE).distinct()).selectExpr(
+    files = in_channel_order(listings).selectExpr(
         *_FILE,
-        "place as file_no",
+        "file_no",
         "previous.run_date as previous_date",
         "previous.file_seq as previous_seq",
         "next.run_date as next_date",

@@ -42,30 +42,3 @@ def running_totals(rows: DataFrame, key: str, bucket: Column, order: str, **amou
     so_far = Window.partitionBy(key, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {name: F.coalesce(f"_start.{name}", F.lit(0)) + F.sum(name).over(so_far) for name in amounts}
     return rows.join(starts, [key, "_bucket"]).withColumns(totals).drop("_bucket", "_start")
-
-
-def with_neighbours(rows: DataFrame, key: str, bucket: Column, order: str, value: Column) -> DataFrame:
-    """Add each row's ``place`` among its key's rows, from 1, and the ``previous`` and ``next`` row's non-null value.
-
-    ``bucket`` and ``order`` are as for ``running_totals``. Only the ends of a key's buckets meet in one task.
-    """
-    inside = Window.partitionBy(key, "_bucket").orderBy(order)
-    linked = rows.withColumns({"_bucket": bucket, "_value": value}).withColumns({
-        "place": F.row_number().over(inside),
-        "previous": F.lag("_value").over(inside),
-        "next": F.lead("_value").over(inside),
-        "_first": F.first("_value").over(inside),
-    })
-    across = Window.partitionBy(key).orderBy("_bucket")
-    outside = F.struct(
-        (F.sum("place").over(across) - F.col("place")).alias("place"),
-        F.lag("_value").over(across).alias("previous"),
-        F.lead("_first").over(across).alias("next"),
-    )
-    buckets = linked.where("next is null").select(key, "_bucket", outside.alias("_outside"))
-    return linked.join(buckets, [key, "_bucket"]).selectExpr(
-        *rows.columns,
-        "place + _outside.place as place",
-        "coalesce(previous, _outside.previous) as previous",
-        "coalesce(next, _outside.next) as next",
-    )

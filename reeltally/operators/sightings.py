@@ -3,14 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import is_one_of
 from reeltally.functions.evaluation import evaluated_once
 from reeltally.functions.urls import WATCH_PREFIX, reel_id_of
 from reeltally.operators.keyed import least_row
-from reeltally.operators.ordering import with_neighbours
 
 LOAD_ORDER = ("run_date", "file_seq", "row_no")
 
@@ -34,7 +33,25 @@ def of_runs(rows: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     return rows.where(is_one_of("run_date", run_dates))
 
 
-def in_channel_order(files: DataFrame, *columns: str) -> DataFrame:
-    """Give rows of one file each their ``place`` in their channel, and the ``previous`` and ``next`` file's columns."""
-    bucket = F.expr("struct(run_date, shiftright(file_seq, 16))")
-    return with_neighbours(files, "channel_id", bucket, "file_seq", F.struct("run_date", "file_seq", *columns))
+def in_channel_order(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows' distinct files, each with its ``file_no`` in its channel and the ``previous`` and ``next`` one there.
+
+    Files are first packed into groups of at most 1,024 nearby numbers, and only those groups are
+    ordered per channel. So even a channel with a large share of all files is not sorted in one task.
+    """
+    groups = rows.groupBy("channel_id", "run_date", F.shiftright("file_seq", 10).alias("group_no")).agg(
+        F.sort_array(F.collect_set(F.struct("run_date", "file_seq", *columns))).alias("files")
+    )
+    in_turn = Window.partitionBy("channel_id").orderBy("run_date", "group_no")
+    linked = groups.withColumns({
+        "earlier_files": F.sum(F.size("files")).over(in_turn) - F.size("files"),
+        "before_group": F.lag(F.element_at("files", -1)).over(in_turn),
+        "after_group": F.lead(F.element_at("files", 1)).over(in_turn),
+    })
+    unpacked = """
+        inline(transform(files, (file, place) -> struct(
+            file as file,
+            earlier_files + place + 1 as file_no,
+            coalesce(get(files, place - 1), before_group) as previous,
+            coalesce(get(files, place + 1), after_group) as next)))"""
+    return linked.selectExpr("channel_id", unpacked).select("channel_id", "file.*", "file_no", "previous", "next")

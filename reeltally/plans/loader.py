@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
-from functools import partial, reduce
+from functools import reduce
 from itertools import islice
 
 from pyspark.sql import DataFrame
@@ -19,13 +19,14 @@ from reeltally.operators.sightings import of_runs, rows_without_id, sightings_of
 from reeltally.operators.statistics import FIRST, TOMBSTONE, UPDATED, statistics_of_runs
 from reeltally.schemas import (
     CHANNEL_REELS,
+    DATE,
     LOAD_AUDIT,
     LOAD_INPUT,
     REEL_STATS,
     REELS,
     REJECTED_ROWS,
+    TEXT,
     VOCABULARY,
-    Table,
 )
 from reeltally.session import side_by_side
 from reeltally.sources.store import Change, Store
@@ -35,6 +36,9 @@ log = logging.getLogger(__name__)
 
 STORED_TABLES = (REELS, CHANNEL_REELS, REEL_STATS)
 
+# The same tables as a load writes them, with columns that tell what it did.
+_WRITTEN_TABLES = (REELS.with_fields(first_seen=DATE), MERGED_MEMBERSHIPS, REEL_STATS.with_fields(change=TEXT))
+
 # A note in the store: the dates on which every reel known by then has a statistics row.
 COMPLETE_DATES = "complete_dates"
 
@@ -178,39 +182,27 @@ def load_runs(
     A run of the latest stored date replaces the earlier attempt: its statistics and its membership
     additions and closings are undone. Its catalogue rows stay, as first sightings always do.
     """
-    stored_dates = store.dates(REEL_STATS)
-    memberships = store.read(MERGED_MEMBERSHIPS)
-    if runs.dates and runs.dates[:1] == stored_dates[-1:]:
+    stored_dates, memberships = store.dates(REEL_STATS), store.read(MERGED_MEMBERSHIPS)
+    replacing = bool(runs.dates) and runs.dates[:1] == stored_dates[-1:]
+    if replacing:
         memberships = without_run(memberships, stored_dates.pop())
     if runs.latest_stored != max(stored_dates, default=None):
         raise ValueError(f"the store no longer ends on {runs.latest_stored}, which these runs follow")
-
-    new_reels = partial(runs.new_reels, store.read(REELS), vocabulary)
-    merged = partial(runs.memberships, memberships)
-    statistics = partial(runs.statistics, statistics_up_to(store, runs.latest_stored))
     if not runs.dates:
         log.info("no run is waiting")
-        return Load(runs, new_reels(), merged(), statistics())
+        return Load(runs, *[table.empty(store.spark) for table in _WRITTEN_TABLES])
 
     with store.change() as change:
-
-        def put_dates(table: Table, rows: DataFrame) -> DataFrame:
-            return change.put_dates(table, gathered_by(rows, table.divided_by) if len(runs.dates) > 1 else rows)
-
-        def reject() -> None:
-            if runs.rejected_rows:
-                log.warning("rows without a reel id: %d, set aside in %s", runs.rejected_rows, REJECTED_ROWS.name)
-                put_dates(REJECTED_ROWS, rows_without_id(runs.export_rows, runs.url_prefix))
-
-        forget_runs(store, change, after=runs.dates[0] - timedelta(days=1))
-        *written, _ = side_by_side(
+        if replacing:
+            forget_runs(store, change, after=runs.dates[0] - timedelta(days=1))
+        new_reels, merged, statistics, _ = side_by_side(
             store.spark,
-            lambda: change.append(REELS, new_reels()),
-            lambda: change.replace(CHANNEL_REELS, merged()),
-            lambda: put_dates(REEL_STATS, statistics()),
-            reject,
+            lambda: change.append(REELS, runs.new_reels(store.read(REELS), vocabulary)),
+            lambda: change.replace(CHANNEL_REELS, runs.memberships(memberships)),
+            lambda: _append_statistics(store, change, runs),
+            lambda: _set_aside_rejects(change, runs),
         )
-        load = Load(runs, *written)
+        load = Load(runs, new_reels, merged, statistics)
         if manifest_lines is not None:
             change.append(LOAD_AUDIT, load.audit(manifest_lines))
         note_complete(change, runs.dates)
@@ -222,9 +214,9 @@ def load_runs(
 def forget_runs(store: Store, change: Change, after: date) -> None:
     """Leave the statistics, rejected rows and audit rows of later runs out of the next version."""
     change.drop_dates(REEL_STATS, after)
-    change.drop_dates(REJECTED_ROWS, after)
-    if LOAD_AUDIT.name in change.version.batches:
-        change.replace(LOAD_AUDIT, store.read(LOAD_AUDIT).where(F.col("run_date") <= date_literal(after)))
+    for table in (REJECTED_ROWS, LOAD_AUDIT):
+        if table.name in change.version.batches:
+            change.replace(table, store.read(table).where(F.col("run_date") <= date_literal(after)))
 
 
 def note_complete(change: Change, dates: Sequence[date]) -> None:
@@ -241,3 +233,14 @@ def statistics_up_to(store: Store, day: date | None) -> DataFrame:
     if str(day) in store.version().notes.get(COMPLETE_DATES, ()):
         return store.read(REEL_STATS, [day])
     return store.read(REEL_STATS).where(F.col("data_date") <= date_literal(day))
+
+
+def _append_statistics(store: Store, change: Change, runs: Runs) -> DataFrame:
+    rows = runs.statistics(statistics_up_to(store, runs.latest_stored))
+    return change.put_dates(REEL_STATS, gathered_by(rows, "data_date") if len(runs.dates) > 1 else rows)
+
+
+def _set_aside_rejects(change: Change, runs: Runs) -> None:
+    if runs.rejected_rows:
+        log.warning("rows without a reel id: %d, set aside in %s", runs.rejected_rows, REJECTED_ROWS.name)
+        change.append(REJECTED_ROWS, rows_without_id(runs.export_rows, runs.url_prefix))

@@ -115,7 +115,7 @@ LOAD_INPUT = Table(
     "export_rows",
     T.StructType([field for field in EXPORT_ROWS.schema if field.name not in ("landed_at", "social")]),
 )
-REJECTED_ROWS = Table("rejected_rows", LOAD_INPUT.schema, divided_by="run_date")
+REJECTED_ROWS = Table("rejected_rows", LOAD_INPUT.schema)
 
 # Raw files, archived one per row.
 _ARCHIVE = fields(path=TEXT, modified_at=LOCAL_TIME, content=BINARY)

@@ -42,6 +42,6 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     One action's last tasks then no longer leave the cluster idle. Every action ends before the
     first error, if any, is raised.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

@@ -16,12 +16,15 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.functions.dates import is_one_of
+from reeltally.operators.keyed import distinct_dates
 from reeltally.schemas import Table
+from reeltally.session import side_by_side
 from reeltally.sources.filesystem import Folder
 from reeltally.sources.tables import read_checked, table_path, write_table
 
@@ -52,16 +55,18 @@ class Store:
 
         No data is moved, however large the history. The source is never changed, and must stay.
         """
+
+        def adopt(version: Version, table: Table) -> None:
+            rows = read_checked(spark, source, table)
+            version.origins[table.name] = Folder(spark, table_path(source, table)).uri
+            if table.divided_by:
+                version.dates[table.name] = {day.isoformat(): None for day in distinct_dates(rows, table.divided_by)}
+
         store = cls(spark, location)
         with store.change() as change:
             if change.version.number > 1:
                 raise FileExistsError(f"{location} holds a store already")
-            for table in tables:
-                rows = read_checked(spark, source, table)
-                change.version.origins[table.name] = Folder(spark, table_path(source, table)).uri
-                if table.divided_by:
-                    days = rows.select(table.divided_by).distinct().collect()
-                    change.version.dates[table.name] = {day.isoformat(): None for (day,) in days}
+            side_by_side(spark, *[partial(adopt, change.version, table) for table in tables])
         return store
 
     def version(self) -> Version:

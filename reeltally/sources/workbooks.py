@@ -2,12 +2,17 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from reeltally.schemas import Table
+from reeltally.schemas import DOUBLE, LONG, TEXT, Table, fields
 from reeltally.sources import xlsx
 
-PARSED = Table("parsed_workbooks", from_arrow_schema(xlsx.SCHEMA))
+PARSED = Table(
+    "parsed_workbooks",
+    fields(
+        path=TEXT, row_no=LONG, url=TEXT, views=LONG, likes=LONG, comments=LONG, er=DOUBLE, text=TEXT,
+        published=TEXT, error=TEXT,
+    ),
+)
 
 
 def parse_workbooks(files: DataFrame) -> DataFrame:

@@ -121,6 +121,9 @@ def test_fewer_mixes_than_segments_each_get_their_own(spark):
     one, two, three = rows_of(segmented, "channel_id", "segment", "distance")
     assert one[1] == two[1] != three[1] and one[2] == three[2] == 0
 
+    alike = segments.segment_channels(memberships.where("reel_id = 'a'"), reels, min_reels=1)
+    assert rows_of(alike, "segment", "distance") == [(0, 0.0)] * 2
+
 
 def test_an_exact_power_law_is_recovered(spark):
     published = date(2024, 1, 1)
