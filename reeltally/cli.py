@@ -15,7 +15,7 @@ from reeltally.plans.collector import record_collection
 from reeltally.plans.database_loader import load_database
 from reeltally.plans.landing import load_landing
 from reeltally.plans.loader import STORED_TABLES, load_runs, waiting_runs
-from reeltally.queries.registry import all_queries
+from reeltally.queries.index import all_queries
 from reeltally.schemas import CHANNELS, DOWNLOADS, LOAD_INPUT, MANIFEST_LINES, VOCABULARY
 from reeltally.session import start_session
 from reeltally.sources.database import Database

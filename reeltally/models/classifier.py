@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.labels import COMPILATION, NO_LABEL
 from reeltally.functions.text import description_of, script_free, words_of
 from reeltally.operators.catalogue import catalogued
-from reeltally.operators.keyed import skew_join
+from reeltally.toolkit.keyed import skew_join
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 

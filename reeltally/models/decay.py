@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.operators.catalogue import catalogued
-from reeltally.operators.keyed import skew_join
 from reeltally.operators.statistics import one_per_date
+from reeltally.toolkit.keyed import skew_join
 
 # Smaller results are floating-point noise.
 _NOISE = 1e-9

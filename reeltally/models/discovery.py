@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from reeltally.functions.labels import NO_LABEL
 from reeltally.functions.text import letters_and_numbers, script_free
 from reeltally.operators.catalogue import catalogued
-from reeltally.operators.keyed import greatest_row, skew_join
-from reeltally.operators.ordering import number_rows
-from reeltally.operators.spelling import with_edit_patterns
 from reeltally.operators.tagging import apply_rules
-from reeltally.sources.scratch import materialize
+from reeltally.toolkit.keyed import greatest_row, skew_join
+from reeltally.toolkit.ordering import number_rows
+from reeltally.toolkit.scratch import materialize
+from reeltally.toolkit.spelling import with_edit_patterns
 
 # One word, and two words with a single blank between them. The second matches overlapping pairs.
 _PHRASES = (r"(\p{L}+)", r"(?<!\p{L})(?=(\p{L}++ \p{L}+))")

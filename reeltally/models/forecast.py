@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.dates import date_literal
 from reeltally.operators.catalogue import catalogued
 from reeltally.operators.statistics import KEY, one_per_date, reel_timeline
-from reeltally.sources.scratch import materialize
+from reeltally.toolkit.scratch import materialize
 
 # A feature that cannot be computed is 0, and an indicator lets the model make up for it.
 FEATURES = {

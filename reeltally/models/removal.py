@@ -7,15 +7,15 @@ any of a reel's channels closes all of its memberships, their rates add up.
 
 from datetime import date
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import date_literal, days_between
-from reeltally.operators.keyed import skew_join
 from reeltally.operators.memberships import PAIR, is_open_on, memberships_as_of
-from reeltally.operators.ordering import running_totals
 from reeltally.operators.worklist import with_channel_type
-from reeltally.sources.scratch import materialize
+from reeltally.toolkit.keyed import skew_join
+from reeltally.toolkit.scratch import materialize
 
 # How many closings' worth of evidence the broader rate counts for.
 _TYPE_PRIOR = 20
@@ -49,12 +49,10 @@ def removal_risks(memberships: DataFrame, channels: DataFrame, as_of: date | Non
 
 def area_under_roc(risks: DataFrame) -> float | None:
     """The chance that a closed membership had a higher risk than an open one, ties counting half."""
-    levels = risks.groupBy(F.lit(0).alias("curve"), "risk").agg(
-        F.count_if("closed_later").alias("closed"), F.expr("count_if(not closed_later) as kept")
-    )
-    ranked = running_totals(levels, "curve", F.floor(F.col("risk") * 10_000), "risk", kept_so_far=F.col("kept"))
-    area = "try_divide(sum(closed * (kept_so_far - kept / 2)), double(sum(closed)) * sum(kept))"
-    return ranked.selectExpr(area).first()[0]
+    outcomes = risks.selectExpr("risk", "double(closed_later) as label")
+    if outcomes.select("label").distinct().count() < 2:
+        return None
+    return BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(outcomes)
 
 
 def _shrunk(closings: Column, days: Column, prior_rate: Column, prior_closings: int) -> Column:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.labels import names_one_project
 from reeltally.operators.catalogue import catalogued
-from reeltally.operators.keyed import skew_join
 from reeltally.operators.memberships import PAIR
 from reeltally.schemas import fields
-from reeltally.sources.scratch import materialize
+from reeltally.toolkit.keyed import skew_join
+from reeltally.toolkit.scratch import materialize
 
 _SEEDS = range(5)
 

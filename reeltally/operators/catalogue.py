@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from reeltally.functions.dates import publish_date_of
 from reeltally.functions.labels import NO_LABEL, collection_projects
 from reeltally.functions.text import clean_text, title_of
-from reeltally.operators.keyed import skew_join
 from reeltally.operators.sightings import LOAD_ORDER, first_sightings
 from reeltally.operators.tagging import with_labels
 from reeltally.schemas import REELS
-from reeltally.sources.scratch import materialize
+from reeltally.toolkit.keyed import skew_join
+from reeltally.toolkit.scratch import materialize
 
 
 def unseen_reels(sightings: DataFrame, reels: DataFrame) -> DataFrame:

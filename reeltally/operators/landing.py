@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.urls import without_prefix
-from reeltally.operators.keyed import skew_join
 from reeltally.sources.manifests import NO_PATH, OK
 from reeltally.sources.workbooks import sheet_rows, workbook_totals
+from reeltally.toolkit.keyed import skew_join
 
 SECTION = ("manifest_path", "section_no")
 LOADABLE = "loadable"

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import date_literal
-from reeltally.operators.keyed import diff_by_key, skew_join
 from reeltally.operators.sightings import first_sightings, in_channel_order
 from reeltally.schemas import BOOLEAN, CHANNEL_REELS
-from reeltally.sources.scratch import materialize
+from reeltally.toolkit.keyed import diff_by_key, skew_join
+from reeltally.toolkit.scratch import materialize
 
 PAIR = ("reel_id", "channel_id")
 _FILE = ("channel_id", "run_date", "file_seq")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.dates import is_one_of
 from reeltally.functions.evaluation import evaluated_once
 from reeltally.functions.urls import WATCH_PREFIX, reel_id_of
-from reeltally.operators.keyed import least_row
+from reeltally.toolkit.keyed import least_row
 
 LOAD_ORDER = ("run_date", "file_seq", "row_no")
 

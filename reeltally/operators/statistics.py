@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import date_array, date_literal, days_between
-from reeltally.operators.keyed import greatest_row
 from reeltally.operators.sightings import first_sightings
 from reeltally.schemas import REEL_STATS
+from reeltally.toolkit.keyed import greatest_row
 
 KEY = ("reel_id", "data_date")
 READINGS = ("views", "likes", "comments", "er")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.evaluation import evaluated_once
 from reeltally.functions.labels import project_collection, project_label
 from reeltally.functions.text import lower, strip
-from reeltally.sources.scratch import materialize
+from reeltally.toolkit.scratch import materialize
 
 # Rules reach the tasks as a constant in the plan. A longer vocabulary is applied in several passes.
 RULES_PER_PASS = 10_000

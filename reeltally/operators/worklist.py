@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.text import forward_slashes, rstrip, strip
-from reeltally.operators.keyed import greatest_row, skew_join
 from reeltally.sources.manifests import FAILED, NO_PATH, OK
+from reeltally.toolkit.keyed import greatest_row, skew_join
 
 UNKNOWN_TYPE = "none"
 
@@ -52,6 +52,12 @@ def with_clean_ids(manifest_lines: DataFrame) -> DataFrame:
     return manifest_lines.withColumn("channel_id", strip("channel_id"))
 
 
+def channel_runs(manifest_lines: DataFrame) -> DataFrame:
+    """One row per channel and run that tried it, and whether any attempt ``got_file``."""
+    got_file = (F.col("flag") == OK) & (F.col("path") != NO_PATH)
+    return with_clean_ids(manifest_lines).groupBy("channel_id", "run_date").agg(F.bool_or(got_file).alias("got_file"))
+
+
 def still_failed(manifest_lines: DataFrame) -> DataFrame:
     """The channels whose last entry in the latest run is a failure."""
     latest_run = manifest_lines.where(F.col("run_date") == manifest_lines.select(F.max("run_date")).scalar())

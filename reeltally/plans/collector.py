@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.charsets import DEFAULT_ENCODING
-from reeltally.operators.ordering import number_rows
 from reeltally.operators.worklist import active_channels, failed_items, still_failed, with_channel_ids, with_outcomes
 from reeltally.schemas import CHANNELS, DOWNLOADS
 from reeltally.sources.channel_lists import (
@@ -25,7 +24,8 @@ from reeltally.sources.channel_lists import (
 from reeltally.sources.lines import read_lines, write_lines
 from reeltally.sources.manifests import FAILED, LINE_ORDER, MANIFEST_NAME, manifest_sections
 from reeltally.sources.quarantine import set_aside
-from reeltally.sources.scratch import materialize
+from reeltally.toolkit.ordering import number_rows
+from reeltally.toolkit.scratch import materialize
 
 log = logging.getLogger(__name__)
 

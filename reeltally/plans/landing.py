@@ -10,18 +10,18 @@ from reeltally.functions.charsets import DEFAULT_ENCODING
 from reeltally.functions.dates import is_one_of
 from reeltally.functions.urls import WATCH_PREFIX
 from reeltally.operators import landing
-from reeltally.operators.keyed import skew_join
-from reeltally.operators.ordering import number_rows
 from reeltally.plans.loader import Load, latest_stored_date, load_runs, waiting_runs
 from reeltally.session import side_by_side
 from reeltally.sources.files import list_files, read_files
 from reeltally.sources.lines import read_lines
 from reeltally.sources.manifests import MANIFEST_NAME, malformed_entries, manifest_entries, parse_manifests
 from reeltally.sources.quarantine import set_aside
-from reeltally.sources.scratch import materialize
 from reeltally.sources.store import Store
 from reeltally.sources.vocabulary import incomplete_rules, read_vocabulary_files, vocabulary_rules
 from reeltally.sources.workbooks import parse_workbooks
+from reeltally.toolkit.keyed import skew_join
+from reeltally.toolkit.ordering import number_rows
+from reeltally.toolkit.scratch import materialize
 
 # A note in the store: how many workbooks each run had at the last load.
 LANDED_FILES = "landed_files"

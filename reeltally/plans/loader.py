@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from reeltally.functions.dates import date_literal
 from reeltally.functions.urls import WATCH_PREFIX, reel_id_of
 from reeltally.operators.catalogue import new_catalogue_rows
-from reeltally.operators.keyed import distinct_dates
 from reeltally.operators.memberships import MERGED_MEMBERSHIPS, merge_memberships, without_run
 from reeltally.operators.sightings import of_runs, rows_without_id, sightings_of
 from reeltally.operators.statistics import FIRST, TOMBSTONE, UPDATED, statistics_of_runs
@@ -31,6 +30,7 @@ from reeltally.schemas import (
 from reeltally.session import side_by_side
 from reeltally.sources.store import Change, Store
 from reeltally.sources.tables import gathered_by
+from reeltally.toolkit.keyed import distinct_dates
 
 log = logging.getLogger(__name__)
 
@@ -94,10 +94,13 @@ class Runs:
             taken += sorted(census.where("named > 0").collect())
         dates = [run.run_date for run in taken]
         rejected = sum(run.rows - run.named for run in taken)
-        return cls(of_runs(export_rows, dates), dates, latest_stored, url_prefix, repair, skipped, rejected)
+        return cls(export_rows, dates, latest_stored, url_prefix, repair, skipped, rejected)
+
+    def rows(self) -> DataFrame:
+        return of_runs(self.export_rows, self.dates)
 
     def sightings(self) -> DataFrame:
-        return sightings_of(self.export_rows, self.url_prefix)
+        return sightings_of(self.rows(), self.url_prefix)
 
     def new_reels(self, reels: DataFrame, vocabulary: DataFrame) -> DataFrame:
         return new_catalogue_rows(self.sightings(), reels, VOCABULARY.conform(vocabulary))
@@ -243,4 +246,4 @@ def _append_statistics(store: Store, change: Change, runs: Runs) -> DataFrame:
 def _set_aside_rejects(change: Change, runs: Runs) -> None:
     if runs.rejected_rows:
         log.warning("rows without a reel id: %d, set aside in %s", runs.rejected_rows, REJECTED_ROWS.name)
-        change.append(REJECTED_ROWS, rows_without_id(runs.export_rows, runs.url_prefix))
+        change.append(REJECTED_ROWS, rows_without_id(runs.rows(), runs.url_prefix))

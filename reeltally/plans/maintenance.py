@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from reeltally.functions.dates import date_literal
 from reeltally.operators import statistics
 from reeltally.operators.catalogue import new_catalogue_rows, relabel
-from reeltally.operators.keyed import distinct_dates, skew_join
 from reeltally.operators.memberships import membership_intervals, memberships_as_of, merge_memberships
 from reeltally.plans.loader import COMPLETE_DATES, forget_runs, latest_stored_date, note_complete, statistics_up_to
 from reeltally.schemas import CHANNEL_REELS, REEL_STATS, REELS
-from reeltally.sources.scratch import materialize
 from reeltally.sources.store import Store
 from reeltally.sources.tables import gathered_by
+from reeltally.toolkit.keyed import distinct_dates, skew_join
+from reeltally.toolkit.scratch import materialize
 
 
 def backfill_catalogue(store: Store, sightings: DataFrame, vocabulary: DataFrame) -> DataFrame:

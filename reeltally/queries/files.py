@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.charsets import DEFAULT_ENCODING
 from reeltally.operators import landing
-from reeltally.operators.keyed import spread
 from reeltally.operators.sightings import sightings_of
 from reeltally.plans.collector import record_collection, rewrite_retry_list, write_run_manifests
 from reeltally.queries.inputs import unpacked
+from reeltally.reports.registry import download_order
 from reeltally.schemas import (
     CHANNEL_LIST_FILES,
     CHANNELS,
@@ -22,8 +22,14 @@ from reeltally.sources import manifests, vocabulary, workbooks
 from reeltally.sources.files import list_files, listing_of, read_files, relative_to
 from reeltally.sources.lines import archived_lines, number_lines, read_lines
 from reeltally.sources.quarantine import set_aside
-from reeltally.sources.scratch import materialize, scratch_path
 from reeltally.sources.tables import gathered_by, read_table, read_tables, write_table
+from reeltally.toolkit.keyed import spread
+from reeltally.toolkit.scratch import materialize, scratch_path
+
+
+def channel_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """The active channels for the downloader to fetch next, most overdue first."""
+    return download_order(*read_tables(spark, folder, CHANNELS, MANIFEST_LINES))
 
 
 def collect_from_registry(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.operators.sightings import sightings_of
 from reeltally.schemas import EXPORT_ROWS, Table
 from reeltally.sources.files import unpack
-from reeltally.sources.scratch import scratch_path
 from reeltally.sources.store import Store
 from reeltally.sources.tables import read_table
+from reeltally.toolkit.scratch import scratch_path
 
 
 def all_sightings(spark: SparkSession, folder: str) -> DataFrame:

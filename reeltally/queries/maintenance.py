@@ -5,13 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.functions.dates import date_literal
-from reeltally.operators.keyed import skew_join
 from reeltally.operators.statistics import last_rows
 from reeltally.plans import maintenance
 from reeltally.plans.loader import latest_stored_date
 from reeltally.queries.inputs import all_sightings, trial_store
 from reeltally.schemas import CHANNEL_REELS, REEL_STATS, REELS, VOCABULARY
 from reeltally.sources.tables import read_table
+from reeltally.toolkit.keyed import skew_join
 
 
 def catalogue_backfill(spark: SparkSession, folder: str) -> DataFrame:

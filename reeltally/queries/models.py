@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.models import classifier, decay, discovery, forecast, removal, segments
 from reeltally.operators.statistics import latest_date
 from reeltally.schemas import CHANNEL_REELS, CHANNELS, REEL_STATS, REELS, VOCABULARY
-from reeltally.sources.scratch import materialize
 from reeltally.sources.tables import read_table, read_tables
+from reeltally.toolkit.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -1,18 +1,23 @@
-"""Checks on the collections, the exports and the stored tables."""
+"""Checks on the registry, the collections, the exports and the stored tables."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.queries.inputs import all_sightings
-from reeltally.reports import collection, store
-from reeltally.schemas import CHANNEL_REELS, EXPORT_ROWS, MANIFEST_LINES, REEL_STATS, REELS
-from reeltally.sources.scratch import scratch_path
+from reeltally.reports import collection, registry, store
+from reeltally.schemas import CHANNEL_REELS, CHANNELS, EXPORT_ROWS, MANIFEST_LINES, REEL_STATS, REELS
 from reeltally.sources.tables import read_table, read_tables, write_table
+from reeltally.toolkit.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
 
+def registry_problems(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry rows that make the collector skip, repeat or garble a channel, and channels that it lacks."""
+    return registry.registry_problems(*read_tables(spark, folder, CHANNELS, EXPORT_ROWS))
+
+
 def status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's failed and total downloads, and how many channels a retry recovered."""
     return collection.status_counts(read_table(spark, folder, MANIFEST_LINES))
@@ -48,6 +53,16 @@ def reel_id_variants(spark: SparkSession, folder: str) -> DataFrame:
     return collection.id_variants(all_sightings(spark, folder))
 
 
+def view_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Reels that one run lists with different views, of which the loader keeps only the first."""
+    return collection.view_conflicts(all_sightings(spark, folder))
+
+
+def closed_but_listed(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed memberships whose channel still lists the reel."""
+    return store.closed_but_listed(read_table(spark, folder, CHANNEL_REELS), all_sightings(spark, folder))
+
+
 def store_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Where the three stored tables disagree with each other, or repeat themselves."""
     return store.integrity_problems(*read_tables(spark, folder, REELS, CHANNEL_REELS, REEL_STATS))

@@ -24,11 +24,11 @@ from reeltally.schemas import (
 )
 from reeltally.session import side_by_side
 from reeltally.sources.files import listing_of, relative_to, unpack
-from reeltally.sources.scratch import scratch_path
 from reeltally.sources.tables import read_table
 from reeltally.streaming import arrivals, loading, reels
 from reeltally.streaming.replay import Feed, delivery_of, replay
 from reeltally.streaming.sink import drain
+from reeltally.toolkit.scratch import scratch_path
 
 
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,8 +52,9 @@ def stream_landed_workbooks(spark: SparkSession, folder: str, deliveries: int =
     for number in range(deliveries):
         unpack(archive.where(delivery == number), watched)
         drain(loading.stage_workbooks(watched, store))
-    staged = loading.staged_rows(store).withColumn("path", relative_to("path", watched))
-    return loading.staging_report(listing_of(archive), staged)
+    listing = listing_of(archive, watched)
+    loading.record_unreadable(store, listing)
+    return loading.staging_report(store, listing).withColumn("path", relative_to("path", watched))
 
 
 def stream_new_reels(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,9 @@ from reeltally.queries.inputs import all_sightings
 from reeltally.reports import titles, vocabulary
 from reeltally.schemas import CHANNEL_REELS, CHANNELS, LONG, REELS, TEXT, VOCABULARY, VOCABULARY_FILES, Table, fields
 from reeltally.sources.lines import archived_lines
-from reeltally.sources.scratch import materialize
 from reeltally.sources.tables import read_table, read_tables
 from reeltally.sources.vocabulary import ENCODING, parse_vocabulary, vocabulary_rules
+from reeltally.toolkit.scratch import materialize
 
 _DRAFT_IMPACT = Table("draft_impact", fields(path=TEXT, current_label=TEXT, draft_label=TEXT, reels=LONG))
 

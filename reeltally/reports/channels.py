@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from reeltally.functions.dates import days_between
 from reeltally.functions.labels import COMPILATION, names_one_project
 from reeltally.operators.catalogue import catalogued
-from reeltally.operators.graph import connected_components, page_rank
-from reeltally.operators.keyed import least_row, skew_join, spread
 from reeltally.operators.memberships import PAIR, is_open_on
 from reeltally.operators.statistics import one_per_date
 from reeltally.operators.worklist import with_channel_type
 from reeltally.reports.growth import gain_totals
-from reeltally.sources.scratch import materialize
+from reeltally.toolkit.graph import connected_components, page_rank
+from reeltally.toolkit.keyed import least_row, skew_join, spread
+from reeltally.toolkit.scratch import materialize
 
 # A reel's channels are compared in groups of about this many, so one task pairs at most its square.
 CHANNELS_PER_BLOCK = 256

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.dates import date_array, publish_date_of
 from reeltally.functions.urls import SHORTS_PREFIX, WATCH_PREFIX, base_id_of, reel_id_of
-from reeltally.operators.keyed import distinct_dates, skew_join
 from reeltally.operators.sightings import in_channel_order
-from reeltally.operators.worklist import with_clean_ids
+from reeltally.operators.worklist import channel_runs, with_clean_ids
 from reeltally.sources.manifests import FAILED, NO_PATH, OK
-from reeltally.sources.scratch import materialize
+from reeltally.toolkit.keyed import distinct_dates, skew_join
+from reeltally.toolkit.scratch import materialize
 
 
 def status_counts(manifest_lines: DataFrame) -> DataFrame:
@@ -35,12 +35,11 @@ def status_counts(manifest_lines: DataFrame) -> DataFrame:
 
 def failure_streaks(manifest_lines: DataFrame, min_runs: int = 2) -> DataFrame:
     """The streaks of a channel's consecutive runs that brought no workbook, and when each ended."""
-    got_file = (F.col("flag") == OK) & (F.col("path") != NO_PATH)
-    runs = with_clean_ids(manifest_lines).groupBy("channel_id", "run_date").agg(F.bool_or(got_file).alias("got_file"))
     # The lost runs of one streak have the same next good run.
     from_the_end = Window.partitionBy("channel_id").orderBy(F.desc("run_date"))
     return (
-        runs.withColumn("recovered_on", F.min(F.expr("if(got_file, run_date, null)")).over(from_the_end))
+        channel_runs(manifest_lines)
+        .withColumn("recovered_on", F.min(F.expr("if(got_file, run_date, null)")).over(from_the_end))
         .where("not got_file")
         .groupBy("channel_id", "recovered_on")
         .agg(F.min("run_date").alias("first_date"), F.max("run_date").alias("last_date"), F.count("*").alias("runs"))
@@ -144,3 +143,17 @@ def id_variants(sightings: DataFrame, shorts_prefix: str = SHORTS_PREFIX) -> Dat
     )
     shared = ids.groupBy("base_id").agg(F.expr("count_if(base_id != '') as variants")).where("variants > 1")
     return skew_join(ids, shared, ["base_id"]).select("reel_id", "base_id", "variants", "runs", "first_seen")
+
+
+def view_conflicts(sightings: DataFrame) -> DataFrame:
+    """The reels that one run lists with different views, and how far the row that a load keeps is below the highest."""
+    return (
+        sightings.groupBy("reel_id", "run_date")
+        .agg(
+            F.expr("min(struct(file_seq, row_no, views)).views as loaded_views"),
+            F.min("views").alias("lowest_views"),
+            F.max("views").alias("highest_views"),
+        )
+        .where("lowest_views < highest_views or loaded_views is distinct from highest_views")
+        .withColumn("shortfall", F.expr("highest_views - loaded_views"))
+    )

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.labels import NO_LABEL, collection_projects
 from reeltally.operators.catalogue import catalogued, with_label
-from reeltally.operators.keyed import least_row, skew_join
-from reeltally.operators.ordering import running_totals
 from reeltally.operators.statistics import KEY, last_rows, one_per_date, reel_timeline
 from reeltally.operators.worklist import with_channel_type
-from reeltally.sources.scratch import materialize
+from reeltally.toolkit.keyed import least_row, skew_join
+from reeltally.toolkit.ordering import running_totals
+from reeltally.toolkit.scratch import materialize
 
 _HAS_GAIN = "delta_days > 0 and views_delta is not null"
 

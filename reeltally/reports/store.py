@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.dates import date_array
 from reeltally.operators.catalogue import catalogued
-from reeltally.operators.keyed import distinct_dates
 from reeltally.operators.memberships import PAIR
 from reeltally.operators.statistics import KEY, READINGS, last_rows
+from reeltally.toolkit.keyed import distinct_dates
 
 
 def current_reels(stats: DataFrame, reels: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -56,3 +56,24 @@ def integrity_problems(reels: DataFrame, memberships: DataFrame, stats: DataFram
         .unpivot("reel_id", list(cases), "problem", "cases")
         .where("cases > 0")
     )
+
+
+def closed_but_listed(memberships: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The reels that a channel has listed again since their membership closed, without its being reopened.
+
+    By default a load never reopens a row, and closes it for another channel's miss as well. Per-channel
+    reports leave out the reels found here.
+    """
+    closed = (
+        memberships.groupBy(*PAIR)
+        .agg(F.max("date_removed").alias("date_removed"), F.expr("bool_or(date_removed is null) as is_open"))
+        .where("not is_open")
+    )
+    return (
+        sightings.select(*PAIR, "run_date")
+        .distinct()
+        .join(closed, list(PAIR))
+        .where("run_date > date_removed")
+        .groupBy(*PAIR, "date_removed")
+        .agg(F.min("run_date").alias("listed_from"), F.max("run_date").alias("listed_to"), F.count("*").alias("runs"))
+    )

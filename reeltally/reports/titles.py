@@ -7,10 +7,10 @@ from reeltally.functions.dates import days_between
 from reeltally.functions.labels import NO_LABEL, collection_projects
 from reeltally.functions.text import raw_title_of, title_key, title_of
 from reeltally.operators.catalogue import catalogued
-from reeltally.operators.keyed import skew_join
 from reeltally.operators.memberships import PAIR
 from reeltally.operators.sightings import first_sightings
-from reeltally.sources.scratch import materialize
+from reeltally.toolkit.keyed import skew_join
+from reeltally.toolkit.scratch import materialize
 
 
 def title_versions(sightings: DataFrame) -> DataFrame:

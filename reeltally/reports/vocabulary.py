@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from reeltally.functions.labels import NO_LABEL, project_label
 from reeltally.functions.text import DELETED_BY_CLEANING, lower, words_of
 from reeltally.operators.catalogue import catalogued
-from reeltally.operators.keyed import least_row, skew_join
 from reeltally.operators.memberships import PAIR
-from reeltally.operators.ordering import number_rows
-from reeltally.operators.spelling import with_edit_patterns
 from reeltally.operators.tagging import apply_rules, fired_projects, with_labels
+from reeltally.toolkit.keyed import least_row, skew_join
+from reeltally.toolkit.ordering import number_rows
+from reeltally.toolkit.spelling import with_edit_patterns
 
 
 def explain_tags(reels: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.urls import without_prefix
-from reeltally.operators.keyed import spread
 from reeltally.session import run_for_effect
 from reeltally.sources import task_io
-from reeltally.sources.filesystem import Folder
+from reeltally.toolkit.filesystem import Folder
+from reeltally.toolkit.keyed import spread
 
 
 def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
@@ -42,24 +42,28 @@ def read_files(listing: DataFrame) -> DataFrame:
     return spread(listing.select("path"), "path").mapInArrow(task_io.read_batches, "path string, content binary")
 
 
-def listing_of(archive: DataFrame) -> DataFrame:
-    return archive.selectExpr("path", "modified_at", "cast(length(content) as bigint) as size_bytes")
+def listing_of(archive: DataFrame, folder: str | None = None) -> DataFrame:
+    """An archive's listing, or that of the folder it was unpacked to.
 
+    Unlike ``list_files`` it has the original times, which most shared file systems cannot restore.
+    """
+    files = _placed(archive, folder) if folder else archive
+    return files.selectExpr("path", "modified_at", "cast(length(content) as bigint) as size_bytes")
 
-def unpack(archive: DataFrame, folder: str) -> DataFrame:
-    """Write an archive's files into a folder.
 
-    Returns their listing with the original times, which most shared file systems cannot restore.
-    """
-    root = Folder(archive.sparkSession, folder)
-    root.make()
-    escapes = F.col("path").rlike(r"^/|(^|/)\.\.(/|\z)")
-    refusal = F.raise_error(F.concat(F.lit("archived path leaves its folder: "), "path"))
-    placed = archive.withColumn("path", F.when(escapes, refusal).otherwise(F.concat(F.lit(f"{root.uri}/"), "path")))
-    run_for_effect(spread(placed, "path").mapInArrow(task_io.write_batches, "path string"))
-    return listing_of(placed)
+def unpack(archive: DataFrame, folder: str) -> None:
+    """Write an archive's files into a folder."""
+    Folder(archive.sparkSession, folder).make()
+    run_for_effect(spread(_placed(archive, folder), "path").mapInArrow(task_io.write_batches, "path string"))
 
 
 def relative_to(path: str, folder_uri: str) -> Column:
     """A column of qualified paths, made relative to a folder that they lie in."""
     return without_prefix(F.col(path), f"{folder_uri}/")
+
+
+def _placed(archive: DataFrame, folder: str) -> DataFrame:
+    inside = F.concat(F.lit(f"{Folder(archive.sparkSession, folder).uri}/"), "path")
+    escapes = F.col("path").rlike(r"^/|(^|/)\.\.(/|\z)")
+    refusal = F.raise_error(F.concat(F.lit("archived path leaves its folder: "), "path"))
+    return archive.withColumn("path", F.when(escapes, refusal).otherwise(inside))

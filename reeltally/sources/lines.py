@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.charsets import decode_bytes, encode_text
-from reeltally.operators.ordering import running_totals
 from reeltally.session import run_for_effect
 from reeltally.sources import task_io
-from reeltally.sources.filesystem import Folder
-from reeltally.sources.scratch import scratch_path
+from reeltally.toolkit.filesystem import Folder
+from reeltally.toolkit.ordering import running_totals
+from reeltally.toolkit.scratch import scratch_path
 
 _LINES_PER_BLOCK = 100_000
 

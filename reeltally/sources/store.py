@@ -22,11 +22,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.functions.dates import is_one_of
-from reeltally.operators.keyed import distinct_dates
 from reeltally.schemas import Table
 from reeltally.session import side_by_side
-from reeltally.sources.filesystem import Folder
 from reeltally.sources.tables import read_checked, table_path, write_table
+from reeltally.toolkit.filesystem import Folder
+from reeltally.toolkit.keyed import distinct_dates
 
 
 @dataclass

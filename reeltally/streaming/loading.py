@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reeltally.functions.urls import WATCH_PREFIX
-from reeltally.operators.keyed import distinct_dates, skew_join
 from reeltally.operators.sightings import of_runs
 from reeltally.plans.loader import load_runs, waiting_runs
-from reeltally.schemas import LOAD_INPUT
+from reeltally.schemas import LOAD_INPUT, TEXT, Table, fields
 from reeltally.session import session_with
 from reeltally.sources.manifests import OK
-from reeltally.sources.scratch import materialize
 from reeltally.sources.store import Store
-from reeltally.sources.workbooks import PARSED, parse_workbooks, workbook_totals
+from reeltally.sources.workbooks import PARSED, parse_workbooks, unreadable_workbooks, workbook_totals
 from reeltally.streaming.sink import checkpointed
+from reeltally.toolkit.keyed import distinct_dates, skew_join
+from reeltally.toolkit.scratch import materialize
+
+UNREADABLE_FILES = Table("unreadable_files", fields(path=TEXT, error=TEXT))
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -66,15 +68,26 @@ def staged_rows(store: Store) -> DataFrame:
     return store.spark.read.schema(PARSED.schema).parquet(f"{store.folder.uri}/{PARSED.name}")
 
 
-def staging_report(listing: DataFrame, staged: DataFrame) -> DataFrame:
-    """What became of each listed file. Spark's file stream passes over empty files, so their size marks them."""
+def record_unreadable(store: Store, listing: DataFrame) -> None:
+    """Keep the table of the files that could not be staged.
+
+    Spark's file stream passes over empty files, so those are taken from the watched folder's listing.
+    """
+    empty = listing.where("size_bytes = 0").selectExpr("path", "'the file is empty' as error")
+    with store.change() as change:
+        change.replace(UNREADABLE_FILES, unreadable_workbooks(staged_rows(store)).union(empty))
+
+
+def staging_report(store: Store, listing: DataFrame) -> DataFrame:
+    """What became of each listed file."""
     status = """
-        case when error is not null or size_bytes = 0 then 'unreadable'
+        case when error is not null then 'unreadable'
              when sheet_rows is null then 'waiting'
              when sheet_rows = 0 then 'empty'
              else 'staged' end"""
     return (
-        listing.join(workbook_totals(staged), "path", "left")
+        listing.join(workbook_totals(staged_rows(store)).drop("error"), "path", "left")
+        .join(store.read(UNREADABLE_FILES), "path", "left")
         .selectExpr("path", "date(modified_at) as file_date", f"{status} as status", "sheet_rows", "views")
         .fillna(0, ["sheet_rows", "views"])
     )

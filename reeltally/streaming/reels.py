@@ -11,14 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reeltally.functions.text import raw_title_of, title_of
 from reeltally.operators.catalogue import catalogued
-from reeltally.operators.keyed import least_row
 from reeltally.operators.sightings import LOAD_ORDER, first_sightings
 from reeltally.operators.statistics import READINGS
 from reeltally.operators.tagging import with_labels
 from reeltally.schemas import DATE, DOUBLE, LONG, REELS, TEXT, Table, fields
-from reeltally.sources.scratch import materialize
 from reeltally.sources.store import Change, Store
 from reeltally.streaming.sink import into_store
+from reeltally.toolkit.keyed import least_row
+from reeltally.toolkit.scratch import materialize
 
 ANNOUNCEMENTS = Table(
     "announcements",

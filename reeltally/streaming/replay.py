@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from reeltally.sources.filesystem import Folder
-from reeltally.sources.scratch import scratch_path
 from reeltally.streaming.sink import drain
+from reeltally.toolkit.filesystem import Folder
+from reeltally.toolkit.scratch import scratch_path
 
 
 def delivery_of(rows: DataFrame, time: Column, deliveries: int) -> Column:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reeltally.operators.keyed import skew_join
-from reeltally.sources.scratch import materialize
+from reeltally.toolkit.keyed import skew_join
+from reeltally.toolkit.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.sources.scratch import materialize
+from reeltally.toolkit.scratch import materialize
 
 # monotonically_increasing_id holds the partition number above these bits, and counts rows in them.
 _ROW_BITS = 33

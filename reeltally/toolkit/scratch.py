@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.sources.filesystem import Folder
+from reeltally.toolkit.filesystem import Folder
 
 # The subfolder that each Spark application has made for itself in a shared folder.
 _own_folders: dict[tuple[int, str], str] = {}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from reeltally.schemas import WORKBOOK_FILES
 from reeltally.session import session_with
-from reeltally.sources.files import list_files, read_files, unpack
+from reeltally.sources.files import list_files, listing_of, read_files, unpack
 from reeltally.sources.lines import number_lines, read_lines, write_lines
 from reeltally.sources.task_io import FileSystems
 from tests.support import frame, rows_of
@@ -15,8 +15,8 @@ from tests.support import frame, rows_of
 def test_unpacked_files_are_listed_and_read_back_whatever_their_name(spark, tmp_path):
     contents = {"top.xlsx": b"1", "a b/[1]+%20#?/ё.gz": b"\x00\xff", "a b/_hidden": b"22", "c/empty.xlsx": b""}
     archive = frame(spark, WORKBOOK_FILES, [(path, datetime(2024, 3, 1), contents[path]) for path in contents])
-    restored = unpack(archive, str(tmp_path))
-    listing = list_files(spark, [str(tmp_path)])
+    unpack(archive, str(tmp_path))
+    listing, restored = list_files(spark, [str(tmp_path)]), listing_of(archive, str(tmp_path))
     assert rows_of(listing, "path", "size_bytes") == rows_of(restored, "path", "size_bytes")
     assert dict(read_files(listing).collect()) == {f"file:{tmp_path}/{path}": contents[path] for path in contents}
 

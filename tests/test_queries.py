@@ -2,7 +2,7 @@
 
 import pytest
 
-from reeltally.queries.registry import all_queries
+from reeltally.queries.index import all_queries
 from reeltally.queries.sql import stated_queries
 from tests.generated import TABLES
 from tests.support import assert_matches_sql
