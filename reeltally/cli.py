@@ -76,28 +76,28 @@ def load_jdbc(spark: SparkSession, args: Arguments) -> None:
 
 def maintain(spark: SparkSession, args: Arguments) -> None:
     """Tombstone stale reels, remove duplicate statistics, or make deltas agree with the counters."""
-    _MAINTENANCE[args.job](Store(spark, args.store))
+    _MAINTENANCE[args.job](Store.existing(spark, args.store))
 
 
 def retag(spark: SparkSession, args: Arguments) -> None:
     """Relabel a store's catalogue with the vocabulary table."""
-    maintenance.retag(Store(spark, args.store), read_checked(spark, args.tables, VOCABULARY))
+    maintenance.retag(Store.existing(spark, args.store), read_checked(spark, args.tables, VOCABULARY))
 
 
 def merge_late(spark: SparkSession, args: Arguments) -> None:
     """Merge export rows that came after their run was loaded into a store's statistics."""
     sightings = sightings_of(read_checked(spark, args.tables, LOAD_INPUT), args.url_prefix)
-    maintenance.merge_late_files(Store(spark, args.store), sightings)
+    maintenance.merge_late_files(Store.existing(spark, args.store), sightings)
 
 
 def roll_back(spark: SparkSession, args: Arguments) -> None:
     """Undo a store's runs after a date."""
-    maintenance.roll_back(Store(spark, args.store), args.date)
+    maintenance.roll_back(Store.existing(spark, args.store), args.date)
 
 
 def export(spark: SparkSession, args: Arguments) -> None:
-    """Write a store's three tables to a new folder as plain Parquet."""
-    store = Store(spark, args.store)
+    """Write a store's three tables to a folder as plain Parquet."""
+    store = Store.existing(spark, args.store)
     for table in STORED_TABLES:
         write_table(store.read(table), table_path(args.folder, table), table.divided_by)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def evaluated_once(value: Column) -> Column:
-    """A costly value for ``withColumn``.
+    """A costly value, to be selected as a column of its own.
 
     The optimizer copies a plain expression into every filter on it, but does not look into a generator.
     """

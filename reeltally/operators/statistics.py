@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from reeltally.functions.dates import date_array, date_literal, days_between
 from reeltally.operators.sightings import first_sightings
 from reeltally.schemas import REEL_STATS
-from reeltally.toolkit.keyed import greatest_row
+from reeltally.toolkit.keyed import greatest_row, skew_join
+from reeltally.toolkit.scratch import materialize
 
 KEY = ("reel_id", "data_date")
 READINGS = ("views", "likes", "comments", "er")
@@ -142,8 +143,9 @@ def with_late_sightings(stats: DataFrame, late_sightings: DataFrame) -> DataFram
     ``late`` marks the new rows. ``mended`` marks them and the row after each, whose deltas are
     computed again; all other rows are as stored.
     """
-    late = observations(late_sightings).withColumn("late", F.lit(True))
-    stored = one_per_date(stats).join(late, "reel_id", "left_semi").withColumn("late", F.lit(False))
+    # Knowing how few late rows there are lets Spark pick their reels without shuffling the history.
+    late = materialize(observations(late_sightings).withColumn("late", F.lit(True)), "late-rows")
+    stored = one_per_date(skew_join(stats, late, ["reel_id"], "left_semi")).withColumn("late", F.lit(False))
     merged = greatest_row(stored.unionByName(late, allowMissingColumns=True), KEY, ["late", *VALUES])
     mended = F.col("late") | F.lag("late", 1, False).over(reel_timeline())
     deltas = {name: F.when(mended, delta).otherwise(F.col(name)) for name, delta in _deltas_from_counters().items()}

@@ -111,10 +111,11 @@ def short_exports(sightings: DataFrame, min_previous: int = 4) -> DataFrame:
 
 def absence_causes(sightings: DataFrame, manifest_lines: DataFrame) -> DataFrame:
     """Why each reel went missing from a run: its download failed, was not tried, or it was really removed."""
-    calendar = date_array(distinct_dates(sightings, "run_date"))
     delivered = sightings.selectExpr("channel_id", "run_date", "true as has_rows")
     announced = with_clean_ids(manifest_lines).selectExpr("channel_id", "run_date", "false as has_rows")
     outcomes = delivered.union(announced).groupBy("channel_id", "run_date").agg(F.max("has_rows").alias("has_rows"))
+    outcomes = materialize(outcomes, "outcomes")
+    calendar = date_array(distinct_dates(outcomes.where("has_rows"), "run_date"))
 
     next_run = F.get(calendar, F.array_position(calendar, F.col("run_date")).cast("int"))
     expected = sightings.select("reel_id", "channel_id", F.col("run_date").alias("seen_on"), next_run.alias("run_date"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import days_between
+from reeltally.functions.evaluation import evaluated_once
 from reeltally.functions.labels import NO_LABEL, collection_projects
 from reeltally.functions.text import raw_title_of, title_key, title_of
 from reeltally.operators.catalogue import catalogued
@@ -42,7 +43,7 @@ def reupload_candidates(reels: DataFrame, memberships: DataFrame, min_key_length
     """
     keyed = (
         catalogued(reels, "reel_name", "publish_date")
-        .select("reel_id", "publish_date", title_key("reel_name").alias("title_key"))
+        .select("reel_id", "publish_date", evaluated_once(title_key("reel_name")).alias("title_key"))
         .where(F.length("title_key") >= min_key_length)
     )
     earliest = "min(struct(publish_date is null, publish_date, reel_id)) as original"

@@ -7,7 +7,6 @@ lines, and let a long file be numbered by many tasks. Lines end in LF or CRLF.
 import re
 from collections.abc import Sequence
 from urllib.parse import unquote
-from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -87,7 +86,7 @@ def write_lines(
 
 def _assemble(spark: SparkSession, parts: dict[str, str | None], root: str, append_to: Sequence[str]) -> None:
     """Join each file's parts. Tasks only build drafts: repeating one that also switched would append twice."""
-    drafts = {name: f"{root}/_draft-{uuid4().hex}" for name in parts}
+    drafts = {name: task_io.draft_in(root) for name in parts}
     plan = pa.table({
         "path": list(drafts.values()),
         "head": pa.array([f"{root}/{name}" if name in append_to else None for name in parts], pa.string()),

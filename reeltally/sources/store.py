@@ -45,10 +45,20 @@ class Version:
 
 
 class Store:
+    """The store in a folder. One that was never written to has only empty tables."""
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str) -> "Store":
+        """A store that was written before, for jobs that would silently do nothing on a mistyped path."""
+        store = cls(spark, location)
+        if not store.version().number:
+            raise FileNotFoundError(f"{location} holds no store")
+        return store
+
     @classmethod
     def copy_of(cls, spark: SparkSession, source: str, location: str, *tables: Table) -> "Store":
         """Start a store as a copy-on-write copy of the plain Parquet tables in the ``source`` folder.

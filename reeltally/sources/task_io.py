@@ -4,7 +4,6 @@ Each ``*_batches`` function is the body of a ``mapInArrow``. This module travels
 the job, so it must import nothing else from the package.
 """
 
-import shutil
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
@@ -17,9 +16,18 @@ Batches = Iterator[pa.RecordBatch]
 
 # File contents are handed to Spark whenever this many bytes have been read.
 _BATCH_BYTES = 32 << 20
+_COPY_BYTES = 1 << 20
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# Spark's readers skip names that start with an underscore.
+_DRAFT_PREFIX = "_draft-"
+
+
+def draft_in(folder: str) -> str:
+    """An unused path for a file that is still being written."""
+    return f"{folder}/{_DRAFT_PREFIX}{uuid4().hex}"
+
 
 class FileSystems:
     """Resolves qualified Hadoop paths, connecting once to each bucket or name node."""
@@ -46,7 +54,7 @@ class FileSystems:
         """Write a file that appears only when complete, so that repeating a task is harmless."""
         system, path = self.resolve(uri)
         folder = path.rpartition("/")[0]
-        draft = f"{folder}/_draft-{uuid4().hex}"
+        draft = draft_in(folder)
         system.create_dir(folder)
         with system.open_output_stream(draft, compression=None) as stream:
             yield stream
@@ -61,10 +69,12 @@ class FileSystems:
         return system.get_file_info(path).is_file
 
     def entries(self, folder: str, recursive: bool) -> list[dict]:
+        """A folder's files and subfolders, without the drafts that lost tasks have left behind."""
         system, path = self.resolve(folder)
         return [
             {"path": folder + info.path[len(path):], "modified_at": info.mtime, "size_bytes": info.size}
             for info in system.get_file_info(fs.FileSelector(path, recursive=recursive))
+            if not info.base_name.startswith(_DRAFT_PREFIX)
         ]
 
 
@@ -114,5 +124,15 @@ def concatenate_batches(batches: Batches) -> Batches:
             with systems.create(row["path"]) as target:
                 for uri in head + parts:
                     with systems.open(uri) as source:
-                        shutil.copyfileobj(source, target)
+                        _copy_lines(source, target)
         yield batch.select(["path"])
+
+
+def _copy_lines(source: pa.NativeFile, target: pa.NativeFile) -> None:
+    """Copy a text file. A last line that was cut off is ended, so that it does not swallow the next one."""
+    last = b"\n"
+    while chunk := source.read(_COPY_BYTES):
+        target.write(chunk)
+        last = chunk
+    if not last.endswith(b"\n"):
+        target.write(b"\n")

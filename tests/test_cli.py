@@ -26,3 +26,8 @@ def test_an_unknown_query_is_refused_with_the_choices(capsys):
     with pytest.raises(SystemExit):
         main(["query", "nonsense", "--tables", "anywhere"])
     assert "top_gainers" in capsys.readouterr().err
+
+
+def test_maintenance_of_a_mistyped_store_fails(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="holds no store"):
+        main(["maintain", str(tmp_path / "typo"), "sweep"])

@@ -42,9 +42,10 @@ def test_each_list_gets_a_section_and_short_lines_are_set_aside(spark, tmp_path)
     assert rows_of(set_aside, "line_no", "line") == [(1, "only;short"), (2, "cut;short")]
 
 
-def test_a_collection_without_channels_still_leaves_its_separator(spark, tmp_path):
+def test_a_collection_without_channels_leaves_its_separator_even_after_a_cut_line(spark, tmp_path):
+    (tmp_path / "manifest.csv").write_text("u/a;OK;./da")
     record_collection(CHANNELS.empty(spark), DOWNLOADS.empty(spark), str(tmp_path))
-    assert (tmp_path / "manifest.csv").read_text() == "+++;+;+;+;\n"
+    assert (tmp_path / "manifest.csv").read_text() == "u/a;OK;./da\n+++;+;+;+;\n"
 
 
 def test_the_retry_list_replaces_the_earlier_one(spark, sample_data, tmp_path):

@@ -28,13 +28,13 @@ def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path, path):
     assert not (tmp_path / "outside").exists()
 
 
-def test_an_interrupted_write_leaves_the_earlier_file(tmp_path):
+def test_an_interrupted_write_leaves_only_the_earlier_file(spark, tmp_path):
     target = tmp_path / "list.csv"
     target.write_bytes(b"earlier")
     with pytest.raises(KeyboardInterrupt), FileSystems().create(f"file:{target}") as stream:
         stream.write(b"half")
         raise KeyboardInterrupt
-    assert target.read_bytes() == b"earlier"
+    assert rows_of(read_files(list_files(spark, [str(tmp_path)]))) == [(f"file:{target}", b"earlier")]
 
 
 def test_a_file_read_by_many_tasks_keeps_its_line_numbers(spark, tmp_path):

@@ -14,7 +14,7 @@ from reeltally.sources.store import Store
 from reeltally.sources.tables import read_tables
 from reeltally.toolkit.keyed import skew_join
 
-# Queries whose whole work is in the plan that they return.
+# Queries whose main work is in the plan that they return.
 REPORTS = [
     "absence_causes", "approx_gain_quantiles", "calendar_day_views", "channel_daily_stats", "channel_failure_streaks",
     "channel_moves", "channel_profiles", "current_reels", "diff_by_key", "membership_survival", "misspelt_keywords",
