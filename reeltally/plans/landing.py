@@ -13,7 +13,7 @@ from reeltally.operators import landing
 from reeltally.plans.loader import Load, latest_stored_date, load_runs, waiting_runs
 from reeltally.session import side_by_side
 from reeltally.sources.files import list_files, read_files
-from reeltally.sources.lines import read_lines
+from reeltally.sources.lines import listed_lines
 from reeltally.sources.manifests import MANIFEST_NAME, malformed_entries, manifest_entries, parse_manifests
 from reeltally.sources.quarantine import set_aside
 from reeltally.sources.store import Store
@@ -47,9 +47,8 @@ def load_landing(
     """
     spark = store.spark
     listing = materialize(list_files(spark, folders) if listing is None else listing, "listing")
-    # There is one manifest per landing folder.
-    manifests = [row.path for row in listing.where(F.col("path").endswith(f"/{manifest_name}")).collect()]
-    lines = materialize(parse_manifests(read_lines(spark, manifests, encoding)), "manifests")
+    manifests = listing.where(F.col("path").endswith(f"/{manifest_name}"))
+    lines = materialize(parse_manifests(listed_lines(manifests, encoding)), "manifests")
     sections = materialize(landing.section_dates(manifest_entries(lines), listing), "sections")
 
     landed = dict(sections.where("run_date is not null").groupBy("run_date").sum("files_found").collect())

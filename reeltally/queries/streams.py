@@ -22,7 +22,7 @@ from reeltally.schemas import (
     VOCABULARY,
     WORKBOOK_FILES,
 )
-from reeltally.session import side_by_side
+from reeltally.session import overridden, side_by_side
 from reeltally.sources.files import listing_of, relative_to, unpack
 from reeltally.sources.tables import read_table
 from reeltally.streaming import arrivals, loading, reels
@@ -49,9 +49,12 @@ def stream_landed_workbooks(spark: SparkSession, folder: str, deliveries: int =
     archive = read_table(spark, folder, WORKBOOK_FILES)
     store, watched = trial_store(spark, folder), scratch_path(spark, "downloads")
     delivery = delivery_of(archive, local_micros("modified_at"), deliveries)
-    for number in range(deliveries):
-        unpack(archive.where(delivery == number), watched)
-        drain(loading.stage_workbooks(watched, store))
+    # Spark looks up each batch's files again, by default with a task for every single one.
+    cores = spark.sparkContext.defaultParallelism
+    with overridden(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+        for number in range(deliveries):
+            unpack(archive.where(delivery == number), watched)
+            drain(loading.stage_workbooks(watched, store))
     listing = listing_of(archive, watched)
     loading.record_unreadable(store, listing)
     return loading.staging_report(store, listing).withColumn("path", relative_to("path", watched))

@@ -1,7 +1,8 @@
 """Starting Spark, and running actions on it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +23,15 @@ def start_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("reeltally").config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
-def session_with(spark: SparkSession, settings: dict[str, object]) -> SparkSession:
-    """A copy of a session with some settings changed, which leaves the caller's own session alone."""
-    copy = spark.newSession()
-    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
-    for name, value in (inherited | settings).items():
-        copy.conf.set(name, value)
-    return copy
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
+    """Change a setting for the length of a block."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def run_for_effect(rows: DataFrame) -> None:

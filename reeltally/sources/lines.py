@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from reeltally.functions.charsets import decode_bytes, encode_text
 from reeltally.session import run_for_effect
 from reeltally.sources import task_io
+from reeltally.sources.files import read_files
 from reeltally.toolkit.filesystem import Folder
 from reeltally.toolkit.ordering import running_totals
 from reeltally.toolkit.scratch import scratch_path
 
 _LINES_PER_BLOCK = 100_000
+_SPLIT_ABOVE_BYTES = 16 << 20
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], encoding: str) -> DataFrame:
@@ -45,6 +47,14 @@ def archived_lines(archive: DataFrame, encoding: str) -> DataFrame:
     )
 
 
+def listed_lines(listing: DataFrame, encoding: str, split_above: int = _SPLIT_ABOVE_BYTES) -> DataFrame:
+    """The lines of any number of listed files. Only the paths of the large ones, which get split, are collected."""
+    is_large = F.col("size_bytes") > split_above
+    lines = archived_lines(read_files(listing.where(~is_large)), encoding)
+    large = [path for (path,) in listing.where(is_large).select("path").collect()]
+    return lines.unionByName(read_lines(listing.sparkSession, large, encoding)) if large else lines
+
+
 def number_lines(lines: DataFrame, **marks: Column) -> DataFrame:
     """Add ``line_no``, from 1 in each file, and for each named condition how many lines so far met it."""
     counters = {"line_no": F.lit(1)} | {name: mark.cast("int") for name, mark in marks.items()}

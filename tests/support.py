@@ -18,6 +18,15 @@ def march(day: int) -> date:
     return date(2024, 3, day)
 
 
+def session_with(spark: SparkSession, settings: dict[str, object]) -> SparkSession:
+    """A copy of a session with some settings changed, which leaves the other tests alone."""
+    copy = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    for name, value in (inherited | settings).items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def arrow_table(table: Table, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows as dicts, or as tuples in column order. Columns that a row leaves out are null."""
     records = [row if isinstance(row, dict) else dict(zip(table.columns, row)) for row in rows]

@@ -5,11 +5,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reeltally.schemas import WORKBOOK_FILES
-from reeltally.session import session_with
 from reeltally.sources.files import list_files, listing_of, read_files, unpack
-from reeltally.sources.lines import number_lines, read_lines, write_lines
+from reeltally.sources.lines import listed_lines, number_lines, read_lines, write_lines
 from reeltally.sources.task_io import FileSystems
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, session_with
 
 
 def test_unpacked_files_are_listed_and_read_back_whatever_their_name(spark, tmp_path):
@@ -47,6 +46,15 @@ def test_a_file_read_by_many_tasks_keeps_its_line_numbers(spark, tmp_path):
     assert rows_of(numbered, "line_no", "marks", "line") == [(n, n // 97, line) for n, line in enumerate(lines, 1)]
 
 
+def test_small_and_large_listed_files_give_their_lines_alike(spark, tmp_path):
+    texts = {"small.csv": ["один"], "large.csv": ["один", "", "три"]}
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("\n".join(lines), "cp1251")
+    numbered = number_lines(listed_lines(list_files(spark, [str(tmp_path)]), "cp1251", split_above=5))
+    expected = [(f"file:{tmp_path}/{name}", *line) for name in texts for line in enumerate(texts[name], 1)]
+    assert rows_of(numbered, "path", "line_no", "line") == sorted(expected)
+
+
 def test_a_file_written_by_many_tasks_keeps_its_order(spark, tmp_path):
     session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
     numbers = session.range(3000).repartition(5)

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from reeltally.reports.channels import overlap
 from reeltally.schemas import CHANNEL_REELS, LONG, TEXT, Table, fields
-from reeltally.session import session_with
 from reeltally.sources.tables import read_table
 from reeltally.toolkit.graph import connected_components
 from reeltally.toolkit.keyed import diff_by_key
 from reeltally.toolkit.ordering import number_rows, running_totals
 from reeltally.toolkit.spelling import with_edit_patterns
-from tests.support import assert_matches_sql, frame, rows_of
+from tests.support import assert_matches_sql, frame, rows_of, session_with
 
 PAIRS = Table("pairs", fields(a=LONG, b=LONG))
 

@@ -9,10 +9,10 @@ from reeltally.operators.tagging import with_labels
 from reeltally.plans.loader import STORED_TABLES, load_runs, statistics_up_to, waiting_runs
 from reeltally.queries.index import all_queries
 from reeltally.schemas import EXPORT_ROWS, REELS, VOCABULARY
-from reeltally.session import session_with
 from reeltally.sources.store import Store
 from reeltally.sources.tables import read_tables
 from reeltally.toolkit.keyed import skew_join
+from tests.support import session_with
 
 # Queries whose main work is in the plan that they return.
 REPORTS = [

@@ -3,12 +3,11 @@ from pathlib import Path
 import pytest
 
 from reeltally.schemas import REEL_STATS, REELS, SchemaError
-from reeltally.session import session_with
 from reeltally.sources.store import Store
 from reeltally.sources.tables import read_table
 from reeltally.toolkit.scratch import materialize
 from tests.generated import STORED_DATES
-from tests.support import frame, march, rows_of
+from tests.support import frame, march, rows_of, session_with
 
 
 def test_missing_tables_are_empty(store):

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from reeltally.operators.sightings import sightings_of
 from reeltally.plans.loader import STORED_TABLES
 from reeltally.schemas import CHANNELS, EXPORT_ROWS, MANIFEST_LINES, VOCABULARY
-from reeltally.session import session_with
 from reeltally.sources.store import Store
 from reeltally.sources.tables import read_table, read_tables
 from reeltally.streaming import arrivals, loading, reels
@@ -15,7 +14,7 @@ from reeltally.streaming.replay import Feed, replay
 from reeltally.streaming.sink import drain
 from reeltally.toolkit.filesystem import Folder
 from tests.naive import assert_store_equals, naive_load
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, session_with
 
 
 @pytest.fixture
