@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from reeltally.functions.charsets import DEFAULT_ENCODING
 from reeltally.functions.urls import WATCH_PREFIX
+from reeltally.models.discovery import extended_vocabulary
 from reeltally.operators.sightings import sightings_of
 from reeltally.plans import maintenance
 from reeltally.plans.collector import record_collection
@@ -16,12 +17,13 @@ from reeltally.plans.database_loader import load_database
 from reeltally.plans.landing import load_landing
 from reeltally.plans.loader import STORED_TABLES, load_runs, waiting_runs
 from reeltally.queries.index import all_queries
-from reeltally.schemas import CHANNELS, DOWNLOADS, LOAD_INPUT, MANIFEST_LINES, VOCABULARY
+from reeltally.schemas import CHANNELS, DOWNLOADS, LOAD_INPUT, MANIFEST_LINES, REELS, VOCABULARY
 from reeltally.session import start_session
 from reeltally.sources.database import Database
 from reeltally.sources.manifests import MANIFEST_NAME
 from reeltally.sources.store import Store
 from reeltally.sources.tables import read_checked, table_path, write_table
+from reeltally.sources.vocabulary import write_vocabulary
 
 Arguments = argparse.Namespace
 
@@ -84,6 +86,12 @@ def retag(spark: SparkSession, args: Arguments) -> None:
     maintenance.retag(Store.existing(spark, args.store), read_checked(spark, args.tables, VOCABULARY))
 
 
+def draft_vocabulary(spark: SparkSession, args: Arguments) -> None:
+    """Write draft.csv: the vocabulary, plus suggested rules for the reels that it leaves unlabelled."""
+    reels, vocabulary = (read_checked(spark, args.tables, table) for table in (REELS, VOCABULARY))
+    write_vocabulary(extended_vocabulary(reels, vocabulary), args.folder, "draft.csv")
+
+
 def merge_late(spark: SparkSession, args: Arguments) -> None:
     """Merge export rows that came after their run was loaded into a store's statistics."""
     sightings = sightings_of(read_checked(spark, args.tables, LOAD_INPUT), args.url_prefix)
@@ -95,6 +103,14 @@ def roll_back(spark: SparkSession, args: Arguments) -> None:
     maintenance.roll_back(Store.existing(spark, args.store), args.date)
 
 
+def unused(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders of a store's three tables that are no longer needed."""
+    store = Store.existing(spark, args.store)
+    for table in STORED_TABLES:
+        for folder in store.unused_batches(table):
+            print(folder)
+
+
 def export(spark: SparkSession, args: Arguments) -> None:
     """Write a store's three tables to a folder as plain Parquet."""
     store = Store.existing(spark, args.store)
@@ -147,8 +163,10 @@ def _parser() -> argparse.ArgumentParser:
     command(load_jdbc, "--tables", "--max-runs", "--url-prefix", "--repair").add_argument("url", help="a JDBC URL")
     command(maintain, "store").add_argument("job", choices=_MAINTENANCE)
     command(retag, "store", "--tables")
+    command(draft_vocabulary, "--tables").add_argument("folder")
     command(merge_late, "store", "--tables", "--url-prefix")
     command(roll_back, "store").add_argument("date", type=date.fromisoformat, help="the last day to keep: YYYY-MM-DD")
+    command(unused, "store")
     command(export, "store").add_argument("folder")
 
     querying = command(query, "--tables")

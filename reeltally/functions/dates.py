@@ -7,12 +7,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The exports' time format, yyyy-MM-dd HH:mm:ss. Spark's casts alone would accept looser forms.
-_EXPORT_TIME = r"^((?!0000)\d{4}-\d\d-\d\d) (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+_EXPORT_TIME = r"^(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
 def publish_date_of(published: Column | str) -> Column:
     """The date of an export's publish time; null unless that is exactly in format and exists."""
-    return F.nullif(F.regexp_extract(published, _EXPORT_TIME, 1), F.lit("")).try_cast("date")
+    return F.when(F.rlike(published, F.lit(_EXPORT_TIME)), F.substring_index(published, " ", 1).try_cast("date"))
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:

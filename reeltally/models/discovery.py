@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.labels import NO_LABEL
 from reeltally.functions.text import letters_and_numbers, script_free
 from reeltally.operators.catalogue import catalogued
-from reeltally.operators.tagging import apply_rules
+from reeltally.operators.tagging import ANY_CHANNEL, apply_rules
 from reeltally.toolkit.keyed import greatest_row, skew_join
 from reeltally.toolkit.ordering import number_rows
 from reeltally.toolkit.scratch import materialize
@@ -89,6 +89,12 @@ def missing_spellings(reels: DataFrame, vocabulary: DataFrame, rules: NameRules
     return draft_rules(series_members(reels, vocabulary, rules).where("known"), vocabulary)
 
 
+def extended_vocabulary(reels: DataFrame, vocabulary: DataFrame, rules: NameRules = DEFAULT_RULES) -> DataFrame:
+    """The vocabulary, followed by the drafted rules for both new series and missing spellings."""
+    drafted = draft_rules(series_members(reels, vocabulary, rules), vocabulary)
+    return vocabulary.unionByName(drafted.drop("reels").withColumn("channel", F.lit(ANY_CHANNEL)))
+
+
 def _key_of(phrase: Column | str) -> Column:
     return letters_and_numbers(script_free(phrase))
 

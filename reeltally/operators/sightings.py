@@ -36,10 +36,10 @@ def of_runs(rows: DataFrame, run_dates: Sequence[date]) -> DataFrame:
 def in_channel_order(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows' distinct files, each with its ``file_no`` in its channel and the ``previous`` and ``next`` one there.
 
-    Files are first packed into groups of at most 1,024 nearby numbers, and only those groups are
-    ordered per channel. So even a channel with a large share of all files is not sorted in one task.
+    Files are first packed into groups of at most 65,536 nearby numbers, and only those groups are
+    ordered per channel. That keeps the sort small even for a channel with a large share of all files.
     """
-    groups = rows.groupBy("channel_id", "run_date", F.shiftright("file_seq", 10).alias("group_no")).agg(
+    groups = rows.groupBy("channel_id", "run_date", F.shiftright("file_seq", 16).alias("group_no")).agg(
         F.sort_array(F.collect_set(F.struct("run_date", "file_seq", *columns))).alias("files")
     )
     in_turn = Window.partitionBy("channel_id").orderBy("run_date", "group_no")

@@ -246,4 +246,4 @@ def _append_statistics(store: Store, change: Change, runs: Runs) -> DataFrame:
 def _set_aside_rejects(change: Change, runs: Runs) -> None:
     if runs.rejected_rows:
         log.warning("rows without a reel id: %d, set aside in %s", runs.rejected_rows, REJECTED_ROWS.name)
-        change.append(REJECTED_ROWS, rows_without_id(runs.rows(), runs.url_prefix))
+        change.append(REJECTED_ROWS, rows_without_id(runs.rows(), runs.url_prefix).hint("rebalance"))

@@ -22,11 +22,11 @@ from reeltally.schemas import (
     VOCABULARY,
     WORKBOOK_FILES,
 )
-from reeltally.session import overridden, side_by_side
+from reeltally.session import side_by_side
 from reeltally.sources.files import listing_of, relative_to, unpack
 from reeltally.sources.tables import read_table
 from reeltally.streaming import arrivals, loading, reels
-from reeltally.streaming.replay import Feed, delivery_of, replay
+from reeltally.streaming.replay import Feed, delivery_of, replay, replay_settings
 from reeltally.streaming.sink import drain
 from reeltally.toolkit.scratch import scratch_path
 
@@ -49,9 +49,7 @@ def stream_landed_workbooks(spark: SparkSession, folder: str, deliveries: int =
     archive = read_table(spark, folder, WORKBOOK_FILES)
     store, watched = trial_store(spark, folder), scratch_path(spark, "downloads")
     delivery = delivery_of(archive, local_micros("modified_at"), deliveries)
-    # Spark looks up each batch's files again, by default with a task for every single one.
-    cores = spark.sparkContext.defaultParallelism
-    with overridden(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+    with replay_settings(spark):
         for number in range(deliveries):
             unpack(archive.where(delivery == number), watched)
             drain(loading.stage_workbooks(watched, store))

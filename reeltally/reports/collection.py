@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import date_array, publish_date_of
+from reeltally.functions.evaluation import evaluated_once
 from reeltally.functions.urls import SHORTS_PREFIX, WATCH_PREFIX, base_id_of, reel_id_of
 from reeltally.operators.sightings import in_channel_order
 from reeltally.operators.worklist import channel_runs, with_clean_ids
@@ -50,7 +51,7 @@ def failure_streaks(manifest_lines: DataFrame, min_runs: int = 2) -> DataFrame:
 
 def faulty_rows(export_rows: DataFrame, url_prefix: str = WATCH_PREFIX) -> DataFrame:
     """The export rows that fail a check, whole and once each, with their ``reasons``."""
-    rows = export_rows.withColumn("reel_id", reel_id_of("url", url_prefix))
+    rows = export_rows.withColumn("reel_id", evaluated_once(reel_id_of("url", url_prefix)))
     repeats = (
         rows.where("reel_id != ''")
         .groupBy("file_seq", "reel_id")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +24,19 @@ def start_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 
 @contextmanager
-def overridden(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
-    """Change a setting for the length of a block."""
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, value)
-    try:
+def overridden(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    """Change settings for the length of a block."""
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         yield
-    finally:
-        spark.conf.set(setting, before)
+
+
+def task_count(spark: SparkSession) -> int:
+    """One to four tasks per core, for the stages whose tasks Spark does not size by itself."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores))
 
 
 def run_for_effect(rows: DataFrame) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.charsets import decode_bytes, encode_text
+from reeltally.functions.evaluation import evaluated_once
 from reeltally.session import run_for_effect
 from reeltally.sources import task_io
 from reeltally.sources.files import read_files
@@ -109,4 +110,4 @@ def _assemble(spark: SparkSession, parts: dict[str, str | None], root: str, appe
 
 
 def _without_line_end(line: Column) -> Column:
-    return F.regexp_replace(line, r"\r\z", "")
+    return evaluated_once(F.regexp_replace(line, r"\r\z", ""))

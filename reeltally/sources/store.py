@@ -108,6 +108,17 @@ class Store:
             rows = rows.unionByName(written.drop("batch"))
         return rows.selectExpr(*table.columns)
 
+    def unused_batches(self, table: Table) -> list[str]:
+        """The table's folders that only earlier versions, or failed changes, refer to.
+
+        They are safe to delete while no job is using the store.
+        """
+        version = self.version()
+        in_use = [*version.batches.get(table.name, ()), *version.dates.get(table.name, {}).values()]
+        batches = {folder.split("/")[1] for folder in in_use if folder}
+        unused = [name for name in self.folder.names(table.name) if name not in batches]
+        return [f"{self.folder.uri}/{table.name}/{name}" for name in unused]
+
     @contextmanager
     def change(self) -> Iterator["Change"]:
         """Group writes. They take effect together, and only if the block ends without an error."""

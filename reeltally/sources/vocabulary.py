@@ -3,13 +3,14 @@
 Rules apply in file order, and spaces at the edge of a keyword are part of it.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.text import is_blank, null_if_empty
-from reeltally.sources.lines import read_lines
+from reeltally.sources.lines import read_lines, write_lines
 
 ENCODING = "utf-8"
+HEADER = "key;project;channel"
 
 _CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "lineSep": "\n"}
 
@@ -48,3 +49,17 @@ def vocabulary_rules(parsed: DataFrame) -> DataFrame:
 def incomplete_rules(parsed: DataFrame) -> DataFrame:
     """The non-blank lines that lack a key or a project."""
     return parsed.where(~F.col("is_complete") & ~is_blank("line")).select("path", "line_no", "line")
+
+
+def write_vocabulary(rules: DataFrame, folder: str, name: str) -> None:
+    """Write rules, in the order of ``rule_no``, as a vocabulary file."""
+    line = F.concat_ws(";", *map(_quoted, ("keyword", "project", "channel")))
+    header = rules.sparkSession.range(1).select(F.lit(HEADER).alias("line"))
+    lines = rules.select("rule_no", line.alias("line")).unionByName(header, allowMissingColumns=True)
+    write_lines(lines.withColumn("name", F.lit(name)), folder, ["rule_no"], ENCODING)
+
+
+def _quoted(field: str) -> Column:
+    text = F.coalesce(field, F.lit(""))
+    wrapped = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike('[;"]'), wrapped).otherwise(text)

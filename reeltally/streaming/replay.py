@@ -1,11 +1,13 @@
 """Replaying archived tables through the streaming jobs, to fill a new store or to rehearse a change."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from reeltally.session import overridden, task_count
 from reeltally.streaming.sink import drain
 from reeltally.toolkit.filesystem import Folder
 from reeltally.toolkit.scratch import scratch_path
@@ -25,8 +27,9 @@ class Feed:
 
     def __init__(self, rows: DataFrame, time: Column, deliveries: int = 2, file_per: str | None = None):
         self.deliveries = deliveries
-        self._rows = rows
-        self._folder = Folder(rows.sparkSession, scratch_path(rows.sparkSession, "feed"))
+        self.spark = rows.sparkSession
+        self._schema = rows.schema
+        self._folder = Folder(self.spark, scratch_path(self.spark, "feed"))
         layout = {"delivery": delivery_of(rows, time, deliveries)}
         if file_per:
             layout["file"] = F.col(file_per)
@@ -34,7 +37,7 @@ class Feed:
         self._folder.make("inbox")
 
     def stream(self) -> DataFrame:
-        reader = self._rows.sparkSession.readStream.schema(self._rows.schema)
+        reader = self.spark.readStream.schema(self._schema)
         return reader.parquet(f"{self._folder.uri}/inbox", recursiveFileLookup=True)
 
     def deliver(self, number: int) -> None:
@@ -45,7 +48,20 @@ class Feed:
 
 def replay(feeds: Sequence[Feed], job: Callable[..., DataStreamWriter]) -> None:
     """Run ``job(*streams)`` after each delivery, restarting it from its checkpoint as a scheduler would."""
-    for number in range(max(feed.deliveries for feed in feeds)):
-        for feed in feeds:
-            feed.deliver(number)
-        drain(job(*[feed.stream() for feed in feeds]))
+    with replay_settings(feeds[0].spark):
+        for number in range(max(feed.deliveries for feed in feeds)):
+            for feed in feeds:
+                feed.deliver(number)
+            drain(job(*[feed.stream() for feed in feeds]))
+
+
+def replay_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for streams that run a few large batches and stop."""
+    return overridden(spark, {
+        # Every shuffle partition becomes a state store with files of its own.
+        "spark.sql.shuffle.partitions": task_count(spark),
+        # Each batch's files are looked up again, by default with a task for every single one.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark),
+        # Old state can wait for the next delivery to be dropped.
+        "spark.sql.streaming.noDataMicroBatches.enabled": False,
+    })

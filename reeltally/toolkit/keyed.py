@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.session import task_count
+
 
 def least_row(rows: DataFrame, keys: Sequence[str], columns: Sequence[Column | str]) -> DataFrame:
     """Per key, the one row that sorts first by ``columns``, nulls lowest.
@@ -56,6 +58,4 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Spark sizes tasks by bytes, and would leave such a step to a few of them.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)

@@ -1,10 +1,14 @@
 import pytest
 
 from reeltally.cli import main
-from reeltally.schemas import REEL_STATS
+from reeltally.operators.tagging import with_labels
+from reeltally.schemas import REEL_STATS, REELS, VOCABULARY
 from reeltally.sources.store import Store
+from reeltally.sources.tables import read_tables
+from reeltally.sources.vocabulary import read_vocabulary_files, vocabulary_rules
 from tests.generated import STORED_DATES, WAITING_DATES
 from tests.naive import assert_store_equals, naive_load
+from tests.support import rows_of
 
 
 def test_a_store_can_be_started_loaded_rewound_exported_and_queried(spark, dirty, dirty_folder, tmp_path):
@@ -31,3 +35,13 @@ def test_an_unknown_query_is_refused_with_the_choices(capsys):
 def test_maintenance_of_a_mistyped_store_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="holds no store"):
         main(["maintain", str(tmp_path / "typo"), "sweep"])
+
+
+def test_a_drafted_vocabulary_keeps_the_rules_and_labels_more_reels(spark, sample_data, tmp_path):
+    tables = str(sample_data / "sf0.01")
+    main(["draft-vocabulary", str(tmp_path), "--tables", tables])
+    reels, current = read_tables(spark, tables, REELS, VOCABULARY)
+    draft = vocabulary_rules(read_vocabulary_files(spark, str(tmp_path / "draft.csv"))).drop("path")
+    assert rows_of(draft)[: current.count()] == rows_of(current)
+    before, after = (with_labels(reels, rules).where("cartoon = 'none'").count() for rules in (current, draft))
+    assert after < 0.75 * before

@@ -4,10 +4,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from reeltally.schemas import WORKBOOK_FILES
+from reeltally.schemas import VOCABULARY, WORKBOOK_FILES
 from reeltally.sources.files import list_files, listing_of, read_files, unpack
 from reeltally.sources.lines import listed_lines, number_lines, read_lines, write_lines
 from reeltally.sources.task_io import FileSystems
+from reeltally.sources.vocabulary import read_vocabulary_files, vocabulary_rules, write_vocabulary
 from tests.support import frame, rows_of, session_with
 
 
@@ -63,3 +64,9 @@ def test_a_file_written_by_many_tasks_keeps_its_order(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["ж = 1.csv"]
     expected = "".join(f"строка {number}\n" for number in reversed(range(3000)))
     assert (tmp_path / "ж = 1.csv").read_bytes() == expected.encode("cp1251")
+
+
+def test_a_written_vocabulary_reads_back_exactly(spark, tmp_path):
+    rules = [(1, " ёжик ", 'A; "B"', None), (2, '"', "#", "any"), (3, " ;", "Ёжики ", " канал")]
+    write_vocabulary(frame(spark, VOCABULARY, reversed(rules)), str(tmp_path), "rules.csv")
+    assert rows_of(vocabulary_rules(read_vocabulary_files(spark, str(tmp_path))).drop("path")) == rules

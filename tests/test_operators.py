@@ -6,14 +6,15 @@ from itertools import accumulate, pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally.operators.sightings import in_channel_order
 from reeltally.reports.channels import overlap
-from reeltally.schemas import CHANNEL_REELS, LONG, TEXT, Table, fields
+from reeltally.schemas import CHANNEL_REELS, LOAD_INPUT, LONG, TEXT, Table, fields
 from reeltally.sources.tables import read_table
 from reeltally.toolkit.graph import connected_components
 from reeltally.toolkit.keyed import diff_by_key
 from reeltally.toolkit.ordering import number_rows, running_totals
 from reeltally.toolkit.spelling import with_edit_patterns
-from tests.support import assert_matches_sql, frame, rows_of, session_with
+from tests.support import assert_matches_sql, frame, march, rows_of, session_with
 
 PAIRS = Table("pairs", fields(a=LONG, b=LONG))
 
@@ -37,6 +38,14 @@ def test_running_totals_carry_over_from_bucket_to_bucket(spark):
     assert rows_of(totals) == [(key, *step) for key in values for step in zip(values[key], accumulate(values[key]))]
 
 
+def test_a_channels_files_are_linked_across_runs_and_gaps_in_their_numbers(spark):
+    places = [(march(1), number) for number in (-1, 0, 5, 2**16, 2**40)] + [(march(2), 3)]
+    rows = [(number, 1, day, "A") for day, number in places] * 2 + [(4, 1, march(1), "B")]
+    neighbours = [None, *places, None]
+    expected = [("A", *place, no, neighbours[no - 1], neighbours[no + 1]) for no, place in enumerate(places, 1)]
+    assert rows_of(in_channel_order(frame(spark, LOAD_INPUT, rows))) == [*expected, ("B", march(1), 4, 1, None, None)]
+
+
 def test_words_share_a_pattern_exactly_when_they_are_one_edit_apart(spark):
     every_word = [("".join(letters),) for size in range(1, 5) for letters in product("aж𐐨", repeat=size)]
     one, other = (frame(spark, Table("words", fields(**{name: TEXT})), every_word) for name in ("one", "other"))

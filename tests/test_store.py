@@ -27,6 +27,16 @@ def test_a_change_shows_only_once_it_is_complete(spark, store):
         change.append(REELS, frame(spark, REELS, [("r2",)]))
     assert rows_of(store.read(REELS), "reel_id") == [("r1",), ("r2",)]
     assert rows_of(before, "reel_id") == [("r1",)]
+    assert rows_of(spark.read.parquet(*store.unused_batches(REELS)), "reel_id") == [("lost",)]
+
+
+def test_a_batch_is_in_use_until_its_last_date_is_replaced(spark, store):
+    unused = []
+    for days in ([1, 2], [2], [1]):
+        with store.change() as change:
+            change.put_dates(REEL_STATS, frame(spark, REEL_STATS, [("r1", march(day)) for day in days]))
+        unused.append(len(store.unused_batches(REEL_STATS)))
+    assert unused == [0, 0, 1]
 
 
 def test_the_slower_of_two_writers_fails(spark, store):
