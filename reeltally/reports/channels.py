@@ -67,7 +67,7 @@ def overlap(memberships: DataFrame, channels_per_block: int = CHANNELS_PER_BLOCK
     """Every pair of channels that share a reel, with how much they share and who had it first.
 
     A reel in n channels puts n² / 2 pairs into the result itself, so that work can be spread but not
-    avoided. Its channels are cut into blocks, and every pair of blocks goes to a task of its own.
+    avoided. Its channels are cut into blocks, and the pairs of blocks are dealt out to all tasks.
     Reels that reached the same channels on the same dates are paired only once.
     """
     carried = materialize(memberships.select(*PAIR, "date_add").distinct(), "carried")

@@ -42,10 +42,11 @@ def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             except Exception as error:
                 # Damaged archives and XML fail in many ways, and none of them may stop the other files.
                 parsed = [{"error": f"{type(error).__name__}: {error}"}]
-            rows += [row | {"path": path} for row in parsed]
-            if len(rows) >= _ROWS_PER_BATCH:
-                yield from pa.Table.from_pylist(rows, SCHEMA).to_batches(_ROWS_PER_BATCH)
-                rows = []
+            for row in parsed:
+                rows.append(row | {"path": path})
+                if len(rows) == _ROWS_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(rows, SCHEMA)
+                    rows = []
     yield pa.RecordBatch.from_pylist(rows, SCHEMA)
 
 

@@ -53,6 +53,7 @@ def stage_workbooks(folder: str, store: Store, files_per_batch: int = 100_000) -
     and then renamed.
     """
     reader = store.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    # By default Spark ignores files that are a week older than the newest one, which would lose late deliveries.
     files = reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     writer = checkpointed(parse_workbooks(files), store, "staging")
     return writer.format("parquet").option("path", f"{store.folder.uri}/{PARSED.name}")

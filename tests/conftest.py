@@ -13,8 +13,10 @@ def spark():
     session = start_session({
         "spark.master": "local[*]",
         "spark.driver.memory": "2g",
-        # The tests run many tiny plans once each, so optimizing compilation never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # These two cut the fixed cost of a plan, which is nearly all that the tests pay.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         # Sorts and aggregations take memory in pages, and the default page dwarfs the tests' tables.
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
