@@ -31,6 +31,7 @@ from reeltally.session import side_by_side
 from reeltally.sources.store import Change, Store
 from reeltally.sources.tables import gathered_by
 from reeltally.toolkit.keyed import distinct_dates
+from reeltally.toolkit.scratch import short_lived_scratch
 
 log = logging.getLogger(__name__)
 
@@ -90,8 +91,11 @@ class Runs:
         counts = F.count_if(reel_id_of("url", url_prefix) != "").alias("named"), F.count("*").alias("rows")
         waiting, taken = iter(calendar[len(skipped):]), []
         while candidates := list(islice(waiting, None if max_runs is None else max_runs - len(taken))):
-            census = of_runs(export_rows, candidates).groupBy("run_date").agg(*counts)
-            taken += sorted(census.where("named > 0").collect())
+            for run in sorted(of_runs(export_rows, candidates).groupBy("run_date").agg(*counts).collect()):
+                if run.named:
+                    taken.append(run)
+                else:
+                    log.warning("skipping the run of %s, in which no row names a reel", run.run_date)
         dates = [run.run_date for run in taken]
         rejected = sum(run.rows - run.named for run in taken)
         return cls(export_rows, dates, latest_stored, url_prefix, repair, skipped, rejected)
@@ -195,7 +199,7 @@ def load_runs(
         log.info("no run is waiting")
         return Load(runs, *[table.empty(store.spark) for table in _WRITTEN_TABLES])
 
-    with store.change() as change:
+    with short_lived_scratch(store.spark), store.change() as change:
         if replacing:
             forget_runs(store, change, after=runs.dates[0] - timedelta(days=1))
         new_reels, merged, statistics, _ = side_by_side(

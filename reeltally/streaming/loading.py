@@ -15,7 +15,7 @@ from reeltally.sources.store import Store
 from reeltally.sources.workbooks import PARSED, parse_workbooks, unreadable_workbooks, workbook_totals
 from reeltally.streaming.sink import checkpointed
 from reeltally.toolkit.keyed import distinct_dates, skew_join
-from reeltally.toolkit.scratch import materialize
+from reeltally.toolkit.scratch import materialize, short_lived_scratch
 
 UNREADABLE_FILES = Table("unreadable_files", fields(path=TEXT, error=TEXT))
 
@@ -37,6 +37,7 @@ def load_landed_runs(
     ``read_export_rows`` is called for each batch, so that it sees the rows landed since the last one.
     """
 
+    @short_lived_scratch(store.spark)
     def load(entries: DataFrame, _batch_no: int) -> None:
         announced = materialize(entries.where(F.col("flag") == OK).select("file_seq", "run_date"), "announced")
         landed = of_runs(LOAD_INPUT.conform(read_export_rows()), distinct_dates(announced, "run_date"))

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reeltally.session import run_for_effect
 from reeltally.sources.store import Change, Store
+from reeltally.toolkit.scratch import short_lived_scratch
 
 
 def checkpointed(stream: DataFrame, store: Store, name: str) -> DataStreamWriter:
@@ -29,7 +30,7 @@ def into_store(
             # Stateful operators must still see the whole batch to save their state.
             run_for_effect(batch)
             return
-        with store.change() as change:
+        with short_lived_scratch(store.spark), store.change() as change:
             apply(batch, change)
             change.version.notes[note] = batch_no
 

@@ -1,5 +1,7 @@
 """Small file operations of a job itself, on whichever Hadoop file system holds the path."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -52,12 +54,22 @@ class Folder:
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target} in {self.uri}")
 
-    def make_temporary(self, prefix: str) -> str:
+    def subfolder_until_exit(self, prefix: str) -> str:
         """Create a uniquely named subfolder that is removed when the application ends; returns its URI."""
         name = f"{prefix}-{uuid4().hex}"
         self.make(name)
         self._fs.deleteOnExit(self._path(name))
         return f"{self.uri}/{name}"
 
+    @contextmanager
+    def temporary_subfolder(self, prefix: str) -> Iterator[str]:
+        """Create a uniquely named subfolder that is removed when the block ends; gives its URI."""
+        name = f"{prefix}-{uuid4().hex}"
+        self.make(name)
+        try:
+            yield f"{self.uri}/{name}"
+        finally:
+            self._fs.delete(self._path(name), True)
+
     def _path(self, name: str):
         return self._root.suffix(f"/{name}")

@@ -4,6 +4,9 @@ They outlive any executor, so that losing one never fails a job that has cut its
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.toolkit.filesystem import Folder
 
 # The subfolder that each Spark application has made for itself in a shared folder.
-_own_folders: dict[tuple[int, str], str] = {}
+_application_folders: dict[tuple[int, str], str] = {}
+
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path that all executors can reach. It is removed when the application ends."""
-    shared = _shared_folder(spark)
-    owner = spark.sparkContext.startTime, shared
-    if owner not in _own_folders:
-        _own_folders[owner] = Folder(spark, shared).make_temporary("reeltally")
-    return f"{_own_folders[owner]}/{purpose}-{uuid4().hex}"
+    """An unused path that all executors can reach. It is removed when the application ends, at the latest."""
+    return f"{_block_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -30,6 +31,25 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove a block's intermediate results when it ends, so that a long-running stream does not pile them up."""
+    with Folder(spark, _application_folder(spark)).temporary_subfolder("block") as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    owner = spark.sparkContext.startTime, shared
+    if owner not in _application_folders:
+        _application_folders[owner] = Folder(spark, shared).subfolder_until_exit("reeltally")
+    return _application_folders[owner]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -121,6 +121,7 @@ def test_old_runs_and_runs_without_a_reel_change_nothing(spark, store, caplog):
     assert again.runs.skipped == [march(1), march(4)] and again.changes().isEmpty()
     assert store.version() == before
     assert "skipping runs that are not after 2024-03-04: 2024-03-01, 2024-03-04" in caplog.text
+    assert "skipping the run of 2024-03-09" in caplog.text
 
 
 def test_rows_without_an_id_are_set_aside_and_the_prefix_is_a_parameter(spark, store):
