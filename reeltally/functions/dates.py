@@ -20,6 +20,7 @@ def days_between(start: Column | str, end: Column | str) -> Column:
 
 
 def date_literal(day: date | None) -> Column:
+    """A constant date. None gives null, so that no row compares as before or after it."""
     return F.expr(_date_sql(day))
 
 

@@ -25,4 +25,5 @@ def collection_projects(collection: Column | str) -> Column:
 
 
 def names_one_project(label: Column) -> Column:
+    """Whether a label is a project, rather than what stands for none or several."""
     return ~label.isin(NO_LABEL, COMPILATION)

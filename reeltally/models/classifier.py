@@ -60,6 +60,7 @@ def predict_projects(described: DataFrame) -> DataFrame:
 
 
 def held_out_accuracy(predictions: DataFrame) -> float | None:
+    """The share of held-out reels that got their stored label; None if there are none."""
     return predictions.where(F.col("split") == TEST).agg(F.expr("avg(int(predicted <=> cartoon))")).first()[0]
 
 

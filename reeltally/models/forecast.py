@@ -53,6 +53,7 @@ def forecast_gains(stats: DataFrame, reels: DataFrame, day: date | None) -> Data
 
 
 def mean_log_error(forecasts: DataFrame) -> float | None:
+    """How far the forecasts are off on a logarithmic scale: 0.2 is about a fifth of the gain."""
     return forecasts.agg(F.expr("avg(abs(log1p(predicted_gain) - log1p(actual_gain)))")).first()[0]
 
 

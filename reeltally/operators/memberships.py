@@ -73,6 +73,7 @@ def without_run(merged: DataFrame, run_date: date) -> DataFrame:
 
 
 def is_open_on(day: Column) -> Column:
+    """Whether a membership holds on a day: from the day it was added up to, but not on, the day it closed."""
     return (F.col("date_add") <= day) & (F.col("date_removed").isNull() | (F.col("date_removed") > day))
 
 

@@ -30,6 +30,7 @@ def first_sightings(sightings: DataFrame, keys: Sequence[str], columns: Sequence
 
 
 def of_runs(rows: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    """The rows of the given runs."""
     return rows.where(is_one_of("run_date", run_dates))
 
 

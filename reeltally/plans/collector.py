@@ -32,6 +32,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Collection:
+    """A recorded collection: its work list with each outcome, and how many of its downloads failed."""
+
     worklist: DataFrame
     failed: int
     total: int

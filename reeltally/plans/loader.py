@@ -227,6 +227,7 @@ def forget_runs(store: Store, change: Change, after: date) -> None:
 
 
 def note_complete(change: Change, dates: Sequence[date]) -> None:
+    """Record that every known reel has a row on these dates, which ``statistics_up_to`` relies on."""
     notes = change.version.notes
     notes[COMPLETE_DATES] = sorted({*notes.get(COMPLETE_DATES, ()), *map(date.isoformat, dates)})
 

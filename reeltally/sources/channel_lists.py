@@ -21,6 +21,7 @@ def parse_channel_lists(lines: DataFrame) -> DataFrame:
 
 
 def listed_channels(parsed: DataFrame) -> DataFrame:
+    """One work item per line with all four fields, repeats included."""
     return parsed.where(_HAS_ALL_FIELDS).select(
         F.col("path").alias("list_path"),
         "line_no",
@@ -31,6 +32,7 @@ def listed_channels(parsed: DataFrame) -> DataFrame:
 
 
 def short_lines(parsed: DataFrame) -> DataFrame:
+    """The lines with too few fields."""
     return parsed.where(f"not {_HAS_ALL_FIELDS}").select("path", "line_no", "line")
 
 

@@ -61,6 +61,7 @@ def stage_workbooks(folder: str, store: Store, files_per_batch: int = 100_000) -
 
 
 def staged_rows(store: Store) -> DataFrame:
+    """The staging table, in the layout of ``parse_workbooks``. Rows of unfinished batches do not show."""
     if not store.folder.names(PARSED.name):
         return PARSED.empty(store.spark)
     return store.spark.read.schema(PARSED.schema).parquet(f"{store.folder.uri}/{PARSED.name}")

@@ -56,6 +56,7 @@ def announce_new_reels(sightings: DataFrame, store: Store, vocabulary: DataFrame
 
 
 def announcement_totals(announcements: DataFrame) -> DataFrame:
+    """Per run and label: the new reels, the channels that brought them, and the views that they came with."""
     return announcements.groupBy("run_date", "cartoon").agg(
         F.count("*").alias("new_reels"),
         F.countDistinct("channel_id").alias("channels"),
