@@ -72,7 +72,7 @@ def blocks_of(html: str) -> list[Block]:
         reader.close()
     reader.end_block()
     _resolve(reader.elements)
-    return reader.blocks
+    return list(filter(None, (_block(element, parts) for element, parts in reader.runs)))
 
 
 def is_heading(block: Block) -> bool:
@@ -80,19 +80,21 @@ def is_heading(block: Block) -> bool:
 
 
 class _BlockReader(HTMLParser):
+    """Collects the ``elements``, and the ``runs`` of text between block-level tags, each part with its element."""
+
     def __init__(self):
         super().__init__()
         root = Element("")
         root.block = root
-        self.elements, self.blocks = [root], []
+        self.elements, self.runs = [root], []
         self._open, self._open_tags = root, Counter()
-        self._parts, self._linked, self._after_break = [], 0, False
+        self._parts, self._after_break = [], False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS or tag == "br" and self._after_break:
             self.end_block()
         if tag == "br":
-            self._parts.append(" ")
+            self._parts.append((" ", self._open))
             self._after_break = True
         if tag in _VOID:
             return
@@ -114,21 +116,26 @@ class _BlockReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self._open.unseen:
-            self._parts.append(data)
+            self._parts.append((data, self._open))
             self._after_break &= data.isspace()
-            if self._open.link:
-                self._linked += len(" ".join(data.split()))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...]>`` as a browser does, where the base class would raise."""
         return self.parse_bogus_comment(i, report)
 
     def end_block(self) -> None:
-        if self._open.unseen and self._open.block.unseen:
-            return
-        if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(Block(text, self._linked / len(text), self._open.block))
-            self._open.block.characters += len(text)
-        self._parts, self._linked, self._after_break = [], 0, False
+        if self._parts and not self._open.block.unseen:
+            self.runs.append((self._open.block, self._parts))
+            self._open.block.characters += sum(len(text.strip()) for text, _ in self._parts)
+            self._parts, self._after_break = [], False
+
+
+def _block(element: Element, parts: list[tuple[str, Element]]) -> Block | None:
+    """A run's text, less any furniture within the line, such as a share button."""
+    own = [(text, holder) for text, holder in parts if element.furniture or not holder.furniture]
+    text = " ".join("".join(part for part, _ in own).split())
+    linked = sum(len(" ".join(part.split())) for part, holder in own if holder.link)
+    return Block(text, linked / len(text), element) if text else None
 
 
 def _element(tag: str, attributes: dict[str, str], parent: Element) -> Element:
