@@ -141,7 +141,9 @@ def _near_members(tiles: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarr
         (nodes_a, prints_a), (nodes_b, prints_b) = (map(np.asarray, side.values.flatten()) for side in tile)
         step = max(1, _PAIRS_AT_ONCE // len(nodes_b))
         for start in range(0, len(nodes_a), step):
-            a, b = np.nonzero(np.bitwise_count(prints_a[start:start + step, None] ^ prints_b) <= max_distance)
+            # Of a signed number, NumPy would count the bits of its absolute value.
+            differences = (prints_a[start:start + step, None] ^ prints_b).view(np.uint64)
+            a, b = np.nonzero(np.bitwise_count(differences) <= max_distance)
             yield np.array([nodes_a[start + a], nodes_b[b]])
 
 
