@@ -31,8 +31,30 @@ def keep_batches_small(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
+    def task(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_memory()
+
     keep_batches_small(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(task, schema)
+
+
+def join_groups(
+    left: DataFrame, right: DataFrame, key: str, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """What ``function`` makes of both sides' rows for each key. The caller bounds how many those are."""
+    def task(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
+        result = function(left_rows, right_rows)
+        release_memory()
+        return result
+
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(task, schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Python workers outlive their tasks, and each would stay as large as it has ever been."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def per_batch(function: Callable[[pa.Array], pa.Array | list], result_type: str, value: Column | str) -> Column:

@@ -6,9 +6,11 @@ the *slot* of its word in that list. Only the lists are shuffled. Each word is e
 names, and its ids are joined back to the slots that asked for it, and from there to the positions.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
+from itertools import pairwise
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql.types import StringType, StructType
 from xxhash import xxh64_intdigest
 
 from reeltally.llm.arrays import groups_of, lists_from, offsets_of, runs_of, string_parts, strings_from
-from reeltally.llm.batches import Batches, as_bytes, gathered, map_batches
+from reeltally.llm.batches import Batches, as_bytes, gathered, join_groups, map_batches, release_memory
 from reeltally.llm.documents import whole_text
 from reeltally.llm.packets import addressed, gaps, pack, packets_in, unpack
 from reeltally.llm.stages import settle, settle_in_buckets
@@ -30,14 +32,29 @@ from reeltally.llm.tokenizer import ByteBpe, word_encoder
 _WORDS_AT_ONCE = 100_000
 
 
+class TokenStep(NamedTuple):
+    """Work on batches of ``doc_id`` and ``ids``, and the schema of what it makes of them."""
+
+    apply: Callable[[pa.RecordBatch], pa.RecordBatch]
+    schema: str
+
+
+_UNCHANGED = TokenStep(lambda encoded: encoded, "doc_id long, ids array<int>")
+
+
 def encode(
-    documents: DataFrame, tokenizer: ByteBpe, block_words: int = 3_000_000, shard_words: int = 500_000
+    documents: DataFrame,
+    tokenizer: ByteBpe,
+    then: TokenStep = _UNCHANGED,
+    block_words: int = 3_000_000,
+    shard_words: int = 500_000,
 ) -> DataFrame:
     """``doc_id`` and the token ``ids`` of each row's whole text, as the tokenizers library gives them.
 
     No special token is added, but one that a text spells out is encoded as such. Null and empty texts have no ids.
     Every row gives one row, even if its id is null or repeated; other columns are ignored. A task holds about
-    ``block_words`` positions or ``shard_words`` words, and neither affects the result.
+    ``block_words`` positions or ``shard_words`` words, and neither affects the result. A step given as ``then``
+    runs in the tasks that hold the ids, which spares sending all tokens to another Python worker.
     """
     context = documents.sparkSession.sparkContext
     split = documents.select(F.col("doc_id").cast("long"), tokenizer.words_of(whole_text()).alias("words"))
@@ -49,11 +66,10 @@ def encode(
     ask = partial(_requests, shards=max(ceil(listed_words / shard_words), context.defaultParallelism))
     requests = map_batches(blocks.select("block", "words"), ask, "shard long, packet binary, block long")
     table = settle(_word_table(requests, context.broadcast(tokenizer.definition)), "words")
-    shards = requests.groupBy("shard").cogroup(table.groupBy("shard"))
-    answers = shards.applyInArrow(_answers, "block long, packet binary")
+    answers = join_groups(requests, table, "shard", _answers, "block long, packet binary")
 
     answered = blocks.join(answers.groupBy("block").agg(F.collect_list("packet").alias("answers")), "block", "left")
-    return map_batches(answered.select("doc_ids", "positions", "answers"), _encoded, "doc_id long, ids array<int>")
+    return map_batches(answered.select("doc_ids", "positions", "answers"), partial(_encoded, then=then), then.schema)
 
 
 def decode(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
@@ -72,26 +88,34 @@ def decode(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     return texts.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
+def id_bytes(lists: pa.ListArray) -> list[memoryview]:
+    """Each list of ids as little-endian unsigned 32-bit integers, the form in which they are digested."""
+    ids = lists.values.to_numpy().astype("<u4")
+    return [ids[start:end].data for start, end in pairwise(lists.offsets.to_numpy())]
+
+
 def _blocks(batches: Batches, block_words: int) -> Batches:
     for held in gathered(batches, lambda batch: len(batch["words"].values), block_words):
-        rows = pa.Table.from_batches(held)
+        doc_ids = pa.concat_arrays([batch["doc_id"] for batch in held])
+        counts = np.concatenate([batch["words"].value_lengths() for batch in held])
+        words, codes = _coded([batch["words"].flatten() for batch in held])
         held.clear()
-        words, slots = _listed(pc.list_flatten(rows["words"]).combine_chunks())
+        release_memory()
+        # Frequent words come first, which keeps most slots small.
+        entries = pa.record_batch({"count": np.bincount(codes), "word": words})
+        order = pc.sort_indices(entries, [("count", "descending"), ("word", "ascending")]).to_numpy()
         yield pa.record_batch({
-            "doc_ids": lists_from([rows.num_rows], rows["doc_id"].combine_chunks()),
-            "positions": [pack(pc.list_value_length(rows["words"]).to_numpy(), slots)],
-            "words": [pack(*string_parts(words))],
+            "doc_ids": lists_from([len(doc_ids)], doc_ids),
+            "positions": [pack(counts, np.argsort(order).astype(np.int32)[codes])],
+            "words": [pack(*string_parts(words.take(order)))],
             "n_words": [len(words)],
         })
 
 
-def _listed(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The distinct words and every word's slot among them. Frequent words come first, which keeps most slots small."""
-    coded = words.dictionary_encode()
-    codes = coded.indices.to_numpy()
-    entries = pa.record_batch({"count": np.bincount(codes), "word": coded.dictionary})
-    order = pc.sort_indices(entries, [("count", "descending"), ("word", "ascending")]).to_numpy()
-    return coded.dictionary.take(order), np.argsort(order).astype(np.int32)[codes]
+def _coded(words: list[pa.Array]) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words, and every word's place among them."""
+    coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+    return coded.dictionary, coded.indices.to_numpy()
 
 
 def _requests(batches: Batches, shards: int) -> Batches:
@@ -131,10 +155,11 @@ def _answers(requests: pa.Table, table: pa.Table) -> pa.Table:
     return pa.table(addressed("block", zip(requests["block"].to_pylist(), packets)))
 
 
-def _encoded(batches: Batches) -> Batches:
+def _encoded(batches: Batches, then: TokenStep) -> Batches:
     for batch in batches:
         for doc_ids, positions, answers in zip(*batch.columns):
-            yield from _documents_of_block(doc_ids.values, positions.as_py(), _ids_by_slot(answers.as_py() or []))
+            ids_by_slot = _ids_by_slot(answers.as_py() or [])
+            yield from map(then.apply, _documents_of_block(doc_ids.values, positions.as_py(), ids_by_slot))
 
 
 def _ids_by_slot(answers: list[bytes]) -> pa.ListArray:
@@ -145,7 +170,7 @@ def _ids_by_slot(answers: list[bytes]) -> pa.ListArray:
     return pa.concat_arrays(ids).take(np.argsort(np.concatenate(slots)))
 
 
-def _documents_of_block(doc_ids: pa.Array, positions: bytes, ids_by_slot: pa.ListArray) -> Iterator[pa.RecordBatch]:
+def _documents_of_block(doc_ids: pa.Array, positions: bytes, ids_by_slot: pa.ListArray) -> Batches:
     counts, slots = unpack(positions)
     offsets = offsets_of(counts)
     for first, count in zip(*runs_of(offsets[:-1] // _WORDS_AT_ONCE)):
@@ -169,7 +194,7 @@ def _concatenated(batches: Batches) -> Batches:
         if pending:
             pending[-1].append(data[:cuts[0]])
         rows = pa.concat_arrays(([rows] if pending else []) + [batch["row"].take(firsts)])
-        pending += ([data[start:end]] for start, end in zip(cuts, cuts[1:]))
+        pending += ([data[start:end]] for start, end in pairwise(cuts))
         if len(pending) > 1:
             yield finished(len(pending) - 1)
             rows, pending = rows[-1:], pending[-1:]

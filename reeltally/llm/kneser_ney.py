@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.arrays import groups_of, offsets_of, runs_of, scrambled, sums_by
-from reeltally.llm.batches import Batches, Shared, gathered, map_batches
+from reeltally.llm.batches import Batches, Shared, gathered, join_groups, map_batches
 from reeltally.llm.packets import addressed, gaps, pack, packets_in
 from reeltally.llm.stages import settle
 from reeltally.llm.words import Words
@@ -109,9 +109,9 @@ class TrigramModel:
         turns = []
         for turn in range(min(passes, max(first_tasks[-1], 1))):
             ask = partial(_requests, lexicon=lexicon, first_tasks=first_tasks, turn=turn, passes=passes)
-            requests = map_batches(texts, ask, "task long, packet binary, batch long").groupBy("task")
-            counts = self.counts.join(tasks.where(F.col("task") % passes == turn), "shard").groupBy("task")
-            answers = requests.cogroup(counts).applyInArrow(answer, "batch long, packet binary")
+            requests = map_batches(texts, ask, "task long, packet binary, batch long")
+            counts = self.counts.join(tasks.where(F.col("task") % passes == turn), "shard")
+            answers = join_groups(requests, counts, "task", answer, "batch long, packet binary")
             sums = answers.groupBy("batch").applyInArrow(_sums_of_batch, "doc_id long, predictions long, units long")
             turns.append(settle(sums, "surprisals"))
         return reduce(DataFrame.union, turns).groupBy("doc_id").agg(

@@ -6,15 +6,13 @@ can be compared cheaply; the operators themselves return the texts and tokens.
 
 import hashlib
 import zlib
-from collections.abc import Callable
-from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.llm.batches import per_batch
-from reeltally.llm.bpe import decode, encode
+from reeltally.llm.bpe import TokenStep, decode, encode, id_bytes
 from reeltally.llm.documents import binary_labels, labelled, whole_text, words_of
 from reeltally.llm.html_text import with_main_text
 from reeltally.llm.kneser_ney import train_trigram_model
@@ -42,7 +40,7 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ids_crc32() -> Column:
-    return _of_id_bytes(zlib.crc32, "long")
+    return per_batch(lambda lists: list(map(zlib.crc32, id_bytes(lists))), "long", "ids")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,10 +59,8 @@ def perplexity_quality(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of their ids and of the text that they decode to."""
     tokenizer = ByteBpe()
-    encoded = encode(read(spark, folder, "documents"), tokenizer).withColumns({
-        "n_tokens": F.size("ids").cast("long"),
-        "ids_sha256": _of_id_bytes(lambda ids: hashlib.sha256(ids).hexdigest(), "string"),
-    })
+    schema = "doc_id long, ids array<int>, n_tokens long, ids_sha256 string"
+    encoded = encode(read(spark, folder, "documents"), tokenizer, then=TokenStep(_with_digests, schema))
     return decode(encoded, tokenizer).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
@@ -109,10 +105,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", ids_crc32()).drop("ids"), capacity=2048)
 
 
-def _of_id_bytes(digest: Callable[[memoryview], object], result_type: str) -> Column:
-    """A digest of the column ``ids``, as little-endian unsigned 32-bit integers."""
-    def digests(lists: pa.ListArray) -> list:
-        ids = lists.values.to_numpy().astype("<u4")
-        return [digest(ids[start:end].data) for start, end in pairwise(lists.offsets.to_numpy())]
-
-    return per_batch(digests, result_type, "ids")
+def _with_digests(encoded: pa.RecordBatch) -> pa.RecordBatch:
+    digests = pa.array([hashlib.sha256(ids).hexdigest() for ids in id_bytes(encoded["ids"])], pa.string())
+    counts = encoded["ids"].value_lengths().cast(pa.int64())
+    return encoded.append_column("n_tokens", counts).append_column("ids_sha256", digests)

@@ -23,8 +23,8 @@ main_text = BlockRules().main_text
 @pytest.mark.parametrize("page, expected", [
     (f"{MENU}<p>{PROSE}</p><div>Short.</div><p>{OTHER}</p>{MENU}", [PROSE, "Short.", OTHER]),
     (f"<p>{PROSE}</p>{MENU}<p>Short.</p>{MENU}", [PROSE]),
-    (f"{MENU}<div>Log in</div><h1>Flood</h1><p>{PROSE}</p><p>The end.</p><div>Print</div>", ["Flood", PROSE, "The end."]),
-    (f"<div>{KEYWORDS}</div><div><p>{PROSE}</p></div><p>© 2024 The Mill and all of the people who work in it</p>", [PROSE]),
+    (f"{MENU}<div>Log in</div><h1>Flood</h1><p>{PROSE}</p><p>End.</p><div>Print</div>", ["Flood", PROSE, "End."]),
+    (f"<div>{KEYWORDS}</div><div><p>{PROSE}</p></div><p>© {OTHER[:90]}</p>", [PROSE]),
     (f"<p>{PROSE}</p><div>So.</div><div>{OTHER[:77]}</div><div>Top</div>{MENU}", [PROSE, "So.", OTHER[:76]]),
     (f'<p>{PROSE} <a href="x">More</a></p><p><a href="x">{OTHER}</a></p>', [f"{PROSE} More"]),
     (f"{MENU}<p>Only this.</p>", ["Only this."]),
@@ -52,7 +52,7 @@ def test_furniture_goes_even_if_it_reads_like_prose(furniture, frame):
     (f"<form><nav>x</nav><main><p>{PROSE}</p></main></form>", [PROSE]),
     (f'<body class="sidebar"><div class="sidebar-left"><h1>Flood</h1><p>{PROSE}</div>', ["Flood", PROSE]),
     (f'<div class="entry-content">Text.</div><div>{OTHER}</div>', ["Text."]),
-    ("<article>a&amp;b &lt;i&gt;&#x416;&nbsp;\n\tun<b>brok</b>en &amp;lt; &am</article>", ["a&b <i>Ж unbroken &lt; &am"]),
+    ("<article>a&amp;b &lt;i&gt;&#x416;&nbsp;\n\tun<b>brok</b>en &amp;lt; &am", ["a&b <i>Ж unbroken &lt; &am"]),
     ("<article>a<br>b<br> <br>c<ul><li>d<li>e</ul><table><tr><td>f<td>g</table>", ["a b", "c", "d", "e", "f", "g"]),
     ('<article><p title="a>b"><b>a<p>b</i></div> < c<![odd]></p><p>d<a href="cut', ["a", "b < c", "d"]),
     ("<article>a<!-- never closed <p>b</p>", ["a"]),
@@ -64,7 +64,8 @@ def test_marked_articles_and_broken_markup(page, expected):
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.sampled_from(
-    "<p> </p> <li> <a </a> <br> <svg> <td> <tr> </html> <article> <span hidden> <![ <!-- <? ]]> & &#x110000; &#0; > ' x".split()
+    "<p> </p> <li> <a </a> <br> <svg> <td> <tr> </html> <article> <span hidden> "
+    "<![ <!-- <? ]]> & &#x110000; &#0; > ' x".split()
 )))
 def test_any_tag_soup_gives_trimmed_lines(parts):
     assert all(line == " ".join(line.split()) for line in main_text(" ".join(parts)).split("\n"))

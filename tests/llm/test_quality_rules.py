@@ -29,7 +29,8 @@ def judged(spark, examples: list[tuple[str | None, int, int | None]]):
     """Examples of a language, a number of symbols and a label."""
     rows = [(doc_id, with_symbols(count), lang) for doc_id, (lang, count, _) in enumerate(examples)]
     labels = [(doc_id, quality) for doc_id, (*_, quality) in enumerate(examples)]
-    return filter_by_rules(documents(spark, rows), spark.createDataFrame(labels, "doc_id long, quality int"), rules=SYMBOLS)
+    labels = spark.createDataFrame(labels, "doc_id long, quality int")
+    return filter_by_rules(documents(spark, rows), labels, rules=SYMBOLS)
 
 
 def test_the_binomial_tail_is_exact_even_where_its_first_terms_underflow(spark):
@@ -82,6 +83,6 @@ def test_the_query_is_native_and_separates_the_samples(spark, sample_data, capsy
     verdicts = queries.quality_verdicts(spark, folder)
     verdicts.explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
-    by_label = verdicts.where("not base_failed").join(queries.read(spark, folder, "labels"), "doc_id").groupBy("quality")
-    kept = dict(by_label.agg(F.expr("avg(int(kept))")).collect())
+    examples = verdicts.where("not base_failed").join(queries.read(spark, folder, "labels"), "doc_id")
+    kept = dict(examples.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] > 0.97 and kept[0] < 0.02
