@@ -4,7 +4,8 @@ A *listing* has ``path``, ``modified_at`` (local time) and ``size_bytes``. An *a
 ``modified_at`` and ``content``, with paths relative to the folder that was archived.
 
 Tasks do the listing and reading. Spark's ``binaryFile`` source would hold the name of every file in
-one process, could not skip the files that a join rules out, and would hide empty downloads.
+one process, could not skip the files that a join rules out, and would hide empty downloads and
+names that start with ``_`` or ``.``.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reeltally.functions.urls import without_prefix
 from reeltally.session import run_for_effect
@@ -21,7 +23,7 @@ from reeltally.toolkit.keyed import spread
 
 
 def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The listing of all files under the folders. Their subfolders are walked in parallel."""
+    """The listing of all files under the folders, whose subfolders are walked in parallel. A file lists itself."""
     uris = sorted({Folder(spark, folder).uri for folder in folders})
     entries = spark.range(1, numPartitions=1).select(
         F.explode(F.lit(uris).cast("array<string>")).alias("path"),
@@ -37,9 +39,10 @@ def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     )
 
 
-def read_files(listing: DataFrame) -> DataFrame:
-    """``path`` and ``content`` of the listed files."""
-    return spread(listing.select("path"), "path").mapInArrow(task_io.read_batches, "path string, content binary")
+def read_files(listing: DataFrame, *kept: str) -> DataFrame:
+    """``path``, the ``kept`` columns and ``content`` of the listed files."""
+    files = spread(listing.select("path", *kept), "path", *kept)
+    return files.mapInArrow(task_io.read_batches, StructType([*files.schema]).add("content", "binary"))
 
 
 def listing_of(archive: DataFrame, folder: str | None = None) -> DataFrame:

@@ -4,8 +4,8 @@ Lines are rows of ``path``, ``block``, ``position`` and ``line``. The two middle
 lines, and let a long file be numbered by many tasks. Lines end in LF or CRLF.
 """
 
-import re
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -16,25 +16,19 @@ from reeltally.functions.charsets import decode_bytes, encode_text
 from reeltally.functions.evaluation import evaluated_once
 from reeltally.session import run_for_effect
 from reeltally.sources import task_io
-from reeltally.sources.files import read_files
+from reeltally.sources.files import list_files
 from reeltally.toolkit.filesystem import Folder
+from reeltally.toolkit.keyed import spread
 from reeltally.toolkit.ordering import running_totals
 from reeltally.toolkit.scratch import scratch_path
 
 _LINES_PER_BLOCK = 100_000
-_SPLIT_ABOVE_BYTES = 16 << 20
+_BLOCK_BYTES = 16 << 20
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], encoding: str) -> DataFrame:
-    """The lines of the given files, and of all files under the given folders."""
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path)) for path in paths]
-    raw = spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True)
-    return raw.select(
-        F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) as path"),
-        F.expr("_metadata.file_block_start as block"),
-        F.monotonically_increasing_id().alias("position"),
-        _without_line_end(decode_bytes(F.col("value").cast("binary"), encoding)).alias("line"),
-    )
+    """The lines of the given files, and of all files under the given folders, whatever their names."""
+    return listed_lines(list_files(spark, paths), encoding)
 
 
 def archived_lines(archive: DataFrame, encoding: str) -> DataFrame:
@@ -48,12 +42,13 @@ def archived_lines(archive: DataFrame, encoding: str) -> DataFrame:
     )
 
 
-def listed_lines(listing: DataFrame, encoding: str, split_above: int = _SPLIT_ABOVE_BYTES) -> DataFrame:
-    """The lines of any number of listed files. Only the paths of the large ones, which get split, are collected."""
-    is_large = F.col("size_bytes") > split_above
-    lines = archived_lines(read_files(listing.where(~is_large)), encoding)
-    large = [path for (path,) in listing.where(is_large).select("path").collect()]
-    return lines.unionByName(read_lines(listing.sparkSession, large, encoding)) if large else lines
+def listed_lines(listing: DataFrame, encoding: str, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
+    """The lines of any number of listed files. Every file is cut into ranges of bytes, which tasks read."""
+    starts = f"explode(sequence(0L, size_bytes - 1, {block_bytes})) as block"
+    blocks = spread(listing.where("size_bytes > 0").selectExpr("path", starts), "path", "block")
+    read = partial(task_io.line_batches, block_bytes=block_bytes)
+    lines = blocks.mapInArrow(read, "path string, block long, position int, line binary")
+    return lines.withColumn("line", _without_line_end(decode_bytes(F.col("line"), encoding)))
 
 
 def number_lines(lines: DataFrame, **marks: Column) -> DataFrame:

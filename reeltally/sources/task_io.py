@@ -4,6 +4,7 @@ Each ``*_batches`` function is the body of a ``mapInArrow``. This module travels
 the job, so it must import nothing else from the package.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
@@ -20,8 +21,8 @@ _COPY_BYTES = 1 << 20
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-# Spark's readers skip names that start with an underscore.
 _DRAFT_PREFIX = "_draft-"
+_DRAFT_NAME = re.compile(f"{_DRAFT_PREFIX}[0-9a-f]{{32}}")
 
 
 def draft_in(folder: str) -> str:
@@ -68,39 +69,69 @@ class FileSystems:
         system, path = self.resolve(uri)
         return system.get_file_info(path).is_file
 
-    def entries(self, folder: str, recursive: bool) -> list[dict]:
-        """A folder's files and subfolders, without the drafts that lost tasks have left behind."""
-        system, path = self.resolve(folder)
+    def entries(self, uri: str) -> list[dict]:
+        """A folder's files and subfolders, without the drafts that lost tasks have left behind. A file lists itself."""
+        system, path = self.resolve(uri)
+        own = system.get_file_info(path)
         return [
-            {"path": folder + info.path[len(path):], "modified_at": info.mtime, "size_bytes": info.size}
-            for info in system.get_file_info(fs.FileSelector(path, recursive=recursive))
-            if not info.base_name.startswith(_DRAFT_PREFIX)
+            {"path": uri + info.path[len(path):], "modified_at": info.mtime, "size_bytes": info.size}
+            for info in ([own] if own.is_file else system.get_file_info(fs.FileSelector(path)))
+            if not _DRAFT_NAME.fullmatch(info.base_name)
         ]
 
+    def lines(self, uri: str, start: int, end: int) -> list[bytes]:
+        """The whole lines that start in a range of a file's bytes, without their line feeds."""
+        system, path = self.resolve(uri)
+        with system.open_input_file(path) as file:
+            # A line starts in the range if a line feed precedes it, so reading begins one byte early.
+            file.seek(max(start - 1, 0))
+            pieces = [(b"" if start else b"\n") + file.read(end - file.tell())]
+            if b"\n" not in pieces[0]:
+                return []
+            while not pieces[-1].endswith(b"\n"):
+                rest, line_feed, _ = (file.read(_COPY_BYTES) or b"\n").partition(b"\n")
+                pieces.append(rest + line_feed)
+        return b"".join(pieces).split(b"\n")[1:-1]
+
 
 def list_batches(batches: Batches, recursive: bool) -> Batches:
-    """Replace each folder, which is a row without a size, by its entries. Files pass through."""
+    """Replace each folder, which is a row without a size, by its entries, one folder at a time. Files pass through."""
     systems = FileSystems()
     for batch in batches:
         yield batch.filter(batch["size_bytes"].is_valid())
-        for folder in batch.filter(batch["size_bytes"].is_null())["path"].to_pylist():
-            yield pa.RecordBatch.from_pylist(systems.entries(folder, recursive), batch.schema)
+        folders = batch.filter(batch["size_bytes"].is_null())["path"].to_pylist()
+        while folders:
+            entries = systems.entries(folders.pop())
+            yield pa.RecordBatch.from_pylist(entries, batch.schema)
+            folders += (entry["path"] for entry in entries if recursive and entry["size_bytes"] is None)
 
 
 def read_batches(batches: Batches) -> Batches:
-    """Turn rows of ``path`` into rows of ``path`` and ``content``."""
+    """Add the ``content`` of each row's ``path``."""
     systems = FileSystems()
-    schema = pa.schema({"path": pa.string(), "content": pa.binary()})
-    files, size = [], 0
     for batch in batches:
-        for path in batch["path"].to_pylist():
+        contents, size = [], 0
+        for end, path in enumerate(batch["path"].to_pylist(), 1):
             with systems.open(path) as stream:
-                files.append({"path": path, "content": stream.read()})
-            size += len(files[-1]["content"])
-            if size >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(files, schema)
-                files, size = [], 0
-    yield pa.RecordBatch.from_pylist(files, schema)
+                contents.append(stream.read())
+            size += len(contents[-1])
+            if size >= _BATCH_BYTES or end == batch.num_rows:
+                yield batch[end - len(contents):end].append_column("content", pa.array(contents, pa.binary()))
+                contents, size = [], 0
+
+
+def line_batches(batches: Batches, block_bytes: int) -> Batches:
+    """Turn each ``block`` of a ``path``, named by its first byte, into a row for each ``line`` that starts in it."""
+    systems = FileSystems()
+    for batch in batches:
+        for path, block in zip(batch["path"], batch["block"]):
+            lines = systems.lines(path.as_py(), block.as_py(), block.as_py() + block_bytes)
+            yield pa.record_batch({
+                "path": pa.repeat(path, len(lines)),
+                "block": pa.repeat(block, len(lines)),
+                "position": pa.array(range(len(lines)), pa.int32()),
+                "line": pa.array(lines, pa.binary()),
+            })
 
 
 def write_batches(batches: Batches) -> Batches:
@@ -119,7 +150,7 @@ def concatenate_batches(batches: Batches) -> Batches:
     for batch in batches:
         for row in batch.to_pylist():
             head = [row["head"]] if row["head"] and systems.is_file(row["head"]) else []
-            entries = systems.entries(row["parts"], recursive=False) if row["parts"] else []
+            entries = systems.entries(row["parts"]) if row["parts"] else []
             parts = sorted(entry["path"] for entry in entries if entry["path"].startswith(f"{row['parts']}/part-"))
             with systems.create(row["path"]) as target:
                 for uri in head + parts:

@@ -15,14 +15,15 @@ PARSED = Table(
 )
 
 
-def parse_workbooks(files: DataFrame) -> DataFrame:
-    """Typed sheet rows from a batch or stream of ``path`` and ``content``.
+def parse_workbooks(files: DataFrame, *kept: str) -> DataFrame:
+    """Typed sheet rows from files of ``path`` and ``content``, each with its file's ``kept`` columns.
 
     Every file is accounted for: one without rows gives a single row with a null ``row_no``, and with
     an ``error`` if it is unreadable. A task holds one workbook at a time, and the format limits a
     sheet to about a million rows.
     """
-    return files.select("path", "content").mapInArrow(xlsx.parse_batches, PARSED.schema)
+    parsed = PARSED.with_fields(**{name: files.schema[name].dataType for name in kept})
+    return files.select("path", "content", *kept).mapInArrow(xlsx.parse_batches, parsed.schema)
 
 
 def sheet_rows(parsed: DataFrame) -> DataFrame:

@@ -31,10 +31,10 @@ Cell = str | Decimal | None
 
 
 def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows of ``path`` and ``content`` into rows of ``SCHEMA``."""
-    rows = []
+    """Turn rows of ``path`` and ``content`` into rows of ``SCHEMA``, followed by any other columns."""
     for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+        rows, schema = [], pa.schema([*SCHEMA, *batch.drop_columns(["path", "content"]).schema])
+        for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
             try:
                 parsed = export_rows(content.as_py()) or [{}]
             except MemoryError:
@@ -43,11 +43,11 @@ def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 # Damaged archives and XML fail in many ways, and none of them may stop the other files.
                 parsed = [{"error": f"{type(error).__name__}: {error}"}]
             for row in parsed:
-                rows.append(row | {"path": path})
+                rows.append(row | file)
                 if len(rows) == _ROWS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(rows, SCHEMA)
+                    yield pa.RecordBatch.from_pylist(rows, schema)
                     rows = []
-    yield pa.RecordBatch.from_pylist(rows, SCHEMA)
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def export_rows(content: bytes) -> list[dict]:

@@ -60,6 +60,7 @@ class Dataset:
         self._waiting_runs()
         self._landing_folders()
         self._text_files()
+        self._hidden_files()
 
     def write(self, folder: Path, leave_empty: tuple[schemas.Table, ...] = ()) -> str:
         for table in TABLES:
@@ -163,6 +164,18 @@ class Dataset:
             self._add(schemas.MANIFEST_FILES, f"{desk}/manifest.csv", datetime(2024, 6, 5), content)
         self._workbook("desk [1]/data/notes.txt", datetime(2024, 5, 1))
 
+    def _hidden_files(self) -> None:
+        """Names that Spark's own file sources pass over, and a cp1251 file that starts like UTF-8."""
+        for desk in ("_old", ".desk"):
+            self._workbook(f"{desk}/data/_a.xlsx", datetime(2024, 5, 28))
+            self._workbook(f"{desk}/.b.xlsx", datetime(2024, 5, 28))
+            content = b"\xef\xbb\xbf+++;+;+;+;\nu/A;OK;./data/_a.xlsx;;;A;\n+++\nu/B;OK;.b.xlsx;;;B;\n"
+            self._add(schemas.MANIFEST_FILES, f"{desk}/manifest.csv", datetime(2024, 6, 5), content)
+        for path in ("lists/_retry.csv", ".lists/retry.csv"):
+            self._add(schemas.CHANNEL_LIST_FILES, path, datetime(2024, 6, 7), b"name;;u/C;songs")
+        for path in ("rules/.draft.csv", "spare/_draft-2.csv"):
+            self._add(schemas.VOCABULARY_FILES, path, datetime(2024, 6, 7), "\n".join(DRAFT).encode())
+
     def _workbook(self, path: str, modified_at: datetime) -> None:
         listed = self.random.choices(REEL_IDS[:9], k=self._pick(0, 4, 6, 8))
         rows = [self._sheet_row(reel_id, modified_at.day) for reel_id in listed]

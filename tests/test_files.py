@@ -40,22 +40,27 @@ def test_an_interrupted_write_leaves_only_the_earlier_file(spark, tmp_path):
 def test_a_file_read_by_many_tasks_keeps_its_line_numbers(spark, tmp_path):
     lines = ["#" if number % 97 == 0 else "" if number % 5 == 0 else f"строка\r{number}" for number in range(1, 3001)]
     (tmp_path / "long {1}.csv").write_bytes("\r\n".join([*lines, ""]).encode("cp1251"))
-    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": 2000})
-    read = read_lines(session, [str(tmp_path / "long {1}.csv")], "cp1251")
+    read = listed_lines(list_files(spark, [str(tmp_path / "long {1}.csv")]), "cp1251", block_bytes=2000)
     assert read.select("block").distinct().count() > 10
     numbered = number_lines(read, marks=F.col("line") == "#")
     assert rows_of(numbered, "line_no", "marks", "line") == [(n, n // 97, line) for n, line in enumerate(lines, 1)]
 
 
-def test_small_and_large_listed_files_give_their_lines_alike(spark, tmp_path):
-    texts = {"small.csv": ["один"], "large.csv": ["один", "", "три"]}
+@pytest.mark.parametrize("block_bytes", [1, 5, 1000])
+def test_small_and_large_listed_files_give_their_lines_alike(spark, tmp_path, block_bytes):
+    texts = {"small.csv": ["один"], "large.csv": ["один", "", "три"], "_mark.csv": ["п»їone"], ".blank": ["", "", "x"]}
     for name, lines in texts.items():
         (tmp_path / name).write_text("\n".join(lines), "cp1251")
-    numbered = number_lines(listed_lines(list_files(spark, [str(tmp_path)]), "cp1251", split_above=5))
+    numbered = number_lines(listed_lines(list_files(spark, [str(tmp_path)]), "cp1251", block_bytes))
     expected = [(f"file:{tmp_path}/{name}", *line) for name in texts for line in enumerate(texts[name], 1)]
     assert rows_of(numbered, "path", "line_no", "line") == sorted(expected)
 
 
+def test_reading_a_file_that_is_not_there_fails(spark, tmp_path):
+    with pytest.raises(PySparkException, match="FileNotFoundError"):
+        read_lines(spark, [str(tmp_path / "typo.csv")], "cp1251").collect()
+
+
 def test_a_file_written_by_many_tasks_keeps_its_order(spark, tmp_path):
     session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
     numbers = session.range(3000).repartition(5)
