@@ -1,5 +1,8 @@
 """How the collections went: failed downloads, and exports that should not be trusted."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from reeltally.functions.urls import SHORTS_PREFIX, WATCH_PREFIX, base_id_of, re
 from reeltally.operators.sightings import in_channel_order
 from reeltally.operators.worklist import channel_runs, with_clean_ids
 from reeltally.sources.manifests import FAILED, NO_PATH, OK
-from reeltally.toolkit.keyed import distinct_dates, skew_join
+from reeltally.toolkit.keyed import distinct_dates, may_be_among, skew_join
 from reeltally.toolkit.scratch import materialize
 
 
@@ -58,7 +61,6 @@ def faulty_rows(export_rows: DataFrame, url_prefix: str = WATCH_PREFIX) -> DataF
         .agg(F.min("row_no").alias("first_row_no"), F.max("row_no").alias("last_row_no"))
         .where("last_row_no > first_row_no")
     )
-    # Knowing how few repeats there are lets Spark check the wide rows without shuffling them.
     repeats = materialize(repeats, "repeats")
     checks = {
         "no_id": F.expr("reel_id is null or reel_id = ''"),
@@ -71,8 +73,11 @@ def faulty_rows(export_rows: DataFrame, url_prefix: str = WATCH_PREFIX) -> DataF
         "bad_date": publish_date_of("published").isNull(),
     }
     reasons = F.concat_ws(" ", *[F.when(failed, reason) for reason, failed in checks.items()])
+    # Only one check needs the join, so the wide rows that pass all others and cannot be repeats stay out of it.
+    plain_faults = [failed for reason, failed in checks.items() if reason != "repeat_in_file"]
+    suspects = rows.where(reduce(or_, plain_faults, may_be_among(repeats, ["file_seq", "reel_id"])))
     return (
-        skew_join(rows, repeats, ["file_seq", "reel_id"], "left")
+        skew_join(suspects, repeats, ["file_seq", "reel_id"], "left")
         .select(*export_rows.columns, reasons.alias("reasons"))
         .where("reasons != ''")
         .distinct()

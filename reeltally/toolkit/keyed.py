@@ -3,11 +3,16 @@
 from collections.abc import Sequence
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.session import task_count
 
+# The most 64-bit words that a bitmap of keys has: 16 MB.
+_BITMAP_WORDS = 1 << 21
+
 
 def least_row(rows: DataFrame, keys: Sequence[str], columns: Sequence[Column | str]) -> DataFrame:
     """Per key, the one row that sorts first by ``columns``, nulls lowest.
@@ -35,6 +40,22 @@ def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def may_be_among(wanted: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that every row with the keys of a wanted row meets, and few other rows do.
+
+    It tests a bitmap of hashed keys during the scan, so wide rows that an exact join behind it would drop are never
+    shuffled. The bitmap's size is bounded. It passes under 2% of the other rows up to two million keys, then more.
+    """
+    bit = F.xxhash64(*keys).bitwiseAND(63).cast("int")
+    word = F.shiftright(F.xxhash64(*keys), 6).bitwiseAND(_BITMAP_WORDS - 1).cast("int")
+    set_bits = wanted.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)))
+    words, masks = map(np.asarray, set_bits.toArrow().columns)
+    bitmap = np.zeros(min(1 << len(words).bit_length(), _BITMAP_WORDS), np.int64)
+    np.bitwise_or.at(bitmap, words % len(bitmap), masks)
+    shared = wanted.sparkSession.createDataFrame(pa.table({"bitmap": [bitmap]})).scalar()
+    return F.getbit(F.get(shared, word % len(bitmap)), bit) == 1
+
+
 def diff_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pair two tables by key, with ``side`` saying ``left_only``, ``right_only`` or ``both``.
 
