@@ -1,19 +1,19 @@
 """Finding the series, and the spellings, that the vocabulary lacks.
 
 Titles start with the name of their series, while ordinary words turn up anywhere in them. So a *name*
-is a phrase of one or two words that mostly occurs at the start of a title. Phrases are compared by a
+begins with a phrase of one or two words that mostly starts a title. Phrases are compared by a
 *key* that ignores script, case and spacing, and a key one edit away from a stronger one is taken for
 a misspelling of it. A name that resembles a keyword belongs to that keyword's project; other names
-with enough titles found new series.
+with enough titles found new series, and grow for as long as most of their titles share the next word.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.labels import NO_LABEL
-from reeltally.functions.text import letters_and_numbers, script_free
+from reeltally.functions.text import letters_and_numbers, lower, script_free
 from reeltally.operators.catalogue import catalogued
 from reeltally.operators.tagging import ANY_CHANNEL, apply_rules
 from reeltally.toolkit.keyed import greatest_row, skew_join
@@ -30,7 +30,6 @@ class NameRules:
     """What counts as the name of a series."""
 
     min_letters: int = 5
-    max_letters: int = 60
     # The share of the titles holding the phrase that must start with it.
     min_leading_share: float = 0.6
     # How many different unlabelled titles found a new series. Re-uploads of one title count once.
@@ -50,7 +49,8 @@ def series_members(reels: DataFrame, vocabulary: DataFrame, rules: NameRules = D
     series = _series_of_names(materialize(_names(phrases, rules), "names"), vocabulary, rules)
     found = skew_join(phrases.where("unlabelled"), series, ["key"]).withColumnRenamed("phrase", "keyword")
     preference = ["leads", F.length("keyword").alias("letters"), "keyword", "project", "known", "reel_name"]
-    return greatest_row(found, ["reel_id"], preference).drop("leads", "letters")
+    members = greatest_row(found, ["reel_id"], [*preference, "title_hash"]).drop("leads", "letters")
+    return _with_whole_names(materialize(members, "members"), rules)
 
 
 def draft_rules(members: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def _phrases(reels: DataFrame, vocabulary: DataFrame, rules: NameRules) -> DataF
         })
         .withColumn("phrase", F.explode(F.array_distinct(found)))
         .withColumns({"key": _key_of("phrase"), "leads": F.expr("array_contains(opening, phrase)")})
-        .where(F.expr("unlabelled or not leads") & F.length("phrase").between(rules.min_letters, rules.max_letters))
+        .where(F.expr("unlabelled or not leads") & (F.length("phrase") >= rules.min_letters))
         .select("reel_id", "reel_name", "unlabelled", "title_hash", "phrase", "key", "leads")
     )
 
@@ -160,18 +160,46 @@ def _series_of_names(names: DataFrame, vocabulary: DataFrame, rules: NameRules)
     founders = strangers.where(F.col("whole") & (F.col("titles") >= rules.min_titles)).selectExpr(
         "key", "spelling as project", "titles as strength"
     )
-    unrivalled = founders.join(_closest(founders, founders, exact_first=False), ["key", "project"], "left_semi")
-    new = _closest(strangers, unrivalled)
+    strongest = _closest(founders, founders, exact_first=False)
+    unrivalled = materialize(founders.join(strongest, ["key", "project"], "left_semi"), "founders")
+    # Nor is a new name followed by a one-letter word a misspelling of it.
+    followed = unrivalled.selectExpr("key as first_word", "true as is_pair")
+    spellings = strangers.withColumn("is_pair", F.expr("key != first_word"))
+    new = _closest(skew_join(spellings, followed, followed.columns, "left_anti"), unrivalled)
     return known.selectExpr("*", "true as known").union(new.selectExpr("*", "false as known"))
 
 
+def _with_whole_names(members: DataFrame, rules: NameRules) -> DataFrame:
+    """Lengthen the names of new series, and their members' keywords, by the words that most titles go on with."""
+    after_keyword = F.substr(lower("reel_name"), F.position("keyword", lower("reel_name")) + F.length("keyword"))
+    sequel = F.regexp_extract_all(after_keyword, F.lit(r"\G (\p{L}+)"))
+    members = members.withColumn("sequel", F.when(F.expr("not known and contains(keyword, ' ')"), sequel))
+    # A running hash stands for the words so far, which keeps a long title's rows small.
+    so_far = F.bit_xor(F.xxhash64("pos", _key_of("col"))).over(Window.partitionBy("reel_id").orderBy("pos"))
+    steps = members.select("reel_id", "project", "title_hash", F.posexplode("sequel")).withColumn("so_far", so_far)
+    sizes = members.groupBy("project").agg(F.countDistinct("title_hash").alias("all_titles"))
+    counts = steps.groupBy("project", "so_far").agg(F.countDistinct("title_hash").alias("titles"))
+    shared = skew_join(counts, sizes, ["project"]).where(f"titles >= {rules.min_titles} and 2 * titles > all_titles")
+    reach = skew_join(steps, shared, ["project", "so_far"], "left_semi").groupBy("reel_id").count()
+    whole_keyword = F.concat_ws(" ", "keyword", F.slice("sequel", 1, F.col("count")))
+    grown = materialize(members.join(reach, "reel_id", "left").withColumn("keyword", whole_keyword), "whole-names")
+
+    spellings = grown.where("count > 0").groupBy("project", "count", "keyword").agg(F.count("*").alias("reels"))
+    names = greatest_row(spellings, ["project"], ["count", "reels", F.col("keyword").alias("name")])
+    return skew_join(grown, names.select("project", "name"), ["project"], "left").selectExpr(
+        "reel_id", "keyword", "coalesce(name, project) as project", "known", "reel_name"
+    )
+
+
 def _closest(names: DataFrame, anchors: DataFrame, exact_first: bool = True) -> DataFrame:
     """For each key, the ``project`` of the strongest anchor that is at most one edit away.
 
     The anchors that share a pattern differ in one letter, so the alphabet bounds how many a key can meet.
     """
     distinct_anchors = greatest_row(anchors.withColumnRenamed("key", "anchor"), ["anchor"], ["strength", "project"])
-    patterns = with_edit_patterns(distinct_anchors, "anchor")
-    near = with_edit_patterns(names.select("key"), "key").join(patterns, "pattern")
+    # A key has twice as many patterns as letters, so they are joined by their hashes.
+    hashed = {"pattern": F.xxhash64("pattern")}
+    patterns = with_edit_patterns(distinct_anchors, "anchor").withColumns(hashed)
+    near = with_edit_patterns(names.select("key"), "key").withColumns(hashed).join(patterns, "pattern")
     exact = (F.lit(exact_first) & F.expr("key = anchor")).alias("exact")
     return greatest_row(near, ["key"], [exact, "strength", "project"]).select("key", "project")

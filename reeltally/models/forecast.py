@@ -1,7 +1,8 @@
 """Forecasting the views that a reel gains by the next run.
 
-Gains span many orders of magnitude, so a linear model predicts the logarithm of the daily rate. Its
-features for a row come only from the reel's earlier rows, its age and the days since the last run.
+Gains span many orders of magnitude, so the forecast is of the logarithm of the daily rate. It starts from
+the reel's mean rate so far, or for a newcomer that of all reels, and a ridge regression corrects that.
+The features for a row come only from the reel's earlier rows, its age and the days since the last run.
 """
 
 from datetime import date
@@ -32,8 +33,8 @@ FEATURES = {
     "newcomer_uncounted": "mean_rate is null and log_views is null",
 }
 
-# With fewer rows to learn from, a reel's mean rate so far is the better forecast.
-_MIN_TRAINING_ROWS = 10 * len(FEATURES)
+# The ridge penalty weighs as much as this many rows that need no correction, and so fades as real rows are added.
+_PRIOR_ROWS = 5
 # No 64-bit counter can grow faster.
 _MAX_LOG_RATE = 44
 
@@ -44,11 +45,14 @@ def forecast_gains(stats: DataFrame, reels: DataFrame, day: date | None) -> Data
     examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
     training = examples.where(F.col("data_date") < date_literal(day))
     targets = examples.where(F.col("data_date") == date_literal(day))
-    if training.count() < _MIN_TRAINING_ROWS:
-        targets = targets.withColumn("prediction", F.col("mean_rate"))
+    rows, usual_rate = training.agg(F.count("*"), F.expr("coalesce(avg(rate), 0)")).first()
+    baseline = f"if(newcomer = 1, {usual_rate}d, mean_rate)"
+    if rows:
+        ridge = LinearRegression(regParam=_PRIOR_ROWS / rows, standardization=False, solver="normal")
+        targets = ridge.fit(training.withColumn("label", F.expr(f"rate - {baseline}"))).transform(targets)
     else:
-        targets = LinearRegression(labelCol="rate", regParam=1e-4, solver="normal").fit(training).transform(targets)
-    gain = f"greatest(exp(least(prediction, {_MAX_LOG_RATE})) * delta_days - 0.5, 0)"
+        targets = targets.withColumn("prediction", F.lit(0.0))
+    gain = f"greatest(exp(least({baseline} + prediction, {_MAX_LOG_RATE})) * delta_days - 0.5, 0)"
     return targets.selectExpr("reel_id", "delta_days", "views_delta as actual_gain", f"{gain} as predicted_gain")
 
 

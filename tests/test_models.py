@@ -73,6 +73,15 @@ def test_a_short_history_is_forecast_from_the_mean_rate(spark):
     assert row.predicted_gain == pytest.approx(5000, rel=0.01)
 
 
+@pytest.mark.parametrize("reels, least, most", [(1, 75, 400), (1000, 450, 550)])
+def test_the_correction_to_the_mean_rate_grows_with_the_evidence(spark, reels, least, most):
+    """Every reel's daily gain goes up and down between 10 and 500, and is due to go up."""
+    gains = {2: 500, 3: 10, 4: 500, 5: 10, 6: 500, 7: 10, 8: 500}
+    rows = [(f"r{n}", march(day), None, None, None, None, 0, gains[day], 1, 0) for day in gains for n in range(reels)]
+    forecasts = forecast.forecast_gains(frame(spark, REEL_STATS, rows), REELS.empty(spark), march(8))
+    assert least < forecasts.first().predicted_gain < most
+
+
 def test_removal_risk_ranks_the_memberships_that_closed_higher(spark, sample_data):
     risks = models.removal_risk(spark, str(sample_data / "sf0.1"))
     scored = risks.toPandas()
@@ -174,3 +183,11 @@ def test_new_series_are_found_across_scripts_and_spellings(spark, catalogue):
 def test_other_spellings_of_a_known_project_are_drafted_for_it(spark, catalogue):
     drafted = discovery.missing_spellings(catalogue, frame(spark, VOCABULARY, [(7, "ёжики", "Ёжики")]))
     assert rows_of(drafted, "keyword", "project", "reels") == sorted((keyword, "Ёжики", 1) for keyword in KNOWN_TITLES)
+
+
+@pytest.mark.parametrize("name", ["три весёлых кота", "очень" * 14, "сказки старого леса на ночь"])
+def test_a_name_is_found_whole_however_long(spark, name):
+    titles = [f"{name.title()} {ending}" for ending in ("зимой", "летом", "летом снова", "4", "и друзья")]
+    reels = frame(spark, REELS, [(title, None, title, "none") for title in titles])
+    members = discovery.new_series(reels, VOCABULARY.empty(spark), CHANNEL_REELS.empty(spark))
+    assert rows_of(members, "project", "keyword") == [(name, name)] * len(titles)
