@@ -40,7 +40,7 @@ def closing_rates(memberships: DataFrame, channels: DataFrame, as_of: date | Non
 def removal_risks(memberships: DataFrame, channels: DataFrame, as_of: date | None, days: int) -> DataFrame:
     """For each membership open on a date: its ``risk`` of closing within some days, and whether it ``closed_later``."""
     known = memberships.distinct().where(F.col("date_add") <= date_literal(as_of))
-    rated = skew_join(known, closing_rates(memberships, channels, as_of), ["channel_id"])
+    rated = skew_join(known.select(*PAIR).distinct(), closing_rates(memberships, channels, as_of), ["channel_id"])
     risks = rated.groupBy("reel_id").agg(F.round(-F.expm1(-days * F.sum("rate")), 12).alias("risk"))
     return skew_join(known.where(is_open_on(date_literal(as_of))), risks, ["reel_id"]).selectExpr(
         *PAIR, "date_removed is not null as closed_later", "risk"

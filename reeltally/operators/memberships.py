@@ -34,8 +34,24 @@ def merge_memberships(stored: DataFrame, sightings: DataFrame, repair: bool = Fa
     With ``repair``, rows are true intervals: only their own channel closes them, and a reel that
     returns gets a new one.
     """
-    stored = stored.select(*CHANNEL_REELS.columns)
-    return _merge_as_intervals(stored, sightings) if repair else _merge_closing_everywhere(stored, sightings)
+    if repair:
+        return _merge_as_intervals(stored, sightings)
+    return _merge_closing_everywhere(stored.select(*CHANNEL_REELS.columns), sightings)
+
+
+def one_per_pair(stored: DataFrame) -> DataFrame:
+    """A reel's rows in a channel as one, from the first addition to the last removal; open if any of them is."""
+    return stored.groupBy(*PAIR).agg(
+        F.min("date_add").alias("date_add"),
+        F.expr("if(count(date_removed) = count(*), max(date_removed), null) as date_removed"),
+    )
+
+
+def without_repeats(stored: DataFrame) -> DataFrame:
+    """Each row once. Equal rows that a merge wrote are intervals that different files opened, and all stay."""
+    is_merged = F.expr("added is not null" if "added" in stored.columns else "false")
+    merged, adopted = (stored.where(which).select(*CHANNEL_REELS.columns) for which in (is_merged, ~is_merged))
+    return merged.union(adopted.distinct())
 
 
 def membership_intervals(sightings: DataFrame) -> DataFrame:
@@ -96,7 +112,7 @@ def _merge_as_intervals(stored: DataFrame, sightings: DataFrame) -> DataFrame:
         "added_by is not null as added",
         "missed_on is not null as closed",
     )
-    return intervals.unionByName(closed_before.distinct().selectExpr("*", "false as added", "false as closed"))
+    return intervals.unionByName(without_repeats(closed_before).selectExpr("*", "false as added", "false as closed"))
 
 
 def _merge_closing_everywhere(stored: DataFrame, sightings: DataFrame) -> DataFrame:

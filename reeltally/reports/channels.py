@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.dates import days_between
 from reeltally.functions.labels import COMPILATION, names_one_project
 from reeltally.operators.catalogue import catalogued
-from reeltally.operators.memberships import PAIR, is_open_on
+from reeltally.operators.memberships import PAIR, is_open_on, one_per_pair
 from reeltally.operators.statistics import one_per_date
 from reeltally.operators.worklist import with_channel_type
 from reeltally.reports.growth import gain_totals
@@ -35,10 +35,14 @@ def channel_daily(stats: DataFrame, memberships: DataFrame, channels: DataFrame)
 def moves(memberships: DataFrame, within_days: int = 14) -> DataFrame:
     """For each closed membership, the first other channel that took the reel soon after.
 
-    A reel's arrivals are reduced to one per date, so its memberships are never paired with each other.
+    A reel's arrivals are reduced to two per date, of which at most one is a return to the same channel.
+    So its memberships are never paired with each other.
     """
     arrivals = (
-        least_row(memberships, ["reel_id", "date_add"], ["channel_id"])
+        memberships.select(*PAIR, "date_add")
+        .distinct()
+        .withColumn("place", F.row_number().over(Window.partitionBy("reel_id", "date_add").orderBy("channel_id")))
+        .where("place <= 2")
         .groupBy("reel_id")
         .agg(F.collect_list(F.struct("date_add", "channel_id")).alias("arrivals"))
         .where("size(arrivals) > 1")
@@ -46,6 +50,7 @@ def moves(memberships: DataFrame, within_days: int = 14) -> DataFrame:
     soon_after = F.filter(
         "arrivals",
         lambda arrival: (arrival["date_add"] > F.col("date_add"))
+        & (arrival["channel_id"] != F.col("channel_id"))
         & F.datediff(arrival["date_add"], "date_removed").between(0, within_days),
     )
     return (
@@ -70,7 +75,7 @@ def overlap(memberships: DataFrame, channels_per_block: int = CHANNELS_PER_BLOCK
     avoided. Its channels are cut into blocks, and the pairs of blocks are dealt out to all tasks.
     Reels that reached the same channels on the same dates are paired only once.
     """
-    carried = materialize(memberships.select(*PAIR, "date_add").distinct(), "carried")
+    carried = materialize(one_per_pair(memberships).drop("date_removed"), "carried")
     shared = carried.groupBy("reel_id").count().where("count > 1")
     blocked = skew_join(carried, shared, ["reel_id"]).withColumn("blocks", F.ceil(F.col("count") / channels_per_block))
     # A channel is sent to each tile in its block's row and column of the upper triangle.
@@ -109,7 +114,7 @@ def overlap(memberships: DataFrame, channels_per_block: int = CHANNELS_PER_BLOCK
 
 def profiles(channels: DataFrame, memberships: DataFrame, reels: DataFrame) -> DataFrame:
     """Per registered channel: its size, its main project and the rhythm of its publishing."""
-    carried = skew_join(memberships.distinct(), catalogued(reels, "cartoon", "publish_date"), ["reel_id"])
+    carried = skew_join(one_per_pair(memberships), catalogued(reels, "cartoon", "publish_date"), ["reel_id"])
     most_frequent = F.min(F.when(names_one_project(F.col("cartoon")), F.struct(-F.col("reels"), "cartoon")))
     sizes = (
         carried.groupBy("channel_id", "cartoon")
@@ -179,7 +184,7 @@ def networks(carried: DataFrame) -> DataFrame:
 
 def source_rank(memberships: DataFrame, iterations: int = 20) -> DataFrame:
     """PageRank of channels, where picking a reel up later is a vote for the channel that had it first."""
-    carried = memberships.select(*PAIR, "date_add").distinct()
+    carried = one_per_pair(memberships)
     origins = least_row(memberships, ["reel_id"], ["date_add", "channel_id"]).toDF("reel_id", "first_added", "target")
     votes = (
         skew_join(carried, origins, ["reel_id"])
