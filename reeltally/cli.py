@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import tomllib
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -11,10 +12,10 @@ from reeltally.functions.charsets import DEFAULT_ENCODING
 from reeltally.functions.urls import WATCH_PREFIX
 from reeltally.models.discovery import extended_vocabulary
 from reeltally.operators.sightings import sightings_of
-from reeltally.plans import maintenance
+from reeltally.plans import maintenance, migrations
 from reeltally.plans.collector import record_collection
-from reeltally.plans.database_loader import load_database
-from reeltally.plans.landing import load_landing
+from reeltally.plans.database_loader import load_database, load_landing_into_database
+from reeltally.plans.landing import LandingArea, load_landing
 from reeltally.plans.loader import STORED_TABLES, load_runs, waiting_runs
 from reeltally.queries.index import all_queries
 from reeltally.schemas import CHANNELS, DOWNLOADS, LOAD_INPUT, MANIFEST_LINES, REELS, VOCABULARY
@@ -24,6 +25,7 @@ from reeltally.sources.manifests import MANIFEST_NAME
 from reeltally.sources.store import Store
 from reeltally.sources.tables import read_checked, table_path, write_table
 from reeltally.sources.vocabulary import write_vocabulary
+from reeltally.streaming.reels import compact_tables
 
 Arguments = argparse.Namespace
 
@@ -34,6 +36,10 @@ _OPTIONS = {
     "--url-prefix": {"default": WATCH_PREFIX, "help": "what precedes a reel's id in its URL (default: %(default)s)"},
     "--repair": {"action": "store_true", "help": "keep true intervals, and clear the removed flag of returning reels"},
     "--max-runs": {"type": int, "metavar": "N", "help": "load only the N oldest waiting runs"},
+    "folders": {"nargs": "+", "help": "landing folders, or folders above them"},
+    "--vocabulary": {"required": True, "metavar": "FILE"},
+    "--manifest-name": {"default": MANIFEST_NAME, "help": "default: %(default)s"},
+    "database": {"help": "a JDBC URL, or a TOML file of url, connections, [properties] and [names]"},
 }
 
 
@@ -46,8 +52,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def collect(spark: SparkSession, args: Arguments) -> None:
     """Turn the download log into a manifest section and a retry list."""
-    channels, downloads = (read_checked(spark, args.tables, table) for table in (CHANNELS, DOWNLOADS))
-    record_collection(channels, downloads, args.folder, args.lists, args.encoding)
+    if args.registry:
+        channels = _database(spark, args.registry).read(CHANNELS)
+    else:
+        channels = read_checked(spark, args.tables, CHANNELS)
+    record_collection(channels, read_checked(spark, args.tables, DOWNLOADS), args.folder, args.lists, args.encoding)
 
 
 def init(spark: SparkSession, args: Arguments) -> None:
@@ -56,7 +65,7 @@ def init(spark: SparkSession, args: Arguments) -> None:
 
 
 def load_folders(spark: SparkSession, args: Arguments) -> None:
-    """Load the new runs of landing folders into a store."""
+    """Load the new and the late files of landing folders into a store."""
     store = Store(spark, args.store)
     load_landing(store, args.folders, args.vocabulary, args.encoding, args.url_prefix, args.repair, args.manifest_name)
 
@@ -73,14 +82,30 @@ def load(spark: SparkSession, args: Arguments) -> None:
 def load_jdbc(spark: SparkSession, args: Arguments) -> None:
     """Load the waiting runs of an export_rows table into a SQL database."""
     export_rows, vocabulary = (read_checked(spark, args.tables, table) for table in (LOAD_INPUT, VOCABULARY))
-    load_database(Database(spark, args.url), export_rows, vocabulary, args.max_runs, args.url_prefix, args.repair)
+    load_database(_database(spark, args.database), export_rows, vocabulary, args.max_runs, args.url_prefix, args.repair)
+
+
+def load_folders_jdbc(spark: SparkSession, args: Arguments) -> None:
+    """Load the new runs of landing folders into a SQL database."""
+    area = LandingArea.read(spark, args.folders, args.vocabulary, args.encoding, args.manifest_name)
+    load_landing_into_database(_database(spark, args.database), area, args.quarantine, args.url_prefix, args.repair)
 
 
 def maintain(spark: SparkSession, args: Arguments) -> None:
-    """Tombstone stale reels, remove duplicate statistics, or make deltas agree with the counters."""
+    """Tombstone stale reels, remove duplicate statistics, mend deltas, unite split ids, or compact stream tables."""
     _MAINTENANCE[args.job](Store.existing(spark, args.store))
 
 
+def thin(spark: SparkSession, args: Arguments) -> None:
+    """Fold a store's older statistics into weekly rows."""
+    migrations.thin_statistics(Store.existing(spark, args.store), args.full_days)
+
+
+def archive(spark: SparkSession, args: Arguments) -> None:
+    """Move the closed channels of the channels table, and the reels that only they carried, to a store's archive."""
+    migrations.archive_closed_channels(Store.existing(spark, args.store), read_checked(spark, args.tables, CHANNELS))
+
+
 def retag(spark: SparkSession, args: Arguments) -> None:
     """Relabel a store's catalogue with the vocabulary table."""
     maintenance.retag(Store.existing(spark, args.store), read_checked(spark, args.tables, VOCABULARY))
@@ -104,11 +129,9 @@ def roll_back(spark: SparkSession, args: Arguments) -> None:
 
 
 def unused(spark: SparkSession, args: Arguments) -> None:
-    """Print the folders of a store's three tables that are no longer needed."""
-    store = Store.existing(spark, args.store)
-    for table in STORED_TABLES:
-        for folder in store.unused_batches(table):
-            print(folder)
+    """Print the folders of a store's tables that are no longer needed."""
+    for folder in Store.existing(spark, args.store).unused_batches():
+        print(folder)
 
 
 def export(spark: SparkSession, args: Arguments) -> None:
@@ -131,9 +154,19 @@ _MAINTENANCE = {
     "sweep": maintenance.sweep_tombstones,
     "compact": maintenance.compact_statistics,
     "repair-deltas": maintenance.repair_deltas,
+    "merge-ids": migrations.merge_reel_ids,
+    "compact-streams": compact_tables,
 }
 
 
+def _database(spark: SparkSession, location: str) -> Database:
+    """Passwords belong in the file, where other users of the machine cannot see them as they can a command line."""
+    if location.startswith("jdbc:"):
+        return Database(spark, location)
+    with open(location, "rb") as file:
+        return Database(spark, **tomllib.load(file))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("reeltally", description="Keep, and report on, the history of videos.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -148,20 +181,22 @@ def _parser() -> argparse.ArgumentParser:
     collecting = command(collect, "--tables", "--encoding")
     collecting.add_argument("folder", help="the landing folder")
     collecting.add_argument("--lists", nargs="+", default=(), metavar="FILE", help="use these instead of the registry")
+    collecting.add_argument("--registry", metavar="DATABASE", **_OPTIONS["database"])
 
     command(init, "store", "--tables")
 
-    landing = command(load_folders, "store", "--encoding", "--url-prefix", "--repair")
-    landing.add_argument("folders", nargs="+", help="landing folders, or folders above them")
-    landing.add_argument("--vocabulary", required=True, metavar="FILE")
-    landing.add_argument("--manifest-name", default=MANIFEST_NAME, help="default: %(default)s")
+    landing = ("folders", "--vocabulary", "--manifest-name", "--encoding", "--url-prefix", "--repair")
+    command(load_folders, "store", *landing)
+    command(load_folders_jdbc, "database", *landing).add_argument("--quarantine", required=True, metavar="FOLDER")
 
     loading = command(load, "store", "--tables", "--max-runs", "--url-prefix", "--repair")
     loading.add_argument("--replace-latest", action="store_true", help="load the latest stored date again")
     loading.add_argument("--audit", action="store_true", help="keep an audit row per run; needs manifest_lines")
 
-    command(load_jdbc, "--tables", "--max-runs", "--url-prefix", "--repair").add_argument("url", help="a JDBC URL")
+    command(load_jdbc, "database", "--tables", "--max-runs", "--url-prefix", "--repair")
     command(maintain, "store").add_argument("job", choices=_MAINTENANCE)
+    command(thin, "store").add_argument("--full-days", type=int, default=28, help="default: %(default)s")
+    command(archive, "store", "--tables")
     command(retag, "store", "--tables")
     command(draft_vocabulary, "--tables").add_argument("folder")
     command(merge_late, "store", "--tables", "--url-prefix")

@@ -9,19 +9,22 @@ from reeltally.functions.text import clean_text, title_of
 from reeltally.operators.sightings import LOAD_ORDER, first_sightings
 from reeltally.operators.tagging import with_labels
 from reeltally.schemas import REELS
-from reeltally.toolkit.keyed import skew_join
+from reeltally.toolkit.keyed import may_be_among, skew_join
 from reeltally.toolkit.scratch import materialize
 
 
-def unseen_reels(sightings: DataFrame, reels: DataFrame) -> DataFrame:
+def unseen_reels(sightings: DataFrame, reels: DataFrame, listed: DataFrame | None = None) -> DataFrame:
     """The first sighting of every reel that the catalogue lacks.
 
     Texts are most of an export's bytes, and few reels are new. So the places of those sightings are
-    found from the ids alone, and only their rows are then fetched.
+    found from the ids alone, and only their rows are then fetched. ``listed`` may hold the same
+    sightings without their texts, if those are cheaper to read.
     """
-    places = first_sightings(sightings, ["reel_id"], []).join(catalogued(reels), "reel_id", "left_anti")
+    places = first_sightings(sightings if listed is None else listed, ["reel_id"], [])
+    places = places.join(catalogued(reels), "reel_id", "left_anti")
     places = materialize(places.select("file_seq", "row_no"), "first-sightings")
-    rows = sightings.select("reel_id", *LOAD_ORDER, "channel_id", "url", "text", "published")
+    rows = sightings.where(may_be_among(places, places.columns))
+    rows = rows.select("reel_id", *LOAD_ORDER, "channel_id", "url", "text", "published")
     return skew_join(rows, places, places.columns, "left_semi").distinct()
 
 

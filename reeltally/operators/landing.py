@@ -48,7 +48,7 @@ def files_to_load(entries: DataFrame, sections: DataFrame) -> DataFrame:
     return (
         skew_join(usable, sections, SECTION)
         .where("run_date is not null")
-        .select("manifest_path", "line_no", "run_date", "channel_id", workbook_path().alias("path"))
+        .select(*SECTION, "line_no", "run_date", "channel_id", workbook_path().alias("path"))
     )
 
 

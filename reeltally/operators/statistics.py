@@ -125,6 +125,26 @@ def compacted(stats: DataFrame) -> DataFrame:
     )
 
 
+def folded_by_week(stats: DataFrame, cutoff: date | None) -> DataFrame:
+    """``one_per_date``, with each reel's rows of a week before the cutoff as one, which has the sums of their deltas.
+
+    First observations stay as they are: their deltas are no gain. ``source_rows`` counts what a row stands for.
+    """
+    folds = (F.col("data_date") < date_literal(cutoff)) & (F.col("delta_days") > 0)
+    period = F.when(folds, F.trunc("data_date", "week")).otherwise(F.col("data_date"))
+    return (
+        one_per_date(stats)
+        .groupBy("reel_id", folds, period)
+        .agg(
+            F.max(F.struct("data_date", *READINGS, "removed")).alias("last"),
+            *[F.sum(name).alias(name) for name in DELTAS],
+            F.count("*").alias("source_rows"),
+        )
+        .select("*", "last.*")
+        .select(*REEL_STATS.columns, "source_rows")
+    )
+
+
 def with_repaired_deltas(stats: DataFrame) -> DataFrame:
     """``one_per_date``, with deltas that agree with the counters.
 

@@ -1,16 +1,22 @@
 """Loading straight from landing folders: manifests, workbooks and a vocabulary file."""
 
+import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date, timedelta
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.charsets import DEFAULT_ENCODING
-from reeltally.functions.dates import is_one_of
+from reeltally.functions.dates import date_literal
 from reeltally.functions.urls import WATCH_PREFIX
 from reeltally.operators import landing
-from reeltally.plans.loader import Load, latest_stored_date, load_runs, waiting_runs
+from reeltally.operators.sightings import sightings_of
+from reeltally.plans.loader import Load, Runs, apply_runs
+from reeltally.plans.maintenance import backfill_catalogue, merge_late_files
+from reeltally.schemas import LANDED_FILES, LANDED_ROWS, LOAD_INPUT, REEL_STATS
 from reeltally.session import side_by_side
 from reeltally.sources.files import list_files, read_files
 from reeltally.sources.lines import listed_lines
@@ -18,13 +24,73 @@ from reeltally.sources.manifests import MANIFEST_NAME, malformed_entries, manife
 from reeltally.sources.quarantine import set_aside
 from reeltally.sources.store import Store
 from reeltally.sources.vocabulary import incomplete_rules, read_vocabulary_files, vocabulary_rules
-from reeltally.sources.workbooks import parse_workbooks
+from reeltally.sources.workbooks import parse_workbooks, sheet_rows
 from reeltally.toolkit.keyed import skew_join
 from reeltally.toolkit.ordering import number_rows
 from reeltally.toolkit.scratch import materialize
 
-# A note in the store: how many workbooks each run had at the last load.
-LANDED_FILES = "landed_files"
+log = logging.getLogger(__name__)
+
+# Manifests only grow, so a line names the same download for good.
+_ENTRY = ["manifest_path", "line_no"]
+_PLACE = ("file_seq", "run_date", "channel_id")
+
+
+@dataclass(frozen=True)
+class LandingArea:
+    """Landing folders as far as they can be known without opening a workbook, and the vocabulary to load them with."""
+
+    listing: DataFrame
+    lines: DataFrame
+    sections: DataFrame
+    rule_lines: DataFrame
+
+    @classmethod
+    def read(
+        cls,
+        spark: SparkSession,
+        folders: Sequence[str],
+        vocabulary_file: str,
+        encoding: str = DEFAULT_ENCODING,
+        manifest_name: str = MANIFEST_NAME,
+        listing: DataFrame | None = None,
+    ) -> "LandingArea":
+        """Runs are dated by file times. Where copying has reset them, pass the folders' original ``listing``."""
+        def read_folders() -> tuple[DataFrame, ...]:
+            files = materialize(list_files(spark, folders) if listing is None else listing, "listing")
+            manifests = files.where(F.col("path").endswith(f"/{manifest_name}"))
+            lines = materialize(parse_manifests(listed_lines(manifests, encoding)), "manifests")
+            return files, lines, landing.section_dates(manifest_entries(lines), files)
+
+        def read_rules() -> DataFrame:
+            return materialize(read_vocabulary_files(spark, vocabulary_file), "rules")
+
+        found, rule_lines = side_by_side(spark, read_folders, read_rules)
+        return cls(*found, rule_lines)
+
+    def vocabulary(self) -> DataFrame:
+        return vocabulary_rules(self.rule_lines)
+
+    def files(self) -> DataFrame:
+        """The entries to load whose workbook is there, with its size."""
+        entries = landing.files_to_load(manifest_entries(self.lines), self.sections)
+        return skew_join(entries, self.listing.select("path", "size_bytes"), ["path"])
+
+    def report_faults(self, files: DataFrame, parsed: DataFrame, quarantine: str) -> None:
+        """Set aside what is faulty, except in the sections of ``files`` of which none ``is_due``."""
+        done = files.groupBy(*landing.SECTION).agg(F.max("is_due").alias("is_due")).where("not is_due")
+        lines = skew_join(self.lines, done, landing.SECTION, "left_anti")
+        entries = manifest_entries(lines).join(files.where("not is_due"), _ENTRY, "left_anti")
+        unloadable = landing.entry_status(entries, parsed).where(F.col("status") != landing.LOADABLE)
+        set_aside(malformed_entries(lines), f"{quarantine}/manifest_lines", "malformed manifest lines")
+        set_aside(unloadable, f"{quarantine}/workbooks", "entries without a loadable workbook")
+        set_aside(incomplete_rules(self.rule_lines), f"{quarantine}/rules", "rules without a key or project")
+
+
+def open_due_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The files with their ``file_seq``, and the parsed rows of each that ``is_due``: the one copy of the texts."""
+    numbered = number_rows(files, _ENTRY, "file_seq")
+    return numbered, materialize(parse_workbooks(read_files(numbered.where("is_due"), *_PLACE), *_PLACE), "workbooks")
 
 
 def load_landing(
@@ -37,47 +103,79 @@ def load_landing(
     manifest_name: str = MANIFEST_NAME,
     listing: DataFrame | None = None,
 ) -> Load:
-    """Load every run under the folders that is newer than the store.
+    """Load every workbook under the folders that the store does not have yet, however old its run is.
+
+    The store records the files that it has loaded, and their rows without the texts. No workbook is opened twice,
+    and old folders need not stay. When a retry or a late folder adds to the past, all runs from that date on are
+    loaded again from the record, and end as if everything had come in time. Catalogue rows stay as they are.
 
-    Manifests only grow, so most of their sections were loaded before; those workbooks are not opened
-    again. If a retry has added workbooks to the latest stored run, that run is loaded anew. Faulty
-    lines and files are set aside under ``<store>/quarantine`` and do not stop the load.
+    Runs that the store got in another way cannot be loaded again. A file that is not newer than those is merged
+    into the catalogue and the statistics, and leaves the memberships alone.
 
-    Runs are dated by file times. Where copying has reset them, pass the folders' original ``listing``.
+    Late files, and faulty lines and files, are reported under ``<store>/quarantine`` and do not stop the load.
     """
-    spark = store.spark
-    listing = materialize(list_files(spark, folders) if listing is None else listing, "listing")
-    manifests = listing.where(F.col("path").endswith(f"/{manifest_name}"))
-    lines = materialize(parse_manifests(listed_lines(manifests, encoding)), "manifests")
-    sections = materialize(landing.section_dates(manifest_entries(lines), listing), "sections")
-
-    landed = dict(sections.where("run_date is not null").groupBy("run_date").sum("files_found").collect())
-    latest = latest_stored_date(store)
-    loaded_with = store.version().notes.get(LANDED_FILES, {}).get(str(latest))
-    retried = loaded_with is not None and landed.get(latest, 0) > loaded_with
-    due = [day for day in landed if latest is None or day > latest or (retried and day == latest)]
-    sections = sections.where(F.col("run_date").isNull() | is_one_of("run_date", due))
-
-    entries = skew_join(manifest_entries(lines), sections, landing.SECTION, "left_semi")
-    workbooks = listing.join(entries.select(landing.workbook_path().alias("path")).distinct(), "path", "left_semi")
-    files, parsed, rules = side_by_side(
-        spark,
-        lambda: number_rows(landing.files_to_load(entries, sections), ["manifest_path", "line_no"], "file_seq"),
-        lambda: materialize(parse_workbooks(read_files(workbooks)), "workbooks"),
-        lambda: materialize(read_vocabulary_files(spark, vocabulary_file), "rules"),
-    )
+    area = LandingArea.read(store.spark, folders, vocabulary_file, encoding, manifest_name, listing)
+    files, since = _against_the_record(area.files(), store.read(LANDED_FILES))
+    recorded = store.read(LANDED_FILES, [day for day in store.dates(LANDED_FILES) if since and day >= since])
+    unchanged = recorded.join(files.where("is_due"), _ENTRY, "left_anti").withColumnRenamed("file_seq", "recorded_seq")
+    numbered, parsed = open_due_files(files.where("is_due").unionByName(unchanged, allowMissingColumns=True))
+    latest = max(store.dates(REEL_STATS), default=None)
 
     def load() -> Load:
-        export_rows = materialize(landing.rows_of_files(files.drop("manifest_path", "line_no"), parsed), "export-rows")
-        runs = waiting_runs(store, export_rows, replace_latest=retried, url_prefix=url_prefix, repair=repair)
-        notes = {LANDED_FILES: {str(day): count for day, count in landed.items()}}
-        return load_runs(store, runs, vocabulary_rules(rules), notes=notes)
+        if since is None:
+            log.info("no file is waiting")
+            return Load.without_changes(Runs.after(latest, LOAD_INPUT.empty(store.spark)))
+        return _load_from(store, since, numbered, sheet_rows(parsed), area.vocabulary(), url_prefix, repair)
 
-    def report_faults() -> None:
+    def report() -> None:
         quarantine = f"{store.folder.uri}/quarantine/{uuid4().hex}"
-        unloadable = landing.entry_status(entries, parsed).where(F.col("status") != landing.LOADABLE)
-        set_aside(malformed_entries(lines), f"{quarantine}/manifest_lines", "malformed manifest lines")
-        set_aside(unloadable, f"{quarantine}/workbooks", "entries without a loadable workbook")
-        set_aside(incomplete_rules(rules), f"{quarantine}/rules", "rules without a key or project")
+        area.report_faults(files, parsed, quarantine)
+        if since and latest and since < latest:
+            late = files.where(F.col("is_due") & (F.col("run_date") < date_literal(latest))).drop("is_due")
+            set_aside(late, f"{quarantine}/late_files", "files that landed after newer runs were loaded")
+
+    return side_by_side(store.spark, load, report)[0]
+
+
+def _against_the_record(files: DataFrame, recorded: DataFrame) -> tuple[DataFrame, date | None]:
+    """The files with whether each ``is_due``, and the first date that the due ones change.
+
+    A loaded file is due again if it was replaced, or if a straggler has moved its section to a later date.
+    """
+    before = recorded.select(*_ENTRY, F.struct("path", "size_bytes", "run_date").alias("before"))
+    is_same = "before.path = path and before.size_bytes = size_bytes and before.run_date >= run_date"
+    compared = files.join(before, _ENTRY, "left").withColumn("is_due", F.expr(f"({is_same}) is not true"))
+    due = Observation()
+    since = F.expr("min(if(is_due, least(run_date, before.run_date), null)) as since")
+    return materialize(compared.observe(due, since).drop("before"), "files"), due.get["since"]
+
+
+def _load_from(
+    store: Store, since: date, files: DataFrame, new_rows: DataFrame, rules: DataFrame, url_prefix: str, repair: bool
+) -> Load:
+    """Load the runs of some files anew, which are all from a date on."""
+    stored_dates, recorded_dates = store.dates(REEL_STATS), store.dates(LANDED_ROWS)
+    first_open = max([since, *(day + timedelta(days=1) for day in set(stored_dates) - set(recorded_dates))])
+    is_open = F.col("run_date") >= date_literal(first_open)
+    if first_open > since:
+        too_old = sightings_of(new_rows.where(~is_open), url_prefix)
+        backfill_catalogue(store, too_old, rules)
+        merge_late_files(store, too_old, before=first_open)
 
-    return side_by_side(spark, load, report_faults)[0]
+    renumbering = files.where("recorded_seq is not null").select("run_date", "recorded_seq", "file_seq")
+    earlier = store.read(LANDED_ROWS, [day for day in recorded_dates if day >= first_open])
+    earlier = earlier.withColumnRenamed("file_seq", "recorded_seq")
+    earlier = skew_join(earlier, renumbering, ["run_date", "recorded_seq"])
+    rows = LOAD_INPUT.conform(new_rows.where(is_open).unionByName(earlier, allowMissingColumns=True))
+    previous = max((day for day in store.dates(REEL_STATS) if day < first_open), default=None)
+    runs = Runs.after(previous, rows, url_prefix=url_prefix, repair=repair)
+    with store.change() as change:
+        load = apply_runs(store, change, runs, rules)
+        for table in (LANDED_FILES, LANDED_ROWS):
+            change.drop_dates(table, after=since - timedelta(days=1))
+        side_by_side(
+            store.spark,
+            lambda: change.put_dates(LANDED_FILES, LANDED_FILES.conform(files)),
+            lambda: change.put_dates(LANDED_ROWS, LANDED_ROWS.conform(rows)),
+        )
+    return load

@@ -7,18 +7,20 @@ from datetime import date, timedelta
 from functools import reduce
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import date_literal
 from reeltally.functions.urls import WATCH_PREFIX, reel_id_of
-from reeltally.operators.catalogue import new_catalogue_rows
-from reeltally.operators.memberships import MERGED_MEMBERSHIPS, merge_memberships, without_run
-from reeltally.operators.sightings import of_runs, rows_without_id, sightings_of
-from reeltally.operators.statistics import FIRST, TOMBSTONE, UPDATED, statistics_of_runs
+from reeltally.operators.catalogue import catalogue_rows, unseen_reels
+from reeltally.operators.memberships import MERGED_MEMBERSHIPS, memberships_as_of, merge_memberships, without_run
+from reeltally.operators.sightings import LOAD_ORDER, of_runs, rows_without_id, sightings_of
+from reeltally.operators.statistics import FIRST, READINGS, TOMBSTONE, UPDATED, statistics_of_runs
 from reeltally.schemas import (
     CHANNEL_REELS,
     DATE,
+    LANDED_FILES,
+    LANDED_ROWS,
     LOAD_AUDIT,
     LOAD_INPUT,
     REEL_STATS,
@@ -31,7 +33,7 @@ from reeltally.session import side_by_side
 from reeltally.sources.store import Change, Store
 from reeltally.sources.tables import gathered_by
 from reeltally.toolkit.keyed import distinct_dates
-from reeltally.toolkit.scratch import short_lived_scratch
+from reeltally.toolkit.scratch import materialize, short_lived_scratch
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +42,8 @@ STORED_TABLES = (REELS, CHANNEL_REELS, REEL_STATS)
 # The same tables as a load writes them, with columns that tell what it did.
 _WRITTEN_TABLES = (REELS.with_fields(first_seen=DATE), MERGED_MEMBERSHIPS, REEL_STATS.with_fields(change=TEXT))
 
+_LISTED_COLUMNS = (*LOAD_ORDER, "channel_id", *READINGS)
+
 # A note in the store: the dates on which every reel known by then has a statistics row.
 COMPLETE_DATES = "complete_dates"
 
@@ -59,15 +63,17 @@ class Runs:
     """The runs that one load takes, and what they change in each table.
 
     These methods change no table, so they serve the store, a database or a preview alike.
+    ``listed`` holds the sightings without their texts. It is computed once, and feeds all of them.
     """
 
     export_rows: DataFrame
+    listed: DataFrame
     dates: list[date]
     latest_stored: date | None
     url_prefix: str = WATCH_PREFIX
     repair: bool = False
     skipped: list[date] = field(default_factory=list)
-    rejected_rows: int = 0
+    has_rejects: bool = False
 
     @classmethod
     def after(
@@ -88,17 +94,18 @@ class Runs:
         if skipped:
             log.warning("skipping runs that are not after %s: %s", latest_stored, ", ".join(map(str, skipped)))
 
-        counts = F.count_if(reel_id_of("url", url_prefix) != "").alias("named"), F.count("*").alias("rows")
-        waiting, taken = iter(calendar[len(skipped):]), []
-        while candidates := list(islice(waiting, None if max_runs is None else max_runs - len(taken))):
-            for run in sorted(of_runs(export_rows, candidates).groupBy("run_date").agg(*counts).collect()):
-                if run.named:
-                    taken.append(run)
-                else:
-                    log.warning("skipping the run of %s, in which no row names a reel", run.run_date)
-        dates = [run.run_date for run in taken]
-        rejected = sum(run.rows - run.named for run in taken)
-        return cls(export_rows, dates, latest_stored, url_prefix, repair, skipped, rejected)
+        identified = export_rows.select(reel_id_of("url", url_prefix).alias("reel_id"), *_LISTED_COLUMNS)
+        is_named = F.expr("nvl(reel_id, '') != ''")
+        waiting, listed, dates, rejected = iter(calendar[len(skipped):]), identified.where("false"), [], 0
+        while candidates := list(islice(waiting, None if max_runs is None else max_runs - len(dates))):
+            found = Observation()
+            totals = F.collect_set(F.when(is_named, F.col("run_date"))).alias("dates"), F.count_if(~is_named).alias("n")
+            listed = listed.union(materialize(of_runs(identified, candidates).observe(found, *totals), "sightings"))
+            dates, rejected = dates + sorted(found.get["dates"]), rejected + found.get["n"]
+            for day in sorted(set(candidates) - set(dates)):
+                log.warning("skipping the run of %s, in which no row names a reel", day)
+        listed = of_runs(listed, dates).where(is_named)
+        return cls(export_rows, listed, dates, latest_stored, url_prefix, repair, skipped, rejected > 0)
 
     def rows(self) -> DataFrame:
         return of_runs(self.export_rows, self.dates)
@@ -107,13 +114,13 @@ class Runs:
         return sightings_of(self.rows(), self.url_prefix)
 
     def new_reels(self, reels: DataFrame, vocabulary: DataFrame) -> DataFrame:
-        return new_catalogue_rows(self.sightings(), reels, VOCABULARY.conform(vocabulary))
+        return catalogue_rows(unseen_reels(self.sightings(), reels, self.listed), VOCABULARY.conform(vocabulary))
 
     def memberships(self, stored: DataFrame) -> DataFrame:
-        return merge_memberships(stored, self.sightings(), self.repair)
+        return merge_memberships(stored, self.listed, self.repair)
 
     def statistics(self, stored: DataFrame) -> DataFrame:
-        rows = statistics_of_runs(self.sightings(), self.dates, stored, self.latest_stored)
+        rows = statistics_of_runs(self.listed, self.dates, stored, self.latest_stored)
         if self.repair:
             rows = rows.withColumn("removed", F.col("removed_repaired"))
         return rows.drop("removed_repaired")
@@ -128,6 +135,10 @@ class Load:
     memberships: DataFrame
     statistics: DataFrame
 
+    @classmethod
+    def without_changes(cls, runs: Runs) -> "Load":
+        return cls(runs, *[table.empty(runs.listed.sparkSession) for table in _WRITTEN_TABLES])
+
     def changes(self) -> DataFrame:
         """One row per change. ``channel_id`` is ``none`` unless the change is to a membership."""
 
@@ -174,53 +185,54 @@ def waiting_runs(store: Store, export_rows: DataFrame, replace_latest: bool = Fa
     return Runs.after(latest, export_rows, **options)
 
 
-def load_runs(
-    store: Store,
-    runs: Runs,
-    vocabulary: DataFrame,
-    manifest_lines: DataFrame | None = None,
-    notes: dict[str, object] | None = None,
-) -> Load:
+def load_runs(store: Store, runs: Runs, vocabulary: DataFrame, manifest_lines: DataFrame | None = None) -> Load:
     """Apply runs to the store, with the same outcome as loading them one after another.
 
-    All tables and the caller's ``notes`` switch to their new state together, so after a stop the job is
+    All tables switch to their new state together, so after a stop the job is
     simply started again. With ``manifest_lines``, an audit row per run is stored as well.
 
     A run of the latest stored date replaces the earlier attempt: its statistics and its membership
     additions and closings are undone. Its catalogue rows stay, as first sightings always do.
     """
-    stored_dates, memberships = store.dates(REEL_STATS), store.read(MERGED_MEMBERSHIPS)
-    replacing = bool(runs.dates) and runs.dates[:1] == stored_dates[-1:]
-    if replacing:
-        memberships = without_run(memberships, stored_dates.pop())
-    if runs.latest_stored != max(stored_dates, default=None):
+    later = _dates_after(store, runs.latest_stored)
+    if later not in ([], runs.dates[:1]) or runs.latest_stored not in (None, *store.dates(REEL_STATS)):
         raise ValueError(f"the store no longer ends on {runs.latest_stored}, which these runs follow")
     if not runs.dates:
         log.info("no run is waiting")
-        return Load(runs, *[table.empty(store.spark) for table in _WRITTEN_TABLES])
-
+        return Load.without_changes(runs)
     with short_lived_scratch(store.spark), store.change() as change:
-        if replacing:
-            forget_runs(store, change, after=runs.dates[0] - timedelta(days=1))
-        new_reels, merged, statistics, _ = side_by_side(
-            store.spark,
-            lambda: change.append(REELS, runs.new_reels(store.read(REELS), vocabulary)),
-            lambda: change.replace(CHANNEL_REELS, runs.memberships(memberships)),
-            lambda: _append_statistics(store, change, runs),
-            lambda: _set_aside_rejects(change, runs),
-        )
-        load = Load(runs, new_reels, merged, statistics)
+        load = apply_runs(store, change, runs, vocabulary)
         if manifest_lines is not None:
             change.append(LOAD_AUDIT, load.audit(manifest_lines))
-        note_complete(change, runs.dates)
-        change.version.notes |= notes or {}
-    log.info("loaded %d run(s), up to %s", len(runs.dates), runs.dates[-1])
     return load
 
 
+def apply_runs(store: Store, change: Change, runs: Runs, vocabulary: DataFrame) -> Load:
+    """Write runs as part of a change, in place of any stored ones after the date that they follow."""
+    memberships, replaced = store.read(MERGED_MEMBERSHIPS), _dates_after(store, runs.latest_stored)
+    if replaced:
+        day_before = replaced[0] - timedelta(days=1)
+        forget_runs(store, change, after=day_before)
+        only_latest = len(replaced) == 1
+        memberships = without_run(memberships, *replaced) if only_latest else memberships_as_of(memberships, day_before)
+    elif not runs.dates:
+        return Load.without_changes(runs)
+    new_reels, merged, statistics, _ = side_by_side(
+        store.spark,
+        lambda: change.append(REELS, runs.new_reels(store.read(REELS), vocabulary)),
+        lambda: change.replace(CHANNEL_REELS, runs.memberships(memberships)),
+        lambda: _append_statistics(store, change, runs),
+        lambda: _set_aside_rejects(change, runs),
+    )
+    note_complete(change, runs.dates)
+    log.info("wrote %d run(s), in place of %d stored", len(runs.dates), len(replaced))
+    return Load(runs, new_reels, merged, statistics)
+
+
 def forget_runs(store: Store, change: Change, after: date) -> None:
-    """Leave the statistics, rejected rows and audit rows of later runs out of the next version."""
-    change.drop_dates(REEL_STATS, after)
+    """Leave the statistics and all records of later runs out of the next version."""
+    for table in (REEL_STATS, LANDED_FILES, LANDED_ROWS):
+        change.drop_dates(table, after)
     for table in (REJECTED_ROWS, LOAD_AUDIT):
         if table.name in change.version.batches:
             change.replace(table, store.read(table).where(F.col("run_date") <= date_literal(after)))
@@ -243,12 +255,17 @@ def statistics_up_to(store: Store, day: date | None) -> DataFrame:
     return store.read(REEL_STATS).where(F.col("data_date") <= date_literal(day))
 
 
+def _dates_after(store: Store, day: date | None) -> list[date]:
+    return [stored for stored in store.dates(REEL_STATS) if day is None or stored > day]
+
+
 def _append_statistics(store: Store, change: Change, runs: Runs) -> DataFrame:
     rows = runs.statistics(statistics_up_to(store, runs.latest_stored))
     return change.put_dates(REEL_STATS, gathered_by(rows, "data_date") if len(runs.dates) > 1 else rows)
 
 
 def _set_aside_rejects(change: Change, runs: Runs) -> None:
-    if runs.rejected_rows:
-        log.warning("rows without a reel id: %d, set aside in %s", runs.rejected_rows, REJECTED_ROWS.name)
-        change.append(REJECTED_ROWS, rows_without_id(runs.rows(), runs.url_prefix).hint("rebalance"))
+    if runs.has_rejects:
+        written, rejects = Observation(), rows_without_id(runs.rows(), runs.url_prefix).hint("rebalance")
+        change.append(REJECTED_ROWS, rejects.observe(written, F.count("*").alias("rows")))
+        log.warning("rows without a reel id: %d, set aside in %s", written.get["rows"], REJECTED_ROWS.name)

@@ -63,12 +63,12 @@ def sweep_tombstones(store: Store) -> DataFrame:
         return change.put_dates(REEL_STATS, kept.unionByName(tombstones)).where("swept").drop("swept")
 
 
-def merge_late_files(store: Store, sightings: DataFrame) -> DataFrame:
-    """Upsert the sightings of runs before the latest stored date, and mend the deltas around them.
+def merge_late_files(store: Store, sightings: DataFrame, before: date | None = None) -> DataFrame:
+    """Upsert the sightings of runs before a date, by default the latest stored, and mend the deltas around them.
 
     Only the dates on which a row changes are written again. Returns the timelines of the reels concerned.
     """
-    late = sightings.where(F.col("run_date") < date_literal(latest_stored_date(store)))
+    late = sightings.where(F.col("run_date") < date_literal(before or latest_stored_date(store)))
     timelines = materialize(statistics.with_late_sightings(store.read(REEL_STATS), late), "late-timelines")
     mended = timelines.where("mended").select(*REEL_STATS.columns)
     on_those_dates = store.read(REEL_STATS, distinct_dates(mended, "data_date"))

@@ -1,9 +1,13 @@
-"""What the queries start from."""
+"""What the queries start from, and how they report on several tables."""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reeltally.operators.memberships import with_channel_counts
 from reeltally.operators.sightings import sightings_of
-from reeltally.schemas import EXPORT_ROWS, Table
+from reeltally.schemas import CHANNEL_REELS, EXPORT_ROWS, REEL_STATS, REELS, VOCABULARY_FILES, Table
 from reeltally.sources.files import unpack
 from reeltally.sources.store import Store
 from reeltally.sources.tables import read_table
@@ -24,3 +28,22 @@ def unpacked(spark: SparkSession, folder: str, archive: Table) -> str:
     target = scratch_path(spark, archive.name)
     unpack(read_table(spark, folder, archive), target)
     return target
+
+
+def newest_draft(spark: SparkSession, folder: str) -> str:
+    """The archived vocabulary file with the greatest path, restored."""
+    name = read_table(spark, folder, VOCABULARY_FILES).agg(F.max("path")).first()[0]
+    return f"{unpacked(spark, folder, VOCABULARY_FILES)}/{name or ''}"
+
+
+def described_statistics(store: Store) -> DataFrame:
+    """A store's statistics, with each reel's catalogue entry and its number of open memberships."""
+    catalogue = store.read(REELS).select("reel_id", "publish_date", "reel_name", "cartoon")
+    described = store.read(REEL_STATS).join(catalogue, "reel_id", "left")
+    return with_channel_counts(described, store.read(CHANNEL_REELS)).drop("closed_channels")
+
+
+def stacked(tables: dict[Table, DataFrame]) -> DataFrame:
+    """The rows of several tables as one report, with their ``table_name``. Columns that a table lacks are null."""
+    named = (rows.select(F.lit(table.name).alias("table_name"), *table.columns) for table, rows in tables.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.functions.dates import date_literal
 from reeltally.operators.statistics import last_rows
-from reeltally.plans import maintenance
-from reeltally.plans.loader import latest_stored_date
-from reeltally.queries.inputs import all_sightings, trial_store
-from reeltally.schemas import CHANNEL_REELS, REEL_STATS, REELS, VOCABULARY
+from reeltally.plans import maintenance, migrations
+from reeltally.plans.loader import STORED_TABLES, latest_stored_date
+from reeltally.queries.inputs import all_sightings, stacked, trial_store
+from reeltally.schemas import CHANNEL_REELS, CHANNELS, REEL_STATS, REELS, VOCABULARY
 from reeltally.sources.tables import read_table
 from reeltally.toolkit.keyed import skew_join
 
@@ -72,3 +72,19 @@ def store_rollback(spark: SparkSession, folder: str, days: int = 14) -> DataFram
     return skew_join(carried, last_rows(store.read(REEL_STATS)), ["reel_id"], "left").select(
         "reel_id", "channel_id", "as_of", "date_add", "data_date", "views", "likes", "removed"
     )
+
+
+def merge_reel_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Unite the histories of videos that are tracked under several ids, and return their new rows in all tables."""
+    return stacked(migrations.merge_reel_ids(trial_store(spark, folder, *STORED_TABLES)))
+
+
+def stats_retention(spark: SparkSession, folder: str, full_days: int = 28) -> DataFrame:
+    """Fold the statistics older than four weeks into weekly rows, and return the whole table."""
+    return migrations.thin_statistics(trial_store(spark, folder, REEL_STATS), full_days)
+
+
+def archive_closed_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """Move closed channels, and the reels that only they carried, to the archive, and report on each reel."""
+    store = trial_store(spark, folder, *STORED_TABLES)
+    return migrations.archive_closed_channels(store, read_table(spark, folder, CHANNELS))

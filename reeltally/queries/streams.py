@@ -52,10 +52,9 @@ def stream_landed_workbooks(spark: SparkSession, folder: str, deliveries: int =
     with replay_settings(spark):
         for number in range(deliveries):
             unpack(archive.where(delivery == number), watched)
-            drain(loading.stage_workbooks(watched, store))
-    listing = listing_of(archive, watched)
-    loading.record_unreadable(store, listing)
-    return loading.staging_report(store, listing).withColumn("path", relative_to("path", watched))
+            loading.notice_landed_files(store, [watched])
+            drain(loading.stage_workbooks(loading.noticed_files(store), store))
+    return loading.staging_report(store, listing_of(archive, watched)).withColumn("path", relative_to("path", watched))
 
 
 def stream_new_reels(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +62,7 @@ def stream_new_reels(spark: SparkSession, folder: str) -> DataFrame:
     store, vocabulary = trial_store(spark, folder, REELS), read_table(spark, folder, VOCABULARY)
     feed = _in_landing_order(spark, folder, "url", "views", "text")
     replay([feed], lambda rows: reels.announce_new_reels(sightings_of(rows), store, vocabulary))
-    return reels.announcement_totals(store.read(reels.ANNOUNCEMENTS))
+    return reels.announcement_totals(reels.ANNOUNCEMENTS.read(store))
 
 
 def stream_latest_counters(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +70,7 @@ def stream_latest_counters(spark: SparkSession, folder: str) -> DataFrame:
     store = trial_store(spark, folder)
     feed = _in_landing_order(spark, folder, "url", *READINGS)
     replay([feed], lambda rows: reels.track_latest_counters(sightings_of(rows), store))
-    return reels.with_vanished(store.read(reels.LATEST_COUNTERS))
+    return reels.with_vanished(reels.LATEST_COUNTERS.read(store))
 
 
 def stream_counter_drops(spark: SparkSession, folder: str) -> DataFrame:

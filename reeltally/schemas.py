@@ -123,3 +123,17 @@ MANIFEST_FILES = Table("manifest_files", _ARCHIVE)
 WORKBOOK_FILES = Table("workbook_files", _ARCHIVE)
 CHANNEL_LIST_FILES = Table("channel_list_files", _ARCHIVE)
 VOCABULARY_FILES = Table("vocabulary_files", _ARCHIVE)
+
+# What was loaded from landing folders, without the texts: enough to load later runs again when an older file lands.
+LANDED_FILES = Table(
+    "landed_files",
+    fields(
+        manifest_path=TEXT, line_no=LONG, run_date=DATE, channel_id=TEXT, path=TEXT, size_bytes=LONG, file_seq=LONG,
+    ),
+    divided_by="run_date",
+)
+LANDED_ROWS = Table(
+    "landed_rows",
+    T.StructType([field for field in LOAD_INPUT.schema if field.name not in ("text", "published")]),
+    divided_by="run_date",
+)

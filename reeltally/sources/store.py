@@ -17,6 +17,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import partial
+from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,7 @@ class Store:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
+        self._last_seen = 0
 
     @classmethod
     def existing(cls, spark: SparkSession, location: str) -> "Store":
@@ -80,8 +82,15 @@ class Store:
         return store
 
     def version(self) -> Version:
-        names = self.folder.names("versions")
-        return Version(**json.loads(self.folder.read_text(f"versions/{names[-1]}"))) if names else Version()
+        """The version in force. Versions are numbered without gaps, so a few probes find the last of any number."""
+        number, step = self._last_seen, 1
+        while step:
+            if self.folder.has(_version_file(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        self._last_seen = number
+        return Version(**json.loads(self.folder.read_text(_version_file(number)))) if number else Version()
 
     def dates(self, table: Table) -> list[date]:
         """The dates that a divided table has rows for, ascending. No data is read."""
@@ -108,16 +117,21 @@ class Store:
             rows = rows.unionByName(written.drop("batch"))
         return rows.selectExpr(*table.columns)
 
-    def unused_batches(self, table: Table) -> list[str]:
-        """The table's folders that only earlier versions, or failed changes, refer to.
+    def unused_batches(self, *tables: Table) -> list[str]:
+        """The folders, of the given tables or else of all, that only earlier versions or failed changes refer to.
 
         They are safe to delete while no job is using the store.
         """
         version = self.version()
-        in_use = [*version.batches.get(table.name, ()), *version.dates.get(table.name, {}).values()]
-        batches = {folder.split("/")[1] for folder in in_use if folder}
-        unused = [name for name in self.folder.names(table.name) if name not in batches]
-        return [f"{self.folder.uri}/{table.name}/{name}" for name in unused]
+        folders = chain(*version.batches.values(), *map(dict.values, version.dates.values()))
+        in_use = {tuple(folder.split("/")[:2]) for folder in folders if folder}
+        return [
+            f"{self.folder.uri}/{table}/{batch}"
+            for table in [table.name for table in tables] or self.folder.names("")
+            if table != "versions"
+            for batch in self.folder.names(table)
+            if batch.startswith("batch=") and (table, batch) not in in_use
+        ]
 
     @contextmanager
     def change(self) -> Iterator["Change"]:
@@ -125,7 +139,7 @@ class Store:
         version = self.version()
         version.number += 1
         yield Change(self.folder, version)
-        self.folder.create_text(f"versions/{version.number:010d}.json", json.dumps(asdict(version), indent=1))
+        self.folder.create_text(_version_file(version.number), json.dumps(asdict(version), indent=1))
 
 
 class Change:
@@ -168,3 +182,7 @@ class Change:
         table.conform(rows)
         batch = f"{table.name}/batch=v{self.version.number}-{uuid4().hex[:12]}"
         return batch, write_table(rows, f"{self._folder.uri}/{batch}", table.divided_by)
+
+
+def _version_file(number: int) -> str:
+    return f"versions/{number:010d}.json"

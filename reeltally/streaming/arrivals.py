@@ -8,40 +8,36 @@ from reeltally.functions.dates import local_micros
 from reeltally.operators.worklist import with_channel_type, with_clean_ids
 from reeltally.schemas import DATE, LOCAL_TIME, LONG, TEXT, Table, fields
 from reeltally.sources.manifests import OK
-from reeltally.sources.store import Store
+from reeltally.sources.store import Change, Store
 from reeltally.streaming.sink import into_store
 
-# Both tables are logs. A block of a file gets a further row whenever its count grows, and the greatest holds.
+# Both tables are logs. A block is 64 row numbers of a file, and ``arrived`` has a bit for each that a batch brought.
 FILE_ARRIVALS = Table(
     "file_arrivals",
-    fields(file_seq=LONG, run_date=DATE, channel_id=TEXT, landed_at=LOCAL_TIME, block=LONG, sheet_rows=LONG),
+    fields(file_seq=LONG, run_date=DATE, channel_id=TEXT, landed_at=LOCAL_TIME, block=LONG, arrived=LONG),
 )
 FILE_EVENTS = Table("file_events", FILE_ARRIVALS.schema).with_fields(logged_at=LOCAL_TIME)
 
-# How far rows may lag behind the newest landing time. Spark forgets files that are older than that.
-DEFAULT_DISORDER = "1 day"
-
 _FILE = ("file_seq", "run_date", "channel_id", "landed_at")
 
 
-def file_arrivals(export_rows: DataFrame, disorder: str = DEFAULT_DISORDER) -> DataFrame:
-    """From a stream of export rows in landing order, the running count of distinct rows per block of a file.
+def file_arrivals(export_rows: DataFrame) -> DataFrame:
+    """Which rows of each block of a file are in a batch.
 
-    A block is 64 row numbers, and its state one bit for each. Unlike ``dropDuplicates``, this merges
-    redelivered rows before the shuffle, and it spreads a huge file over all tasks.
+    Readers unite the bits of all batches, so a row counts once however often or late it is delivered,
+    and the stream needs no state. Redelivered rows merge before the shuffle, and a huge file spreads over all tasks.
     """
-    return (
-        export_rows.select(*_FILE, "row_no", F.timestamp_micros(local_micros("landed_at")).alias("event_time"))
-        .withWatermark("event_time", disorder)
-        .groupBy(*_FILE, "event_time", F.shiftright("row_no", 6).alias("block"))
-        .agg(F.expr("bigint(bit_count(bit_or(shiftleft(1L, int(row_no & 63))))) as sheet_rows"))
-        .drop("event_time")
-    )
+    bits = F.expr("bit_or(shiftleft(1L, int(row_no & 63))) as arrived")
+    return export_rows.groupBy(*_FILE, F.shiftright("row_no", 6).alias("block")).agg(bits)
 
 
-def log_arrivals(export_rows: DataFrame, store: Store, disorder: str = DEFAULT_DISORDER) -> DataStreamWriter:
+def log_arrivals(export_rows: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``FILE_ARRIVALS``."""
-    return _append_updates(file_arrivals(export_rows, disorder), store, FILE_ARRIVALS)
+
+    def log(batch: DataFrame, change: Change) -> None:
+        change.append(FILE_ARRIVALS, file_arrivals(batch))
+
+    return into_store(export_rows, store, FILE_ARRIVALS.name, log)
 
 
 def hourly_volume(arrivals: DataFrame, channels: DataFrame) -> DataFrame:
@@ -58,18 +54,22 @@ def hourly_volume(arrivals: DataFrame, channels: DataFrame) -> DataFrame:
     )
 
 
-def log_file_events(
-    manifest_lines: DataFrame, export_rows: DataFrame, store: Store, disorder: str = DEFAULT_DISORDER
-) -> DataStreamWriter:
+def log_file_events(manifest_lines: DataFrame, export_rows: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``FILE_EVENTS``: the announcement of each file and its arrivals, whichever comes first.
 
     An outer join of the two streams would hold back every unmatched entry until the watermark passed
     it, and so say nothing when the deliveries stop altogether.
     """
+
+    def log(batch: DataFrame, change: Change) -> None:
+        arrivals = file_arrivals(batch.where("row_no is not null"))
+        announcements = batch.where("row_no is null").drop("row_no")
+        change.append(FILE_EVENTS, arrivals.unionByName(announcements, allowMissingColumns=True))
+
     entries = with_clean_ids(manifest_lines.where(F.col("flag") == OK))
     announced = entries.select("file_seq", "run_date", "channel_id", "logged_at")
-    events = announced.unionByName(file_arrivals(export_rows, disorder), allowMissingColumns=True)
-    return _append_updates(events, store, FILE_EVENTS)
+    events = announced.unionByName(export_rows.select(*_FILE, "row_no"), allowMissingColumns=True)
+    return into_store(events, store, FILE_EVENTS.name, log)
 
 
 def reconcile(file_events: DataFrame, within_hours: int = 24) -> DataFrame:
@@ -93,10 +93,5 @@ def reconcile(file_events: DataFrame, within_hours: int = 24) -> DataFrame:
 
 
 def _landed_files(arrivals: DataFrame) -> DataFrame:
-    blocks = arrivals.groupBy(*_FILE, "block").agg(F.max("sheet_rows").alias("rows"))
+    blocks = arrivals.groupBy(*_FILE, "block").agg(F.bit_count(F.bit_or("arrived")).alias("rows"))
     return blocks.groupBy(*_FILE).agg(F.sum("rows").alias("rows"))
-
-
-def _append_updates(updates: DataFrame, store: Store, table: Table) -> DataStreamWriter:
-    writer = into_store(updates, store, table.name, lambda batch, change: change.append(table, batch))
-    return writer.outputMode("update")

@@ -1,25 +1,30 @@
 """Keeping the store and the staging table current as manifests and workbooks land."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reeltally.functions.urls import WATCH_PREFIX
 from reeltally.operators.sightings import of_runs
-from reeltally.plans.loader import load_runs, waiting_runs
-from reeltally.schemas import LOAD_INPUT, TEXT, Table, fields
+from reeltally.plans.loader import apply_runs, latest_stored_date, waiting_runs
+from reeltally.schemas import DATE, LOAD_INPUT, LONG, TEXT, Table, fields
+from reeltally.sources.files import list_files, read_files
 from reeltally.sources.manifests import OK
-from reeltally.sources.store import Store
-from reeltally.sources.workbooks import PARSED, parse_workbooks, unreadable_workbooks, workbook_totals
-from reeltally.streaming.sink import checkpointed
-from reeltally.toolkit.keyed import distinct_dates, skew_join
-from reeltally.toolkit.scratch import materialize, short_lived_scratch
+from reeltally.sources.store import Change, Store
+from reeltally.sources.workbooks import PARSED, parse_workbooks, workbook_totals
+from reeltally.streaming.sink import into_store
+from reeltally.toolkit.keyed import may_be_among, skew_join
+from reeltally.toolkit.scratch import materialize
 
-UNREADABLE_FILES = Table("unreadable_files", fields(path=TEXT, error=TEXT))
+# The files of the runs that the stream has loaded.
+ANNOUNCED_FILES = Table("announced_files", fields(file_seq=LONG, run_date=DATE), divided_by="run_date")
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# Every file that was staged, with its ``error`` if it is unreadable. The rows are in the table ``PARSED``.
+STAGED_FILES = Table("staged_files", fields(path=TEXT, error=TEXT, sheet_rows=LONG, views=LONG))
+
+_NOTICED_FILES = "streams/noticed_files"
 
 
 def load_landed_runs(
@@ -30,51 +35,54 @@ def load_landed_runs(
     url_prefix: str = WATCH_PREFIX,
     repair: bool = False,
 ) -> DataStreamWriter:
-    """Load each run when its manifest lands. A run's manifest must arrive whole, after its rows.
+    """Load each run when its manifest lands, which must be after its rows. Older runs are skipped and reported.
 
     A reel's absence means something only in a complete run, so manifests trigger the load and single
-    exports do not. The store skips runs that it has, which makes a repeated batch harmless.
+    exports do not. A further manifest for the run loaded last, such as a retry's, replaces that run.
     ``read_export_rows`` is called for each batch, so that it sees the rows landed since the last one.
     """
 
-    @short_lived_scratch(store.spark)
-    def load(entries: DataFrame, _batch_no: int) -> None:
-        announced = materialize(entries.where(F.col("flag") == OK).select("file_seq", "run_date"), "announced")
-        landed = of_runs(LOAD_INPUT.conform(read_export_rows()), distinct_dates(announced, "run_date"))
-        rows = materialize(skew_join(landed, announced, ["file_seq", "run_date"], "left_semi"), "export-rows")
-        load_runs(store, waiting_runs(store, rows, url_prefix=url_prefix, repair=repair), vocabulary)
+    def load(entries: DataFrame, change: Change) -> None:
+        seen, files = Observation(), entries.where(F.col("flag") == OK).select(*ANNOUNCED_FILES.columns)
+        files = materialize(files.observe(seen, F.collect_set("run_date").alias("dates")), "announced")
+        latest = latest_stored_date(store)
+        retried = latest in seen.get["dates"] and latest in store.dates(ANNOUNCED_FILES)
+        if retried:
+            files = files.union(store.read(ANNOUNCED_FILES, [latest])).distinct()
+        landed = of_runs(LOAD_INPUT.conform(read_export_rows()), seen.get["dates"])
+        rows = skew_join(landed, files, ANNOUNCED_FILES.columns, "left_semi")
+        runs = waiting_runs(store, rows, replace_latest=retried, url_prefix=url_prefix, repair=repair)
+        apply_runs(store, change, runs, vocabulary)
+        change.put_dates(ANNOUNCED_FILES, of_runs(files, runs.dates))
 
-    return checkpointed(manifest_lines, store, "load").foreachBatch(load)
+    return into_store(manifest_lines, store, "load", load)
 
 
-def stage_workbooks(folder: str, store: Store, files_per_batch: int = 100_000) -> DataStreamWriter:
-    """Parse each file that lands under a folder once, and append its rows, or its error, to the staging table.
+def notice_landed_files(store: Store, folders: Sequence[str]) -> None:
+    """List the folders, and add the files that are not staged yet to ``noticed_files``. Call it now and then.
 
-    Files must appear whole, as they do when they are written under a name starting with ``_`` or ``.``
-    and then renamed.
+    Files of any name count, so they must appear whole, as they do when written elsewhere and then moved in.
+    Spark's own file stream would keep every path in one process, and pass over empty files and some names.
     """
-    reader = store.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    # By default Spark ignores files that are a week older than the newest one, which would lose late deliveries.
-    files = reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    writer = checkpointed(parse_workbooks(files), store, "staging")
-    return writer.format("parquet").option("path", f"{store.folder.uri}/{PARSED.name}")
+    waiting = list_files(store.spark, folders).select("path").join(store.read(STAGED_FILES), "path", "left_anti")
+    waiting.hint("rebalance").write.parquet(f"{store.folder.uri}/{_NOTICED_FILES}", mode="append")
 
 
-def staged_rows(store: Store) -> DataFrame:
-    """The staging table, in the layout of ``parse_workbooks``. Rows of unfinished batches do not show."""
-    if not store.folder.names(PARSED.name):
-        return PARSED.empty(store.spark)
-    return store.spark.read.schema(PARSED.schema).parquet(f"{store.folder.uri}/{PARSED.name}")
+def noticed_files(store: Store) -> DataFrame:
+    """The stream of the paths that ``notice_landed_files`` has found."""
+    store.folder.make(_NOTICED_FILES)
+    return store.spark.readStream.schema("path string").parquet(f"{store.folder.uri}/{_NOTICED_FILES}")
 
 
-def record_unreadable(store: Store, listing: DataFrame) -> None:
-    """Keep the table of the files that could not be staged.
+def stage_workbooks(files: DataFrame, store: Store) -> DataStreamWriter:
+    """Parse each file of a stream of ``path`` once, however often it is named, and append its rows or its error."""
 
-    Spark's file stream passes over empty files, so those are taken from the watched folder's listing.
-    """
-    empty = listing.where("size_bytes = 0").selectExpr("path", "'the file is empty' as error")
-    with store.change() as change:
-        change.replace(UNREADABLE_FILES, unreadable_workbooks(staged_rows(store)).union(empty))
+    def stage(batch: DataFrame, change: Change) -> None:
+        staged = store.read(STAGED_FILES).where(may_be_among(batch, ["path"]))
+        new = batch.select("path").distinct().join(staged, "path", "left_anti")
+        change.append(STAGED_FILES, workbook_totals(change.append(PARSED, parse_workbooks(read_files(new)))))
+
+    return into_store(files, store, STAGED_FILES.name, stage)
 
 
 def staging_report(store: Store, listing: DataFrame) -> DataFrame:
@@ -85,8 +93,7 @@ def staging_report(store: Store, listing: DataFrame) -> DataFrame:
              when sheet_rows = 0 then 'empty'
              else 'staged' end"""
     return (
-        listing.join(workbook_totals(staged_rows(store)).drop("error"), "path", "left")
-        .join(store.read(UNREADABLE_FILES), "path", "left")
+        listing.join(store.read(STAGED_FILES), "path", "left")
         .selectExpr("path", "date(modified_at) as file_date", f"{status} as status", "sheet_rows", "views")
         .fillna(0, ["sheet_rows", "views"])
     )

@@ -1,8 +1,8 @@
 """Following reels as export rows arrive, without waiting for their run to be loaded.
 
 What these jobs remember of a reel never expires, and others read it, so it lives in tables of the
-store rather than in Spark's state. Each micro-batch is reduced per reel before it is shuffled. It then
-rewrites the job's table of one row per reel, so batches should be about the size of a run.
+store rather than in Spark's state. Each micro-batch is reduced per reel before it is shuffled, and
+appended. Readers merge the batches, and ``compact_tables`` does so for good.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -16,25 +16,40 @@ from reeltally.operators.statistics import READINGS
 from reeltally.operators.tagging import with_labels
 from reeltally.schemas import DATE, DOUBLE, LONG, REELS, TEXT, Table, fields
 from reeltally.sources.store import Change, Store
-from reeltally.streaming.sink import into_store
-from reeltally.toolkit.keyed import least_row
+from reeltally.streaming.sink import MergedTable, into_store
+from reeltally.toolkit.keyed import greatest_row, least_row, may_be_among
 from reeltally.toolkit.scratch import materialize
 
-ANNOUNCEMENTS = Table(
-    "announcements",
-    fields(
-        reel_id=TEXT, run_date=DATE, file_seq=LONG, row_no=LONG, channel_id=TEXT, views=LONG,
-        reel_name=TEXT, cartoon=TEXT,
-    ),
+
+def _earliest(announcements: DataFrame) -> DataFrame:
+    return least_row(announcements, ["reel_id"], [*LOAD_ORDER, "channel_id", "views", "reel_name", "cartoon"])
+
+
+def _newest(counters: DataFrame) -> DataFrame:
+    newest_first = F.struct(-F.unix_date("last_seen"), "file_seq", "row_no", "last_seen", "channel_id", *READINGS)
+    return counters.groupBy("reel_id").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.min(newest_first).alias("newest"),
+        F.max("peak_views").alias("peak_views"),
+    ).select("*", "newest.*")
+
+
+def _last(readings: DataFrame) -> DataFrame:
+    return greatest_row(readings, ["reel_id", "counter"], ["run_date", "current_value"])
+
+
+_ANNOUNCEMENT = fields(
+    reel_id=TEXT, run_date=DATE, file_seq=LONG, row_no=LONG, channel_id=TEXT, views=LONG, reel_name=TEXT, cartoon=TEXT
 )
-LATEST_COUNTERS = Table(
-    "latest_counters",
-    fields(
-        reel_id=TEXT, first_seen=DATE, last_seen=DATE, file_seq=LONG, row_no=LONG, channel_id=TEXT,
-        views=LONG, likes=LONG, comments=LONG, er=DOUBLE, peak_views=LONG,
-    ),
+_COUNTERS = fields(
+    reel_id=TEXT, first_seen=DATE, last_seen=DATE, file_seq=LONG, row_no=LONG, channel_id=TEXT,
+    views=LONG, likes=LONG, comments=LONG, er=DOUBLE, peak_views=LONG,
 )
-LAST_READINGS = Table("last_readings", fields(reel_id=TEXT, run_date=DATE, counter=TEXT, current_value=LONG))
+_READING = fields(reel_id=TEXT, run_date=DATE, counter=TEXT, current_value=LONG)
+
+ANNOUNCEMENTS = MergedTable(Table("announcements", _ANNOUNCEMENT), _earliest)
+LATEST_COUNTERS = MergedTable(Table("latest_counters", _COUNTERS), _newest)
+LAST_READINGS = MergedTable(Table("last_readings", _READING), _last)
 COUNTER_DROPS = Table(
     "counter_drops",
     fields(reel_id=TEXT, run_date=DATE, counter=TEXT, previous_date=DATE, previous_value=LONG, current_value=LONG),
@@ -46,13 +61,12 @@ def announce_new_reels(sightings: DataFrame, store: Store, vocabulary: DataFrame
 
     def upsert(batch: DataFrame, change: Change) -> None:
         first = first_sightings(batch, ["reel_id"], ["channel_id", "views", raw_title_of("text").alias("raw")])
-        unseen = first.join(catalogued(store.read(REELS)), "reel_id", "left_anti")
-        labelled = with_labels(unseen.withColumn("reel_name", title_of("raw")), vocabulary)
-        candidates = labelled.select(*ANNOUNCEMENTS.columns).union(store.read(ANNOUNCEMENTS))
-        earliest = least_row(candidates, ["reel_id"], [*LOAD_ORDER, "channel_id", "views", "reel_name", "cartoon"])
-        change.replace(ANNOUNCEMENTS, earliest)
+        first = materialize(first, "first-sightings")
+        known = catalogued(store.read(REELS).where(may_be_among(first, ["reel_id"])))
+        unseen = first.join(known, "reel_id", "left_anti")
+        ANNOUNCEMENTS.upsert(change, with_labels(unseen.withColumn("reel_name", title_of("raw")), vocabulary))
 
-    return into_store(sightings, store, ANNOUNCEMENTS.name, upsert)
+    return into_store(sightings, store, ANNOUNCEMENTS.table.name, upsert)
 
 
 def announcement_totals(announcements: DataFrame) -> DataFrame:
@@ -66,23 +80,12 @@ def announcement_totals(announcements: DataFrame) -> DataFrame:
 
 def track_latest_counters(sightings: DataFrame, store: Store) -> DataStreamWriter:
     """Keep each reel's newest counters. Merging is by minimum and maximum, so the order of arrival does not matter."""
-    newest_first = F.struct(-F.unix_date("last_seen"), "file_seq", "row_no", "last_seen", "channel_id", *READINGS)
 
     def upsert(batch: DataFrame, change: Change) -> None:
         seen = batch.selectExpr("*", "run_date as first_seen", "run_date as last_seen", "views as peak_views")
-        merged = (
-            seen.select(*LATEST_COUNTERS.columns)
-            .union(store.read(LATEST_COUNTERS))
-            .groupBy("reel_id")
-            .agg(
-                F.min("first_seen").alias("first_seen"),
-                F.min(newest_first).alias("newest"),
-                F.max("peak_views").alias("peak_views"),
-            )
-        )
-        change.replace(LATEST_COUNTERS, merged.select("*", "newest.*").select(*LATEST_COUNTERS.columns))
+        LATEST_COUNTERS.upsert(change, seen)
 
-    return into_store(sightings, store, LATEST_COUNTERS.name, upsert)
+    return into_store(sightings, store, LATEST_COUNTERS.table.name, upsert)
 
 
 def with_vanished(latest_counters: DataFrame, after_days: int = 14) -> DataFrame:
@@ -100,19 +103,21 @@ def alert_on_counter_drops(sightings: DataFrame, store: Store) -> DataStreamWrit
     timeline = Window.partitionBy("reel_id", "counter").orderBy("run_date")
 
     def compare(batch: DataFrame, change: Change) -> None:
-        readings = (
-            first_sightings(batch, ["reel_id", "run_date"], ["views", "likes"])
-            .unpivot(["reel_id", "run_date"], ["views", "likes"], "counter", "current_value")
-            .where("current_value >= 0")
-            .unionByName(store.read(LAST_READINGS))
-            .withColumns({
-                "previous_date": F.lag("run_date").over(timeline),
-                "previous_value": F.lag("current_value").over(timeline),
-                "is_last": F.lead("run_date").over(timeline).isNull(),
-            })
-        )
-        kept = materialize(readings.where("is_last or current_value < previous_value"), "readings")
-        change.append(COUNTER_DROPS, kept.where("current_value < previous_value").select(*COUNTER_DROPS.columns))
-        change.replace(LAST_READINGS, kept.where("is_last").select(*LAST_READINGS.columns))
+        first = first_sightings(batch, ["reel_id", "run_date"], ["views", "likes"])
+        readings = first.unpivot(["reel_id", "run_date"], ["views", "likes"], "counter", "current_value")
+        readings = materialize(readings.where("current_value >= 0"), "readings")
+        earlier = _last(store.read(LAST_READINGS.table).where(may_be_among(readings, ["reel_id"])))
+        compared = readings.unionByName(earlier).withColumns({
+            "previous_date": F.lag("run_date").over(timeline),
+            "previous_value": F.lag("current_value").over(timeline),
+        })
+        change.append(COUNTER_DROPS, compared.where("current_value < previous_value").select(*COUNTER_DROPS.columns))
+        LAST_READINGS.upsert(change, readings)
 
     return into_store(sightings, store, COUNTER_DROPS.name, compare)
+
+
+def compact_tables(store: Store) -> None:
+    """Merge what the streams have appended. Run it now and then, between their batches."""
+    for table in (ANNOUNCEMENTS, LATEST_COUNTERS, LAST_READINGS):
+        table.compact(store)

@@ -1,15 +1,43 @@
 """Writing a stream to the store exactly once."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from reeltally.schemas import Table
 from reeltally.session import run_for_effect
 from reeltally.sources.store import Change, Store
 from reeltally.toolkit.scratch import short_lived_scratch
 
 
+@dataclass(frozen=True)
+class MergedTable:
+    """A table with one row per key, kept as a log so that an update costs what its batch does.
+
+    ``merge`` reduces rows to one per key, and must give the same whether it sees them at once or in parts.
+    """
+
+    table: Table
+    merge: Callable[[DataFrame], DataFrame]
+
+    def upsert(self, change: Change, rows: DataFrame) -> None:
+        change.append(self.table, self._merged(rows))
+
+    def read(self, store: Store) -> DataFrame:
+        return self._merged(store.read(self.table))
+
+    def compact(self, store: Store) -> None:
+        """Replace the log by the rows that it stands for, so that reading is cheap again."""
+        if len(store.version().batches.get(self.table.name, ())) > 1:
+            with store.change() as change:
+                change.replace(self.table, self.read(store))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows).select(*self.table.columns)
+
+
 def checkpointed(stream: DataFrame, store: Store, name: str) -> DataStreamWriter:
     """A writer that keeps its progress in the store's folder, and so resumes where it stopped."""
     return stream.writeStream.option("checkpointLocation", f"{store.folder.uri}/streams/{name}")

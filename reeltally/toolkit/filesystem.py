@@ -25,6 +25,9 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._path(name))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

@@ -4,12 +4,16 @@ from datetime import UTC, datetime
 
 import pytest
 
-from reeltally.plans.landing import load_landing
+from reeltally.plans.database_loader import load_landing_into_database
+from reeltally.plans.landing import LandingArea, load_landing
+from reeltally.plans.loader import STORED_TABLES, load_runs, waiting_runs
+from reeltally.plans.maintenance import roll_back
 from reeltally.queries import files, loading
 from reeltally.queries.sql import sql_for
-from reeltally.schemas import CHANNEL_REELS, REEL_STATS, REELS
-from tests.naive import ExportRow, NaiveStore, expected_sheet_rows, reel_id
-from tests.support import duckdb_over, in_order, march, rows_of
+from reeltally.schemas import CHANNEL_REELS, LOAD_INPUT, REEL_STATS, REELS, VOCABULARY
+from reeltally.sources.database import Database
+from tests.naive import ExportRow, NaiveStore, assert_store_equals, expected_sheet_rows, reel_id
+from tests.support import duckdb_over, frame, in_order, march, rows_of
 from tests.workbook_builder import export_workbook
 
 Entry = namedtuple("Entry", "manifest_path line_no flag path channel_id workbook run_date")
@@ -108,7 +112,7 @@ def test_a_landing_folder_is_loaded_as_it_grows(spark, store, tmp_path):
     quarantine = f"{store.folder.uri}/quarantine/*"
     assert rows_of(spark.read.parquet(f"{quarantine}/workbooks"), "channel_id", "status") == [("B", "unreadable")]
     cut_lines = spark.read.parquet(f"{quarantine}/manifest_lines")
-    assert set(rows_of(cut_lines, "line_no", "line")) == {(4, "cut;li"), (8, "cut;li")}
+    assert rows_of(cut_lines, "line_no", "line") == [(4, "cut;li"), (8, "cut;li")]
 
     collect(desk, {"B": (5, 14, {"r2": 26})})
     assert load() == [march(5)], "a retry on the same day replaces the run"
@@ -116,3 +120,78 @@ def test_a_landing_folder_is_loaded_as_it_grows(spark, store, tmp_path):
 
     version = store.version()
     assert load() == [] and store.version() == version
+
+
+@pytest.fixture
+def no_rules(tmp_path) -> str:
+    (tmp_path / "_rules.csv").write_text("key;project;channel\n")
+    return str(tmp_path / "_rules.csv")
+
+
+def loaded_in_time(files: list[tuple[int, str, dict]], repair: bool = False) -> NaiveStore:
+    """The tables after files of a day in March, a channel and the views by reel, in that order."""
+    return NaiveStore([], repair).load([
+        ExportRow(file_seq, row_no, march(day), channel_id, reel, views[reel], 0, 0, 0.0, f"[{reel} ёжики]", None)
+        for file_seq, (day, channel_id, views) in enumerate(files)
+        for row_no, reel in enumerate(views)
+    ])
+
+
+@pytest.mark.parametrize("repair", [False, True])
+def test_a_late_folder_is_reported_and_ends_as_if_it_had_come_in_time(spark, store, tmp_path, no_rules, repair):
+    in_time = [(1, "A", {"r1": 1, "r2": 2}), (3, "A", {"r1": 3, "r2": 4}), (5, "A", {"r1": 8, "r2": 9})]
+    late = [(2, "A", {"r1": 2, "r3": 7}), (3, "B", {"r2": 5})]
+    for desk, downloads in (("desk 2", in_time), ("desk 1", late)):
+        for day, channel_id, views in downloads:
+            collect(tmp_path / desk, {channel_id: (day, 9, views)})
+        # The folder that was loaded first is not needed again.
+        load = load_landing(store, [str(tmp_path / desk)], no_rules, repair=repair)
+    assert load.runs.dates == [march(2), march(3), march(5)]
+    assert_store_equals(store, loaded_in_time(late + in_time, repair))
+    reported = spark.read.parquet(f"{store.folder.uri}/quarantine/*/late_files")
+    assert rows_of(reported, "run_date", "channel_id") == [(march(2), "A"), (march(3), "B")]
+
+    version, both = store.version(), [str(tmp_path / "desk 1"), str(tmp_path / "desk 2")]
+    assert load_landing(store, both, no_rules, repair=repair).runs.dates == [] and store.version() == version
+    roll_back(store, march(2))
+    assert load_landing(store, both, no_rules, repair=repair).runs.dates == [march(3), march(5)]
+    assert_store_equals(store, loaded_in_time(late + in_time, repair))
+
+
+def test_a_straggler_moves_its_whole_section_to_its_date(store, tmp_path, no_rules):
+    collect(tmp_path / "desk", {"A": (1, 23, {"r1": 1}), "B": (2, 0, {"r2": 2})})
+    straggler = tmp_path / "desk" / "data" / "B (2-0).xlsx"
+    on_its_way = straggler.rename(tmp_path / "on its way")
+    assert load_landing(store, [str(tmp_path / "desk")], no_rules).runs.dates == [march(1)]
+    on_its_way.rename(straggler)
+    load_landing(store, [str(tmp_path / "desk")], no_rules)
+    assert_store_equals(store, loaded_in_time([(2, "A", {"r1": 1}), (2, "B", {"r2": 2})]))
+
+
+def test_a_file_older_than_runs_from_elsewhere_is_merged_into_their_statistics(spark, store, tmp_path, no_rules):
+    elsewhere = frame(spark, LOAD_INPUT, [(1, 1, march(3), "A", "r1", 30)])
+    load_runs(store, waiting_runs(store, elsewhere), VOCABULARY.empty(spark))
+    collect(tmp_path / "desk", {"A": (2, 9, {"r1": 20, "r2": 1})})
+    collect(tmp_path / "desk", {"A": (4, 9, {"r1": 34})})
+    assert load_landing(store, [str(tmp_path / "desk")], no_rules).runs.dates == [march(4)]
+    assert rows_of(store.read(REEL_STATS), "reel_id", "data_date", "views_delta") == [
+        ("r1", march(2), 20), ("r1", march(3), 10), ("r1", march(4), 4), ("r2", march(2), 1), ("r2", march(4), 0),
+    ]
+    assert rows_of(store.read(REELS), "reel_id") == [("r1",), ("r2",)]
+
+
+def test_folders_load_into_database_tables_with_other_names(spark, tmp_path, no_rules):
+    names = {table.name: f"our_{table.name}" for table in STORED_TABLES}
+    names |= {f"{table.name}.{column}": f"Our {column}" for table in STORED_TABLES for column in table.columns}
+    downloads = [(1, "A", {"r1": 1, "r2": 2}), (3, "A", {"r1": 3, "r3": 4})]
+    with Database.in_process(spark) as plain:
+        for table in STORED_TABLES:
+            plain.create(f"our_{table.name}", table.empty(spark))
+            plain.execute([f'RENAME COLUMN our_{table.name}."{column}" TO "Our {column}"' for column in table.columns])
+        database = Database(spark, plain.url, names=names)
+        for day, channel_id, views in downloads:
+            collect(tmp_path / "desk", {channel_id: (day, 9, views)})
+            area = LandingArea.read(spark, [str(tmp_path / "desk")], no_rules)
+            runs = load_landing_into_database(database, area, str(tmp_path / "quarantine"))
+        assert (runs.skipped, runs.dates) == ([march(1)], [march(3)])
+        assert_store_equals(database, loaded_in_time(downloads))

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.urls import WATCH_PREFIX
 from reeltally.plans.loader import STORED_TABLES, load_runs, statistics_up_to, waiting_runs
+from reeltally.queries.loading import load_backlog_repaired
 from reeltally.schemas import (
     CHANNEL_REELS,
     EXPORT_ROWS,
@@ -18,7 +19,7 @@ from reeltally.schemas import (
 from reeltally.sources.store import Change, Store
 from reeltally.sources.tables import read_tables
 from tests.generated import WAITING_DATES, Dataset
-from tests.naive import assert_store_equals, naive_load
+from tests.naive import assert_store_equals, naive_load, nulls_lowest
 from tests.support import assert_matches_sql, frame, in_order, march, rows_of
 
 # Day in March, channel, and each reel's views and likes. r2 leaves and returns; r3 moves from A to B.
@@ -145,3 +146,18 @@ def test_runs_picked_for_an_earlier_state_of_the_store_are_refused(spark, store)
 def test_exports_of_another_shape_are_refused(spark, store):
     with pytest.raises(SchemaError, match="views should be bigint but is string"):
         load(store, exports(spark, THREE_RUNS).withColumn("views", F.lit("many")))
+
+
+def test_the_repaired_backlog_equals_loading_file_by_file(spark, dirty, dirty_folder):
+    naive, result = naive_load(dirty, repair=True), load_backlog_repaired(spark, dirty_folder).collect()
+    greatest_stats = {stat[:2]: stat for stat in sorted(naive.stats, key=nulls_lowest)}.values()
+    for table, expected in zip(STORED_TABLES, (set(naive.reels), naive.memberships, greatest_stats)):
+        found = [[row[column] for column in table.columns] for row in result if row.table_name == table.name]
+        assert in_order(found) == in_order(expected)
+
+
+def test_equal_intervals_from_different_files_survive_later_loads(spark, store):
+    same_day = [(file_seq, 1, march(1), "A", reel) for file_seq, reel in enumerate(["r1", "r2", "r1", "r2"])]
+    for rows in (same_day, [(9, 1, march(2), "A", "r2")]):
+        load(store, frame(spark, LOAD_INPUT, rows), repair=True)
+    assert rows_of(store.read(CHANNEL_REELS).where("reel_id = 'r1'")) == [("r1", "A", march(1), march(1))] * 2

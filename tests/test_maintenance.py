@@ -3,9 +3,18 @@
 import pytest
 
 from reeltally.operators.sightings import sightings_of
-from reeltally.plans import maintenance
+from reeltally.plans import maintenance, migrations
 from reeltally.plans.loader import STORED_TABLES, load_runs, waiting_runs
-from reeltally.schemas import EXPORT_ROWS, LOAD_AUDIT, LOAD_INPUT, MANIFEST_LINES, REEL_STATS, REELS, VOCABULARY
+from reeltally.schemas import (
+    CHANNELS,
+    EXPORT_ROWS,
+    LOAD_AUDIT,
+    LOAD_INPUT,
+    MANIFEST_LINES,
+    REEL_STATS,
+    REELS,
+    VOCABULARY,
+)
 from reeltally.sources.store import Store
 from reeltally.sources.tables import read_table, read_tables
 from tests.generated import STORED_DATES, WAITING_DATES
@@ -80,3 +89,36 @@ def test_runs_that_were_rolled_back_load_again_to_the_same_tables(spark, dirty,
 
     load_runs(store, waiting_runs(store, export_rows), vocabulary)
     assert_store_equals(store, naive_load(dirty))
+
+
+def test_merging_ids_replaces_only_the_split_reels_and_only_once(dirty, store):
+    split_ids = {"r1", "r1&t=5"}
+    for table, merged in migrations.merge_reel_ids(store).items():
+        untouched = [row for row in dirty.rows[table.name] if row[0] not in split_ids]
+        assert {reel_id for (reel_id,) in rows_of(merged, "reel_id")} == {"r1"}
+        assert rows_of(store.read(table)) == in_order([*untouched, *merged.collect()])
+    assert all(merged.isEmpty() for merged in migrations.merge_reel_ids(store).values())
+
+
+def test_thinning_keeps_whole_weeks_in_full_and_a_second_time_changes_nothing(spark, tmp_path):
+    # 4, 11 and 18 March are Mondays.
+    days = {4: (0, 100), 5: (1, 7), 10: (5, -2), 11: (1, None), 17: (6, None), 18: (1, 1), 19: (1, 1), 26: (7, 1)}
+    rows = [("r", march(day), day, None, None, None, None, gain, gap, 0) for day, (gap, gain) in days.items()]
+    store = Store(spark, str(tmp_path))
+    with store.change() as change:
+        change.put_dates(REEL_STATS, frame(spark, REEL_STATS, rows))
+    for _ in range(2):
+        migrations.thin_statistics(store, full_days=2)
+        assert rows_of(store.read(REEL_STATS), "views", "delta_days", "views_delta") == [
+            (4, 0, 100), (10, 6, 5), (17, 7, None), (18, 1, 1), (19, 1, 1), (26, 7, 1),
+        ]
+
+
+def test_archive_and_store_together_keep_every_row_and_nothing_moves_twice(spark, dirty, store):
+    flags = {"A": 1, "B": 2, "C": 0, "E": None}
+    channels = frame(spark, CHANNELS, [{"channel_id": name, "flag_closed": flag} for name, flag in flags.items()])
+    assert set(rows_of(migrations.archive_closed_channels(store, channels), "retired")) == {(False,), (True,)}
+    assert migrations.archive_closed_channels(store, channels).isEmpty()
+    for table, archive in migrations.ARCHIVES.items():
+        assert not store.read(archive).isEmpty()
+        assert rows_of(store.read(table).union(store.read(archive))) == in_order(dirty.rows[table.name])

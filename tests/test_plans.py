@@ -5,9 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally.operators.catalogue import unseen_reels
+from reeltally.operators.sightings import sightings_of
 from reeltally.operators.tagging import with_labels
 from reeltally.plans.loader import STORED_TABLES, load_runs, statistics_up_to, waiting_runs
 from reeltally.queries.index import all_queries
+from reeltally.reports.collection import faulty_rows
 from reeltally.schemas import EXPORT_ROWS, REELS, VOCABULARY
 from reeltally.sources.store import Store
 from reeltally.sources.tables import read_tables
@@ -79,3 +82,26 @@ def test_a_daily_load_reads_one_run_without_its_texts_and_one_stored_date(spark,
 
     plan = plan_of(run.statistics(stored), "formatted")
     assert "EqualTo(run_date,2024-03-10)" in plan and not re.search("ReadSchema:.*text", plan)
+
+
+def rows_shuffled_with(column: str, node) -> int:
+    """The most rows that any exchange of an executed plan wrote with a column."""
+    own, kind = 0, node.getClass().getSimpleName()
+    if kind == "ShuffleExchangeExec" and f"{column}#" in node.output().toString():
+        own = node.metrics().apply("shuffleRecordsWritten").value()
+    children = [node.children().apply(number) for number in range(node.children().size())]
+    if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+        children = [node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan()]
+    return max([own, *(rows_shuffled_with(column, child) for child in children)])
+
+
+def test_only_the_texts_of_likely_rows_are_shuffled(without_broadcasts):
+    export_rows = without_broadcasts.range(20_000).selectExpr(
+        "id div 100 as file_seq", "id % 100 as row_no", "date'2024-03-01' as run_date", "'A' as channel_id",
+        "'r' || if(id % 500 = 1, id - 1, id) as url", "1L as views", "1L as likes", "1L as comments",
+        "'[title] ' || id as text", "'2024-01-01 10:00:00' as published",
+    )
+    sightings = sightings_of(export_rows)
+    for result in (unseen_reels(sightings, sightings.where("row_no != 7 or file_seq >= 40")), faulty_rows(export_rows)):
+        assert len(result.collect()) == 40
+        assert 40 <= rows_shuffled_with("text", result._jdf.queryExecution().executedPlan()) < 40 + 0.02 * 20_000

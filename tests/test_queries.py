@@ -15,7 +15,7 @@ DATA_DEPENDENT = [
     "gain_forecast", "late_files_merge", "load_landing_folders", "load_run_database", "load_run_replace",
     "project_classifier", "removal_risk", "stats_history", "store_integrity", "store_rollback",
     "stream_landed_workbooks", "stream_latest_counters", "tombstone_sweep", "vocabulary_draft_impact",
-    "write_manifests", "write_retry_list",
+    "write_manifests", "write_retry_list", "merge_reel_ids", "stats_retention", "archive_closed_channels",
 ]
 
 

@@ -1,5 +1,7 @@
 """Restarts and batch boundaries. The streams' results are compared with SQL in test_queries."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -9,12 +11,15 @@ from reeltally.plans.loader import STORED_TABLES
 from reeltally.schemas import CHANNELS, EXPORT_ROWS, MANIFEST_LINES, VOCABULARY
 from reeltally.sources.store import Store
 from reeltally.sources.tables import read_table, read_tables
+from reeltally.sources.workbooks import PARSED
 from reeltally.streaming import arrivals, loading, reels
 from reeltally.streaming.replay import Feed, replay
 from reeltally.streaming.sink import drain
 from reeltally.toolkit.filesystem import Folder
+from tests.generated import WAITING_DATES
 from tests.naive import assert_store_equals, naive_load
-from tests.support import assert_matches_sql, session_with
+from tests.support import assert_matches_sql, frame, march, rows_of, session_with
+from tests.workbook_builder import export_workbook
 
 
 @pytest.fixture
@@ -71,7 +76,7 @@ def test_split_and_repeated_files_are_counted_once_in_any_time_zone(spark, dirty
     export_rows, channels = read_tables(session, dirty_folder, EXPORT_ROWS, CHANNELS)
     twice = export_rows.where("row_no < 9").withColumn("turn", F.lit(0)).union(export_rows.withColumn("turn", F.lit(1)))
     feed = Feed(twice, F.col("turn"))
-    replay_with_crashes(feed, lambda rows: arrivals.log_arrivals(rows, store, disorder="200 days"))
+    replay_with_crashes(feed, lambda rows: arrivals.log_arrivals(rows, store))
     volume = arrivals.hourly_volume(store.read(arrivals.FILE_ARRIVALS), channels)
     assert_matches_sql(volume, "stream_landing_volume", dirty_folder)
 
@@ -81,5 +86,49 @@ def test_upserts_do_not_depend_on_the_order_of_arrival(spark, dirty_folder, stor
     one, another = Feed(export_rows, shuffled, 3), Feed(export_rows, shuffled, 3)
     replay([one], lambda rows: reels.track_latest_counters(sightings_of(rows), store))
     replay([another], lambda rows: reels.announce_new_reels(sightings_of(rows), store, vocabulary))
-    assert_matches_sql(reels.with_vanished(store.read(reels.LATEST_COUNTERS)), "stream_latest_counters", dirty_folder)
-    assert_matches_sql(reels.announcement_totals(store.read(reels.ANNOUNCEMENTS)), "stream_new_reels", dirty_folder)
+    for unused_folders in (0, 6):
+        counters, announcements = reels.LATEST_COUNTERS.read(store), reels.ANNOUNCEMENTS.read(store)
+        assert_matches_sql(reels.with_vanished(counters), "stream_latest_counters", dirty_folder)
+        assert_matches_sql(reels.announcement_totals(announcements), "stream_new_reels", dirty_folder)
+        assert len(store.unused_batches()) == unused_folders
+        reels.compact_tables(store)
+    assert store.read(reels.LATEST_COUNTERS.table).count() == counters.count()
+
+
+@pytest.mark.parametrize("table, job", [
+    (reels.LATEST_COUNTERS, reels.track_latest_counters),
+    (reels.LAST_READINGS, reels.alert_on_counter_drops),
+    (reels.ANNOUNCEMENTS, lambda rows, store: reels.announce_new_reels(rows, store, VOCABULARY.empty(store.spark))),
+])
+def test_a_batch_of_one_row_writes_one_row_however_large_the_table(spark, store, table, job):
+    rows = [(1, number, march(1), "A", None, None, f"new{number}", 5) for number in range(500)]
+    feed = Feed(frame(spark, EXPORT_ROWS, [*rows, (2, 0, march(2), "A", None, None, "new0", 6)]), F.col("file_seq"))
+    replay([feed], lambda batch: job(sightings_of(batch), store))
+    batches = store.version().batches[table.table.name]
+    assert [spark.read.parquet(f"{store.folder.uri}/{batch}").count() for batch in batches] == [500, 1]
+
+
+def test_a_file_delivered_a_month_behind_the_others_is_counted(spark, store):
+    rows = [(number, 1, march(day), "A", datetime(2024, 3, day)) for number, day in enumerate([30, 31, 1])]
+    replay([Feed(frame(spark, EXPORT_ROWS, rows), F.col("file_seq"), 3)], lambda new: arrivals.log_arrivals(new, store))
+    volume = arrivals.hourly_volume(store.read(arrivals.FILE_ARRIVALS), CHANNELS.empty(spark))
+    assert rows_of(volume, "hour_start", "sheet_rows") == [(datetime(2024, 3, day), 1) for day in (1, 30, 31)]
+
+
+def test_a_second_manifest_for_the_latest_run_replaces_it(spark, dirty, dirty_folder, store, export_rows):
+    manifest_lines, vocabulary = read_tables(spark, dirty_folder, MANIFEST_LINES, VOCABULARY)
+    is_retry = (F.col("run_date") == WAITING_DATES[-1]) & (F.pmod("file_seq", F.lit(2)) == 0)
+    feed = Feed(manifest_lines.withColumn("flag", F.lit("OK")), is_retry.cast("int"))
+    replay([feed], lambda lines: loading.load_landed_runs(lines, store, lambda: export_rows, vocabulary))
+    assert_store_equals(store, naive_load(dirty))
+
+
+def test_a_workbook_that_is_noticed_again_is_staged_once(spark, tmp_path):
+    store, watched = Store(spark, str(tmp_path / "store")), tmp_path / "downloads"
+    watched.mkdir()
+    for name in ("_first.xlsx", ".second.xlsx"):
+        (watched / name).write_bytes(export_workbook([(name, 1, 0, 0, 0.0, "text", None)]))
+        for _ in range(2):
+            loading.notice_landed_files(store, [str(watched)])
+        drain(loading.stage_workbooks(loading.noticed_files(store), store))
+    assert rows_of(store.read(PARSED), "url") == [(".second.xlsx",), ("_first.xlsx",)]
