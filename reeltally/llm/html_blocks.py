@@ -38,13 +38,18 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass(eq=False, repr=False)
 class Element:
-    """``furniture``, ``unseen`` and ``link`` include what the element inherits; ``article`` is its outermost one."""
+    """A tag's extent. ``furniture``, ``unseen``, ``link`` and ``in_main`` include what it inherits.
+
+    ``article`` is the outermost one that it is in, and ``host`` the nearest element around it that is not furniture.
+    """
 
     tag: str
     parent: "Element | None" = None
     block: "Element | None" = None
     article: "Element | None" = None
+    host: "Element | None" = None
     marks_article: bool = False
+    in_main: bool = False
     furniture: bool = False
     unseen: bool = False
     link: bool = False
@@ -139,7 +144,7 @@ def _block(element: Element, parts: list[tuple[str, Element]]) -> Block | None:
 
 
 def _element(tag: str, attributes: dict[str, str], parent: Element) -> Element:
-    element = Element(tag, parent, furniture=tag in _FURNITURE, holds_main=tag == "main", holds_headline=tag == "h1")
+    element = Element(tag, parent, furniture=tag in _FURNITURE, in_main=tag == "main", holds_headline=tag == "h1")
     element.block = element if tag in _BLOCKS or tag in _WITHOUT_PROSE else parent.block
     element.unseen = parent.unseen or tag in _WITHOUT_PROSE
     element.link = parent.link or tag == "a" and "href" in attributes
@@ -148,9 +153,10 @@ def _element(tag: str, attributes: dict[str, str], parent: Element) -> Element:
         names = f"{attributes.get('class', '')} {'' if tag in _HEADINGS else attributes.get('id', '')}".split()
         words = {word for name in names if not _DESCRIPTIVE_NAME.match(name) for word in re.findall("[a-z]+", name)}
         element.furniture |= attributes.get("role") in _FURNITURE_ROLES or not words.isdisjoint(_FURNITURE_NAMES)
-        element.holds_main |= attributes.get("role") == "main"
+        element.in_main |= attributes.get("role") == "main"
         element.marks_article |= any(map(_ARTICLE_NAME.fullmatch, [*names, attributes.get("itemprop", "")]))
         element.unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+    element.holds_main = element.in_main
     return element
 
 
@@ -158,7 +164,7 @@ def _resolve(elements: list[Element]) -> None:
     """Hand the marks down from parents, which come before their children.
 
     An element that holds the page's main part, or a headline and most of the text, is a wrapper and not furniture,
-    whatever it is called. Some sites put the whole page into a form.
+    whatever it is called. Some sites put the whole page into a form. An article within another is a reader's comment.
     """
     for element in reversed(elements[1:]):
         element.parent.characters += element.characters
@@ -168,5 +174,9 @@ def _resolve(elements: list[Element]) -> None:
         parent = element.parent
         holds_most = element.holds_headline and 2 * element.characters > elements[0].characters
         is_wrapper = element.holds_main or holds_most and element.tag != "header"
-        element.furniture = parent.furniture or element.furniture and not is_wrapper
+        is_comment = element.tag == "article" and parent.article is not None and parent.article.holds_headline
+        is_furniture = element.furniture or is_comment and not element.holds_headline
+        element.furniture = parent.furniture or is_furniture and not is_wrapper
+        element.host = parent.host if parent.furniture else parent
+        element.in_main |= parent.in_main
         element.article = parent.article or (element if element.marks_article and not element.furniture else None)

@@ -8,7 +8,7 @@ whatever they say, and the edges of a marked article count as good neighbours, a
 
 from dataclasses import dataclass
 from enum import Enum, auto
-from itertools import groupby
+from itertools import groupby, takewhile
 
 from pyspark.sql import DataFrame
 
@@ -39,6 +39,9 @@ class Label(Enum):
     NOT_PROSE = auto()
 
 
+Labelled = tuple[Block, Label]
+
+
 @dataclass(frozen=True)
 class BlockRules:
     """Lengths are in characters. Densities are shares of a block's words or, for links, of its characters."""
@@ -53,13 +56,11 @@ class BlockRules:
 
     def main_text(self, html: str) -> str:
         blocks = blocks_of(html.removeprefix("\N{BYTE ORDER MARK}"))
-        labels = [self.label_alone(block) for block in blocks]
-        in_articles = [pair for pair in zip(blocks, labels) if pair[0].element.article and pair[1] is not Label.BAD]
-        if in_articles:
-            # What interrupts an article, such as an advert, does not end it and is nobody's neighbour.
-            kept = _inherit(in_articles, edge=Label.GOOD)
+        labelled = [(block, self.label_alone(block)) for block in blocks]
+        if marked := _marked_article(labelled):
+            kept = _inherit(marked, edge=Label.GOOD)
         else:
-            kept = _inherit(list(zip(blocks, _with_an_anchor(blocks, labels))), edge=Label.BAD)
+            kept = _inherit(_without_interruptions(_with_an_anchor(labelled)), edge=Label.BAD)
         return "\n".join(block.text for block in kept)
 
     def label_alone(self, block: Block) -> Label:
@@ -91,16 +92,35 @@ def with_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFr
     return pages.withColumn("text", text)
 
 
-def _with_an_anchor(blocks: list[Block], labels: list[Label]) -> list[Label]:
+def _marked_article(labelled: list[Labelled]) -> list[Labelled]:
+    """The blocks, bad ones aside, of the articles with a headline, else of any articles, else of the main part."""
+    usable = [(block, label) for block, label in labelled if label is not Label.BAD]
+    in_articles = [(block, label) for block, label in usable if block.element.article]
+    with_headline = [(block, label) for block, label in in_articles if block.element.article.holds_headline]
+    if in_articles and not with_headline:
+        # Only the article's body is marked, so its headline is the last one before it.
+        before = takewhile(lambda pair: not pair[0].element.article, usable)
+        return [(block, label) for block, label in before if block.element.tag == "h1"][-1:] + in_articles
+    return with_headline or [(block, label) for block, label in usable if block.element.in_main]
+
+
+def _with_an_anchor(labelled: list[Labelled]) -> list[Labelled]:
     """On a page without a good block, the most promising of those in doubt stands in for one."""
-    doubtful = [number for number, label in enumerate(labels) if label is not Label.BAD]
-    if Label.GOOD in labels or not doubtful:
-        return labels
-    best = max(doubtful, key=lambda number: (labels[number] is Label.NEARLY_GOOD, len(blocks[number].text)))
-    return [*labels[:best], Label.GOOD, *labels[best + 1:]]
+    def promise(pair: Labelled) -> tuple:
+        return pair[1] is Label.GOOD, pair[1] is Label.NEARLY_GOOD, len(pair[0].text)
+
+    best, _ = max((pair for pair in labelled if pair[1] is not Label.BAD), key=promise, default=(None, None))
+    return [(block, Label.GOOD if block is best else label) for block, label in labelled]
+
+
+def _without_interruptions(labelled: list[Labelled]) -> list[Labelled]:
+    """Furniture among the paragraphs of a good text, such as an advert, does not end it and is nobody's neighbour."""
+    containers = {block.element.parent for block, label in labelled if label is Label.GOOD}
+    containers = {element for element in containers if element and element.tag not in ("", "html", "body")}
+    return [pair for pair in labelled if not (pair[0].element.furniture and pair[0].element.host in containers)]
 
 
-def _inherit(labelled: list[tuple[Block, Label]], edge: Label) -> list[Block]:
+def _inherit(labelled: list[Labelled], edge: Label) -> list[Block]:
     """The good blocks, once each run of doubtful ones has been settled by the decided blocks at its two ends."""
     bordered = [(None, edge), *labelled, (None, edge)]
     runs = [list(run) for _, run in groupby(bordered, lambda pair: pair[1] in (Label.GOOD, Label.BAD))]
@@ -113,7 +133,7 @@ def _inherit(labelled: list[tuple[Block, Label]], edge: Label) -> list[Block]:
     return kept
 
 
-def _settled(before: tuple, run: list[tuple[Block, Label]], after: tuple) -> list[Block]:
+def _settled(before: Labelled, run: list[Labelled], after: Labelled) -> list[Block]:
     if before[1] is after[1]:
         return [block for block, _ in run] if before[1] is Label.GOOD else []
     # Between a good and a bad neighbour, the good one reaches as far as the last block that plainly goes with it.

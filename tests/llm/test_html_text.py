@@ -57,7 +57,11 @@ def test_furniture_goes_even_if_it_reads_like_prose(furniture, frame):
     ('<article><p title="a>b"><b>a<p>b</i></div> < c<![odd]></p><p>d<a href="cut', ["a", "b < c", "d"]),
     ("<article>a<!-- never closed <p>b</p>", ["a"]),
     ("<div>" * 20_000 + "deep", ["deep"]),
-], ids=range(10))
+    (f"<div>{OTHER}</div><main><h2>Flood</h2><p>Text.</main>", ["Flood", "Text."]),
+    (f"<article><h1>Flood</h1><article>{OTHER}</article></article><article>{OTHER}</article>", ["Flood"]),
+    ('<h1>Site</h1><h1>Flood</h1><p>By Ann</p><div class="post_body">Text.</div>', ["Flood", "Text."]),
+    (f"<div><p>{PROSE}<aside>x</aside><p>A.<aside>x</aside><p>B.</div>{MENU}", [PROSE, "A.", "B."]),
+], ids=range(14))
 def test_marked_articles_and_broken_markup(page, expected):
     assert main_text(page) == "\n".join(expected)
 
