@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -169,13 +170,9 @@ def _load_from(
     rows = LOAD_INPUT.conform(new_rows.where(is_open).unionByName(earlier, allowMissingColumns=True))
     previous = max((day for day in store.dates(REEL_STATS) if day < first_open), default=None)
     runs = Runs.after(previous, rows, url_prefix=url_prefix, repair=repair)
+    records = {LANDED_FILES: files, LANDED_ROWS: rows}
     with store.change() as change:
-        load = apply_runs(store, change, runs, rules)
-        for table in (LANDED_FILES, LANDED_ROWS):
+        for table in records:
             change.drop_dates(table, after=since - timedelta(days=1))
-        side_by_side(
-            store.spark,
-            lambda: change.put_dates(LANDED_FILES, LANDED_FILES.conform(files)),
-            lambda: change.put_dates(LANDED_ROWS, LANDED_ROWS.conform(rows)),
-        )
-    return load
+        writes = [partial(change.put_dates, table, table.conform(records[table])) for table in records]
+        return apply_runs(store, change, runs, rules, *writes)

@@ -1,7 +1,7 @@
 """The loader: applies waiting runs of export rows to the catalogue, the memberships and the statistics."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from functools import reduce
@@ -207,8 +207,11 @@ def load_runs(store: Store, runs: Runs, vocabulary: DataFrame, manifest_lines: D
     return load
 
 
-def apply_runs(store: Store, change: Change, runs: Runs, vocabulary: DataFrame) -> Load:
-    """Write runs as part of a change, in place of any stored ones after the date that they follow."""
+def apply_runs(store: Store, change: Change, runs: Runs, vocabulary: DataFrame, *records: Callable[[], object]) -> Load:
+    """Write runs as part of a change, in place of any stored ones after the date that they follow.
+
+    ``records`` are the caller's own writes about these runs, which run at the same time.
+    """
     memberships, replaced = store.read(MERGED_MEMBERSHIPS), _dates_after(store, runs.latest_stored)
     if replaced:
         day_before = replaced[0] - timedelta(days=1)
@@ -216,13 +219,15 @@ def apply_runs(store: Store, change: Change, runs: Runs, vocabulary: DataFrame)
         only_latest = len(replaced) == 1
         memberships = without_run(memberships, *replaced) if only_latest else memberships_as_of(memberships, day_before)
     elif not runs.dates:
+        side_by_side(store.spark, *records)
         return Load.without_changes(runs)
-    new_reels, merged, statistics, _ = side_by_side(
+    new_reels, merged, statistics, *_ = side_by_side(
         store.spark,
         lambda: change.append(REELS, runs.new_reels(store.read(REELS), vocabulary)),
         lambda: change.replace(CHANNEL_REELS, runs.memberships(memberships)),
         lambda: _append_statistics(store, change, runs),
         lambda: _set_aside_rejects(change, runs),
+        *records,
     )
     note_complete(change, runs.dates)
     log.info("wrote %d run(s), in place of %d stored", len(runs.dates), len(replaced))

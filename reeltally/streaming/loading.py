@@ -52,8 +52,8 @@ def load_landed_runs(
         landed = of_runs(LOAD_INPUT.conform(read_export_rows()), seen.get["dates"])
         rows = skew_join(landed, files, ANNOUNCED_FILES.columns, "left_semi")
         runs = waiting_runs(store, rows, replace_latest=retried, url_prefix=url_prefix, repair=repair)
-        apply_runs(store, change, runs, vocabulary)
-        change.put_dates(ANNOUNCED_FILES, of_runs(files, runs.dates))
+        loaded_files = of_runs(files, runs.dates)
+        apply_runs(store, change, runs, vocabulary, lambda: change.put_dates(ANNOUNCED_FILES, loaded_files))
 
     return into_store(manifest_lines, store, "load", load)
 
