@@ -3,34 +3,54 @@
 After Ding et al., "Fewer Truncations Improve Language Modeling" (2024).
 """
 
+import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.documents import bound
+from reeltally.llm.arrays import lists_from, offsets_of, places_within
+from reeltally.llm.batches import map_batches
+from reeltally.llm.bpe import TokenStep, id_bytes
 from reeltally.llm.stages import settle
 
 
-def cut_pieces(encoded: DataFrame, capacity: int = 2048, end_id: int = 0) -> DataFrame:
-    """Close each row's ``ids`` with ``end_id``, and cut them into pieces that fit a sequence.
+def cutting(capacity: int = 2048, end_id: int = 0, keep_ids: bool = True) -> TokenStep:
+    """The step that closes each document's ids with ``end_id``, and cuts them into pieces that fit a sequence.
 
-    A piece has ``doc_id``, its number from 0 in ``piece``, ``start``, ``length`` and ``ids``. All are full but the
-    first. Null or empty ids give the end alone. Rows are cut one by one, and their other columns are ignored.
+    A piece has ``doc_id``, its number from 0 in ``piece``, ``start``, ``length``, ``ids_crc32`` and, if they are
+    kept, its ``ids``. All are full but the first. Null or empty ids give the end alone. Rows are cut one by one.
     """
-    def pieces(ids: Column) -> Column:
-        def up_to(end: Column) -> Column:
-            start = F.greatest(end - capacity, F.lit(0))
-            return F.struct(start.cast("long").alias("start"), F.slice(ids, start + 1, end - start).alias("ids"))
+    def cut(encoded: pa.RecordBatch) -> pa.RecordBatch:
+        sizes = encoded["ids"].value_lengths().fill_null(0).to_numpy()
+        closed = np.insert(encoded["ids"].flatten().to_numpy(), offsets_of(sizes)[1:], end_id)
+        counts = sizes // capacity + 1
+        documents, numbers = np.repeat(np.arange(len(sizes)), counts), places_within(counts)
+        ends = sizes[documents] % capacity + 1 + numbers * capacity
+        lengths = np.minimum(ends, capacity)
+        ids = lists_from(lengths, pa.array(closed))
+        pieces = pa.record_batch({
+            "doc_id": encoded["doc_id"].take(documents),
+            "piece": numbers.astype(np.int32),
+            "start": ends - lengths,
+            "length": lengths,
+            "ids_crc32": pa.array(map(zlib.crc32, id_bytes(ids)), pa.int64()),
+        })
+        return pieces.append_column("ids", ids) if keep_ids else pieces
+
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
+    return TokenStep(cut, f"{schema}, ids array<int>" if keep_ids else schema)
 
-        return F.transform(F.sequence((F.size(ids) - 1) % capacity + 1, F.size(ids), F.lit(capacity)), up_to)
 
-    end = F.array(F.lit(end_id))
-    cut = encoded.select("doc_id", F.posexplode(bound(F.coalesce(F.concat("ids", end), end), pieces)))
-    return cut.selectExpr("doc_id", "pos as piece", "col.start", "bigint(size(col.ids)) as length", "col.ids")
+def cut_pieces(encoded: DataFrame, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+    """Apply ``cutting`` to a table of ``doc_id`` and ``ids``, whose other columns are ignored."""
+    step = cutting(capacity, end_id)
+    typed = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
+    return map_batches(typed, partial(map, step.apply), step.schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 100_000) -> DataFrame:

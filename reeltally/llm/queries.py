@@ -5,19 +5,17 @@ can be compared cheaply; the operators themselves return the texts and tokens.
 """
 
 import hashlib
-import zlib
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.llm.batches import per_batch
 from reeltally.llm.bpe import TokenStep, decode, encode, id_bytes
 from reeltally.llm.documents import binary_labels, labelled, whole_text, words_of
 from reeltally.llm.html_text import with_main_text
 from reeltally.llm.kneser_ney import train_trigram_model
 from reeltally.llm.line_dedup import drop_common_lines
-from reeltally.llm.packing import cut_pieces, pack_pieces
+from reeltally.llm.packing import cutting, pack_pieces
 from reeltally.llm.perplexity import judge_by_perplexity
 from reeltally.llm.quality_rules import filter_by_rules
 from reeltally.llm.simhash import near_duplicate_groups
@@ -39,10 +37,6 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read(spark, folder, "labels").where(~is_held_out())
 
 
-def ids_crc32() -> Column:
-    return per_batch(lambda lists: list(map(zlib.crc32, id_bytes(lists))), "long", "ids")
-
-
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash, and the first document of its group of near duplicates."""
     groups = near_duplicate_groups(read(spark, folder, "documents"), shingle_words=4, max_distance=4)
@@ -101,8 +95,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 2,048 tokens."""
-    pieces = cut_pieces(encode(read(spark, folder, "documents"), ByteBpe()), capacity=2048, end_id=0)
-    return pack_pieces(pieces.withColumn("ids_crc32", ids_crc32()).drop("ids"), capacity=2048)
+    pieces = encode(read(spark, folder, "documents"), ByteBpe(), then=cutting(2048, end_id=0, keep_ids=False))
+    return pack_pieces(pieces, capacity=2048)
 
 
 def _with_digests(encoded: pa.RecordBatch) -> pa.RecordBatch:

@@ -50,7 +50,7 @@ def test_a_piece_that_cannot_be_placed_is_an_error(length):
 def test_only_documents_longer_than_a_sequence_are_cut_and_the_first_piece_is_the_short_one(spark):
     rows = [(1, None), (2, []), (3, [1, 2]), (4, [1, 2, 3]), (5, [1, 2, 3, 4, 5])]
     pieces = cut_pieces(spark.createDataFrame(rows, "doc_id long, ids array<int>"), capacity=3, end_id=9)
-    assert rows_of(pieces) == [
+    assert rows_of(pieces.drop("ids_crc32")) == [
         (1, 0, 0, 1, [9]), (2, 0, 0, 1, [9]), (3, 0, 0, 3, [1, 2, 9]), (4, 0, 0, 1, [1]), (4, 1, 1, 3, [2, 3, 9]),
         (5, 0, 0, 3, [1, 2, 3]), (5, 1, 3, 3, [4, 5, 9]),
     ]
