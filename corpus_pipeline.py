@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.llm.bpe import encode
 from reeltally.llm.line_dedup import drop_common_lines
-from reeltally.llm.packing import cut_pieces, pack_pieces, sequences_of
-from reeltally.llm.queries import ids_crc32, read, training_labels
+from reeltally.llm.packing import cutting, pack_pieces, sequences_of
+from reeltally.llm.queries import read, training_labels
 from reeltally.llm.simhash import drop_near_duplicates
 from reeltally.llm.stages import settle, settle_last
 from reeltally.llm.substring_dedup import drop_repeated_passages
@@ -47,9 +47,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row for each piece of a document, with its token ids and its place in a sequence of 2,048."""
-    pieces = cut_pieces(encode(docs, ByteBpe()), capacity=2048, end_id=0)
-    placed = pack_pieces(pieces.withColumn("ids_crc32", ids_crc32()), capacity=2048)
-    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
+    return pack_pieces(encode(docs, ByteBpe(), then=cutting(capacity=2048, end_id=0)), capacity=2048)
 
 
 STAGES = [
