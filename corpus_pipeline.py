@@ -3,6 +3,9 @@
 Toxic documents go first, while their labels still match their text. Boilerplate goes before near duplicates are sought,
 so that shared menus and licences do not make different documents look alike. Repeated passages are then cut from what
 is left, and the rest is tokenized and packed.
+
+Every stage takes texts whole, ignores columns beyond ``DOCUMENT_COLUMNS``, lets a null language or source pass, and
+gives no rows for no documents.
 """
 
 import sys
@@ -20,33 +23,48 @@ from reeltally.llm.tokenizer import ByteBpe
 from reeltally.llm.toxicity import drop_toxic, train_toxicity_model
 from reeltally.session import start_session
 
-# The stages ignore any other column. What they do with odd rows is said by the operator that each one calls.
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the folder's labels what is toxic, and drop it."""
+    """Learn from the folder's labels what is toxic, and drop it.
+
+    Each row is judged alone, even if its id is null or repeated. Null and empty texts stay.
+    """
     model = train_toxicity_model(docs, training_labels(spark, sf_dir))
     return drop_toxic(docs, model).select(DOCUMENT_COLUMNS)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that ten or more documents have."""
+    """Cut the lines that ten or more documents have.
+
+    Rows without an id go, and of those that share one the greatest text stays. Null and empty texts are unchanged.
+    """
     return drop_common_lines(docs, min_documents=10, min_length=1).select(DOCUMENT_COLUMNS)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    Null and empty texts form one such group. Missing and repeated ids fare as in ``without_boilerplate``.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=4, max_distance=4)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the runs of 13 or more words that an earlier document has."""
+    """Cut the runs of 13 or more words that an earlier document has.
+
+    A document that loses all words stays, and null and empty texts are unchanged. Missing and repeated ids fare as
+    in ``without_boilerplate``.
+    """
     return drop_repeated_passages(docs, min_words=13).select(DOCUMENT_COLUMNS)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each piece of a document, with its token ids and its place in a sequence of 2,048."""
+    """A row for each piece of a document, with its token ids and its place in a sequence of 2,048.
+
+    Every row is packed, even if its id is null or repeated. A null or empty text is its end token alone.
+    """
     return pack_pieces(encode(docs, ByteBpe(), then=cutting(capacity=2048, end_id=0)), capacity=2048)
 
 
