@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from reeltally.llm.documents import BLANKS, WORD, bound, edited, identified, words_of
 from reeltally.llm.stages import settle, settle_last
-from reeltally.llm.suffix_trees import SuffixTrees
+from reeltally.llm.suffix_trees import SuffixTrees, maximal_repeats
+from reeltally.toolkit.keyed import skew_join
 
 # What a task needs for one leaf of a tree, and for each real word that the leaf carries.
 _LEAF_BYTES = 128
@@ -20,7 +21,7 @@ def repeated_spans(documents: DataFrame, min_words: int = 13, tree_bytes: int =
     exactly. ``tree_bytes`` is the memory that a task's subtrees should take, and does not affect the result.
 
     Two suffix trees are built. The first holds every suffix of the corpus, at a few bytes each. The second holds
-    those that the first found under deep nodes, with their real words.
+    those that the first found under deep nodes, with their real words, and equal passages only once.
     """
     return _spans(identified(documents), min_words, tree_bytes)
 
@@ -45,21 +46,33 @@ def _spans(documents: DataFrame, min_words: int, tree_bytes: int) -> DataFrame:
     exact = SuffixTrees(min_words, max(tree_bytes // (_LEAF_BYTES + min_words * _WORD_BYTES), 1), exact=True)
 
     def search() -> DataFrame:
-        suspects = settle(coarse.repeats(texts.withColumn("start", F.lit(0))), "suspects")
+        suspects = settle(maximal_repeats(coarse.repeats(texts.withColumn("start", F.lit(0))), min_words), "suspects")
         passages = texts.join(suspects, "doc_id").select("doc_id", F.inline(bound(words_of(F.col("text")), _passages)))
-        return exact.repeats(settle(passages, "passages"))
+        passages = settle(_with_copies_marked(settle(passages, "passages")), "passages")
+        # The leaves of a copy would all hang beside those of its original, and a few of them cover it.
+        covering = f"explode(array_append(sequence(start, end - {min_words}, {min_words}), end - {min_words}))"
+        of_copies = passages.where("is_copy").selectExpr("doc_id", covering)
+        return maximal_repeats(exact.repeats(passages.where("not is_copy")).union(of_copies), min_words)
 
     return settle_last(documents.sparkSession, "repeats", search)
 
 
 def _passages(words: Column) -> Column:
     def passage(span: Column) -> Column:
-        text = F.array_join(_between(words, span["start"], span["end"]), " ")
-        return F.struct(span["start"].alias("start"), text.alias("text"))
+        return span.withField("text", F.array_join(_between(words, span["start"], span["end"]), " "))
 
     return F.transform("spans", passage)
 
 
+def _with_copies_marked(passages: DataFrame) -> DataFrame:
+    """A passage ``is_copy``, and loses its text, if a document with a smaller id has an equal one."""
+    digested = passages.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    originals = digested.groupBy("digest").agg(F.min("doc_id").alias("original"))
+    return skew_join(digested, originals, ["digest"]).selectExpr(
+        "doc_id", "start", "end", "doc_id > original as is_copy", "if(doc_id > original, null, text) as text"
+    )
+
+
 def _without_spans(spans: Column) -> dict[str, Column]:
     def remainder(words: Column) -> Column:
         starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(words))

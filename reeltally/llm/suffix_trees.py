@@ -47,7 +47,7 @@ class SuffixTrees:
     exact: bool
 
     def repeats(self, passages: DataFrame) -> DataFrame:
-        """``doc_id`` and its maximal repeats, as ascending ``spans`` of a ``start`` word and an exclusive ``end``.
+        """``doc_id`` and ``start`` of the leaves that are repeats. ``maximal_repeats`` lines them up.
 
         A passage has a ``doc_id``, a ``text``, and the number of its document's words before it in ``start``.
         For an exact search, single spaces must separate its words.
@@ -60,21 +60,7 @@ class SuffixTrees:
         def search_group(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
             return _decided_repeats(batches) if key[0].as_py() < 0 else self._repeats_of_group(batches)
 
-        return (
-            packets.groupBy("group")
-            .applyInArrow(search_group, "doc_id long, start int")
-            .groupBy("doc_id")
-            .agg(F.sort_array(F.collect_list("start")).alias("starts"))
-            .selectExpr(
-                "doc_id",
-                f"filter(starts, (start, i) -> nvl(start - get(starts, i - 1) > {self.depth}, true)) as firsts",
-                f"filter(starts, (start, i) -> nvl(get(starts, i + 1) - start > {self.depth}, true)) as lasts",
-            )
-            .selectExpr(
-                "doc_id",
-                f"zip_with(firsts, lasts, (a, b) -> named_struct('start', a, 'end', b + {self.depth})) as spans",
-            )
-        )
+        return packets.groupBy("group").applyInArrow(search_group, "doc_id long, start int")
 
     def group_bounds(self, passages: DataFrame) -> np.ndarray:
         """The least label of each group but the first. Each pass lengthens only the prefixes that are overfull."""
@@ -91,7 +77,9 @@ class SuffixTrees:
             sizes.append(leaves[fits])
             overfull, length, wanted = prefixes[~fits], longer, 4 * leaves[~fits].sum() / self.group_leaves
         firsts, sizes = sums_by(np.concatenate(firsts), np.concatenate(sizes))
-        group_starts, _ = runs_of(offsets_of(sizes)[:-1] // self.group_leaves)
+        # Groups are smaller than memory allows where that takes to give every shuffle partition work.
+        fair_share = sizes.sum() // (2 * int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))) + 1
+        group_starts, _ = runs_of(offsets_of(sizes)[:-1] // min(self.group_leaves, fair_share))
         return firsts[group_starts[1:]]
 
     @property
@@ -192,6 +180,20 @@ class SuffixTrees:
         return below, least[is_open][nodes]
 
 
+def maximal_repeats(leaves: DataFrame, depth: int) -> DataFrame:
+    """``doc_id`` and the ascending ``spans``, of a ``start`` word and an exclusive ``end``, that its leaves cover."""
+    return (
+        leaves.groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list("start")).alias("starts"))
+        .selectExpr(
+            "doc_id",
+            f"filter(starts, (start, i) -> nvl(start - get(starts, i - 1) > {depth}, true)) as firsts",
+            f"filter(starts, (start, i) -> nvl(get(starts, i + 1) - start > {depth}, true)) as lasts",
+        )
+        .selectExpr("doc_id", f"zip_with(firsts, lasts, (a, b) -> struct(a as start, b + {depth} as end)) as spans")
+    )
+
+
 def _packed(leaves: pa.RecordBatch) -> bytes:
     labels, doc_ids, starts = map(np.asarray, leaves.columns[:3])
     path = string_parts(leaves["path"]) if "path" in leaves.column_names else ()
