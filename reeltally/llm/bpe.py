@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 from xxhash import xxh64_intdigest
 
-from reeltally.llm.arrays import groups_of, lists_from, offsets_of, runs_of, string_parts, strings_from
+from reeltally.llm.arrays import lists_from, offsets_of, runs_of, string_parts, strings_from
 from reeltally.llm.batches import Batches, as_bytes, gathered, join_groups, map_batches, release_memory
 from reeltally.llm.documents import whole_text
-from reeltally.llm.packets import addressed, gaps, pack, packets_in, unpack
+from reeltally.llm.packets import PACKETS, Route, gaps, pack, packets_in, unpack
 from reeltally.llm.stages import settle, settle_in_buckets
 from reeltally.llm.tokenizer import ByteBpe, word_encoder
 
@@ -62,13 +62,16 @@ def encode(
     blocks = map_batches(split, partial(_blocks, block_words=block_words), schema)
     blocks = settle_in_buckets(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks", "block")
 
-    listed_words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    ask = partial(_requests, shards=max(ceil(listed_words / shard_words), context.defaultParallelism))
-    requests = map_batches(blocks.select("block", "words"), ask, "shard long, packet binary, block long")
+    n_blocks, listed_words = blocks.selectExpr("count(*)", "nvl(sum(n_words), 0)").first()
+    shards = max(ceil(listed_words / shard_words), context.defaultParallelism)
+    outward = Route(shards, partial(_shard_of, shards=shards), _packed_words, _unpacked_words)
+    homeward = Route(n_blocks, lambda answers: answers["block"].to_numpy(), _packed_ids, _unpacked_ids)
+    requests = outward.deliver(map_batches(blocks.select("block", "words"), partial(_requests, route=outward), PACKETS))
     table = settle(_word_table(requests, context.broadcast(tokenizer.definition)), "words")
-    answers = join_groups(requests, table, "shard", _answers, "block long, packet binary")
+    answers = homeward.deliver(join_groups(requests, table, "address", partial(_answers, route=homeward), PACKETS))
 
-    answered = blocks.join(answers.groupBy("block").agg(F.collect_list("packet").alias("answers")), "block", "left")
+    by_block = answers.groupBy(F.col("address").alias("block")).agg(F.collect_list("packet").alias("answers"))
+    answered = blocks.join(by_block, "block", "left")
     return map_batches(answered.select("doc_ids", "positions", "answers"), partial(_encoded, then=then), then.schema)
 
 
@@ -118,41 +121,57 @@ def _coded(words: list[pa.Array]) -> tuple[pa.Array, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy()
 
 
-def _requests(batches: Batches, shards: int) -> Batches:
+def _requests(batches: Batches, route: Route) -> Batches:
     for batch in batches:
-        for block, packet in zip(batch["block"], as_bytes(batch["words"])):
-            words = strings_from(*unpack(packet))
-            hashes = np.fromiter(map(xxh64_intdigest, as_bytes(words)), np.uint64)
-            rows = addressed("shard", (
-                (shard, pack(gaps(slots), *string_parts(words.take(slots))))
-                for shard, slots in groups_of(hashes % shards)
-            ))
-            yield rows.append_column("block", pa.repeat(block, rows.num_rows))
+        for block, columns in zip(batch["block"], map(unpack, as_bytes(batch["words"]))):
+            words = strings_from(*columns)
+            slots = {"block": pa.repeat(block, len(words)), "slot": np.arange(len(words))}
+            yield route.send(pa.record_batch(slots | {"word": words}))
+
+
+def _shard_of(requests: pa.RecordBatch, shards: int) -> np.ndarray:
+    return np.fromiter(map(xxh64_intdigest, as_bytes(requests["word"])), np.uint64) % shards
+
+
+def _packed_words(requests: pa.RecordBatch) -> bytes:
+    blocks, slots, words = requests.columns
+    return pack(gaps(blocks.to_numpy()), gaps(slots.to_numpy()), *string_parts(words))
+
+
+def _unpacked_words(columns: list) -> pa.RecordBatch:
+    block_gaps, slot_gaps, *words = columns
+    return pa.record_batch({"block": block_gaps.cumsum(), "slot": slot_gaps.cumsum(), "word": strings_from(*words)})
+
+
+def _packed_ids(answers: pa.RecordBatch) -> bytes:
+    blocks, slots, ids = answers.columns
+    return pack(gaps(blocks.to_numpy()), gaps(slots.to_numpy()), *map(np.asarray, (ids.value_lengths(), ids.flatten())))
+
+
+def _unpacked_ids(columns: list) -> pa.RecordBatch:
+    block_gaps, slot_gaps, lengths, values = columns
+    ids = lists_from(lengths, pa.array(values, pa.int32()))
+    return pa.record_batch({"block": block_gaps.cumsum(), "slot": slot_gaps.cumsum(), "ids": ids})
 
 
 def _word_table(requests: DataFrame, definition: Broadcast) -> DataFrame:
-    """One row of ``shard``, ``word`` and ``ids`` for each distinct word of the corpus."""
+    """One row for each distinct ``word`` of the corpus, with its ``ids`` and the ``address`` of its shard."""
     def encode_shard(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
         encode_word = word_encoder(definition.value)
-        distinct = pc.unique(pa.chunked_array(strings_from(*words) for _, *words in packets_in(batches)))
+        distinct = pc.unique(pa.chunked_array(_unpacked_words(columns)["word"] for columns in packets_in(batches)))
         for start in range(0, len(distinct), _WORDS_AT_ONCE):
             words = distinct.slice(start, _WORDS_AT_ONCE)
             ids = pa.array(map(encode_word, as_bytes(words)), pa.list_(pa.int32()))
-            yield pa.record_batch({"shard": pa.repeat(key[0], len(words)), "word": words, "ids": ids})
+            yield pa.record_batch({"address": pa.repeat(key[0], len(words)), "word": words, "ids": ids})
 
-    return requests.groupBy("shard").applyInArrow(encode_shard, "shard long, word binary, ids array<int>")
+    return requests.groupBy("address").applyInArrow(encode_shard, "address long, word binary, ids array<int>")
 
 
-def _answers(requests: pa.Table, table: pa.Table) -> pa.Table:
+def _answers(requests: pa.Table, table: pa.Table, route: Route) -> pa.Table:
     """Join the requests to a shard with its words, and send each block the ids for its slots."""
-    slots, words = zip(*((slots, strings_from(*words)) for slots, *words in packets_in(requests.to_batches())))
-    entries = pc.index_in(pa.concat_arrays(words), table["word"].combine_chunks())
-    ids = table["ids"].combine_chunks().take(entries)
-    packets = []
-    for start, asked in zip(offsets_of(list(map(len, slots))), slots):
-        found = ids.slice(start, len(asked))
-        packets.append(pack(asked, found.value_lengths().to_numpy(), found.flatten().to_numpy()))
-    return pa.table(addressed("block", zip(requests["block"].to_pylist(), packets)))
+    asked = pa.concat_batches(list(map(_unpacked_words, packets_in(requests.to_batches()))))
+    ids = table["ids"].combine_chunks().take(pc.index_in(asked["word"], table["word"].combine_chunks()))
+    return pa.table(route.send(asked.drop_columns("word").append_column("ids", ids)))
 
 
 def _encoded(batches: Batches, then: TokenStep) -> Batches:
@@ -162,12 +181,11 @@ def _encoded(batches: Batches, then: TokenStep) -> Batches:
             yield from map(then.apply, _documents_of_block(doc_ids.values, positions.as_py(), ids_by_slot))
 
 
-def _ids_by_slot(answers: list[bytes]) -> pa.ListArray:
-    slots, ids = [np.empty(0, np.int64)], [pa.array([], pa.list_(pa.int32()))]
-    for slot_gaps, lengths, values in map(unpack, answers):
-        slots.append(slot_gaps.cumsum())
-        ids.append(lists_from(lengths, pa.array(values, pa.int32())))
-    return pa.concat_arrays(ids).take(np.argsort(np.concatenate(slots)))
+def _ids_by_slot(packets: list[bytes]) -> pa.ListArray:
+    if not packets:
+        return pa.array([], pa.list_(pa.int32()))
+    answers = pa.concat_batches([_unpacked_ids(unpack(packet)) for packet in packets])
+    return answers["ids"].take(np.argsort(answers["slot"].to_numpy()))
 
 
 def _documents_of_block(doc_ids: pa.Array, positions: bytes, ids_by_slot: pa.ListArray) -> Batches:

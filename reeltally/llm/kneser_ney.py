@@ -10,7 +10,6 @@ are broadcast, have a fixed greatest size. No word or n-gram is pruned. Two boun
 follows it.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -21,9 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.arrays import groups_of, offsets_of, runs_of, scrambled, sums_by
+from reeltally.llm.arrays import offsets_of, runs_of, scrambled, sums_by
 from reeltally.llm.batches import Batches, Shared, gathered, join_groups, map_batches
-from reeltally.llm.packets import addressed, gaps, pack, packets_in
+from reeltally.llm.packets import PACKETS, Route, addressed, gaps, pack, packets_in
 from reeltally.llm.stages import settle
 from reeltally.llm.words import Words
 
@@ -81,7 +80,7 @@ class Smoothing(NamedTuple):
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """``counts`` has a ``shard``, an ``order`` and a ``packet`` of n-grams. It lasts as long as the application."""
+    """``counts`` has a ``shard``, an ``order`` and a ``packet`` of n-grams, and lasts as long as the application."""
 
     counts: DataFrame
     lexicon: Shared
@@ -101,18 +100,18 @@ class TrigramModel:
         copies[shards] = -(-demand // task_words)
         first_tasks = offsets_of(copies)
         ranges = pa.table({"shard": shards, "first": first_tasks[shards], "last": first_tasks[shards + 1] - 1})
-        tasks = spark.createDataFrame(ranges).selectExpr("shard", "explode(sequence(first, last)) as task")
+        tasks = spark.createDataFrame(ranges).selectExpr("shard", "explode(sequence(first, last)) as address")
 
         def answer(requests: pa.Table, counts: pa.Table) -> pa.Table:
             return _answers(requests, counts, lexicon.value, smoothing.value)
 
-        turns = []
+        task_of = partial(_task_of, lexicon=lexicon, first_tasks=first_tasks)
+        route, turns = Route(-(-int(first_tasks[-1]) // passes), task_of, _packed_requests, _unpacked_requests), []
         for turn in range(min(passes, max(first_tasks[-1], 1))):
-            ask = partial(_requests, lexicon=lexicon, first_tasks=first_tasks, turn=turn, passes=passes)
-            requests = map_batches(texts, ask, "task long, packet binary, batch long")
-            counts = self.counts.join(tasks.where(F.col("task") % passes == turn), "shard")
-            answers = join_groups(requests, counts, "task", answer, "batch long, packet binary")
-            sums = answers.groupBy("batch").applyInArrow(_sums_of_batch, "doc_id long, predictions long, units long")
+            ask = partial(_requests, lexicon=lexicon, route=route, turn=turn, passes=passes)
+            counts = self.counts.join(tasks.where(F.col("address") % passes == turn), "shard")
+            answers = join_groups(route.deliver(map_batches(texts, ask, PACKETS)), counts, "address", answer, PACKETS)
+            sums = answers.groupBy("address").applyInArrow(_sums_of_batch, "doc_id long, predictions long, units long")
             turns.append(settle(sums, "surprisals"))
         return reduce(DataFrame.union, turns).groupBy("doc_id").agg(
             F.sum("predictions").alias("n_predictions"), (F.sum("units") * _NATS_PER_UNIT).alias("surprisal")
@@ -129,8 +128,10 @@ def train_trigram_model(trusted: DataFrame, shard_words: int = 500_000) -> Trigr
     slots, frequencies = _totals(map_batches(texts, _word_counts, "key long, amount long"))
     lexicon = Shared(spark, Lexicon.of(slots, frequencies, shard_words))
 
-    partial_counts = map_batches(texts, partial(_trigram_counts, lexicon=lexicon), "shard long, packet binary")
-    trigrams = settle(partial_counts.groupBy("shard").applyInArrow(_merged, "shard long, packet binary"), "trigrams")
+    shards = int((lexicon.value.first_shards + lexicon.value.shard_counts).max())
+    route = Route(shards, lambda new: lexicon.value.shards_of(new["key"].to_numpy()), _packed_counts, _unpacked_counts)
+    by_shard = route.deliver(map_batches(texts, partial(_trigram_counts, lexicon=lexicon, route=route), PACKETS))
+    trigrams = settle(by_shard.groupBy("address").applyInArrow(_merged, PACKETS), "trigrams")
     shared = map_batches(trigrams, partial(_bigrams_of_spread_words, lexicon=lexicon), "key long, amount long")
     shared = settle(shared.groupBy("key").agg(F.sum("amount").alias("amount")), "bigrams")
 
@@ -143,7 +144,7 @@ def train_trigram_model(trusted: DataFrame, shard_words: int = 500_000) -> Trigr
     by_word = shared.groupBy(F.shiftright("key", _WORD_BITS))
     bigrams = settle(by_word.applyInArrow(copy_to_shards, "shards array<long>, packet binary"), "bigrams")
     copies = bigrams.selectExpr("explode(shards) as shard", "2 as order", "packet")
-    counts = copies.union(trigrams.selectExpr("shard", "3 as order", "packet"))
+    counts = copies.union(trigrams.selectExpr("address as shard", "3 as order", "packet"))
     return TrigramModel(counts, lexicon, Shared(spark, _smoothing(trigrams, shared, lexicon)))
 
 
@@ -228,6 +229,25 @@ def _ngrams(columns: list[np.ndarray]) -> tuple[np.ndarray, ...]:
     return context_gaps.cumsum() << _WORD_BITS | predicted, *others
 
 
+def _packed_counts(counts: pa.RecordBatch) -> bytes:
+    return _packed(*sums_by(*map(np.asarray, counts.columns)))
+
+
+def _unpacked_counts(columns: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch(list(_ngrams(columns)), names=["key", "amount"])
+
+
+def _packed_requests(requests: pa.RecordBatch) -> bytes:
+    keys = requests["key"].to_numpy()
+    order, (doc_ids, askers) = np.argsort(keys), np.unique(requests["doc_id"].to_numpy(), return_inverse=True)
+    return _packed(keys[order], askers[order], gaps(doc_ids))
+
+
+def _unpacked_requests(columns: list[np.ndarray]) -> pa.RecordBatch:
+    keys, askers, doc_id_gaps = _ngrams(columns)
+    return pa.record_batch({"key": keys, "doc_id": doc_id_gaps.cumsum()[askers]})
+
+
 def _last_two(trigrams: np.ndarray) -> np.ndarray:
     return trigrams >> 2 * _WORD_BITS << _WORD_BITS | trigrams & _WORD_MASK
 
@@ -247,18 +267,17 @@ def _word_counts(batches: Batches) -> Batches:
     yield _amounts(totals)
 
 
-def _trigram_counts(batches: Batches, lexicon: Shared) -> Batches:
+def _trigram_counts(batches: Batches, lexicon: Shared, route: Route) -> Batches:
     for batch in batches:
         keys, counts = np.unique(lexicon.value.trigrams(batch["text"])[0], return_counts=True)
-        by_shard = groups_of(lexicon.value.shards_of(keys))
-        yield addressed("shard", ((shard, _packed(keys[rows], counts[rows])) for shard, rows in by_shard))
+        yield route.send(pa.record_batch({"key": keys, "amount": counts}))
 
 
 def _merged(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
     merged = []
     for arrived in gathered(map(_ngrams, packets_in(batches)), lambda ngrams: len(ngrams[0]), 1 << 20):
         merged = [sums_by(*map(np.concatenate, zip(*merged, *arrived)))]
-    yield addressed("shard", [(key[0].as_py(), _packed(*merged[0]))])
+    yield addressed([(key[0].as_py(), _packed(*merged[0]))])
 
 
 def _bigrams_of_spread_words(batches: Batches, lexicon: Shared) -> Batches:
@@ -271,25 +290,18 @@ def _demand(batches: Batches, lexicon: Shared) -> Batches:
         yield _amounts(np.bincount(lexicon.value.shards_of(lexicon.value.trigrams(batch["text"])[0])))
 
 
-def _requests(batches: Batches, lexicon: Shared, first_tasks: np.ndarray, turn: int, passes: int) -> Batches:
-    """Send a batch's trigrams to one copy of each shard. The batch is named after its first document."""
-    def packets(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
-        doc_ids = batch["doc_id"].to_numpy()
-        keys, counts = lexicon.value.trigrams(batch["text"])
-        owners = np.repeat(np.arange(len(doc_ids)), counts)
-        # The copy depends on the document alone, so the passes agree on it however they cut their batches.
-        shards, lots = lexicon.value.shards_of(keys), (scrambled(doc_ids >> 8) >> 33).view(np.int64)
-        tasks = first_tasks[shards] + (lots[owners] * np.diff(first_tasks)[shards] >> 31)
-        for task, rows in groups_of(tasks):
-            if task % passes == turn:
-                starts, sizes = runs_of(owners[rows])
-                order = np.argsort(keys[rows])
-                askers = np.repeat(np.arange(len(starts)), sizes)[order]
-                yield task, _packed(keys[rows[order]], askers, gaps(doc_ids[owners[rows[starts]]]))
+def _task_of(requests: pa.RecordBatch, lexicon: Shared, first_tasks: np.ndarray) -> np.ndarray:
+    """A copy of each trigram's shard. It depends on the document alone, so all passes agree on it."""
+    shards = lexicon.value.shards_of(requests["key"].to_numpy())
+    lots = (scrambled(requests["doc_id"].to_numpy() >> 8) >> 33).view(np.int64)
+    return first_tasks[shards] + (lots * np.diff(first_tasks)[shards] >> 31)
 
+
+def _requests(batches: Batches, lexicon: Shared, route: Route, turn: int, passes: int) -> Batches:
     for batch in batches:
-        rows = addressed("task", packets(batch))
-        yield rows.append_column("batch", pa.repeat(batch["doc_id"][0], rows.num_rows))
+        keys, counts = lexicon.value.trigrams(batch["text"])
+        requests = pa.record_batch({"key": keys, "doc_id": np.repeat(batch["doc_id"].to_numpy(), counts)})
+        yield route.send(requests.filter(route.destination_of(requests) % passes == turn))
 
 
 def _answers(requests: pa.Table, shard: pa.Table, lexicon: Lexicon, smoothing: Smoothing) -> pa.Table:
@@ -307,7 +319,7 @@ def _answers(requests: pa.Table, shard: pa.Table, lexicon: Lexicon, smoothing: S
         return pack(doc_id_gaps, np.bincount(askers), np.bincount(askers, units).astype(np.int64))
 
     packets = (answer(*_ngrams(columns)) for columns in packets_in(requests.to_batches()))
-    return pa.table(addressed("batch", zip(requests["batch"].to_pylist(), packets)))
+    return pa.table(addressed(zip(requests["sender"].to_pylist(), packets)))
 
 
 def _sums_of_batch(answers: pa.Table) -> pa.Table:

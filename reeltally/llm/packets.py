@@ -5,13 +5,64 @@ text. A task therefore sends all records for one destination as a *packet*: a bi
 and each column by byte, so that the mostly empty high bytes compress away.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+from xxhash import xxh64_intdigest
 
-from reeltally.llm.batches import as_bytes
+from reeltally.llm.arrays import groups_of, scrambled
+from reeltally.llm.batches import Batches, as_bytes, map_batches
+
+# ``sender`` is a number that the packets made from one batch share.
+PACKETS = "address long, packet binary, sender long"
+
+# The most packets that a batch is cut into, which leaves each several hundred records.
+FAN_OUT = 1024
+
+
+@dataclass(frozen=True)
+class Route:
+    """How one kind of record travels to a number of ``destinations``.
+
+    With more of them than a batch has records, every record would be a packet again. So a batch is never cut into
+    more than ``fan_out`` parts. Packets then go to relays first, which each serve some of the destinations, unite
+    what many batches sent, and cut it finer. A thousand destinations take one hop, a million take two.
+    """
+
+    destinations: int
+    destination_of: Callable[[pa.RecordBatch], np.ndarray]
+    packed: Callable[[pa.RecordBatch], bytes]
+    unpacked: Callable[[list], pa.RecordBatch]
+    fan_out: int = field(default_factory=lambda: FAN_OUT)
+
+    def send(self, records: pa.RecordBatch, hop: int = 1) -> pa.RecordBatch:
+        """The records as ``PACKETS``, addressed for a hop."""
+        addresses = self.destination_of(records)
+        if self.fan_out**hop < self.destinations:
+            addresses = scrambled(addresses) % self.fan_out**hop
+        return addressed((address, self.packed(records.take(rows))) for address, rows in groups_of(addresses))
+
+    def deliver(self, sent: DataFrame) -> DataFrame:
+        """Relay packets until every address is a destination. Those with a negative address pass untouched."""
+        hop = 1
+        while self.fan_out**hop < self.destinations:
+            hop += 1
+            # Spark spreads a relay over as many tasks as its packets fill.
+            at_relays = sent.hint("rebalance", "address").sortWithinPartitions("address")
+            sent = map_batches(at_relays, partial(self._relay, hop=hop), PACKETS)
+        return sent
+
+    def _relay(self, batches: Batches, hop: int) -> Batches:
+        for batch in batches:
+            passing = batch["address"].to_numpy() < 0
+            yield batch.filter(passing)
+            if records := list(map(self.unpacked, packets_in([batch.filter(~passing)]))):
+                yield self.send(pa.concat_batches(records), hop)
 
 
 def pack(*columns: np.ndarray | bytes) -> bytes:
@@ -53,12 +104,16 @@ def gaps(values: np.ndarray) -> np.ndarray:
     return np.diff(values, prepend=0)
 
 
-def packets_in(batches: Iterable[pa.RecordBatch]) -> Iterable[list[np.ndarray | bytes]]:
+def packets_in(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray | bytes]]:
     """The contents of the column ``packet``, unpacked one at a time."""
     return (unpack(packet) for batch in batches for packet in as_bytes(batch["packet"]))
 
 
-def addressed(key: str, packets: Iterable[tuple[int, bytes]]) -> pa.RecordBatch:
-    """Rows of an integer destination, named ``key``, and a ``packet``."""
-    schema = pa.schema({key: pa.int64(), "packet": pa.binary()})
-    return pa.RecordBatch.from_pylist([{key: destination, "packet": packet} for destination, packet in packets], schema)
+def addressed(packets: Iterable[tuple[int, bytes]]) -> pa.RecordBatch:
+    """Pairs of an address and a packet as ``PACKETS``."""
+    addresses, contents = list(zip(*packets)) or ((), ())
+    return pa.record_batch({
+        "address": pa.array(addresses, pa.int64()),
+        "packet": pa.array(contents, pa.binary()),
+        "sender": np.full(len(contents), xxh64_intdigest(b"".join(contents[:1])) >> 1, np.int64),
+    })

@@ -20,9 +20,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.arrays import groups_of, offsets_of, places_within, runs_of, string_parts, strings_from, sums_by
+from reeltally.llm.arrays import offsets_of, places_within, runs_of, string_parts, strings_from, sums_by
 from reeltally.llm.batches import Batches, gathered, map_batches
-from reeltally.llm.packets import addressed, gaps, pack, packets_in
+from reeltally.llm.packets import PACKETS, Route, addressed, gaps, pack, packets_in
 from reeltally.llm.words import Words
 
 _LABEL_BITS = 62
@@ -55,27 +55,30 @@ class SuffixTrees:
         passages = passages.select(F.col("doc_id").cast("long"), F.col("start").cast("long"), "text")
         # One label for every task that will grow subtrees.
         bounds = passages.sparkSession.sparkContext.broadcast(self.group_bounds(passages))
-        packets = map_batches(passages, partial(self._dealt_leaves, bounds=bounds), "group long, packet binary")
+        route = Route(len(bounds.value) + 1, partial(_group_of, bounds=bounds), _packed, _unpacked)
+        packets = route.deliver(map_batches(passages, partial(self._dealt_leaves, route=route), PACKETS))
 
         def search_group(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
             return _decided_repeats(batches) if key[0].as_py() < 0 else self._repeats_of_group(batches)
 
-        return packets.groupBy("group").applyInArrow(search_group, "doc_id long, start int")
+        return packets.groupBy("address").applyInArrow(search_group, "doc_id long, start int")
 
     def group_bounds(self, passages: DataFrame) -> np.ndarray:
-        """The least label of each group but the first. Each pass lengthens only the prefixes that are overfull."""
+        """The least label of each group but the first. Each pass lengthens only the prefixes that are overfull.
+
+        Lengths are in bits of a label, so that only a few counts are collected for every group.
+        """
         firsts, sizes = [], []
         overfull, length, wanted = np.zeros(1, np.int64), 0, 0
         while len(overfull):
-            fan_out = max(wanted, _PREFIXES_PER_PASS) / len(overfull)
-            longer = min(length + self._symbol_bits * ceil(log2(fan_out) / self._symbol_bits), self._label_bits)
+            longer = min(length + ceil(log2(max(wanted, _PREFIXES_PER_PASS) / len(overfull))), self._label_bits)
             count = partial(self._prefix_counts, parents=overfull, parent_length=length, length=longer)
             counts = map_batches(passages.select("text"), count, "prefix long, leaves long")
             prefixes, leaves = map(np.asarray, counts.groupBy("prefix").sum("leaves").toArrow().columns)
             fits = (leaves <= self.group_leaves) | (longer == self._label_bits)
             firsts.append(prefixes[fits] << (self._label_bits - longer))
             sizes.append(leaves[fits])
-            overfull, length, wanted = prefixes[~fits], longer, 4 * leaves[~fits].sum() / self.group_leaves
+            overfull, length, wanted = prefixes[~fits], longer, 2 * leaves[~fits].sum() / self.group_leaves
         firsts, sizes = sums_by(np.concatenate(firsts), np.concatenate(sizes))
         # Groups are smaller than memory allows where that takes to give every shuffle partition work.
         fair_share = sizes.sum() // (2 * int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))) + 1
@@ -121,7 +124,7 @@ class SuffixTrees:
             leaves["path"] = pa.array((words.data[start:end] for start, end in ranges), pa.binary())
         return pa.record_batch(leaves)
 
-    def _dealt_leaves(self, batches: Batches, bounds: Broadcast) -> Batches:
+    def _dealt_leaves(self, batches: Batches, route: Route) -> Batches:
         """Send each batch's leaves to their groups.
 
         A batch grows a tree of its own first. The repeats in it are decided, and travel past the groups under a
@@ -130,12 +133,10 @@ class SuffixTrees:
         for batch in batches:
             leaves = self._leaves(batch)
             repeated, undecided = self._verdicts(leaves)
-            found, leaves = leaves.select(["doc_id", "start"]).filter(repeated), leaves.filter(undecided)
-            groups = np.searchsorted(bounds.value, leaves["label"].to_numpy(), side="right")
-            yield addressed("group", ((group, _packed(leaves.take(rows))) for group, rows in groups_of(groups)))
-            if found.num_rows:
-                doc_ids, starts = map(np.asarray, found.columns)
-                yield addressed("group", [(-1 - int(doc_ids[0]) % 2**62, pack(gaps(doc_ids), gaps(starts)))])
+            yield route.send(leaves.filter(undecided))
+            if repeated.any():
+                doc_ids, starts = (leaves[name].to_numpy()[repeated] for name in ("doc_id", "start"))
+                yield addressed([(-1 - int(doc_ids[0]) % 2**62, pack(gaps(doc_ids), gaps(starts)))])
 
     def _repeats_of_group(self, batches: Batches) -> Batches:
         held = []
@@ -194,6 +195,10 @@ def maximal_repeats(leaves: DataFrame, depth: int) -> DataFrame:
     )
 
 
+def _group_of(leaves: pa.RecordBatch, bounds: Broadcast) -> np.ndarray:
+    return np.searchsorted(bounds.value, leaves["label"].to_numpy(), side="right")
+
+
 def _packed(leaves: pa.RecordBatch) -> bytes:
     labels, doc_ids, starts = map(np.asarray, leaves.columns[:3])
     path = string_parts(leaves["path"]) if "path" in leaves.column_names else ()

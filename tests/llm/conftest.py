@@ -3,6 +3,7 @@ import os
 import pytest
 from tokenizers import Tokenizer
 
+from reeltally.llm import packets
 from reeltally.llm.tokenizer import ByteBpe
 from tests.support import session_with
 
@@ -17,6 +18,14 @@ def cramped(spark):
     })
 
 
+@pytest.fixture(scope="module")
+def relayed():
+    """Makes packets travel through relays, as they do in a corpus of more than a few gigabytes."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(packets, "FAN_OUT", 7)
+        yield
+
+
 @pytest.fixture(scope="session")
 def samples(sample_data) -> str:
     return str(sample_data / "sf0.01")

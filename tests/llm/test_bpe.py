@@ -17,7 +17,7 @@ FRAGMENTS = [
 ]
 
 
-def test_encoding_equals_the_library_and_decoding_restores_the_text(cramped, tokenizer, library):
+def test_encoding_equals_the_library_and_decoding_restores_the_text(cramped, relayed, tokenizer, library):
     rng = random.Random(4)
     texts = with_scattered_ids([*AWKWARD_TEXTS, *("".join(rng.choices(FRAGMENTS, k=12)) for _ in range(300))])
     encoded = encode(documents(cramped, texts), tokenizer, block_words=200, shard_words=100)

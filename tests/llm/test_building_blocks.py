@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from reeltally.llm import documents as documents_module
 from reeltally.llm.documents import binary_labels, identified, labelled
-from reeltally.llm.packets import gaps, pack, unpack
+from reeltally.llm.packets import PACKETS, Route, gaps, pack, unpack
 from reeltally.llm.stages import settle_in_buckets
 from reeltally.llm.words import Words
 from tests.llm.corpora import documents
@@ -54,3 +54,18 @@ def test_bucketed_rows_are_not_shuffled_again_and_leave_no_table_behind(cramped,
     counts.explain()
     assert "Exchange" not in capsys.readouterr().out
     assert counts.count() == 10 and cramped.catalog.listTables() == []
+
+
+def test_relays_bring_every_record_to_its_destination_in_few_packets(spark):
+    def numbers_of(rows):
+        return rows["id"].to_numpy()
+
+    def unpacked(columns):
+        return pa.record_batch(columns, names=["id"])
+
+    route = Route(500, lambda rows: numbers_of(rows) % 500, lambda rows: pack(numbers_of(rows)), unpacked, fan_out=10)
+    sent = spark.range(8000, numPartitions=16).mapInArrow(lambda batches: map(route.send, batches), PACKETS)
+    delivered = route.deliver(sent).collect()
+    arrived = sorted((number, row.address) for row in delivered for number in unpack(row.packet)[0].tolist())
+    assert arrived == [(number, number % 500) for number in range(8000)]
+    assert len(delivered) <= 1000, "sent directly, each record would be a packet"

@@ -56,7 +56,7 @@ def plain(trusted):
 
 
 @pytest.fixture(scope="module")
-def model(cramped, trusted):
+def model(cramped, relayed, trusted):
     return train_trigram_model(documents(cramped, enumerate(trusted)), shard_words=100)
 
 

@@ -25,7 +25,7 @@ def spans_window_by_window(texts: dict[int, str | None], length: int) -> dict[in
 
 
 @pytest.mark.parametrize("length, tree_bytes", [(2, 20_000), (5, 10**8), (13, 20_000), (70, 100_000)])
-def test_the_trees_find_what_comparing_all_windows_finds(cramped, length, tree_bytes):
+def test_the_trees_find_what_comparing_all_windows_finds(cramped, relayed, length, tree_bytes):
     rng = random.Random(length)
     source = prose(rng, 400).split()
 
