@@ -52,6 +52,14 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     return usable.groupBy("doc_id").agg((F.max(column) == 1).alias("label"))
 
 
+def growing(rows: DataFrame) -> DataFrame:
+    """Rows that grow with the corpus, marked so that no join broadcasts them.
+
+    Spark would judge them by their files, and ids and positions take twenty times as much in memory as there.
+    """
+    return rows.hint("merge")
+
+
 def edited(documents: DataFrame, edits: DataFrame, apply: Callable[[Column], dict[str, Column]]) -> DataFrame:
     """The documents with the columns that ``apply`` makes of their ``edit``, which is null if they have none.
 
@@ -62,7 +70,7 @@ def edited(documents: DataFrame, edits: DataFrame, apply: Callable[[Column], dic
     while name in taken:
         name += "_"
     nested = edits.select(F.struct("doc_id", "edit").alias(name))
-    joined = documents.join(nested, F.col("doc_id") == F.col(name)["doc_id"], "left")
+    joined = documents.join(growing(nested), F.col("doc_id") == F.col(name)["doc_id"], "left")
     result = joined.withColumns(apply(F.col(name)["edit"])).drop(name)
     return result.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in taken else result
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from reeltally.llm.batches import Batches, gathered, map_batches, per_text
-from reeltally.llm.documents import identified
+from reeltally.llm.documents import growing, identified
 from reeltally.llm.stages import settle, settle_last
 from reeltally.toolkit.graph import connected_components
 from reeltally.toolkit.keyed import skew_join
@@ -61,7 +61,7 @@ def drop_near_duplicates(
     documents = identified(documents)
     later = _groups(documents, shingle_words, max_distance, block_size).where("doc_id != component_id")
     rows = documents.select("doc_id", F.struct("*").alias("row"))
-    return rows.join(settle(later.select("doc_id"), "duplicates"), "doc_id", "left_anti").select("row.*")
+    return rows.join(growing(settle(later.select("doc_id"), "duplicates")), "doc_id", "left_anti").select("row.*")
 
 
 def near_links(fingerprints: DataFrame, max_distance: int, block_size: int) -> DataFrame:

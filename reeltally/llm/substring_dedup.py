@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.documents import BLANKS, WORD, bound, edited, identified, words_of
+from reeltally.llm.documents import BLANKS, WORD, bound, edited, growing, identified, words_of
 from reeltally.llm.stages import settle, settle_last
 from reeltally.llm.suffix_trees import SuffixTrees, maximal_repeats
 from reeltally.toolkit.keyed import skew_join
@@ -47,7 +47,8 @@ def _spans(documents: DataFrame, min_words: int, tree_bytes: int) -> DataFrame:
 
     def search() -> DataFrame:
         suspects = settle(maximal_repeats(coarse.repeats(texts.withColumn("start", F.lit(0))), min_words), "suspects")
-        passages = texts.join(suspects, "doc_id").select("doc_id", F.inline(bound(words_of(F.col("text")), _passages)))
+        suspected = texts.join(growing(suspects), "doc_id")
+        passages = suspected.select("doc_id", F.inline(bound(words_of(F.col("text")), _passages)))
         passages = settle(_with_copies_marked(settle(passages, "passages")), "passages")
         # The leaves of a copy would all hang beside those of its original, and a few of them cover it.
         covering = f"explode(array_append(sequence(start, end - {min_words}, {min_words}), end - {min_words}))"
