@@ -2,9 +2,10 @@ import pytest
 
 from reeltally.cli import main
 from reeltally.operators.tagging import with_labels
-from reeltally.schemas import REEL_STATS, REELS, VOCABULARY
+from reeltally.schemas import CHANNELS, REEL_STATS, REELS, VOCABULARY
+from reeltally.sources.database import Database
 from reeltally.sources.store import Store
-from reeltally.sources.tables import read_tables
+from reeltally.sources.tables import read_table, read_tables
 from reeltally.sources.vocabulary import read_vocabulary_files, vocabulary_rules
 from tests.generated import STORED_DATES, WAITING_DATES
 from tests.naive import assert_store_equals, naive_load
@@ -45,3 +46,13 @@ def test_a_drafted_vocabulary_keeps_the_rules_and_labels_more_reels(spark, sampl
     assert rows_of(draft)[: current.count()] == rows_of(current)
     before, after = (with_labels(reels, rules).where("cartoon = 'none'").count() for rules in (current, draft))
     assert after < 0.75 * before
+
+
+def test_the_registry_may_be_a_database_table_with_other_names(spark, dirty_folder, tmp_path):
+    with Database.in_process(spark) as database:
+        database.create("stations", read_table(spark, dirty_folder, CHANNELS).withColumnRenamed("url", "address"))
+        names = 'names = { channels = "stations", "channels.url" = "address" }'
+        (tmp_path / "db.toml").write_text(f'url = "{database.url}"\nconnections = 2\n{names}')
+        main(["collect", str(tmp_path / "one"), "--tables", dirty_folder, "--registry", str(tmp_path / "db.toml")])
+    main(["collect", str(tmp_path / "other"), "--tables", dirty_folder])
+    assert (tmp_path / "one/manifest.csv").read_bytes() == (tmp_path / "other/manifest.csv").read_bytes()

@@ -95,7 +95,7 @@ def test_merging_ids_replaces_only_the_split_reels_and_only_once(dirty, store):
     split_ids = {"r1", "r1&t=5"}
     for table, merged in migrations.merge_reel_ids(store).items():
         untouched = [row for row in dirty.rows[table.name] if row[0] not in split_ids]
-        assert {reel_id for (reel_id,) in rows_of(merged, "reel_id")} == {"r1"}
+        assert set(rows_of(merged, "reel_id")) == {("r1",) for row in dirty.rows[table.name] if row[0] in split_ids}
         assert rows_of(store.read(table)) == in_order([*untouched, *merged.collect()])
     assert all(merged.isEmpty() for merged in migrations.merge_reel_ids(store).values())
 
