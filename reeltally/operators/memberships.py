@@ -20,6 +20,9 @@ from reeltally.toolkit.scratch import materialize
 PAIR = ("reel_id", "channel_id")
 _FILE = ("channel_id", "run_date", "file_seq")
 
+# A mask has a bit for each of this many files, and one more for the file after them.
+_FILES_PER_MASK = 63
+
 # The table as a merge writes it: each row says whether that merge added it, and whether it closed it.
 MERGED_MEMBERSHIPS = CHANNEL_REELS.with_fields(added=BOOLEAN, closed=BOOLEAN)
 
@@ -168,6 +171,7 @@ def _files(listings: DataFrame) -> DataFrame:
         "previous.run_date as previous_date",
         "previous.file_seq as previous_seq",
         "next.run_date as next_date",
+        "next is null as is_last",
     )
     return materialize(files, "channel-files")
 
@@ -179,29 +183,52 @@ def _stretches(listings: DataFrame, files: DataFrame) -> DataFrame:
     miss the reel afterwards reach from the date ``missed_on`` to the place ``missed_until``; the first
     is null if there are none, the second if they never end.
     """
-    once_per_file = listings.groupBy("reel_id", *_FILE).agg(F.min("date_add").alias("date_add"))
-    same_pair = Window.partitionBy(*PAIR)
-    in_turn = same_pair.orderBy("stretch")
-    from_first_file = ("run_date", "file_seq", "previous_date", "previous_seq")
+    in_turn = Window.partitionBy(*PAIR).orderBy("file_no")
     file_before = F.expr("struct(previous_date as run_date, previous_seq as file_seq)")
-    return (
-        skew_join(once_per_file, files, _FILE)
-        # The number of the channel's files so far that lack the reel is constant along a stretch.
-        .withColumn("stretch", F.col("file_no") - F.row_number().over(same_pair.orderBy("file_no")))
-        .groupBy(*PAIR, "stretch")
+    turns = _turns(listings, files).withColumns({
+        "interval_no": F.count_if("is_listed").over(in_turn),
+        "files": F.coalesce(F.lead("file_no").over(in_turn), F.col("last_no") + 1) - F.col("file_no"),
+        "missed_on": F.lead("run_date").over(in_turn),
+        "missed_until": F.lead(file_before, 2).over(in_turn),
+    })
+    return turns.where("is_listed").selectExpr(
+        *PAIR,
+        "interval_no",
+        "coalesce(run_date, date_add, if(files > 1, next_date, null)) as date_add",
+        "files",
+        "if(run_date is null, null, struct(run_date, file_seq)) as added_by",
+        "missed_on",
+        "missed_until",
+    )
+
+
+def _turns(listings: DataFrame, files: DataFrame) -> DataFrame:
+    """The files with which a channel starts or stops listing a reel, and the ``last_no`` of any file that lists it.
+
+    One aggregate drops repeated listings and packs the others into bit masks. Only the places where a mask's bits
+    change are sorted, which is one row for a reel that stays, however many files list it.
+    """
+    bit = f"int(file_no % {_FILES_PER_MASK})"
+    masks = (
+        skew_join(listings, files.select(*_FILE, "file_no", "is_last"), _FILE)
+        .groupBy(*PAIR, F.expr(f"file_no - {bit} as first_no"))
         .agg(
-            *[F.min_by(name, "file_no").alias(name) for name in from_first_file],
-            F.expr("coalesce(min(date_add), min(run_date)) as date_add"),
-            F.max_by("next_date", "file_no").alias("missed_on"),
-            F.count("*").alias("files"),
-        )
-        .select(
-            *PAIR,
-            F.row_number().over(in_turn).cast("long").alias("interval_no"),
-            "date_add",
-            "files",
-            F.expr("if(run_date is null, null, struct(run_date, file_seq)) as added_by"),
-            "missed_on",
-            F.lead(file_before).over(in_turn).alias("missed_until"),
+            F.expr(f"bit_or(shiftleft(1L, {bit})) as listed"),
+            F.max("file_no").alias("last_no"),
+            F.max("is_last").alias("never_stops"),
+            F.min("date_add").alias("date_add"),
         )
     )
+    places = "sequence(0, int(last_no - first_no) + if(never_stops, 0, 1))"
+    changed = F.expr(f"explode(filter({places}, place -> getbit(listed ^ shiftleft(listed, 1), place) = 1))")
+    changes = masks.withColumn("place", changed).selectExpr(
+        *PAIR, "first_no + place as file_no", "getbit(listed, place) = 1 as is_listed", "last_no", "date_add"
+    )
+    same_pair = Window.partitionBy(*PAIR)
+    # A stretch that goes on into the next mask seems to stop and to start again with the same file.
+    is_turn = F.count("*").over(same_pair.orderBy("file_no").rangeBetween(0, 0)) == 1
+    return (
+        skew_join(changes, files, ["channel_id", "file_no"])
+        .withColumns({"is_turn": is_turn, "last_no": F.max("last_no").over(same_pair)})
+        .where("is_turn")
+    )

@@ -1,14 +1,16 @@
 """The general building blocks, against brute force."""
 
 import random
-from itertools import accumulate, pairwise, product
+from datetime import timedelta
+from itertools import accumulate, groupby, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally.operators.memberships import membership_intervals
 from reeltally.operators.sightings import in_channel_order
 from reeltally.reports.channels import overlap
-from reeltally.schemas import CHANNEL_REELS, LOAD_INPUT, LONG, TEXT, Table, fields
+from reeltally.schemas import CHANNEL_REELS, DATE, LOAD_INPUT, LONG, TEXT, Table, fields
 from reeltally.sources.tables import read_table
 from reeltally.toolkit.graph import connected_components
 from reeltally.toolkit.keyed import diff_by_key
@@ -46,6 +48,27 @@ def test_a_channels_files_are_linked_across_runs_and_gaps_in_their_numbers(spark
     assert rows_of(in_channel_order(frame(spark, LOAD_INPUT, rows))) == [*expected, ("B", march(1), 4, 1, None, None)]
 
 
+@pytest.mark.parametrize("files", [62, 63, 200])
+def test_membership_intervals_may_start_and_end_at_any_file_of_a_long_history(spark, files):
+    days, chance = [march(1) + timedelta(days=number) for number in range(files)], random.Random(files)
+    histories = {"always": [True] * files}
+    for place in range(files):
+        histories[f"only {place}"] = [number == place for number in range(files)]
+        histories[f"all but {place}"] = [number != place for number in range(files)]
+        histories[f"random {place}"] = [chance.random() < place / files for _ in days]
+
+    expected = []
+    for reel, history in histories.items():
+        stretches = [list(numbers) for listed, numbers in groupby(range(files), history.__getitem__) if listed]
+        expected += (
+            (reel, "A", interval_no, days[numbers[0]], [*days, None][numbers[-1] + 1], len(numbers))
+            for interval_no, numbers in enumerate(stretches, 1)
+        )
+    table = Table("sightings", fields(reel_id=TEXT, channel_id=TEXT, run_date=DATE, file_seq=LONG))
+    rows = [(reel, "A", day, seq) for reel in histories for seq, day in enumerate(days) if histories[reel][seq]]
+    assert rows_of(membership_intervals(frame(spark, table, rows + rows[::7]))) == sorted(expected)
+
+
 def test_words_share_a_pattern_exactly_when_they_are_one_edit_apart(spark):
     every_word = [("".join(letters),) for size in range(1, 5) for letters in product("aж𐐨", repeat=size)]
     one, other = (frame(spark, Table("words", fields(**{name: TEXT})), every_word) for name in ("one", "other"))
