@@ -13,15 +13,15 @@ which a last level of branching compares.
 from dataclasses import dataclass
 from functools import partial
 from math import ceil, log2
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.arrays import offsets_of, places_within, runs_of, string_parts, strings_from, sums_by
-from reeltally.llm.batches import Batches, gathered, map_batches
+from reeltally.llm.arrays import offsets_of, places_within, runs_of, scrambled, string_parts, strings_from, sums_by
+from reeltally.llm.batches import Batches, Shared, gathered, map_batches
 from reeltally.llm.packets import PACKETS, Route, addressed, gaps, pack, packets_in
 from reeltally.llm.words import Words
 
@@ -34,17 +34,35 @@ _EDGE_BITS = 32
 _PREFIXES_PER_PASS = 4096
 
 
+class Groups(NamedTuple):
+    """Ranges of prefixes. ``bounds`` has the least label of each but the first, ``counts`` the groups that each fills.
+
+    A range that fills several groups deals its labels among them. Equal labels stay together, and so do all repeats.
+    """
+
+    bounds: np.ndarray
+    counts: np.ndarray
+
+    def of(self, labels: np.ndarray) -> np.ndarray:
+        ranges = np.searchsorted(self.bounds, labels, side="right")
+        return offsets_of(self.counts)[ranges] + scrambled(labels).view(np.int64) % self.counts[ranges]
+
+
 @dataclass(frozen=True)
 class SuffixTrees:
     """A search for runs of ``depth`` words. A task holds up to twice ``group_leaves`` suffixes.
 
     An ``exact`` search finds the runs that a document with a smaller id has too. Otherwise it finds all that any
     other document may have, first occurrences included, which is everything that an exact search needs to see.
+
+    Prefixes stop growing once ``most_prefixes`` have been counted. That keeps what is collected and broadcast under
+    48 bytes times that number, or 13 MB, for a corpus of any size.
     """
 
     depth: int
     group_leaves: int
     exact: bool
+    most_prefixes: int = 1 << 18
 
     def repeats(self, passages: DataFrame) -> DataFrame:
         """``doc_id`` and ``start`` of the leaves that are repeats. ``maximal_repeats`` lines them up.
@@ -53,9 +71,8 @@ class SuffixTrees:
         For an exact search, single spaces must separate its words.
         """
         passages = passages.select(F.col("doc_id").cast("long"), F.col("start").cast("long"), "text")
-        # One label for every task that will grow subtrees.
-        bounds = passages.sparkSession.sparkContext.broadcast(self.group_bounds(passages))
-        route = Route(len(bounds.value) + 1, partial(_group_of, bounds=bounds), _packed, _unpacked)
+        groups = Shared(passages.sparkSession, self.groups(passages))
+        route = Route(int(groups.value.counts.sum()), partial(_group_of, groups=groups), _packed, _unpacked)
         packets = route.deliver(map_batches(passages, partial(self._dealt_leaves, route=route), PACKETS))
 
         def search_group(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
@@ -63,27 +80,31 @@ class SuffixTrees:
 
         return packets.groupBy("address").applyInArrow(search_group, "doc_id long, start int")
 
-    def group_bounds(self, passages: DataFrame) -> np.ndarray:
-        """The least label of each group but the first. Each pass lengthens only the prefixes that are overfull.
+    def groups(self, passages: DataFrame) -> Groups:
+        """Divide the suffixes into groups that fit a task. Each pass lengthens only the prefixes that are overfull.
 
         Lengths are in bits of a label, so that only a few counts are collected for every group.
         """
         firsts, sizes = [], []
-        overfull, length, wanted = np.zeros(1, np.int64), 0, 0
+        overfull, length, wanted, counted = np.zeros(1, np.int64), 0, 0, 0
         while len(overfull):
-            longer = min(length + ceil(log2(max(wanted, _PREFIXES_PER_PASS) / len(overfull))), self._label_bits)
+            wanted = min(max(wanted, _PREFIXES_PER_PASS), self.most_prefixes)
+            longer = min(length + ceil(log2(wanted / len(overfull))), self._label_bits)
             count = partial(self._prefix_counts, parents=overfull, parent_length=length, length=longer)
             counts = map_batches(passages.select("text"), count, "prefix long, leaves long")
             prefixes, leaves = map(np.asarray, counts.groupBy("prefix").sum("leaves").toArrow().columns)
-            fits = (leaves <= self.group_leaves) | (longer == self._label_bits)
+            counted += len(prefixes)
+            fits = (leaves <= self.group_leaves) | (longer == self._label_bits or counted >= self.most_prefixes)
             firsts.append(prefixes[fits] << (self._label_bits - longer))
             sizes.append(leaves[fits])
             overfull, length, wanted = prefixes[~fits], longer, 2 * leaves[~fits].sum() / self.group_leaves
         firsts, sizes = sums_by(np.concatenate(firsts), np.concatenate(sizes))
         # Groups are smaller than memory allows where that takes to give every shuffle partition work.
         fair_share = sizes.sum() // (2 * int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))) + 1
-        group_starts, _ = runs_of(offsets_of(sizes)[:-1] // min(self.group_leaves, fair_share))
-        return firsts[group_starts[1:]]
+        before = offsets_of(sizes)
+        cuts = runs_of(before[:-1] // min(self.group_leaves, fair_share))[0][1:]
+        range_sizes = np.diff(before[cuts], prepend=0, append=before[-1])
+        return Groups(firsts[cuts], np.maximum(range_sizes // self.group_leaves, 1))
 
     @property
     def _symbol_bits(self) -> int:
@@ -195,8 +216,8 @@ def maximal_repeats(leaves: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _group_of(leaves: pa.RecordBatch, bounds: Broadcast) -> np.ndarray:
-    return np.searchsorted(bounds.value, leaves["label"].to_numpy(), side="right")
+def _group_of(leaves: pa.RecordBatch, groups: Shared[Groups]) -> np.ndarray:
+    return groups.value.of(leaves["label"].to_numpy())
 
 
 def _packed(leaves: pa.RecordBatch) -> bytes:

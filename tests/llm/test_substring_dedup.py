@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from reeltally.llm import queries, sql
 from reeltally.llm.substring_dedup import drop_repeated_passages, repeated_spans
-from reeltally.llm.suffix_trees import SuffixTrees
+from reeltally.llm.suffix_trees import SuffixTrees, maximal_repeats
 from tests.llm.corpora import AWKWARD_TEXTS, by_id, documents, prose, with_scattered_ids
 from tests.support import assert_same_rows, duckdb_over
 
@@ -54,7 +54,19 @@ def test_prefixes_grow_until_the_groups_fit(spark):
     texts = {number: " ".join(str(rng.random()) for _ in range(1012)) for number in range(100)}
     passages = documents(spark, texts).withColumn("start", F.lit(0))
     # The 100,000 suffixes need more groups than the first pass has prefixes.
-    assert 9000 < len(SuffixTrees(depth=13, group_leaves=10, exact=False).group_bounds(passages)) <= 10_000
+    assert 9000 < len(SuffixTrees(depth=13, group_leaves=10, exact=False).groups(passages).bounds) <= 10_000
+
+
+def test_a_corpus_with_more_groups_than_prefixes_keeps_small_groups_and_all_repeats(spark):
+    rng = random.Random(13)
+    shared = prose(rng, 30)
+    texts = {number: f"{prose(rng, 200)} {shared} {prose(rng, 20)}" for number in range(40)}
+    passages = documents(spark, texts).withColumn("start", F.lit(0))
+    trees = SuffixTrees(depth=13, group_leaves=50, exact=True, most_prefixes=4)
+    groups = trees.groups(passages)
+    assert len(groups.counts) <= 4
+    assert groups.counts.sum() > 40 * 200 / 50
+    assert by_id(maximal_repeats(trees.repeats(passages), 13), "spans") == spans_window_by_window(texts, 13)
 
 
 def test_the_query_matches_its_sql(spark, samples):
