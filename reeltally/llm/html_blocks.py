@@ -34,6 +34,7 @@ _ARTICLE_NAME = re.compile(r"(article|entry|post|story)[-_]?(body|content|text)"
 # Classes such as has-sidebar or tag-social describe an element's contents, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(category|has|no|tag|with|without)[-_]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 
 
 @dataclass(eq=False, repr=False)
@@ -107,7 +108,7 @@ class _BlockReader(HTMLParser):
             self.handle_endtag("a")
         while tag in _BLOCKS and self._open.block.tag in {"p", *_ENDED_BY.get(tag, ())}:
             self.handle_endtag(self._open.block.tag)
-        self._open = _element(tag, {name: (value or "").lower() for name, value in attrs}, self._open)
+        self._open = _element(tag, {name: _plain(name, value or "") for name, value in attrs}, self._open)
         self._open_tags[tag] += 1
         self.elements.append(self._open)
 
@@ -143,6 +144,11 @@ def _block(element: Element, parts: list[tuple[str, Element]]) -> Block | None:
     return Block(text, linked / len(text), element) if text else None
 
 
+def _plain(attribute: str, value: str) -> str:
+    """A value in lower case. Names such as cookieBanner keep their words apart."""
+    return (_CAMEL_HUMP.sub("-", value) if attribute in ("class", "id") else value).lower()
+
+
 def _element(tag: str, attributes: dict[str, str], parent: Element) -> Element:
     element = Element(tag, parent, furniture=tag in _FURNITURE, in_main=tag == "main", holds_headline=tag == "h1")
     element.block = element if tag in _BLOCKS or tag in _WITHOUT_PROSE else parent.block

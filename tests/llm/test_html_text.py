@@ -40,6 +40,7 @@ def test_blocks_without_telling_markup_are_judged_by_their_text_and_their_neighb
     '<div class="x AD_slot2">{}</div>', '<div role="navigation">{}</div>', "<script>'</p>{}'</script>",
     "<style>{}</style>", "<!-- <p>{} -->", "<p hidden>{}</p>", '<div style="display: none"><p>{}</p></div>',
     "<noscript><p>{}</p></noscript>", "<select><option>{}</select>", '<span class="advert">{}</span>',
+    '<div class="cookieBanner">{}</div>', '<ol id="readerComments"><li>{}</ol>',
 ])
 @pytest.mark.parametrize("frame", ["{}", "<article>{}</article>"])
 def test_furniture_goes_even_if_it_reads_like_prose(furniture, frame):
@@ -52,6 +53,7 @@ def test_furniture_goes_even_if_it_reads_like_prose(furniture, frame):
     (f"<form><nav>x</nav><main><p>{PROSE}</p></main></form>", [PROSE]),
     (f'<body class="sidebar"><div class="sidebar-left"><h1>Flood</h1><p>{PROSE}</div>', ["Flood", PROSE]),
     (f'<div class="entry-content">Text.</div><div>{OTHER}</div>', ["Text."]),
+    (f'<div class="postBody hasComments">Text.</div><div>{OTHER}</div>', ["Text."]),
     ("<article>a&amp;b &lt;i&gt;&#x416;&nbsp;\n\tun<b>brok</b>en &amp;lt; &am", ["a&b <i>Ж unbroken &lt; &am"]),
     ("<article>a<br>b<br> <br>c<ul><li>d<li>e</ul><table><tr><td>f<td>g</table>", ["a b", "c", "d", "e", "f", "g"]),
     ('<article><p title="a>b"><b>a<p>b</i></div> < c<![odd]></p><p>d<a href="cut', ["a", "b < c", "d"]),
@@ -61,7 +63,7 @@ def test_furniture_goes_even_if_it_reads_like_prose(furniture, frame):
     (f"<article><h1>Flood</h1><article>{OTHER}</article></article><article>{OTHER}</article>", ["Flood"]),
     ('<h1>Site</h1><h1>Flood</h1><p>By Ann</p><div class="post_body">Text.</div>', ["Flood", "Text."]),
     (f"<div><p>{PROSE}<aside>x</aside><p>A.<aside>x</aside><p>B.</div>{MENU}", [PROSE, "A.", "B."]),
-], ids=range(14))
+], ids=range(15))
 def test_marked_articles_and_broken_markup(page, expected):
     assert main_text(page) == "\n".join(expected)
 
