@@ -80,15 +80,15 @@ def decode(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
 
     Null and unknown ids stand for nothing, a null list gives the empty text, and bytes that are not UTF-8 become
     U+FFFD. A column ``text`` is replaced and all others are kept. The vocabulary's size is fixed by its file, so it
-    is broadcast: the tokens then stay in their order, and nothing is shuffled.
+    is broadcast: a row's ids then stay together, and nothing is shuffled. An id that a row repeats is joined once.
     """
     pieces = F.broadcast(encoded.sparkSession.createDataFrame(tokenizer.pieces()))
-    row = F.struct("*").withField("text", F.lit("")).dropFields("ids")
-    tokens = encoded.select(row.alias("row"), "ids").select("row", F.posexplode_outer("ids").alias("position", "id"))
-    joined = tokens.join(pieces, "id", "left").selectExpr("if(nvl(position, 0) = 0, row, null) as row", "piece")
+    rows = encoded.select(F.struct("*").withField("ids", F.col("ids")).withField("text", F.lit(False)).alias("row"))
+    used = rows.select("row", F.posexplode_outer(F.array_distinct("row.ids")).alias("place", "id"))
+    joined = used.join(pieces, "id", "left").selectExpr("if(nvl(place, 0) = 0, row, null) as row", "id", "piece")
     schema = StructType([joined.schema["row"]]).add("text", StringType())
-    texts = map_batches(joined, _concatenated, schema)
-    return texts.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    texts = map_batches(joined, _decoded, schema)
+    return texts.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*").drop("ids")
 
 
 def id_bytes(lists: pa.ListArray) -> list[memoryview]:
@@ -198,23 +198,22 @@ def _documents_of_block(doc_ids: pa.Array, positions: bytes, ids_by_slot: pa.Lis
         yield pa.record_batch({"doc_id": doc_ids.slice(first, count), "ids": ids})
 
 
-def _concatenated(batches: Batches) -> Batches:
-    """Join the pieces from each token that carries a row up to the next such token, across batches."""
-    def finished(count: int) -> pa.RecordBatch:
-        texts = [b"".join(parts).decode(errors="replace") for parts in pending[:count]]
-        return pa.record_batch({"row": rows[:count], "text": pa.array(texts, pa.string())})
-
-    rows, pending = None, []
+def _decoded(batches: Batches) -> Batches:
+    """A row's pieces reach from the one that carries the row up to the next such piece, across batches."""
+    pending = []
     for batch in batches:
-        lengths, data = string_parts(batch["piece"].fill_null(b""))
-        firsts = pc.indices_nonzero(batch["row"].is_valid())
-        cuts = [*offsets_of(lengths)[firsts.to_numpy()].tolist(), len(data)]
-        if pending:
-            pending[-1].append(data[:cuts[0]])
-        rows = pa.concat_arrays(([rows] if pending else []) + [batch["row"].take(firsts)])
-        pending += ([data[start:end]] for start, end in pairwise(cuts))
-        if len(pending) > 1:
-            yield finished(len(pending) - 1)
-            rows, pending = rows[-1:], pending[-1:]
+        firsts = pc.indices_nonzero(batch["row"].is_valid()).to_pylist()
+        if firsts:
+            yield _spelled_out(pa.concat_batches([*pending, batch[:firsts[-1]]]))
+            pending, batch = [], batch[firsts[-1]:]
+        pending.append(batch)
     if pending:
-        yield finished(1)
+        yield _spelled_out(pa.concat_batches(pending))
+
+
+def _spelled_out(joined: pa.RecordBatch) -> pa.RecordBatch:
+    rows = joined["row"].drop_null()
+    ids = rows.field("ids")
+    pieces = joined["piece"].take(pc.index_in(ids.flatten(), joined["id"])).fill_null(b"")
+    texts = as_bytes(pc.binary_join(lists_from(ids.value_lengths().fill_null(0).to_numpy(), pieces), b""))
+    return pa.record_batch({"row": rows, "text": pa.array([text.decode(errors="replace") for text in texts], "string")})
