@@ -17,6 +17,7 @@ from reeltally.llm.arrays import lists_from, offsets_of, places_within
 from reeltally.llm.batches import map_batches
 from reeltally.llm.bpe import TokenStep, id_bytes
 from reeltally.llm.stages import settle
+from reeltally.toolkit.keyed import skew_join
 
 
 def cutting(capacity: int = 2048, end_id: int = 0, keep_ids: bool = True) -> TokenStep:
@@ -68,10 +69,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 100
     rows = settle(numbered, "pieces")
     shards = max(ceil(rows.count() / shard_pieces), 1)
     lengths = rows.selectExpr("row", "columns.doc_id", "columns.piece", "bigint(columns.length) as length")
-    # Rows without an id may be many, and are dealt by their place in the table.
-    dealt = lengths.withColumn("shard", F.expr(f"pmod(xxhash64(nvl(doc_id, row), piece), {shards})"))
-    schema = "row long, sequence_id long, offset long"
-    places = dealt.groupBy("shard").applyInArrow(lambda shard: _packed_shard(shard, capacity, shards), schema)
+    by_shard, schema = _dealt(lengths, shards).groupBy("shard"), "row long, sequence_id long, offset long"
+    places = by_shard.applyInArrow(lambda shard: _packed_shard(shard, capacity, shards), schema)
     return rows.join(places, "row").select("columns.*", "sequence_id", "offset")
 
 
@@ -128,6 +127,17 @@ def best_fit(lengths: Iterable[int], capacity: int) -> Iterator[tuple[int, int]]
         yield number, capacity - room
 
 
+def _dealt(lengths: DataFrame, shards: int) -> DataFrame:
+    """Add a ``shard`` that follows from a piece's id and number, so that the table's layout does not change it.
+
+    Any number of rows may share those two, or lack an id. Such rows are dealt by their place in the table.
+    """
+    keyed = lengths.withColumn("key", F.xxhash64("doc_id", "piece"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
+    lot = F.when(F.col("rows").isNull(), F.col("key")).otherwise(F.xxhash64("row"))
+    return skew_join(keyed, shared, ["key"], "left").withColumn("shard", F.pmod(lot, F.lit(shards))).drop("key", "rows")
+
+
 def _packed_shard(pieces: pa.Table, capacity: int, shards: int) -> pa.Table:
     pieces = pieces.sort_by([("length", "descending"), *((name, "ascending") for name in ("doc_id", "piece", "row"))])
     numbers, offsets = np.array(list(best_fit(pieces["length"].to_pylist(), capacity))).T

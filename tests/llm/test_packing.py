@@ -1,7 +1,7 @@
 import random
 import struct
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -68,6 +68,21 @@ def test_shards_cost_about_a_sequence_each(cramped):
     assert len(places) == len(rows) and count_gapless_sequences(places, 64) <= in_one_go + 8
 
 
+@pytest.mark.parametrize("crowded_id", [7, None])
+def test_rows_that_share_an_id_are_spread_over_all_shards(cramped, crowded_id):
+    rows = [(crowded_id if number % 3 == 0 else number, 0, 64) for number in range(3000)]
+    pieces = cramped.createDataFrame(rows, "doc_id long, piece int, length int")
+    sequences = rows_of(pack_pieces(pieces, capacity=64, shard_pieces=300), "sequence_id")
+    assert len(set(sequences)) == len(rows)
+    assert max(Counter(sequence % 10 for (sequence,) in sequences).values()) < 400
+
+
+def test_the_layout_of_the_table_does_not_change_the_sequences(cramped):
+    pieces = cramped.range(600).selectExpr("id as doc_id", "0 as piece", "pmod(hash(id), 64) + 1 as length")
+    one, other = (rows_of(pack_pieces(pieces.repartition(parts), 64, shard_pieces=100)) for parts in (1, 5))
+    assert one == other
+
+
 def test_the_query_places_every_token_once_and_wastes_little(spark, samples, library):
     expected = []
     for row in pq.read_table(f"{samples}/documents.parquet").to_pylist():
