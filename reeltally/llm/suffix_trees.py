@@ -73,7 +73,9 @@ class SuffixTrees:
         passages = passages.select(F.col("doc_id").cast("long"), F.col("start").cast("long"), "text")
         groups = Shared(passages.sparkSession, self.groups(passages))
         route = Route(int(groups.value.counts.sum()), partial(_group_of, groups=groups), _packed, _unpacked)
-        packets = route.deliver(map_batches(passages, partial(self._dealt_leaves, route=route), PACKETS))
+        # Where a leaf goes depends on its batch, so a task that runs again must form the same batches.
+        in_order = passages.sortWithinPartitions("doc_id", "start")
+        packets = route.deliver(map_batches(in_order, partial(self._dealt_leaves, route=route), PACKETS))
 
         def search_group(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
             return _decided_repeats(batches) if key[0].as_py() < 0 else self._repeats_of_group(batches)
