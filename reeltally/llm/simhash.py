@@ -65,7 +65,11 @@ def drop_near_duplicates(
 
 
 def near_links(fingerprints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
-    """Links ``a``, ``b`` among the distinct ``node``, ``fingerprint`` rows that connect all that are near."""
+    """Links ``a``, ``b`` among the distinct ``node``, ``fingerprint`` rows that connect all that are near.
+
+    Which links a task keeps depends on the order of its rows, and parts of two attempts need not connect anything.
+    The tasks therefore store their links, each all or none, before any are shuffled.
+    """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be from 0 to 63")
     blocks = settle(_blocks(fingerprints, max_distance // 2 + 1, block_size), "blocks")
@@ -74,7 +78,7 @@ def near_links(fingerprints: DataFrame, max_distance: int, block_size: int) -> D
         members = blocks.select("low_bit", F.col("block").alias(side), F.col("members").alias(f"members_{side}"))
         tiles = tiles.join(members, ["low_bit", side])
     verify = partial(_verified_links, max_distance=max_distance)
-    return map_batches(tiles.select("members_a", "members_b"), verify, "a long, b long")
+    return settle(map_batches(tiles.select("members_a", "members_b"), verify, "a long, b long"), "links")
 
 
 def _groups(documents: DataFrame, shingle_words: int, max_distance: int, block_size: int) -> DataFrame:
