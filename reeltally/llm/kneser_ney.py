@@ -10,6 +10,7 @@ are broadcast, have a fixed greatest size. No word or n-gram is pruned. Two boun
 follows it.
 """
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -35,6 +36,11 @@ _SLOTS = (1 << _WORD_BITS) - _FIRST_WORD
 # Surprisals are added as whole multiples of this many nats, so that the order of adding changes nothing.
 _NATS_PER_UNIT = 2.0**-24
 
+_SUMS = ["doc_id", "predictions", "units"]
+
+# How many counts or partial sums a task gathers before it adds them up.
+_RECORDS_AT_ONCE = 1 << 20
+
 
 class Lexicon(NamedTuple):
     """The words of the training text, numbered by falling frequency, and the shards that they fill in that order."""
@@ -102,16 +108,21 @@ class TrigramModel:
         ranges = pa.table({"shard": shards, "first": first_tasks[shards], "last": first_tasks[shards + 1] - 1})
         tasks = spark.createDataFrame(ranges).selectExpr("shard", "explode(sequence(first, last)) as address")
 
+        task_of = partial(_task_of, lexicon=lexicon, first_tasks=first_tasks)
+        per_turn = max(-(-int(first_tasks[-1]) // passes), 1)
+        route = Route(per_turn, task_of, _packed_requests, _unpacked_requests)
+        homeward = Route(per_turn, partial(_home_of, homes=per_turn), _packed_sums, _unpacked_sums)
+
         def answer(requests: pa.Table, counts: pa.Table) -> pa.Table:
-            return _answers(requests, counts, lexicon.value, smoothing.value)
+            return _answers(requests, counts, lexicon.value, smoothing.value, homeward)
 
-        task_of = partial(_task_of, lexicon=lexicon, first_tasks=first_tasks)
-        route, turns = Route(-(-int(first_tasks[-1]) // passes), task_of, _packed_requests, _unpacked_requests), []
+        turns = []
         for turn in range(min(passes, max(first_tasks[-1], 1))):
             ask = partial(_requests, lexicon=lexicon, route=route, turn=turn, passes=passes)
             counts = self.counts.join(tasks.where(F.col("address") % passes == turn), "shard")
             answers = join_groups(route.deliver(map_batches(texts, ask, PACKETS)), counts, "address", answer, PACKETS)
-            sums = answers.groupBy("address").applyInArrow(_sums_of_batch, "doc_id long, predictions long, units long")
+            by_home = homeward.deliver(answers).groupBy("address")
+            sums = by_home.applyInArrow(_summed, "doc_id long, predictions long, units long")
             turns.append(settle(sums, "surprisals"))
         return reduce(DataFrame.union, turns).groupBy("doc_id").agg(
             F.sum("predictions").alias("n_predictions"), (F.sum("units") * _NATS_PER_UNIT).alias("surprisal")
@@ -248,6 +259,16 @@ def _unpacked_requests(columns: list[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch({"key": keys, "doc_id": doc_id_gaps.cumsum()[askers]})
 
 
+def _packed_sums(sums: pa.RecordBatch) -> bytes:
+    doc_ids, *amounts = sums_by(*map(np.asarray, sums.columns))
+    return pack(gaps(doc_ids), *amounts)
+
+
+def _unpacked_sums(columns: list[np.ndarray]) -> pa.RecordBatch:
+    doc_id_gaps, *amounts = columns
+    return pa.record_batch([doc_id_gaps.cumsum(), *amounts], names=_SUMS)
+
+
 def _last_two(trigrams: np.ndarray) -> np.ndarray:
     return trigrams >> 2 * _WORD_BITS << _WORD_BITS | trigrams & _WORD_MASK
 
@@ -273,11 +294,16 @@ def _trigram_counts(batches: Batches, lexicon: Shared, route: Route) -> Batches:
         yield route.send(pa.record_batch({"key": keys, "amount": counts}))
 
 
+def _added_up(parts: Iterable[Sequence[np.ndarray | pa.Array]]) -> tuple[np.ndarray, ...]:
+    """``sums_by`` over the keys and amounts of one or more parts, of which only a few are held at once."""
+    totals = []
+    for arrived in gathered(parts, lambda part: len(part[0]), _RECORDS_AT_ONCE):
+        totals = [sums_by(*map(np.concatenate, zip(*totals, *arrived)))]
+    return totals[0]
+
+
 def _merged(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-    merged = []
-    for arrived in gathered(map(_ngrams, packets_in(batches)), lambda ngrams: len(ngrams[0]), 1 << 20):
-        merged = [sums_by(*map(np.concatenate, zip(*merged, *arrived)))]
-    yield addressed([(key[0].as_py(), _packed(*merged[0]))])
+    yield addressed([(key[0].as_py(), _packed(*_added_up(map(_ngrams, packets_in(batches)))))])
 
 
 def _bigrams_of_spread_words(batches: Batches, lexicon: Shared) -> Batches:
@@ -290,11 +316,19 @@ def _demand(batches: Batches, lexicon: Shared) -> Batches:
         yield _amounts(np.bincount(lexicon.value.shards_of(lexicon.value.trigrams(batch["text"])[0])))
 
 
+def _lots(records: pa.RecordBatch) -> np.ndarray:
+    """31 hashed bits of each ``doc_id``. Neighbouring ids share them, and so stay together and pack well."""
+    return (scrambled(records["doc_id"].to_numpy() >> 8) >> 33).view(np.int64)
+
+
+def _home_of(sums: pa.RecordBatch, homes: int) -> np.ndarray:
+    return _lots(sums) * homes >> 31
+
+
 def _task_of(requests: pa.RecordBatch, lexicon: Shared, first_tasks: np.ndarray) -> np.ndarray:
     """A copy of each trigram's shard. It depends on the document alone, so all passes agree on it."""
     shards = lexicon.value.shards_of(requests["key"].to_numpy())
-    lots = (scrambled(requests["doc_id"].to_numpy() >> 8) >> 33).view(np.int64)
-    return first_tasks[shards] + (lots * np.diff(first_tasks)[shards] >> 31)
+    return first_tasks[shards] + (_lots(requests) * np.diff(first_tasks)[shards] >> 31)
 
 
 def _requests(batches: Batches, lexicon: Shared, route: Route, turn: int, passes: int) -> Batches:
@@ -304,8 +338,8 @@ def _requests(batches: Batches, lexicon: Shared, route: Route, turn: int, passes
         yield route.send(requests.filter(route.destination_of(requests) % passes == turn))
 
 
-def _answers(requests: pa.Table, shard: pa.Table, lexicon: Lexicon, smoothing: Smoothing) -> pa.Table:
-    """Join the requests with a shard's counts, and answer each with its documents' sums of surprisals."""
+def _answers(requests: pa.Table, shard: pa.Table, lexicon: Lexicon, smoothing: Smoothing, route: Route) -> pa.Table:
+    """Join the requests with a shard's counts, and send each document's sum of surprisals on its way."""
     nothing = np.empty((2, 0), np.int64)
     stored = dict(zip(shard["order"].to_pylist(), map(_ngrams, packets_in(shard.to_batches()))))
     keys, counts = stored.get(3, nothing)
@@ -313,15 +347,16 @@ def _answers(requests: pa.Table, shard: pa.Table, lexicon: Lexicon, smoothing: S
     bigrams = _Order(*sums_by(*continuations), smoothing.bigram_discounts)
     trigrams = _Order(keys, counts, smoothing.trigram_discounts)
 
-    def answer(wanted: np.ndarray, askers: np.ndarray, doc_id_gaps: np.ndarray) -> bytes:
+    def answer(wanted: np.ndarray, askers: np.ndarray, doc_id_gaps: np.ndarray) -> pa.RecordBatch:
         lower = bigrams.interpolate(_last_two(wanted), smoothing.unigram_probabilities[wanted & _WORD_MASK])
         units = np.rint(-np.log(trigrams.interpolate(wanted, lower)) / _NATS_PER_UNIT)
-        return pack(doc_id_gaps, np.bincount(askers), np.bincount(askers, units).astype(np.int64))
+        return _unpacked_sums([doc_id_gaps, np.bincount(askers), np.bincount(askers, units).astype(np.int64)])
 
-    packets = (answer(*_ngrams(columns)) for columns in packets_in(requests.to_batches()))
-    return pa.table(addressed(zip(requests["sender"].to_pylist(), packets)))
+    sums = (answer(*_ngrams(columns)) for columns in packets_in(requests.to_batches()))
+    sent = (route.send(pa.concat_batches(held)) for held in gathered(sums, len, _RECORDS_AT_ONCE))
+    return pa.Table.from_batches([addressed([]), *sent])
 
 
-def _sums_of_batch(answers: pa.Table) -> pa.Table:
-    parts = ((doc_id_gaps.cumsum(), *amounts) for doc_id_gaps, *amounts in packets_in(answers.to_batches()))
-    return pa.table(list(sums_by(*map(np.concatenate, zip(*parts)))), names=["doc_id", "predictions", "units"])
+def _summed(batches: Batches) -> Batches:
+    arriving = (_unpacked_sums(columns).columns for columns in packets_in(batches))
+    yield pa.record_batch(list(_added_up(arriving)), names=_SUMS)

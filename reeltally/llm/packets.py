@@ -13,13 +13,11 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
-from xxhash import xxh64_intdigest
 
 from reeltally.llm.arrays import groups_of, scrambled
 from reeltally.llm.batches import Batches, as_bytes, map_batches
 
-# ``sender`` is a number that the packets made from one batch share.
-PACKETS = "address long, packet binary, sender long"
+PACKETS = "address long, packet binary"
 
 # The most packets that a batch is cut into, which leaves each several hundred records.
 FAN_OUT = 1024
@@ -32,6 +30,9 @@ class Route:
     With more of them than a batch has records, every record would be a packet again. So a batch is never cut into
     more than ``fan_out`` parts. Packets then go to relays first, which each serve some of the destinations, unite
     what many batches sent, and cut it finer. A thousand destinations take one hop, a million take two.
+
+    A destination must follow from the record alone. A task that runs again may then pack its records differently,
+    and every destination still gets the same ones.
     """
 
     destinations: int
@@ -112,8 +113,4 @@ def packets_in(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray |
 def addressed(packets: Iterable[tuple[int, bytes]]) -> pa.RecordBatch:
     """Pairs of an address and a packet as ``PACKETS``."""
     addresses, contents = list(zip(*packets)) or ((), ())
-    return pa.record_batch({
-        "address": pa.array(addresses, pa.int64()),
-        "packet": pa.array(contents, pa.binary()),
-        "sender": np.full(len(contents), xxh64_intdigest(b"".join(contents[:1])) >> 1, np.int64),
-    })
+    return pa.record_batch({"address": pa.array(addresses, pa.int64()), "packet": pa.array(contents, pa.binary())})
