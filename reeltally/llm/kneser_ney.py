@@ -5,9 +5,10 @@ word. All that the upper two orders need for a probability, be it a count, a tot
 continuations, then comes from one shard, and scoring sends each trigram of a document to that shard alone. A word
 too frequent for one shard is spread over several by the word before it, and these get a copy of its bigrams.
 
-Words have A-Z lower-cased and are hashed to 21 bits, so that a trigram is one integer and the arrays by word, which
-are broadcast, have a fixed greatest size. No word or n-gram is pruned. Two boundary marks precede each text and one
-follows it.
+Words have A-Z lower-cased and are known by a 64-bit hash, so the vocabulary grows with the text. Only a bounded list of
+*hot* words is broadcast, and these travel as short ids. Every other word is *rare*: it travels as its hash, and its
+unigram count is joined to the shards that hold it. No word or n-gram is pruned. Two boundary marks precede each text
+and one follows it.
 """
 
 from collections.abc import Iterable, Sequence
@@ -23,15 +24,23 @@ from pyspark.sql import functions as F
 
 from reeltally.llm.arrays import offsets_of, runs_of, scrambled, sums_by
 from reeltally.llm.batches import Batches, Shared, gathered, join_groups, map_batches
+from reeltally.llm.documents import growing
 from reeltally.llm.packets import PACKETS, Route, addressed, gaps, pack, packets_in
 from reeltally.llm.stages import settle
 from reeltally.llm.words import Words
+from reeltally.toolkit.keyed import skew_join
 
-# An n-gram's key holds the ids of its middle word, of the word before if it is a trigram, and of the predicted word.
-_WORD_BITS = 21
-_WORD_MASK = (1 << _WORD_BITS) - 1
-_UNKNOWN, _BOUNDARY, _FIRST_WORD = 0, 1, 2
-_SLOTS = (1 << _WORD_BITS) - _FIRST_WORD
+# A word's code is its id if it is hot, and else its hash. An array of n-grams has a row of codes for each of these
+# roles, of which bigrams lack the second.
+_ROLES = ["middle", "before", "predicted"]
+_RARE, _BOUNDARY, _FIRST_WORD = 0, 1, 2
+
+# In a packet, the ids of a trigram share one integer, and the hashes of its rare words follow apart.
+_ID_BITS = 21
+_ID_MASK = (1 << _ID_BITS) - 1
+
+# A shard numbers its own words and contexts, so that an n-gram is one integer there.
+_PLACE_BITS = 32
 
 # Surprisals are added as whole multiples of this many nats, so that the order of adding changes nothing.
 _NATS_PER_UNIT = 2.0**-24
@@ -43,46 +52,75 @@ _RECORDS_AT_ONCE = 1 << 20
 
 
 class Lexicon(NamedTuple):
-    """The words of the training text, numbered by falling frequency, and the shards that they fill in that order."""
+    """The hot words, numbered by falling frequency, and the shards that they fill in that order.
 
-    ids_by_slot: np.ndarray
+    ``hashes`` ascend, and ``ids`` go with them. The rare words share the shards of the id ``_RARE``.
+    """
+
+    hashes: np.ndarray
+    ids: np.ndarray
     first_shards: np.ndarray
     shard_counts: np.ndarray
 
     @classmethod
-    def of(cls, slots: np.ndarray, counts: np.ndarray, shard_words: int) -> "Lexicon":
-        texts = counts[slots == _SLOTS].sum()
-        slots, counts = slots[slots < _SLOTS], counts[slots < _SLOTS]
-        order = np.lexsort([slots, -counts])
-        ids = np.full(_SLOTS, _UNKNOWN, np.int32)
-        ids[slots[order]] = _FIRST_WORD + np.arange(len(slots))
-        frequencies = np.concatenate([[0, texts], counts[order]])
-        first_shards = offsets_of(frequencies)[:-1] // shard_words
-        return cls(ids, first_shards.astype(np.int32), np.maximum(frequencies // shard_words, 1).astype(np.int32))
+    def of(cls, words: DataFrame, hot_words: int, shard_words: int) -> "Lexicon":
+        """From each word's hash in ``key`` and frequency in ``amount``. Equally frequent words are hot together."""
+        texts = words.where(F.col("key") == _BOUNDARY).agg(F.sum("amount")).first()[0] or 0
+        words = words.where(F.col("key") != _BOUNDARY)
+        levels, sizes = _totals(words.selectExpr("amount as key", "1L as amount"))
+        is_rare = sizes[::-1].cumsum()[::-1] > hot_words
+        hashes, counts = _totals(words.where(F.col("amount") > int(levels[is_rare].max(initial=0))))
+        order = np.argsort(-counts, kind="stable")
+        frequencies = np.concatenate([[(levels * sizes)[is_rare].sum(), texts], counts[order]])
+        first_shards, shard_counts = offsets_of(frequencies)[:-1] // shard_words, frequencies // shard_words
+        small = (_FIRST_WORD + np.argsort(order), first_shards, np.maximum(shard_counts, 1))
+        return cls(hashes, *(values.astype(np.int32) for values in small))
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of the texts' trigrams, and how many each text has: one for each word and one for its end."""
-        slots, counts = word_slots(texts)
-        predicted = np.insert(self.ids_by_slot[slots].astype(np.int64), offsets_of(counts)[1:], _BOUNDARY)
+        """The texts' trigrams, and how many each text has: one for each word and one for its end."""
+        hashes, occurrences, counts = _distinct_words(texts)
+        codes, places = hashes.copy(), _places(self.hashes, hashes)
+        is_hot = places < len(self.hashes)
+        codes[is_hot] = self.ids[places[is_hot]]
+        predicted = np.insert(codes[occurrences], offsets_of(counts)[1:], _BOUNDARY)
         middle = np.roll(predicted, 1)
         before = np.where(middle == _BOUNDARY, _BOUNDARY, np.roll(middle, 1))
-        return (middle << _WORD_BITS | before) << _WORD_BITS | predicted, counts + 1
-
-    def shards_of(self, trigrams: np.ndarray) -> np.ndarray:
-        middle = trigrams >> 2 * _WORD_BITS
-        shards, choices = self.first_shards[middle], self.shard_counts[middle]
-        spread = np.flatnonzero(choices > 1)
-        shards[spread] += (scrambled(trigrams[spread] >> _WORD_BITS) >> 33).astype(np.int32) % choices[spread]
+        return np.stack([middle, before, predicted]), counts + 1
+
+    def ids_of(self, codes: np.ndarray) -> np.ndarray:
+        return np.where(codes.view(np.uint64) < len(self.first_shards), codes, _RARE)
+
+    def is_spread(self, codes: np.ndarray) -> np.ndarray:
+        ids = self.ids_of(codes)
+        return (ids != _RARE) & (self.shard_counts[ids] > 1)
+
+    def shards_of(self, trigrams: pa.RecordBatch) -> np.ndarray:
+        middle, before = trigrams["middle"].to_numpy(), trigrams["before"].to_numpy()
+        ids = self.ids_of(middle)
+        shards, choices = self.first_shards[ids], self.shard_counts[ids]
+        dealt = np.flatnonzero(choices > 1)
+        deciding = np.where(ids[dealt] == _RARE, middle[dealt], before[dealt])
+        shards[dealt] += (scrambled(deciding) >> 33).astype(np.int32) % choices[dealt]
         return shards
 
 
 class Smoothing(NamedTuple):
-    """What all shards share. Discounts are indexed by a count of 0, 1, 2, or 3 and more."""
+    """What all shards share. Discounts are indexed by a count of 0, 1, 2, or 3 and more.
 
-    unigram_probabilities: np.ndarray
+    A word's continuations are the distinct bigrams that end in it. Each word, known or not, also gets ``even_share``.
+    """
+
+    hot_continuations: np.ndarray
+    all_continuations: int
+    even_share: float
+    unigram_discounts: np.ndarray
     bigram_discounts: np.ndarray
     trigram_discounts: np.ndarray
 
+    def unigram_probabilities(self, continuations: np.ndarray) -> np.ndarray:
+        own = continuations - self.unigram_discounts[np.minimum(continuations, 3)]
+        return own / max(self.all_continuations, 1) + self.even_share
+
 
 @dataclass(frozen=True)
 class TrigramModel:
@@ -129,40 +167,47 @@ class TrigramModel:
         )
 
 
-def train_trigram_model(trusted: DataFrame, shard_words: int = 500_000) -> TrigramModel:
+def train_trigram_model(trusted: DataFrame, shard_words: int = 500_000, hot_words: int = 1_000_000) -> TrigramModel:
     """Count every row's whole ``text``. A shard holds the trigrams of about ``shard_words`` words.
 
+    At most ``hot_words`` of the commonest words are broadcast. Neither parameter affects a probability.
+
     Null and empty texts teach only that a text may end at once, and repeated rows count each time. Without any
     text, the model knows two outcomes, an unknown word and the end, and holds them equally likely.
     """
     spark, texts = trusted.sparkSession, trusted.select("text")
-    slots, frequencies = _totals(map_batches(texts, _word_counts, "key long, amount long"))
-    lexicon = Shared(spark, Lexicon.of(slots, frequencies, shard_words))
+    words = settle(_sums(map_batches(texts, _word_counts, "key long, amount long"), "key"), "words")
+    lexicon = Shared(spark, Lexicon.of(words, hot_words, shard_words))
 
     shards = int((lexicon.value.first_shards + lexicon.value.shard_counts).max())
-    route = Route(shards, lambda new: lexicon.value.shards_of(new["key"].to_numpy()), _packed_counts, _unpacked_counts)
+    route = Route(shards, lambda new: lexicon.value.shards_of(new), _packed_counts, _unpacked_counts)
     by_shard = route.deliver(map_batches(texts, partial(_trigram_counts, lexicon=lexicon, route=route), PACKETS))
     trigrams = settle(by_shard.groupBy("address").applyInArrow(_merged, PACKETS), "trigrams")
-    shared = map_batches(trigrams, partial(_bigrams_of_spread_words, lexicon=lexicon), "key long, amount long")
-    shared = settle(shared.groupBy("key").agg(F.sum("amount").alias("amount")), "bigrams")
+    of_spread_words = partial(_bigrams_of_spread_words, lexicon=lexicon)
+    shared = map_batches(trigrams, of_spread_words, "middle long, key long, amount long")
+    shared = settle(_sums(shared, "middle", "key"), "bigrams")
+
+    tallies = _tallies(trigrams, shared, lexicon)
+    unigrams = growing(tallies.where("order = 1").selectExpr("key", "amount as continuations"))
+    rare = map_batches(trigrams, partial(_rare_words, lexicon=lexicon), "shard long, key long")
 
-    def copy_to_shards(bigrams: pa.Table) -> pa.Table:
-        keys, counts = sums_by(bigrams["key"].to_numpy(), bigrams["amount"].to_numpy())
-        word = keys[0] >> _WORD_BITS
+    def of_shard(rows: pa.Table) -> pa.Table:
+        codes, continuations = sums_by(rows["key"].to_numpy(), rows["continuations"].to_numpy())
+        return pa.table({"shard": rows["shard"][:1], "order": [1], "packet": [pack(gaps(codes), continuations)]})
+
+    def copy_to_shards(rows: pa.Table) -> pa.Table:
+        codes, *counts = sums_by(*(rows[name].to_numpy() for name in ("key", "continuations", "amount")))
+        word = rows["middle"][0].as_py()
         shards = lexicon.value.first_shards[word] + np.arange(lexicon.value.shard_counts[word])
-        return pa.table({"shards": [shards], "packet": [_packed(keys, counts)]})
+        return pa.table({"shards": [shards], "packet": [pack(gaps(codes), *counts, rows["middle"].to_numpy())]})
 
-    by_word = shared.groupBy(F.shiftright("key", _WORD_BITS))
+    rare = skew_join(rare, unigrams, ["key"]).groupBy("shard")
+    rare = settle(rare.applyInArrow(of_shard, "shard long, order long, packet binary"), "unigrams")
+    by_word = skew_join(shared, unigrams, ["key"]).groupBy("middle")
     bigrams = settle(by_word.applyInArrow(copy_to_shards, "shards array<long>, packet binary"), "bigrams")
     copies = bigrams.selectExpr("explode(shards) as shard", "2 as order", "packet")
-    counts = copies.union(trigrams.selectExpr("address as shard", "3 as order", "packet"))
-    return TrigramModel(counts, lexicon, Shared(spark, _smoothing(trigrams, shared, lexicon)))
-
-
-def word_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash by which the model knows each word of some texts, and the number of words in each text."""
-    words = Words(pc.ascii_lower(texts))
-    return (words.hashes() % _SLOTS).view(np.int64), words.counts
+    counts = rare.union(copies).union(trigrams.selectExpr("address as shard", "3 as order", "packet"))
+    return TrigramModel(counts, lexicon, Shared(spark, _smoothing(tallies, lexicon.value)))
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -183,47 +228,95 @@ class _Order:
         # A last entry that matches nothing leaves every search a place to end.
         self._keys = np.append(keys.view(np.uint64), np.iinfo(np.uint64).max)
         counts = np.append(counts, 1)
-        starts, sizes = runs_of(self._keys >> _WORD_BITS)
+        starts, sizes = runs_of(self._keys >> _PLACE_BITS)
         totals, taken = np.add.reduceat(counts, starts), discount_by_count[np.minimum(counts, 3)]
-        self._contexts = self._keys[starts] >> _WORD_BITS
+        self._contexts = self._keys[starts] >> _PLACE_BITS
         self._own_shares = (counts - taken) / np.repeat(totals, sizes)
         self._lower_shares = np.add.reduceat(taken, starts) / totals
 
     def interpolate(self, keys: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """The probabilities of n-grams, given those at the next lower order. An unseen context leaves these."""
         keys = keys.view(np.uint64)
-        entry, context = np.searchsorted(self._keys, keys), np.searchsorted(self._contexts, keys >> _WORD_BITS)
+        entry, context = np.searchsorted(self._keys, keys), np.searchsorted(self._contexts, keys >> _PLACE_BITS)
         own = np.where(self._keys[entry] == keys, self._own_shares[entry], 0.0)
-        return own + lower * np.where(self._contexts[context] == keys >> _WORD_BITS, self._lower_shares[context], 1.0)
+        return own + lower * np.where(self._contexts[context] == keys >> _PLACE_BITS, self._lower_shares[context], 1.0)
+
+
+class _Shard:
+    """All three orders for some middle words, from the columns that are stored for each order."""
+
+    def __init__(self, stored: dict[int, list[np.ndarray]], lexicon: Lexicon, smoothing: Smoothing):
+        nothing = np.empty((4, 0), np.int64)
+        rare_gaps, of_rare = stored.get(1, nothing[:2])
+        copied_gaps, of_copied, copied_counts, spread_word = stored.get(2, nothing)
+        trigrams, counts = _trigrams(stored.get(3, nothing))
+        bigrams, bigram_counts = _bigrams(trigrams, lexicon, spread=False)
+        bigrams = np.hstack([bigrams, [spread_word, copied_gaps.cumsum()]])
+
+        self._words = np.sort(pc.unique(np.append(trigrams, bigrams)).to_numpy())
+        continuations = np.append(smoothing.hot_continuations[lexicon.ids_of(self._words)], 0)
+        continuations[_places(self._words, rare_gaps.cumsum())] = of_rare
+        continuations[_places(self._words, copied_gaps.cumsum())] = of_copied
+        self._unigrams = smoothing.unigram_probabilities(continuations)
+
+        keys = _paired(*_places(self._words, bigrams))
+        self._bigrams = _Order(*sums_by(keys, np.append(bigram_counts, copied_counts)), smoothing.bigram_discounts)
+        middle, before, predicted = _places(self._words, trigrams)
+        self._contexts, contexts = np.unique(_paired(middle, before), return_inverse=True)
+        self._trigrams = _Order(*sums_by(_paired(contexts, predicted), counts), smoothing.trigram_discounts)
+
+    def units(self, trigrams: np.ndarray) -> np.ndarray:
+        """What each trigram adds to the surprisal of its text.
+
+        A probability is the predicted word's unigram probability times a factor for the context. If this shard
+        lacks that word, the factor is the same whatever its probability is. And the middle words of a text are
+        just its predicted words, so each unigram probability is charged where the word is in the middle, and known.
+        """
+        middle, before, predicted = _places(self._words, trigrams)
+        contexts, alone = _places(self._contexts, _paired(middle, before)), self._unigrams[predicted]
+        lower = self._bigrams.interpolate(_paired(middle, predicted), alone)
+        factors = self._trigrams.interpolate(_paired(contexts, predicted), lower) / alone
+        return np.rint(-np.log(factors * self._unigrams[middle]) / _NATS_PER_UNIT)
 
 
-def _smoothing(trigrams: DataFrame, shared_bigrams: DataFrame, lexicon: Shared) -> Smoothing:
-    """Tally, over all shards, the bigrams that end in each word and the n-grams that have each small count.
+def _tallies(trigrams: DataFrame, shared_bigrams: DataFrame, lexicon: Shared) -> DataFrame:
+    """For ``order`` 1, the ``amount`` of bigrams that end in the word ``key``; else of n-grams with that count."""
+    def tally_shards(batches: Batches) -> Batches:
+        for codes, counts in map(_trigrams, packets_in(batches)):
+            bigrams, continuations = _bigrams(codes, lexicon.value, spread=False)
+            for order, tallied in enumerate([bigrams[1], np.minimum(continuations, 5), np.minimum(counts, 5)], 1):
+                keys, amounts = np.unique(tallied, return_counts=True)
+                yield pa.record_batch({"order": np.full(len(keys), order), "key": keys, "amount": amounts})
 
-    All tallies share one range of keys: the words, then the counts 1 to 5 of bigrams, then those of trigrams.
-    """
-    words = len(lexicon.value.first_shards)
+    of_shared = shared_bigrams.selectExpr("stack(2, 1L, key, 2L, least(amount, 5))", "1L")
+    tallies = map_batches(trigrams, tally_shards, "order long, key long, amount long").union(of_shared)
+    return settle(_sums(tallies, "order", "key"), "tallies")
 
-    def tally_shards(batches: Batches) -> Batches:
-        for keys, counts in map(_ngrams, packets_in(batches)):
-            bigrams, continuations = _bigrams(keys, lexicon.value, spread=False)
-            tallied = [bigrams & _WORD_MASK, words + np.minimum(continuations, 5), words + 5 + np.minimum(counts, 5)]
-            yield _amounts(np.bincount(np.concatenate(tallied)))
 
-    of_shared = shared_bigrams.selectExpr(f"explode(array(key & {_WORD_MASK}, {words} + least(amount, 5)))", "1L")
-    keys, amounts = _totals(map_batches(trigrams, tally_shards, "key long, amount long").union(of_shared))
-    tallies = np.zeros(words + 11, np.int64)
-    tallies[keys] = amounts
-    continuations, small_counts = tallies[:words], tallies[words:]
-    of_unigrams = np.bincount(np.minimum(continuations, 5), minlength=5)[1:5]
-    own = (continuations - discounts(of_unigrams)[np.minimum(continuations, 3)]) / max(continuations.sum(), 1)
-    return Smoothing(own + (1 - own.sum()) / words, discounts(small_counts[1:5]), discounts(small_counts[6:10]))
+def _smoothing(tallies: DataFrame, lexicon: Lexicon) -> Smoothing:
+    unigrams, hot = tallies.where("order = 1"), np.zeros(len(lexicon.first_shards), np.int64)
+    ids, continuations = _totals(unigrams.where(F.col("key").between(_BOUNDARY, len(hot) - 1)))
+    hot[ids] = continuations
+
+    # How many n-grams of each order have each count from 1 to 5 and more.
+    sizes, total = np.zeros((3, 5), np.int64), 0
+    by_count = tallies.groupBy("order", F.expr("if(order = 1, least(amount, 5), key)"))
+    for order, count, rows, amount in by_count.agg(F.count("*"), F.sum("amount")).collect():
+        sizes[order - 1, count - 1] = rows if order == 1 else amount
+        total += amount if order == 1 else 0
+    by_order = [discounts(of_order[:4]) for of_order in sizes]
+    left_over = sizes[0] @ by_order[0][[1, 2, 3, 3, 3]] / total if total else 1.0
+    # The end of a text is an outcome even if none was seen, and so is the unknown word.
+    return Smoothing(hot, total, left_over / (max(sizes[0].sum(), 1) + 1), *by_order)
+
+
+def _sums(amounts: DataFrame, *keys: str) -> DataFrame:
+    return amounts.groupBy(*keys).agg(F.sum("amount").alias("amount"))
 
 
 def _totals(amounts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The total ``amount`` of each ``key``. Keys are word slots or shards, so there are boundedly many."""
-    keys, totals = amounts.groupBy("key").sum("amount").toArrow().columns
-    return np.asarray(keys), np.asarray(totals)
+    """The total ``amount`` of each ``key``, in order. Keys are hot words, frequencies or shards, so they are few."""
+    return sums_by(*map(np.asarray, _sums(amounts, "key").toArrow().columns))
 
 
 def _amounts(by_key: np.ndarray) -> pa.RecordBatch:
@@ -231,32 +324,66 @@ def _amounts(by_key: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"key": keys, "amount": by_key[keys]})
 
 
-def _packed(sorted_keys: np.ndarray, *others: np.ndarray) -> bytes:
-    return pack(gaps(sorted_keys >> _WORD_BITS), sorted_keys & _WORD_MASK, *others)
+def _places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where values stand among some ascending ones. Those that are missing get the place after the last."""
+    places = np.searchsorted(known, wanted)
+    return np.where(known.take(places, mode="clip") == wanted, places, len(known)) if len(known) else places
+
+
+def _paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first << _PLACE_BITS | second
+
+
+def _counted(ngrams: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams, and the total amount of each."""
+    order = np.lexsort(ngrams[::-1])
+    ngrams = ngrams[:, order]
+    starts = np.flatnonzero(np.diff(ngrams, prepend=~ngrams[:, :1]).any(axis=0))
+    return ngrams[:, starts], np.add.reduceat(amounts[order], starts)
+
+
+def _records(trigrams: np.ndarray, **others: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(dict(zip(_ROLES, trigrams)) | others)
+
+
+def _codes(records: pa.RecordBatch) -> np.ndarray:
+    return np.stack([records[role].to_numpy() for role in _ROLES])
+
 
+def _packed(trigrams: np.ndarray, values: np.ndarray, *others: np.ndarray) -> bytes:
+    """A packet of trigrams with a value for each, and of other columns as they are."""
+    ids = np.where(trigrams.view(np.uint64) <= _ID_MASK, trigrams, _RARE)
+    keys = (ids[0] << _ID_BITS | ids[1]) << _ID_BITS | ids[2]
+    order = np.argsort(keys)
+    keys, hashes = keys[order], trigrams.take(order, axis=1)[(ids == _RARE).take(order, axis=1)]
+    return pack(gaps(keys >> _ID_BITS), keys & _ID_MASK, hashes, values[order], *others)
 
-def _ngrams(columns: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-    context_gaps, predicted, *others = columns
-    return context_gaps.cumsum() << _WORD_BITS | predicted, *others
+
+def _trigrams(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
+    context_gaps, predicted, hashes, *others = columns
+    contexts = context_gaps.cumsum()
+    trigrams = np.stack([contexts >> _ID_BITS, contexts & _ID_MASK, predicted])
+    trigrams[trigrams == _RARE] = hashes
+    return trigrams, *others
 
 
 def _packed_counts(counts: pa.RecordBatch) -> bytes:
-    return _packed(*sums_by(*map(np.asarray, counts.columns)))
+    return _packed(*_counted(_codes(counts), counts["amount"].to_numpy()))
 
 
 def _unpacked_counts(columns: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch(list(_ngrams(columns)), names=["key", "amount"])
+    trigrams, amounts = _trigrams(columns)
+    return _records(trigrams, amount=amounts)
 
 
 def _packed_requests(requests: pa.RecordBatch) -> bytes:
-    keys = requests["key"].to_numpy()
-    order, (doc_ids, askers) = np.argsort(keys), np.unique(requests["doc_id"].to_numpy(), return_inverse=True)
-    return _packed(keys[order], askers[order], gaps(doc_ids))
+    doc_ids, askers = np.unique(requests["doc_id"].to_numpy(), return_inverse=True)
+    return _packed(_codes(requests), askers, gaps(doc_ids))
 
 
 def _unpacked_requests(columns: list[np.ndarray]) -> pa.RecordBatch:
-    keys, askers, doc_id_gaps = _ngrams(columns)
-    return pa.record_batch({"key": keys, "doc_id": doc_id_gaps.cumsum()[askers]})
+    trigrams, askers, doc_id_gaps = _trigrams(columns)
+    return _records(trigrams, doc_id=doc_id_gaps.cumsum()[askers])
 
 
 def _packed_sums(sums: pa.RecordBatch) -> bytes:
@@ -269,29 +396,31 @@ def _unpacked_sums(columns: list[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch([doc_id_gaps.cumsum(), *amounts], names=_SUMS)
 
 
-def _last_two(trigrams: np.ndarray) -> np.ndarray:
-    return trigrams >> 2 * _WORD_BITS << _WORD_BITS | trigrams & _WORD_MASK
-
-
 def _bigrams(trigrams: np.ndarray, lexicon: Lexicon, spread: bool) -> tuple[np.ndarray, np.ndarray]:
     """The bigrams of the middle words that are spread, or are not, with how many different words precede each."""
-    wanted = (lexicon.shard_counts[trigrams >> 2 * _WORD_BITS] > 1) == spread
-    return np.unique(_last_two(trigrams[wanted]), return_counts=True)
+    bigrams = trigrams[::2, lexicon.is_spread(trigrams[0]) == spread]
+    return _counted(bigrams, np.ones(bigrams.shape[1], np.int64))
+
+
+def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the distinct words of some texts, each word's place among them, and the number in each text."""
+    words = Words(pc.ascii_lower(texts))
+    coded = pa.array(words.hashes().view(np.int64)).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy(), words.counts
 
 
 def _word_counts(batches: Batches) -> Batches:
-    """How often each slot occurs, and after the last slot the number of texts."""
-    totals = np.zeros(_SLOTS + 1, np.int64)
+    """How often each word occurs, and the boundary once for each text."""
     for batch in batches:
-        np.add.at(totals, word_slots(batch["text"])[0], 1)
-        totals[_SLOTS] += batch.num_rows
-    yield _amounts(totals)
+        hashes, occurrences, _ = _distinct_words(batch["text"])
+        amounts = np.append(np.bincount(occurrences), batch.num_rows)
+        yield pa.record_batch({"key": np.append(hashes, _BOUNDARY), "amount": amounts})
 
 
 def _trigram_counts(batches: Batches, lexicon: Shared, route: Route) -> Batches:
     for batch in batches:
-        keys, counts = np.unique(lexicon.value.trigrams(batch["text"])[0], return_counts=True)
-        yield route.send(pa.record_batch({"key": keys, "amount": counts}))
+        trigrams, counts = lexicon.value.trigrams(batch["text"])
+        yield route.send(_records(trigrams, amount=np.ones(counts.sum(), np.int64)))
 
 
 def _added_up(parts: Iterable[Sequence[np.ndarray | pa.Array]]) -> tuple[np.ndarray, ...]:
@@ -303,17 +432,30 @@ def _added_up(parts: Iterable[Sequence[np.ndarray | pa.Array]]) -> tuple[np.ndar
 
 
 def _merged(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-    yield addressed([(key[0].as_py(), _packed(*_added_up(map(_ngrams, packets_in(batches)))))])
+    totals = []
+    for arrived in gathered(map(_trigrams, packets_in(batches)), lambda part: len(part[1]), _RECORDS_AT_ONCE):
+        totals = [_counted(*map(np.hstack, zip(*totals, *arrived)))]
+    yield addressed([(key[0].as_py(), _packed(*totals[0]))])
 
 
 def _bigrams_of_spread_words(batches: Batches, lexicon: Shared) -> Batches:
-    for keys, _ in map(_ngrams, packets_in(batches)):
-        yield pa.record_batch(list(_bigrams(keys, lexicon.value, spread=True)), names=["key", "amount"])
+    for trigrams, _ in map(_trigrams, packets_in(batches)):
+        (middle, predicted), amounts = _bigrams(trigrams, lexicon.value, spread=True)
+        yield pa.record_batch({"middle": middle, "key": predicted, "amount": amounts})
+
+
+def _rare_words(batches: Batches, lexicon: Shared) -> Batches:
+    """The rare words whose unigram counts each shard needs: its middle and its predicted ones."""
+    for batch in batches:
+        for shard, (trigrams, _) in zip(batch["address"].to_pylist(), map(_trigrams, packets_in([batch]))):
+            codes = trigrams[::2].ravel()
+            rare = pc.unique(codes[lexicon.value.ids_of(codes) == _RARE])
+            yield pa.record_batch({"shard": np.full(len(rare), shard), "key": rare})
 
 
 def _demand(batches: Batches, lexicon: Shared) -> Batches:
     for batch in batches:
-        yield _amounts(np.bincount(lexicon.value.shards_of(lexicon.value.trigrams(batch["text"])[0])))
+        yield _amounts(np.bincount(lexicon.value.shards_of(_records(lexicon.value.trigrams(batch["text"])[0]))))
 
 
 def _lots(records: pa.RecordBatch) -> np.ndarray:
@@ -327,32 +469,26 @@ def _home_of(sums: pa.RecordBatch, homes: int) -> np.ndarray:
 
 def _task_of(requests: pa.RecordBatch, lexicon: Shared, first_tasks: np.ndarray) -> np.ndarray:
     """A copy of each trigram's shard. It depends on the document alone, so all passes agree on it."""
-    shards = lexicon.value.shards_of(requests["key"].to_numpy())
+    shards = lexicon.value.shards_of(requests)
     return first_tasks[shards] + (_lots(requests) * np.diff(first_tasks)[shards] >> 31)
 
 
 def _requests(batches: Batches, lexicon: Shared, route: Route, turn: int, passes: int) -> Batches:
     for batch in batches:
-        keys, counts = lexicon.value.trigrams(batch["text"])
-        requests = pa.record_batch({"key": keys, "doc_id": np.repeat(batch["doc_id"].to_numpy(), counts)})
+        trigrams, counts = lexicon.value.trigrams(batch["text"])
+        requests = _records(trigrams, doc_id=np.repeat(batch["doc_id"].to_numpy(), counts))
         yield route.send(requests.filter(route.destination_of(requests) % passes == turn))
 
 
-def _answers(requests: pa.Table, shard: pa.Table, lexicon: Lexicon, smoothing: Smoothing, route: Route) -> pa.Table:
+def _answers(requests: pa.Table, counts: pa.Table, lexicon: Lexicon, smoothing: Smoothing, route: Route) -> pa.Table:
     """Join the requests with a shard's counts, and send each document's sum of surprisals on its way."""
-    nothing = np.empty((2, 0), np.int64)
-    stored = dict(zip(shard["order"].to_pylist(), map(_ngrams, packets_in(shard.to_batches()))))
-    keys, counts = stored.get(3, nothing)
-    continuations = np.hstack([_bigrams(keys, lexicon, spread=False), stored.get(2, nothing)])
-    bigrams = _Order(*sums_by(*continuations), smoothing.bigram_discounts)
-    trigrams = _Order(keys, counts, smoothing.trigram_discounts)
+    shard = _Shard(dict(zip(counts["order"].to_pylist(), packets_in(counts.to_batches()))), lexicon, smoothing)
 
     def answer(wanted: np.ndarray, askers: np.ndarray, doc_id_gaps: np.ndarray) -> pa.RecordBatch:
-        lower = bigrams.interpolate(_last_two(wanted), smoothing.unigram_probabilities[wanted & _WORD_MASK])
-        units = np.rint(-np.log(trigrams.interpolate(wanted, lower)) / _NATS_PER_UNIT)
-        return _unpacked_sums([doc_id_gaps, np.bincount(askers), np.bincount(askers, units).astype(np.int64)])
+        units = np.bincount(askers, shard.units(wanted)).astype(np.int64)
+        return _unpacked_sums([doc_id_gaps, np.bincount(askers), units])
 
-    sums = (answer(*_ngrams(columns)) for columns in packets_in(requests.to_batches()))
+    sums = (answer(*_trigrams(columns)) for columns in packets_in(requests.to_batches()))
     sent = (route.send(pa.concat_batches(held)) for held in gathered(sums, len, _RECORDS_AT_ONCE))
     return pa.Table.from_batches([addressed([]), *sent])
 

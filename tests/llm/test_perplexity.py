@@ -2,12 +2,14 @@ import random
 from collections import Counter, defaultdict
 from math import exp, log
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reeltally.llm import queries
 from reeltally.llm.kneser_ney import train_trigram_model
 from reeltally.llm.perplexity import judge_by_perplexity
+from reeltally.llm.words import Words
 from tests.llm.corpora import AWKWARD_TEXTS, by_id, documents, prose, with_scattered_ids
 
 BOUNDARY = b""
@@ -75,6 +77,28 @@ def test_sharded_scoring_equals_the_textbook_model(cramped, model, plain, truste
     }
 
 
+def test_words_that_a_short_hash_would_confuse_keep_their_own_counts(spark):
+    words, by_slot = [f"w{number}" for number in range(8000)], defaultdict(list)
+    for word, slot in zip(words, Words(pa.array(words)).hashes() % (2**21 - 2)):
+        by_slot[slot].append(word)
+    (common, scarce), (known, unknown), *_ = (alike for alike in by_slot.values() if len(alike) == 2)
+    trusted = [*[f"ka {common} lo"] * 5, f"mi {scarce}", f"ka {known} {known}"]
+    texts = dict(enumerate(f"ka {word} lo" for word in (common, scarce, known, unknown)))
+    model, plain = train_trigram_model(documents(spark, enumerate(trusted))), PlainModel(trusted)
+    found = by_id(model.surprisals(documents(spark, texts)), "surprisal")
+    assert found == {doc_id: pytest.approx(plain.surprisal(text)) for doc_id, text in texts.items()}
+
+
+@pytest.mark.parametrize("hot_words", [0, 20])
+def test_words_that_are_not_broadcast_are_scored_exactly(cramped, plain, trusted, hot_words):
+    model = train_trigram_model(documents(cramped, enumerate(trusted)), shard_words=100, hot_words=hot_words)
+    assert len(model.lexicon.value.hashes) <= hot_words < len(plain.words)
+    rng = random.Random(4)
+    texts = with_scattered_ids([*AWKWARD_TEXTS, *trusted[:5], *(f"{prose(rng, 30)} new ka" for _ in range(30))])
+    found = by_id(model.surprisals(documents(cramped, texts), task_words=50), "surprisal")
+    assert found == {doc_id: pytest.approx(plain.surprisal(text)) for doc_id, text in texts.items()}
+
+
 def test_each_language_has_its_own_quantiles_and_ties_share_a_verdict(cramped, model, plain):
     rows = [
         (0, "ka ka ka", "en"), (1, "vo ti sä", "en"), (2, "xx yy zz", "en"), (3, "", "en"), (4, None, "de"),
