@@ -2,10 +2,12 @@
 
 After Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011). The first pass judges each block
 alone, by its length, its density of stop words and its density of links. The second gives the blocks left in doubt the
-label of their nearest decided neighbours. Markup helps where it is telling: navigation, comments and the like are bad
-whatever they say, and the edges of a marked article count as good neighbours, as the edges of the page count as bad.
+label of their nearest decided neighbours. Both passes run over the whole of every page. Markup is evidence in the
+first: navigation, comments and the like are bad whatever they say, a block in the marked article needs less to be good,
+and one outside it needs more.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from enum import Enum, auto
 from itertools import groupby, takewhile
@@ -27,6 +29,9 @@ STOP_WORDS = frozenset("""
     а в во да для до его же за и из к как на не но о он она они от по с так то у что это я
 """.split())
 
+# In an article, these hold its text even without stop words: code, figures, lists, or prose in another language.
+_TEXT_TAGS = frozenset("blockquote caption dd dt figcaption h2 h3 h4 h5 h6 li p pre td th".split())
+
 
 class Label(Enum):
     GOOD = auto()
@@ -37,6 +42,8 @@ class Label(Enum):
     SHORT = auto()
     # Long, but not prose: a list of keywords, or else a table or code that belongs to the text around it.
     NOT_PROSE = auto()
+    # Prose outside the marked article, which belongs to it only if it stands amid good text.
+    STRAY = auto()
 
 
 Labelled = tuple[Block, Label]
@@ -53,16 +60,31 @@ class BlockRules:
     max_link_density: float = 0.3
     max_link_density_in_article: float = 0.7
     stop_words: frozenset[str] = STOP_WORDS
+    # This much good prose in one element outweighs markup that puts the article elsewhere.
+    unmarked_length: int = 400
 
     def main_text(self, html: str) -> str:
         blocks = blocks_of(html.removeprefix("\N{BYTE ORDER MARK}"))
-        labelled = [(block, self.label_alone(block)) for block in blocks]
-        if marked := _marked_article(labelled):
-            kept = _inherit(marked, edge=Label.GOOD)
-        else:
-            kept = _inherit(_without_interruptions(_with_an_anchor(labelled)), edge=Label.BAD)
+        kept = _inherit(_without_interruptions(_with_an_anchor(self.first_pass(blocks))))
         return "\n".join(block.text for block in kept)
 
+    def first_pass(self, blocks: list[Block]) -> list[Labelled]:
+        """Every block's label, from its own text and from whether the page marks it as part of the article."""
+        labelled = [(block, self.label_alone(block)) for block in blocks]
+        marked, prose = {block.element for block, _ in _marked_article(labelled)}, Counter()
+        for block, label in labelled:
+            if label is Label.GOOD and block.element not in marked:
+                prose[block.element.parent] += len(block.text)
+
+        def weighed(block: Block, label: Label) -> Label:
+            if block.element in marked:
+                return _promoted(block, label)
+            if not marked or prose[block.element.parent] >= self.unmarked_length:
+                return label
+            return Label.STRAY if label in (Label.GOOD, Label.NEARLY_GOOD) else Label.BAD
+
+        return [(block, weighed(block, label)) for block, label in labelled]
+
     def label_alone(self, block: Block) -> Label:
         element = block.element
         if element.article and element.tag == "h1":
@@ -104,12 +126,22 @@ def _marked_article(labelled: list[Labelled]) -> list[Labelled]:
     return with_headline or [(block, label) for block, label in usable if block.element.in_main]
 
 
+def _promoted(block: Block, label: Label) -> Label:
+    """The label of a block in the marked article, which is a step better than its text alone would earn."""
+    if block.element.tag == "h1" or label in (Label.GOOD, Label.NEARLY_GOOD):
+        return Label.GOOD
+    return Label.NEARLY_GOOD if label is Label.SHORT or block.element.tag in _TEXT_TAGS else label
+
+
 def _with_an_anchor(labelled: list[Labelled]) -> list[Labelled]:
-    """On a page without a good block, the most promising of those in doubt stands in for one."""
+    """On a page without a good block besides its headline, the most promising of those in doubt stands in for one."""
+    def may_anchor(pair: Labelled) -> bool:
+        return pair[0].element.tag != "h1" if pair[1] is Label.GOOD else pair[1] not in (Label.BAD, Label.STRAY)
+
     def promise(pair: Labelled) -> tuple:
         return pair[1] is Label.GOOD, pair[1] is Label.NEARLY_GOOD, len(pair[0].text)
 
-    best, _ = max((pair for pair in labelled if pair[1] is not Label.BAD), key=promise, default=(None, None))
+    best, _ = max(filter(may_anchor, labelled), key=promise, default=(None, None))
     return [(block, Label.GOOD if block is best else label) for block, label in labelled]
 
 
@@ -117,12 +149,15 @@ def _without_interruptions(labelled: list[Labelled]) -> list[Labelled]:
     """Furniture among the paragraphs of a good text, such as an advert, does not end it and is nobody's neighbour."""
     containers = {block.element.parent for block, label in labelled if label is Label.GOOD}
     containers = {element for element in containers if element and element.tag not in ("", "html", "body")}
-    return [pair for pair in labelled if not (pair[0].element.furniture and pair[0].element.host in containers)]
+    return [
+        (block, label) for block, label in labelled
+        if label is Label.GOOD or not (block.element.furniture and block.element.host in containers)
+    ]
 
 
-def _inherit(labelled: list[Labelled], edge: Label) -> list[Block]:
+def _inherit(labelled: list[Labelled]) -> list[Block]:
     """The good blocks, once each run of doubtful ones has been settled by the decided blocks at its two ends."""
-    bordered = [(None, edge), *labelled, (None, edge)]
+    bordered = [(None, Label.BAD), *labelled, (None, Label.BAD)]
     runs = [list(run) for _, run in groupby(bordered, lambda pair: pair[1] in (Label.GOOD, Label.BAD))]
     kept = []
     for number, run in enumerate(runs):
@@ -140,7 +175,7 @@ def _settled(before: Labelled, run: list[Labelled], after: Labelled) -> list[Blo
     leads_in = after[1] is Label.GOOD
     good, outward = (after[0], run[::-1]) if leads_in else (before[0], run)
     reach = 0
-    for distance, (block, label) in enumerate(outward, 1):
+    for distance, (block, label) in enumerate(takewhile(lambda pair: pair[1] is not Label.STRAY, outward), 1):
         is_sibling = block.element.parent is good.element.parent and block.element.tag == good.element.tag
         if label is Label.NEARLY_GOOD or is_sibling or leads_in and is_heading(block):
             reach = distance

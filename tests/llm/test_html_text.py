@@ -68,6 +68,28 @@ def test_marked_articles_and_broken_markup(page, expected):
     assert main_text(page) == "\n".join(expected)
 
 
+@pytest.mark.parametrize("inner, expected", [
+    (f"<p>{PROSE}</p>{MENU}<p>Short.</p>{MENU}", [PROSE]),
+    (f"<p>{PROSE}</p><p>Short.</p>{MENU}", [PROSE, "Short."]),
+    (f"<p>{PROSE}</p>{MENU}<p>{KEYWORDS}</p>{MENU}", [PROSE]),
+    (f"<p>{PROSE}</p>{MENU}<p>{OTHER[:76]}</p>{MENU}", [PROSE, OTHER[:76]]),
+    (f"<p>{PROSE}</p><div>{KEYWORDS}</div>", [PROSE]),
+    (f"<p>{PROSE}</p><pre>{KEYWORDS}</pre>", [PROSE, KEYWORDS]),
+    (f"<p>{PROSE}</p><div>{KEYWORDS}</div><p>{OTHER}</p>", [PROSE, KEYWORDS, OTHER]),
+], ids=range(7))
+@pytest.mark.parametrize("frame", ["<article>{}</article>", "<main>{}</main>", '<div class="post-body">{}</div>'])
+def test_length_stop_words_and_neighbours_decide_within_a_marked_article(frame, inner, expected):
+    assert main_text(frame.format(inner)) == "\n".join(expected)
+
+
+@pytest.mark.parametrize("page, expected", [
+    (f"<div><h1>Flood</h1><p>{PROSE}<p>{OTHER}</div>{MENU}<article>Read next.</article>", ["Flood", PROSE, OTHER]),
+    (f"<article>{PROSE}</article><p>{OTHER}</p><article>{PROSE}</article>", [PROSE, OTHER, PROSE]),
+], ids=range(2))
+def test_prose_outside_the_marked_article_can_be_main_text(page, expected):
+    assert main_text(page) == "\n".join(expected)
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.sampled_from(
     "<p> </p> <li> <a </a> <br> <svg> <td> <tr> </html> <article> <span hidden> "
