@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from reeltally.llm.arrays import offsets_of, runs_of, scrambled
 from reeltally.llm.batches import Batches, map_batches, per_batch
-from reeltally.llm.documents import binary_labels, labelled
+from reeltally.llm.documents import binary_labels, growing, labelled, whole_text
 from reeltally.llm.segments import GumbelTail, Segment, maximal_segments
 from reeltally.llm.stages import settle
 from reeltally.llm.words import Words
+from reeltally.toolkit.keyed import may_be_among, skew_join
 from reeltally.toolkit.scratch import short_lived_scratch
 
 # A term matches the tokens that start with it. This mark follows each token, so a term that ends in it is a word.
@@ -37,6 +38,12 @@ _TERM_COST = 9.0
 # Independent tokens make the tail's decay exactly 1. That belief weighs as much as this many observed segments.
 _DECAY_PRIOR = 10
 
+# Texts are near copies if their sets of shingles have at least this Jaccard similarity.
+_SHINGLE_WORDS, _NEAR_COPY = 5, 0.8
+
+# MinHash bands propose the texts to compare. All but about one in 5,000 pairs of that similarity share a band.
+_BANDS, _BAND_HASHES = 16, 4
+
 _SEGMENT = "start: int, end: int, score: double"
 _SCAN = f"struct<n: long, all: array<struct<{_SEGMENT}>>>"
 _VERDICT = f"struct<score: double, evidence: double, passages: array<struct<{_SEGMENT}, p_value: double>>>"
@@ -89,7 +96,10 @@ def train_toxicity_model(
     min_log_odds: float = 2.5,
     max_terms: int = 200_000,
 ) -> ToxicityModel:
-    """Learn from all documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
+    """Learn from all documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``, near copies aside.
+
+    A document is left out only if an earlier one with its label is verified as a near copy: their five-word
+    shingles have a Jaccard similarity of 0.8 or more.
 
     The prior gives each term ``prior_tokens`` occurrences, shared between the classes as all tokens are. Terms
     with log-odds below ``min_log_odds`` are background. The model is built from at most ``max_terms`` candidates,
@@ -129,20 +139,54 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _distinct_examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """One example of each family of near copies, or the rare words of a much-copied text would all look toxic."""
-    def least_shingles(texts: pa.Array) -> list[int]:
-        words = Words(texts)
-        return list(map(_least_shingle, np.split(words.hashes(), offsets_of(words.counts)[1:-1])))
-
-    examples = labelled(documents, labels).withColumn("family", per_batch(least_shingles, "long", "text"))
-    firsts = examples.groupBy("family", "label").agg(F.min("doc_id").alias("doc_id"))
-    return settle(firsts.drop("family").distinct(), "examples")
-
-
-def _least_shingle(words: np.ndarray) -> int:
-    """The least hash of any three consecutive words, which near copies mostly share."""
-    shingles = words[2:] + 3 * words[1:-1] + 5 * words[:-2] if len(words) > 2 else words.sum(keepdims=True)
-    return scrambled(shingles).view(np.int64).min().item()
+    """The examples less their verified near copies, or the rare words of a much-copied text would all look toxic."""
+    examples = labelled(documents, labels).withColumn("digest", F.unhex(F.sha2(whole_text(), 256)))
+    sketches = examples.withColumn("bands", per_batch(_bands, "array<long>", "text")).groupBy("label", "digest")
+    sketches = settle(sketches.agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "sketches")
+    pairs = settle(_likely_copies(sketches), "pairs")
+
+    wanted = pairs.selectExpr("explode(array(digest, original)) as digest")
+    texts = examples.where(may_be_among(wanted, ["digest"])).select("digest", "text")
+    texts = growing(settle(texts.dropDuplicates(["digest"]), "texts"))
+    pairs = skew_join(skew_join(pairs, texts, ["digest"]), texts.toDF("original", "original_text"), ["original"])
+    copies = pairs.where(per_batch(_similarities, "double", F.array("text", "original_text")) >= _NEAR_COPY)
+    distinct = sketches.join(copies, ["label", "digest"], "left_anti")
+    return settle(distinct.select("doc_id", "label").distinct(), "examples")
+
+
+def _likely_copies(sketches: DataFrame) -> DataFrame:
+    """Each text with the first one, the ``original``, in each of its bands. A crowded band makes no more pairs."""
+    members = sketches.select("label", F.struct("doc_id", "digest").alias("own"), F.explode("bands").alias("band"))
+    firsts = members.groupBy("label", "band").agg(F.min("own").alias("first"), F.count("*").alias("size"))
+    pairs = skew_join(members, firsts.where("size > 1"), ["label", "band"]).where("own != first")
+    return pairs.selectExpr("label", "own.digest as digest", "first.digest as original").distinct()
+
+
+def _shingles(texts: pa.Array) -> list[np.ndarray]:
+    """The hashes of each text's runs of consecutive words. A text too short for one is a shingle itself."""
+    def of_text(hashes: np.ndarray) -> np.ndarray:
+        shingles = np.zeros(max(len(hashes) - _SHINGLE_WORDS + 1, 1), np.uint64)
+        for place in range(min(len(hashes), _SHINGLE_WORDS)):
+            shingles = scrambled(shingles + hashes[place:place + len(shingles)])
+        return shingles
+
+    words = Words(texts)
+    return [of_text(hashes) for hashes in np.split(words.hashes(), offsets_of(words.counts)[1:])[:-1]]
+
+
+def _bands(texts: pa.Array) -> list[list[int]]:
+    shingles = _shingles(texts)
+    hashes, starts = np.concatenate(shingles), offsets_of([len(each) for each in shingles])[:-1]
+    factors = scrambled(np.arange(_BANDS * _BAND_HASHES)) | 1
+    least = np.stack([np.minimum.reduceat(hashes * factor, starts) for factor in factors], axis=1)
+    return scrambled(least).reshape(-1, _BANDS, _BAND_HASHES).sum(axis=2).view(np.int64).tolist()
+
+
+def _similarities(pairs: pa.Array) -> list[float]:
+    """The Jaccard similarity of all shingles of each list's two texts."""
+    sets = [ordered[runs_of(ordered)[0]] for ordered in map(np.sort, _shingles(pairs.flatten()))]
+    common = [len(np.intersect1d(one, other, assume_unique=True)) for one, other in zip(sets[::2], sets[1::2])]
+    return [both / (len(one) + len(other) - both) for both, one, other in zip(common, sets[::2], sets[1::2])]
 
 
 def _word_counts(batches: Batches) -> Batches:

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from reeltally.llm import queries
 from reeltally.llm.segments import GumbelTail, maximal_segments
-from reeltally.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from reeltally.llm.toxicity import _distinct_examples, drop_toxic, score_toxicity, train_toxicity_model
 from tests.llm.corpora import AWKWARD_TEXTS, by_id, documents, prose
 
 # Insults that are made up for the test: a word, and a family with one stem.
@@ -53,6 +53,20 @@ def test_it_learns_words_and_stems_but_not_the_words_of_a_much_copied_text(model
     assert set(model.terms) == {"blorg ", "zarg"} and model.background < 0
 
 
+def test_only_verified_near_copies_are_left_out_of_the_examples(cramped):
+    def run_of(stem: str, length: int) -> str:
+        return " ".join(f"{stem}{number}" for number in range(length))
+
+    texts = {number: f"{run_of('licence', 60)} {run_of(f'own{number}x', 15)}" for number in range(20)}
+    # Of the first text's 100 shingles, the next ones have 80, 79, all and all. The last has another label.
+    texts |= {20: run_of("w", 104), 21: run_of("w", 84), 22: run_of("w", 83), 23: run_of("w", 104)}
+    texts |= {24: run_of("w", 104), 25: "ka lo", 26: "lo ka", 27: None, 28: " "}
+    labels = cramped.createDataFrame([(doc_id, doc_id == 24) for doc_id in texts], "doc_id long, label boolean")
+    for left_aside, copies in ((22, {21, 23, 28}), (21, {23, 28})):
+        table = documents(cramped, texts).where(f"doc_id != {left_aside}")
+        assert set(by_id(_distinct_examples(table, labels), "label")) == set(texts) - copies - {left_aside}
+
+
 def test_every_passage_is_found_however_long_the_text(cramped, model):
     filler = prose(random.Random(7), 20_000)
     texts = {1: f"{filler} BLORG, ka zargz {filler} (zarga zargb)", 2: filler} | dict(enumerate(AWKWARD_TEXTS, 3))
