@@ -8,5 +8,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from reeltally import session
+
 # The code that runs in tasks travels with the job, so executors need the third-party libraries but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(session)

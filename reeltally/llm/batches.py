@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-Batches = Iterator[pa.RecordBatch]
+from reeltally.session import keep_batches_small
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+Batches = Iterator[pa.RecordBatch]
 
 
 class Shared[T: tuple]:
@@ -24,12 +24,6 @@ class Shared[T: tuple]:
         return self._kind(*self._fields.value)
 
 
-def keep_batches_small(spark: SparkSession) -> None:
-    """Limit batches to 4 MB, unless the session has chosen a limit. A task works with many times a batch's size."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
-
-
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     def task(batches: Batches) -> Batches:
         yield from function(batches)

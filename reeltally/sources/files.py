@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally.functions.urls import without_prefix
-from reeltally.session import run_for_effect
+from reeltally.session import keep_batches_small, run_for_effect
 from reeltally.sources import task_io
 from reeltally.toolkit.filesystem import Folder
 from reeltally.toolkit.keyed import spread
@@ -57,6 +57,7 @@ def listing_of(archive: DataFrame, folder: str | None = None) -> DataFrame:
 def unpack(archive: DataFrame, folder: str) -> None:
     """Write an archive's files into a folder."""
     Folder(archive.sparkSession, folder).make()
+    keep_batches_small(archive.sparkSession)
     run_for_effect(spread(_placed(archive, folder), "path").mapInArrow(task_io.write_batches, "path string"))
 
 

@@ -16,7 +16,7 @@ from pyarrow import fs
 Batches = Iterator[pa.RecordBatch]
 
 # File contents are handed to Spark whenever this many bytes have been read.
-_BATCH_BYTES = 32 << 20
+_BATCH_BYTES = 1 << 20
 _COPY_BYTES = 1 << 20
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}

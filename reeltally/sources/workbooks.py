@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.schemas import DOUBLE, LONG, TEXT, Table, fields
+from reeltally.session import keep_batches_small
 from reeltally.sources import xlsx
 
 PARSED = Table(
@@ -19,9 +20,10 @@ def parse_workbooks(files: DataFrame, *kept: str) -> DataFrame:
     """Typed sheet rows from files of ``path`` and ``content``, each with its file's ``kept`` columns.
 
     Every file is accounted for: one without rows gives a single row with a null ``row_no``, and with
-    an ``error`` if it is unreadable. A task holds one workbook at a time, and the format limits a
-    sheet to about a million rows.
+    an ``error`` if it is unreadable. A task holds a few megabytes of files and opens one at a time,
+    and the format limits a sheet to about a million rows.
     """
+    keep_batches_small(files.sparkSession)
     parsed = PARSED.with_fields(**{name: files.schema[name].dataType for name in kept})
     return files.select("path", "content", *kept).mapInArrow(xlsx.parse_batches, parsed.schema)
 

@@ -1,7 +1,11 @@
+import subprocess
+import sys
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from reeltally.llm import documents as documents_module
@@ -69,3 +73,8 @@ def test_relays_bring_every_record_to_its_destination_in_few_packets(spark):
     arrived = sorted((number, row.address) for row in delivered for number in unpack(row.packet)[0].tolist())
     assert arrived == [(number, number % 500) for number in range(8000)]
     assert len(delivered) <= 1000, "sent directly, each record would be a packet"
+
+
+def test_a_route_loads_on_an_executor_that_lacks_this_package():
+    load = "import pickle, sys; sys.modules['reeltally'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(Route(1, len, pack, unpack)), check=True)

@@ -1,10 +1,16 @@
 """Workbook parsing. The damaged files are made up for the tests."""
 
+import io
+import tracemalloc
+from zipfile import ZipFile
+
+import pyarrow as pa
 import pytest
 
 from reeltally.queries import files as file_queries
 from reeltally.queries import streams
-from reeltally.sources.xlsx import export_rows
+from reeltally.sources.task_io import read_batches
+from reeltally.sources.xlsx import export_rows, parse_batches
 from tests.naive import expected_sheet_rows
 from tests.support import in_order, rows_of
 from tests.workbook_builder import HEADER, RawCell, export_workbook, workbook
@@ -76,3 +82,35 @@ def test_a_stream_of_workbooks_stages_each_once(spark, dirty, dirty_folder):
         status = "unreadable" if dirty.sheets[path] is None else "staged" if rows else "empty"
         expected.append((path, modified_at.date(), status, len(rows), sum(row[2] or 0 for row in rows)))
     assert rows_of(streams.stream_landed_workbooks(spark, dirty_folder, deliveries=20)) == in_order(expected)
+
+
+def parsed(*contents):
+    return parse_batches([pa.record_batch({"path": list(map(str, range(len(contents)))), "content": list(contents)})])
+
+
+def test_files_are_handed_on_a_few_at_a_time(tmp_path):
+    (tmp_path / "export.xlsx").write_bytes(bytes(100_000))
+    batches = list(read_batches([pa.record_batch({"path": [f"file:{tmp_path}/export.xlsx"] * 100})]))
+    assert sum(map(len, batches)) == 100 and max(batch.nbytes for batch in batches) < 2_000_000
+
+
+def test_a_long_sheet_is_never_held_whole_as_python_objects():
+    content = export_workbook([ROW] * 12_000)
+    list(parsed(export_workbook([ROW])))
+    tracemalloc.start()
+    try:
+        assert sum(map(len, parsed(content))) == 12_000
+        assert tracemalloc.get_traced_memory()[1] < 5_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_fault_at_the_end_of_a_long_sheet_voids_its_rows_and_no_others():
+    whole, damaged = export_workbook([ROW] * 2000), io.BytesIO()
+    with ZipFile(io.BytesIO(whole)) as source, ZipFile(damaged, "w") as target:
+        for name in source.namelist():
+            target.writestr(name, source.read(name).replace(b"</sheetData>", b"</cut>"))
+    rows = pa.Table.from_batches(parsed(export_workbook([ROW]), damaged.getvalue(), whole, export_workbook([])))
+    assert [(row["path"], row["row_no"], bool(row["error"])) for row in rows.to_pylist()] == [
+        ("0", 1, False), ("1", None, True), *(("2", number, False) for number in range(1, 2001)), ("3", None, False)
+    ]
