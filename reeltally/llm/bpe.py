@@ -1,12 +1,13 @@
 """BPE encoding through a table of the corpus's distinct words, and decoding through the vocabulary.
 
-Merging is the costly step, and a corpus has far fewer distinct words than words. Spark splits the texts, and tasks
-store them in *blocks* of a few million words: each block has its own list of distinct words, and for every position
-the *slot* of its word in that list. Only the lists are shuffled. Each word is encoded once, in the shard that its hash
-names, and its ids are joined back to the slots that asked for it, and from there to the positions.
+Merging is the costly step, and a corpus has far fewer distinct words than words. Tasks split the texts and store them
+in *blocks* of a few million words: each block has its own list of distinct words, and for every position the *slot*
+of its word in that list. Only the lists are shuffled. Each word is encoded once, in the shard of the table that its
+hash names, and its ids are joined back to the slots that asked for it, and from there to the positions.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 from itertools import pairwise
 from math import ceil
@@ -22,15 +23,18 @@ from pyspark.sql.types import StringType, StructType
 from xxhash import xxh64_intdigest
 
 from reeltally.llm.arrays import lists_from, offsets_of, runs_of, string_parts, strings_from
-from reeltally.llm.batches import Batches, as_bytes, gathered, join_groups, map_batches, release_memory
+from reeltally.llm.batches import Batches, Shared, as_bytes, gathered, map_batches, release_memory
 from reeltally.llm.documents import whole_text
 from reeltally.llm.packets import PACKETS, Route, gaps, pack, packets_in, unpack
-from reeltally.llm.stages import settle, settle_in_buckets
+from reeltally.llm.stages import settle_in_buckets
 from reeltally.llm.tokenizer import ByteBpe, word_encoder
 
 # How many words a task encodes, or turns into ids, before it hands the result to Spark.
 _WORDS_AT_ONCE = 100_000
 
+# The size of the word table is estimated from one hash in so many.
+_COUNTED_EVERY = 64
+
 
 class TokenStep(NamedTuple):
     """Work on batches of ``doc_id`` and ``ids``, and the schema of what it makes of them."""
@@ -53,22 +57,21 @@ def encode(
 
     No special token is added, but one that a text spells out is encoded as such. Null and empty texts have no ids.
     Every row gives one row, even if its id is null or repeated; other columns are ignored. A task holds about
-    ``block_words`` positions or ``shard_words`` words, and neither affects the result. A step given as ``then``
-    runs in the tasks that hold the ids, which spares sending all tokens to another Python worker.
+    ``block_words`` positions or ``shard_words`` distinct words, and neither affects the result. A step given as
+    ``then`` runs in the tasks that hold the ids, which spares sending all tokens to another Python worker.
     """
-    context = documents.sparkSession.sparkContext
-    split = documents.select(F.col("doc_id").cast("long"), tokenizer.words_of(whole_text()).alias("words"))
-    schema = "doc_ids array<long>, positions binary, words binary, n_words long"
-    blocks = map_batches(split, partial(_blocks, block_words=block_words), schema)
+    spark = documents.sparkSession
+    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
+    in_blocks = partial(_blocks, splitter=Shared(spark, tokenizer.splitter()), block_words=block_words)
+    blocks = map_batches(texts, in_blocks, "doc_ids array<long>, positions binary, words binary, counted array<long>")
     blocks = settle_in_buckets(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks", "block")
 
-    n_blocks, listed_words = blocks.selectExpr("count(*)", "nvl(sum(n_words), 0)").first()
-    shards = max(ceil(listed_words / shard_words), context.defaultParallelism)
-    outward = Route(shards, partial(_shard_of, shards=shards), _packed_words, _unpacked_words)
-    homeward = Route(n_blocks, lambda answers: answers["block"].to_numpy(), _packed_ids, _unpacked_ids)
+    outward, homeward = _routes(blocks, shard_words)
     requests = outward.deliver(map_batches(blocks.select("block", "words"), partial(_requests, route=outward), PACKETS))
-    table = settle(_word_table(requests, context.broadcast(tokenizer.definition)), "words")
-    answers = homeward.deliver(join_groups(requests, table, "address", partial(_answers, route=homeward), PACKETS))
+    by_shard = requests.repartitionById(outward.destinations, F.col("address").cast("int"))
+    definition = spark.sparkContext.broadcast(tokenizer.definition)
+    answer = partial(_answers, definition=definition, route=homeward, at_once=shard_words)
+    answers = homeward.deliver(map_batches(by_shard, answer, PACKETS))
 
     by_block = answers.groupBy(F.col("address").alias("block")).agg(F.collect_list("packet").alias("answers"))
     answered = blocks.join(by_block, "block", "left")
@@ -97,30 +100,50 @@ def id_bytes(lists: pa.ListArray) -> list[memoryview]:
     return [ids[start:end].data for start, end in pairwise(lists.offsets.to_numpy())]
 
 
-def _blocks(batches: Batches, block_words: int) -> Batches:
-    for held in gathered(batches, lambda batch: len(batch["words"].values), block_words):
+def _blocks(batches: Batches, splitter: Shared, block_words: int) -> Batches:
+    split = (batch.select(["doc_id"]).append_column("words", splitter.value.split(batch["text"])) for batch in batches)
+    for held in gathered(split, lambda batch: len(batch["words"].values), block_words):
         doc_ids = pa.concat_arrays([batch["doc_id"] for batch in held])
         counts = np.concatenate([batch["words"].value_lengths() for batch in held])
         words, codes = _coded([batch["words"].flatten() for batch in held])
         held.clear()
         release_memory()
         # Frequent words come first, which keeps most slots small.
-        entries = pa.record_batch({"count": np.bincount(codes), "word": words})
-        order = pc.sort_indices(entries, [("count", "descending"), ("word", "ascending")]).to_numpy()
+        order = np.argsort(-np.bincount(codes), kind="stable")
+        hashes = _hashes(words).view(np.int64)
         yield pa.record_batch({
             "doc_ids": lists_from([len(doc_ids)], doc_ids),
             "positions": [pack(counts, np.argsort(order).astype(np.int32)[codes])],
             "words": [pack(*string_parts(words.take(order)))],
-            "n_words": [len(words)],
+            "counted": [hashes[hashes % _COUNTED_EVERY == 0]],
         })
 
 
 def _coded(words: list[pa.Array]) -> tuple[pa.Array, np.ndarray]:
-    """The distinct words, and every word's place among them."""
+    """The distinct words in the order in which they first occur, and every word's place among them."""
     coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
     return coded.dictionary, coded.indices.to_numpy()
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxh64_intdigest, as_bytes(words)), np.uint64)
+
+
+def _routes(blocks: DataFrame, shard_words: int) -> tuple[Route, Route]:
+    """The ways from the blocks to the shards of the word table, and back.
+
+    Every block sends every shard a packet. So the number of shards follows the distinct words of the corpus: if it
+    followed the blocks' lists, the number of packets would grow with the square of the text.
+    """
+    counted = blocks.select(F.explode("counted").alias("hash")).agg(F.approx_count_distinct("hash")).first()[0]
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    shards = cores * max(ceil(counted * _COUNTED_EVERY / shard_words / cores), 1)
+    outward = Route(shards, lambda requests: _hashes(requests["word"]) % shards, _packed_words, _unpacked_words)
+    homeward = Route(1, lambda answers: answers["block"].to_numpy(), _packed_ids, _unpacked_ids)
+    # An answer is as large as its request, so it needs relays only if relays have mixed the requests of many blocks.
+    return outward, replace(homeward, destinations=blocks.count()) if shards > outward.fan_out else homeward
+
+
 def _requests(batches: Batches, route: Route) -> Batches:
     for batch in batches:
         for block, columns in zip(batch["block"], map(unpack, as_bytes(batch["words"]))):
@@ -129,10 +152,6 @@ def _requests(batches: Batches, route: Route) -> Batches:
             yield route.send(pa.record_batch(slots | {"word": words}))
 
 
-def _shard_of(requests: pa.RecordBatch, shards: int) -> np.ndarray:
-    return np.fromiter(map(xxh64_intdigest, as_bytes(requests["word"])), np.uint64) % shards
-
-
 def _packed_words(requests: pa.RecordBatch) -> bytes:
     blocks, slots, words = requests.columns
     return pack(gaps(blocks.to_numpy()), gaps(slots.to_numpy()), *string_parts(words))
@@ -154,24 +173,20 @@ def _unpacked_ids(columns: list) -> pa.RecordBatch:
     return pa.record_batch({"block": block_gaps.cumsum(), "slot": slot_gaps.cumsum(), "ids": ids})
 
 
-def _word_table(requests: DataFrame, definition: Broadcast) -> DataFrame:
-    """One row for each distinct ``word`` of the corpus, with its ``ids`` and the ``address`` of its shard."""
-    def encode_shard(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        encode_word = word_encoder(definition.value)
-        distinct = pc.unique(pa.chunked_array(_unpacked_words(columns)["word"] for columns in packets_in(batches)))
-        for start in range(0, len(distinct), _WORDS_AT_ONCE):
-            words = distinct.slice(start, _WORDS_AT_ONCE)
-            ids = pa.array(map(encode_word, as_bytes(words)), pa.list_(pa.int32()))
-            yield pa.record_batch({"address": pa.repeat(key[0], len(words)), "word": words, "ids": ids})
-
-    return requests.groupBy("address").applyInArrow(encode_shard, "address long, word binary, ids array<int>")
+def _answers(batches: Batches, definition: Broadcast, route: Route, at_once: int) -> Batches:
+    """Join a shard's requests with its part of the word table, and send each block the ids for its slots.
 
-
-def _answers(requests: pa.Table, table: pa.Table, route: Route) -> pa.Table:
-    """Join the requests to a shard with its words, and send each block the ids for its slots."""
-    asked = pa.concat_batches(list(map(_unpacked_words, packets_in(requests.to_batches()))))
-    ids = table["ids"].combine_chunks().take(pc.index_in(asked["word"], table["word"].combine_chunks()))
-    return pa.table(route.send(asked.drop_columns("word").append_column("ids", ids)))
+    The requests stream past. A word is encoded, and enters the table, when it is first asked for.
+    """
+    encode_word = word_encoder(definition.value)
+    words, ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+    for held in gathered(map(_unpacked_words, packets_in(batches)), len, at_once):
+        asked, known = pa.concat_batches(held), len(words)
+        held.clear()
+        words, places = _coded([words, asked["word"]])
+        new = (as_bytes(words.slice(start, _WORDS_AT_ONCE)) for start in range(known, len(words), _WORDS_AT_ONCE))
+        ids = pa.concat_arrays([ids, *(pa.array(map(encode_word, some), ids.type) for some in new)])
+        yield route.send(asked.drop_columns("word").append_column("ids", ids.take(places[known:])))
 
 
 def _encoded(batches: Batches, then: TokenStep) -> Batches:

@@ -3,15 +3,15 @@
 import json
 import os
 from collections.abc import Callable
-from functools import cache
-from itertools import chain
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+
+from reeltally.llm.batches import per_batch
+from reeltally.llm.splitting import Splitter, character_kinds
 
 # Vocabularies spell each byte as a visible character: itself if it is one, else the next free one from U+0100 on.
 _VISIBLE = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
@@ -40,21 +40,13 @@ class ByteBpe:
         self._vocabulary: dict[str, int] = model["vocab"]
         self._added: dict[str, int] = {token["content"]: token["id"] for token in added}
 
+    def splitter(self) -> Splitter:
+        return Splitter(character_kinds(), tuple(token.encode() for token in self._added))
+
     def words_of(self, text: Column) -> Column:
         """The stretches of a text that are encoded on their own. Joined, they give the text again."""
-        def ordinary_words(part: Column) -> Column:
-            return F.regexp_extract_all(part, F.lit(_word_pattern()), 0)
-
-        if not self._added:
-            return ordinary_words(text)
-        # Added tokens are cut out first, the longest winning, and what lies between them is split on its own.
-        added = "|".join(map(_escaped, sorted(self._added, key=len, reverse=True)))
-        around_added = F.zip_with(
-            F.split(text, added),
-            F.regexp_extract_all(text, F.lit(added), 0),
-            lambda part, token: F.concat(ordinary_words(part), F.array_compact(F.array(token))),
-        )
-        return F.when(text.rlike(added), F.flatten(around_added)).otherwise(ordinary_words(text))
+        words = per_batch(self.splitter().split, "array<string>", F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+        return F.when(text.isNotNull(), words)
 
     def pieces(self) -> pa.Table:
         """The bytes, in ``piece``, that each ``id`` stands for."""
@@ -71,27 +63,3 @@ def word_encoder(definition: str) -> Callable[[bytes], list[int]]:
     added = {token.content.encode(): [number] for number, token in tokenizer.get_added_tokens_decoder().items()}
     merge = tokenizer.model.tokenize
     return lambda word: added.get(word) or [token.id for token in merge(word.decode("latin-1").translate(_SPELLING))]
-
-
-@cache
-def _word_pattern() -> str:
-    """Byte-level splitting, for Java: letters, contractions, numbers, other signs and white space.
-
-    The JVM's Unicode tables may be older than the tokenizer's, so the tokenizer decides on what it does not know.
-    """
-    letters, numbers = (rf"\p{{{kind}}}[\p{{Cn}}&&[{_joining(like)}]]" for kind, like in (("L", "a"), ("N", "1")))
-    signs = rf"[^\s{letters}{numbers}]"
-    return rf"(?U) ?[{letters}]+|'(?:s|t|re|ve|m|ll|d)| ?[{numbers}]+| ?{signs}+|\s+(?!\S)|\s+"
-
-
-def _joining(example: str) -> str:
-    """The ranges of characters that the tokenizer keeps in one word with the example."""
-    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-    # The planes that hold scripts, without ASCII and the surrogates.
-    characters = "".join(map(chr, chain(range(0x80, 0xD800), range(0xE000, 0x40000))))
-    runs = ((characters[start], characters[end - 1]) for _, (start, end) in split(characters))
-    return "".join(f"{_escaped(first)}-{_escaped(last)}" for first, last in runs if len(split(example + first)) == 1)
-
-
-def _escaped(text: str) -> str:
-    return "".join(f"\\x{{{ord(character):X}}}" for character in text)

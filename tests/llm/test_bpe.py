@@ -2,12 +2,14 @@ import hashlib
 import random
 import struct
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from reeltally.llm import queries
 from reeltally.llm.bpe import decode, encode
+from reeltally.llm.packets import Route
 from reeltally.llm.tokenizer import ByteBpe
 from tests.llm.corpora import AWKWARD_TEXTS, by_id, documents, with_scattered_ids
 
@@ -37,6 +39,32 @@ def test_every_character_is_split_off_as_the_library_splits_it(spark, tokenizer,
     }
 
 
+def test_a_batch_of_texts_is_split_as_each_text_alone(tokenizer, library):
+    rng = random.Random(6)
+    fragments = [*FRAGMENTS, "'re", "'ve", "'t", "'m", "'d", "'S", "s", "l", "r", "e", "\u3000", "\u2003", "\r", "\x00"]
+    texts = ["".join(rng.choices(fragments, k=rng.randrange(9))) for _ in range(20_000)]
+
+    def words_of(text):
+        words = []
+        for part in text.split("<|endoftext|>"):
+            words += [part[start:end] for _, (start, end) in library.pre_tokenizer.pre_tokenize_str(part)]
+            words.append("<|endoftext|>")
+        return words[:-1]
+
+    assert tokenizer.splitter().split(pa.array(["skipped", *texts])[1:]).to_pylist() == list(map(words_of, texts))
+    assert tokenizer.splitter().split(pa.array(["", ""])).to_pylist() == [[], []]
+
+
+def test_packets_grow_no_faster_than_a_corpus_that_keeps_its_words(cramped, tokenizer, monkeypatch):
+    counts, deliver = [], Route.deliver
+    monkeypatch.setattr(Route, "deliver", lambda route, sent: counts.append(sent.count()) or deliver(route, sent))
+    text = F.lit(" ".join(map(str, range(200)))).alias("text")
+    for rows in (17 * 10, 17 * 40):
+        corpus = cramped.range(rows, numPartitions=1).select(F.col("id").alias("doc_id"), text)
+        encode(corpus, tokenizer, block_words=200, shard_words=100)
+    assert 0 < counts[2] <= 4 * counts[0]
+
+
 def test_any_ids_decode_as_in_the_library_without_a_shuffle(cramped, tokenizer, library, capsys):
     rng = random.Random(5)
     lists = [None, [], [None, 60_000, 0, 50_256], *(rng.choices(range(90, 260), k=40) for _ in range(30))]
