@@ -19,11 +19,10 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 from xxhash import xxh64_intdigest
 
 from reeltally.llm.arrays import lists_from, offsets_of, runs_of, string_parts, strings_from
-from reeltally.llm.batches import Batches, Shared, as_bytes, gathered, map_batches, release_memory
+from reeltally.llm.batches import Batches, Shared, as_bytes, gathered, map_batches, per_batch, release_memory
 from reeltally.llm.documents import whole_text
 from reeltally.llm.packets import PACKETS, Route, gaps, pack, packets_in, unpack
 from reeltally.llm.stages import settle_in_buckets
@@ -83,15 +82,10 @@ def decode(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
 
     Null and unknown ids stand for nothing, a null list gives the empty text, and bytes that are not UTF-8 become
     U+FFFD. A column ``text`` is replaced and all others are kept. The vocabulary's size is fixed by its file, so it
-    is broadcast: a row's ids then stay together, and nothing is shuffled. An id that a row repeats is joined once.
+    is broadcast, and joined with a whole batch of ids at once: a row's ids stay together, and nothing is shuffled.
     """
-    pieces = F.broadcast(encoded.sparkSession.createDataFrame(tokenizer.pieces()))
-    rows = encoded.select(F.struct("*").withField("ids", F.col("ids")).withField("text", F.lit(False)).alias("row"))
-    used = rows.select("row", F.posexplode_outer(F.array_distinct("row.ids")).alias("place", "id"))
-    joined = used.join(pieces, "id", "left").selectExpr("if(nvl(place, 0) = 0, row, null) as row", "id", "piece")
-    schema = StructType([joined.schema["row"]]).add("text", StringType())
-    texts = map_batches(joined, _decoded, schema)
-    return texts.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*").drop("ids")
+    vocabulary = encoded.sparkSession.sparkContext.broadcast(tokenizer.pieces())
+    return encoded.withColumn("text", per_batch(partial(_decoded, vocabulary=vocabulary), "string", "ids")).drop("ids")
 
 
 def id_bytes(lists: pa.ListArray) -> list[memoryview]:
@@ -213,22 +207,7 @@ def _documents_of_block(doc_ids: pa.Array, positions: bytes, ids_by_slot: pa.Lis
         yield pa.record_batch({"doc_id": doc_ids.slice(first, count), "ids": ids})
 
 
-def _decoded(batches: Batches) -> Batches:
-    """A row's pieces reach from the one that carries the row up to the next such piece, across batches."""
-    pending = []
-    for batch in batches:
-        firsts = pc.indices_nonzero(batch["row"].is_valid()).to_pylist()
-        if firsts:
-            yield _spelled_out(pa.concat_batches([*pending, batch[:firsts[-1]]]))
-            pending, batch = [], batch[firsts[-1]:]
-        pending.append(batch)
-    if pending:
-        yield _spelled_out(pa.concat_batches(pending))
-
-
-def _spelled_out(joined: pa.RecordBatch) -> pa.RecordBatch:
-    rows = joined["row"].drop_null()
-    ids = rows.field("ids")
-    pieces = joined["piece"].take(pc.index_in(ids.flatten(), joined["id"])).fill_null(b"")
-    texts = as_bytes(pc.binary_join(lists_from(ids.value_lengths().fill_null(0).to_numpy(), pieces), b""))
-    return pa.record_batch({"row": rows, "text": pa.array([text.decode(errors="replace") for text in texts], "string")})
+def _decoded(ids: pa.ListArray, vocabulary: Broadcast) -> list[str]:
+    pieces = vocabulary.value["piece"].combine_chunks().take(pc.index_in(ids.flatten(), vocabulary.value["id"]))
+    texts = pc.binary_join(lists_from(ids.value_lengths().fill_null(0).to_numpy(), pieces.fill_null(b"")), b"")
+    return [text.decode(errors="replace") for text in as_bytes(texts)]

@@ -65,6 +65,17 @@ def test_packets_grow_no_faster_than_a_corpus_that_keeps_its_words(cramped, toke
     assert 0 < counts[2] <= 4 * counts[0]
 
 
+def test_broken_characters_decode_as_in_the_library_without_a_row_for_each_id(spark, tokenizer, library, capsys):
+    rng = random.Random(7)
+    by_piece = {row["piece"]: row["id"] for row in tokenizer.pieces().to_pylist()}
+    high_bytes = [by_piece[bytes([byte])] for byte in range(128, 256)]
+    lists = dict(enumerate(rng.choices(high_bytes, k=rng.randrange(30)) for _ in range(3000)))
+    decoded = decode(spark.createDataFrame(lists.items(), "doc_id long, ids array<long>"), tokenizer)
+    decoded.explain()
+    assert "Generate" not in capsys.readouterr().out
+    assert by_id(decoded, "text") == {number: library.decode(ids) for number, ids in lists.items()}
+
+
 def test_any_ids_decode_as_in_the_library_without_a_shuffle(cramped, tokenizer, library, capsys):
     rng = random.Random(5)
     lists = [None, [], [None, 60_000, 0, 50_256], *(rng.choices(range(90, 260), k=40) for _ in range(30))]
