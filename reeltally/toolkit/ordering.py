@@ -41,4 +41,7 @@ def running_totals(rows: DataFrame, key: str, bucket: Column, order: str, **amou
     )
     so_far = Window.partitionBy(key, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {name: F.coalesce(f"_start.{name}", F.lit(0)) + F.sum(name).over(so_far) for name in amounts}
-    return rows.join(starts, [key, "_bucket"]).withColumns(totals).drop("_bucket", "_start")
+    # Spark takes rows that tasks read from files to be as small as the files' names, and would broadcast them all.
+    # The window needs this shuffle anyway.
+    joined = rows.join(starts.hint("shuffle_hash"), [key, "_bucket"])
+    return joined.withColumns(totals).drop("_bucket", "_start")

@@ -56,6 +56,14 @@ def test_small_and_large_listed_files_give_their_lines_alike(spark, tmp_path, bl
     assert rows_of(numbered, "path", "line_no", "line") == sorted(expected)
 
 
+def test_numbering_the_lines_of_files_broadcasts_nothing(spark, tmp_path, capsys):
+    (tmp_path / "list.csv").write_text("one\ntwo\n")
+    numbered = number_lines(read_lines(spark, [str(tmp_path)], "cp1251"))
+    assert sorted((row.line_no, row.line) for row in numbered.collect()) == [(1, "one"), (2, "two")]
+    numbered.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_reading_a_file_that_is_not_there_fails(spark, tmp_path):
     with pytest.raises(PySparkException, match="FileNotFoundError"):
         read_lines(spark, [str(tmp_path / "typo.csv")], "cp1251").collect()
